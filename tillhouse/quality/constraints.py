@@ -1,0 +1,74 @@
+"""The length, null, type and key rules that a relational schema would enforce and Parquet does not."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.parsing import READERS, readable_id
+from tillhouse.operators.columns import computed_once, findings, record
+from tillhouse.operators.joins import lookup, measured
+from tillhouse.schemas import FIELDS
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
+
+# The most characters that each field may hold.
+MAX_LENGTHS = {
+    "saleid": 50,
+    "productid": 50,
+    "productname": 255,
+    "brand": 100,
+    "category": 100,
+    "retailerid": 50,
+    "retailername": 255,
+    "channel": 50,
+    "location": 255,
+    "quantity": 50,
+    "price": 100,
+    "saledate": 50,
+}
+OPTIONAL_FIELDS = ("brand", "category", "location")
+
+_LINE = ("source_file", "line_no")
+
+
+class ConstraintError(Exception):
+    """A write was refused. `violations` lists every broken rule."""
+
+    def __init__(self, violations: DataFrame):
+        super().__init__(f"rows break the storage rules, for example {violations.first()}")
+        self.violations = violations
+
+
+def constraint_violations(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """One row per delivered row, field and broken rule: max_length, not_null, data_type or primary_key."""
+    cases = [
+        *((F.length(name) > limit, _broken(name, "max_length")) for name, limit in MAX_LENGTHS.items()),
+        *((F.isnull(name), _broken(name, "not_null")) for name in FIELDS if name not in OPTIONAL_FIELDS),
+        *((F.isnotnull(name) & read(name).isNull(), _broken(name, "data_type")) for name, read in READERS.items()),
+    ]
+    taken = _with_taken_ids(rows, facts).select(*_LINE, F.inline(F.array(_broken("saleid", "primary_key"))))
+    return findings(rows, _LINE, cases).unionByName(taken)
+
+
+def append_if_sound(table: Table, rows: DataFrame, facts: DataFrame) -> None:
+    """Append delivered rows to a table, or raise ConstraintError and write nothing if any breaks a rule."""
+    violations = materialize(constraint_violations(rows, facts))
+    if not violations.isEmpty():
+        raise ConstraintError(violations)
+    table.append(rows)
+
+
+def _broken(column: str, rule: str) -> Column:
+    return record(column_name=F.lit(column), rule_name=F.lit(rule))
+
+
+def _with_taken_ids(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The lines whose sale id is stored already or stands on an earlier line."""
+    claims = rows.select(*_LINE, computed_once(sale_id=readable_id("saleid"))).where(F.isnotnull("sale_id"))
+    contested = (
+        claims.groupBy("sale_id")
+        .agg(F.min(F.struct(*_LINE)).alias("first_line"), F.count("*").alias("claims"))
+        .join(facts.select("sale_id", F.lit(True).alias("stored")), "sale_id", "left")
+        .where(F.col("stored") | (F.col("claims") > 1))
+    )
+    rivals = lookup(claims, measured(contested), "sale_id", "inner")
+    return rivals.where(F.col("stored") | (F.struct(*_LINE) != F.col("first_line")))
