@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import ColumnOrName, as_column
 
 
+def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the given columns, in their order and with their types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
 def record(**fields: ColumnOrName) -> Column:
     """A struct with the given field names."""
     return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))

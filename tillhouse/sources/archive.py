@@ -77,7 +77,8 @@ def archive_files(scanned: DataFrame, inbox: str, archive: str, run_date: date)
 def archive_contents(spark: SparkSession, archive: str, run_date: date) -> DataFrame:
     """Measure one day's archived deliveries: source_file, archive_path, line_count and byte_count."""
     folder = dated_folder(archive, run_date)
-    pieces = scan_lines(spark.read, folder).groupBy("file_path", "file_size").count()
+    lines = scan_lines(spark.read, folder if files.is_folder(spark, folder) else [])
+    pieces = lines.groupBy("file_path", "file_size").count()
     relative = path_within(spark, folder)
     whole = F.regexp_replace(relative, "^(source_file=[^/]+)/.*", "$1")
     return pieces.groupBy(

@@ -24,7 +24,7 @@ from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
+def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str | list[str]) -> DataFrame:
     """The lines under a file, folder or glob, as a batch or a stream, with the file split each came from."""
     lines = reader.option("recursiveFileLookup", True).text(inbox)
     return lines.select(

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, utc_date
+from tillhouse.operators.columns import conform
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sources import files
 
@@ -163,7 +164,7 @@ class Table:
         return month_start(self.by_month_of if is_date else utc_date(self.by_month_of))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        rows = conform(rows, self.columns)
         partitions = [_MONTH] if self.by_month_of else []
         if partitions:
             rows = rows.withColumn(_MONTH, self._month())
