@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import ColumnOrName, as_column
 
 # What senders write for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
 
 # A quoted field, in which a quote is doubled, or a bare field, which does not start with a quote.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 
 
 def split_cells(line: ColumnOrName) -> Column:
-    """The line's fields as written, quotes included; null if its quoting is broken."""
+    """The line's fields without their quoting; null if that is broken."""
     line = as_column(line)
     sound = line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(sound, cells)
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(sound, F.transform(as_written, _unquoted))
 
 
 def cell_value(cell: Column) -> Column:
-    """The text that one of those fields stands for: unquoted, and null for a missing-value token."""
-    missing = cell.isin(*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS))
-    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(missing, None).when(cell.startswith('"'), unquoted).otherwise(cell)
+    """The field, or null if it is a token for a missing value."""
+    return F.when(~F.array_contains(F.lit(MISSING_TOKENS), cell), cell)
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)

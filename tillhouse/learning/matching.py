@@ -14,7 +14,7 @@ from tillhouse.operators.columns import record
 from tillhouse.operators.joins import lookup, measured
 
 # What a description earns for showing all of a product's clues of one kind; showing some earns a part.
-_WEIGHTS = {"name_and_brand": 8, "name": 8, "code": 6, "word": 2, "pair_and_brand": 1, "pair_and_shelf": 1}
+_WEIGHTS = {"name_and_brand": 8, "name": 8, "code": 6, "word": 0.5, "pair_and_brand": 1, "pair_and_shelf": 1}
 _MIN_SCORE = 0.9
 
 

@@ -7,6 +7,7 @@ side, and one summary row per range carries totals and edge values across the cu
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -28,11 +29,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
         .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, which bounds both the unpartitioned window and the broadcast.
-    sizes = placed.groupBy(_RANGE).agg(F.count("*").alias("_size"), F.min("_tick").alias("_first_tick"))
-    shift = total_before("_size", Window.orderBy(_RANGE)) + 1 - F.col("_first_tick")
-    shifted = placed.join(F.broadcast(sizes.select(_RANGE, shift.alias("_shift"))), _RANGE)
-    return shifted.select(*rows.columns, (F.col("_tick") + F.col("_shift")).alias(name))
+    # One row per shuffle partition.
+    sizes = {at: (size, tick) for at, size, tick in placed.groupBy(_RANGE).agg(F.count("*"), F.min("_tick")).collect()}
+    shifts, rows_before = [], 0
+    for at in range(max(sizes, default=0) + 1):
+        size, first_tick = sizes.get(at, (0, 0))
+        shifts.append(rows_before + 1 - first_tick)
+        rows_before += size
+    shift = F.get(F.lit(np.array(shifts, dtype=np.int64)), F.col(_RANGE))
+    return placed.select(*rows.columns, (F.col("_tick") + shift).alias(name))
 
 
 @dataclass(frozen=True, eq=False)

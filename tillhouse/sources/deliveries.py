@@ -72,11 +72,11 @@ def split_fields(lines: DataFrame) -> DataFrame:
     others = [name for name in lines.columns if name != "line_text"]
     split = lines.select("*", computed_once(_cells=split_cells("line_text")))
     complete = F.array_size("_cells").eqNullSafe(len(FIELDS))
-    return split.select(
-        *others,
-        *(F.when(complete, cell_value(F.get("_cells", index))).alias(name) for index, name in enumerate(FIELDS)),
-        F.when(~complete, F.col("line_text")).alias("bad_line"),
+    judged = split.withColumns(
+        {"_cells": F.when(complete, F.col("_cells")), "bad_line": F.when(~complete, F.col("line_text"))}
     )
+    fields = (cell_value(F.get("_cells", index)).alias(name) for index, name in enumerate(FIELDS))
+    return judged.select(*others, *fields, "bad_line")
 
 
 def rows_of_files(scanned: DataFrame, inbox: str) -> DataFrame:
