@@ -40,15 +40,14 @@ def _create(lake: Lake, options: argparse.Namespace) -> None:
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Validate, clean and deduplicate CSV files, and append them to the raw table."""
-    loaded = ingest.ingest_files(
-        lake, options.inbox, cleaning=options.clean, quarantine=options.quarantine, now=options.now
-    )
-    print(f"loaded {loaded} rows")
+    chosen = {name: getattr(options, name) for name in ("cleaning", "quarantine", "strict", "now")}
+    print(f"loaded {ingest.ingest_files(lake, options.inbox, **chosen)} rows")
 
 
 def _load_warehouse(lake: Lake, options: argparse.Namespace) -> None:
     """Refresh the warehouse's dimensions from the raw table and insert the sales that it lacks."""
-    print(f"inserted {warehouse.load_warehouse(lake, calendar=options.calendar, now=options.now)} facts")
+    raw = lake.raw.read_between(options.since) if options.since else lake.raw.read()
+    print(f"inserted {warehouse.load_warehouse(lake, raw, calendar=options.calendar, now=options.now)} facts")
 
 
 def _build_marts(lake: Lake, options: argparse.Namespace) -> list[str]:
@@ -119,6 +118,13 @@ def _export(lake: Lake, options: argparse.Namespace) -> None:
     exports.export_wide_sales(Star.of(lake), options.folder)
 
 
+def _compact(lake: Lake, options: argparse.Namespace) -> None:
+    """Rewrite a table after many small appends, and list the folders that it no longer needs."""
+    table = lake.tables[options.table]
+    table.compact()
+    print(*table.superseded_folders(), sep="\n")
+
+
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
     """Run a SQL query on the lake's tables, named like warehouse_fact_sales."""
     lake.register_views()
@@ -169,12 +175,15 @@ def _parser() -> argparse.ArgumentParser:
         "archive": {"help": "where to keep copies of the files"},
         "folder": {"help": "where to write the export"},
         "run_no": {"type": int, "help": "the number to record with the appended rows"},
+        "table": {"help": "a table of the lake, such as raw.sales"},
         "statement": {"help": "the SQL to run"},
         "name": {"choices": sorted(snapshot_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "snapshot": {"help": "a folder with one Parquet dataset per table"},
         "--now": {"type": datetime.fromisoformat, "help": "the run's clock; UTC unless it names a zone"},
-        "--clean": {"type": Cleaning, "choices": list(Cleaning), "default": Cleaning.IF_INVALID},
+        "--cleaning": {"type": Cleaning, "choices": list(Cleaning), "default": Cleaning.IF_INVALID},
         "--quarantine": {"action": "store_true", "help": "keep refused rows in the quarantine table"},
+        "--strict": {"action": "store_true", "help": "refuse the load if a row breaks a storage rule"},
+        "--since": {"type": date.fromisoformat, "help": "look only at raw rows loaded on or after this day"},
         "--calendar": {"type": _calendar, "default": DEFAULT_CALENDAR, "metavar": "FIRST..LAST"},
         "--models": {"nargs": "+", "choices": marts.MODELS, "default": marts.MODELS},
         "--test": {"action": "store_true", "help": "test the models afterwards"},
@@ -187,8 +196,8 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "create": (_create, "lake"),
-        "ingest": (_ingest, "lake inbox --clean --quarantine --now"),
-        "load-warehouse": (_load_warehouse, "lake --calendar --now"),
+        "ingest": (_ingest, "lake inbox --cleaning --quarantine --strict --now"),
+        "load-warehouse": (_load_warehouse, "lake --calendar --since --now"),
         "build-marts": (_build_marts, "lake --models --test --now"),
         "test": (_test, "lake --models --now"),
         "freshness": (_freshness, "lake --warn-after --error-after --now"),
@@ -201,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         "apply-corrections": (_apply_corrections, "lake --calendar"),
         "undo-reloads": (_undo_reloads, "lake"),
         "export": (_export, "lake folder"),
+        "compact": (_compact, "lake table"),
         "sql": (_sql, "lake statement --output"),
         "query": (_query, "name snapshot --output"),
     }

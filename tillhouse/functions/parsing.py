@@ -12,12 +12,13 @@ from tillhouse.schemas import MONEY
 
 CURRENCY = "USD"
 
-_MANTISSA = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
-_EXPONENT = r"[eE][+-]?[0-9]++"
-INTEGER_FORM = r"^\s*+[+-]?[0-9]++\s*+\z"
-FIXED_POINT_FORM = rf"^\s*+{_MANTISSA}\s*+\z"
-NUMBER_FORM = rf"^\s*+{_MANTISSA}(?:{_EXPONENT})?\s*+\z"
-DATE_FORM = r"^(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}\z"
+# Java patterns, in which \d is an ASCII digit, \s is ASCII white space and \z is the very end.
+_MANTISSA = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
+_EXPONENT = r"[eE][+-]?\d+"
+INTEGER_FORM = r"^\s*[+-]?\d+\s*\z"
+FIXED_POINT_FORM = rf"^\s*{_MANTISSA}\s*\z"
+NUMBER_FORM = rf"^\s*{_MANTISSA}(?:{_EXPONENT})?\s*\z"
+DATE_FORM = r"^(?!0000)\d{4}([-/])\d\d?\1\d\d?\z"
 
 
 def readable_id(text: ColumnOrName) -> Column:

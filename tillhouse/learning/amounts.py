@@ -7,13 +7,14 @@ from tillhouse.functions.dates import utc_date
 from tillhouse.functions.parsing import readable_date, readable_id, readable_price, readable_quantity
 from tillhouse.functions.text import plain_form
 from tillhouse.operators.columns import computed_once
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup, lookup_each, measured
 from tillhouse.operators.medians import lower_medians
 from tillhouse.sources.scratch import materialize
 
-# What a row's unit price is looked up by when its product has no sales, from the most to the least telling.
-_FALLBACKS = (("name",), ("brand", "category"), ("category",))
-_MIN_PEERS = 5
+# What a row's usual price is looked up by, most telling first, with the number of products that must agree on it.
+_PEER_GROUPS = {("product_id",): 1, ("name",): 1, ("brand", "category"): 5, ("category",): 5}
+# A quantity's discount is shrunk as if it had this many more sales at the usual price.
+_DISCOUNT_PRIOR = 5
 # Quantities from this one up share one discount.
 _BULK_QUANTITY = 12
 # Drift is carried at most this far from the middle of the stored sales.
@@ -27,23 +28,20 @@ def estimate_amounts(raw: DataFrame, facts: DataFrame, products: DataFrame) -> D
     The estimate is the quantity times the product's median price, or that of similar products, adjusted
     for the usual discount on that quantity and for the drift of prices. Raw prices play no part in it.
     """
-    priced = facts.where(F.col("unit_price") > 0).select("sale_id", "product_id", "date_id", "quantity", "unit_price")
-    catalogue = materialize(
-        lower_medians(priced, ["product_id"], "unit_price", "median")
-        .join(products, "product_id", "left")
-        .select("product_id", plain_form("product_name").alias("name"), "brand", "category", _log("median").alias("usual"))
-    )
-    usual_prices = catalogue.select("product_id", "usual")
+    priced = facts.select("sale_id", "product_id", "date_id", "quantity", "unit_price").where(F.col("unit_price") > 0)
+    described = products.select("product_id", plain_form("product_name").alias("name"), "brand", "category")
+    medians = lower_medians(priced, ["product_id"], "unit_price", "median")
+    catalogue = materialize(medians.withColumn("usual", _log("median")).join(described, "product_id", "left"))
 
-    rows = lookup(_unloaded_rows(raw, facts), usual_prices, "product_id")
-    for keys in _FALLBACKS:
-        peers = catalogue.groupBy(*keys).agg(F.avg("usual").alias("of_peers"), F.count("*").alias("peers"))
-        telling = peers.where(F.col("peers") >= (1 if "name" in keys else _MIN_PEERS)).drop("peers")
-        rows = lookup(rows, measured(telling), keys).withColumn("usual", F.coalesce("usual", "of_peers")).drop("of_peers")
-    usual = F.coalesce("usual", catalogue.agg(F.avg("usual")).scalar())
+    peer_prices = {}
+    for keys, fewest in _PEER_GROUPS.items():
+        agreed = F.when(F.count("*") >= fewest, F.avg("usual"))
+        peer_prices[keys] = measured(catalogue.groupBy(*keys).agg(agreed.alias(f"usual_by_{keys[0]}")))
+    usual = F.coalesce(*(f"usual_by_{keys[0]}" for keys in _PEER_GROUPS), catalogue.agg(F.avg("usual")).scalar())
+    adjustment = _learn_adjustment(lookup(priced, catalogue.select("product_id", "usual"), "product_id", "inner"))
 
-    adjustment = _learn_adjustment(lookup(priced, usual_prices, "product_id", "inner"))
     estimate = F.col("quantity") * F.exp(usual + adjustment)
+    rows = lookup_each(_unloaded_rows(raw, facts), peer_prices)
     return rows.select("src_pos", "quantity", "stated_amount", estimate.alias("estimated_amount"))
 
 
@@ -64,8 +62,8 @@ def _learn_adjustment(sales: DataFrame) -> Column:
     """Fit the log of price over usual price as a level per quantity plus a common slope in time."""
     band = F.least(F.greatest("quantity", F.lit(1)), F.lit(_BULK_QUANTITY))
     day, excess = F.unix_date("date_id").cast("decimal(7,0)"), _log("unit_price") - F.col("usual")
-    # A price off by more than a factor of two is a typing error, not a discount.
     terms = {"n": F.lit(1), "x": day, "y": excess, "xx": day * day, "xy": day * excess}
+    # A price off by more than a factor of two is a typing error, not a discount.
     sums = sales.where(F.abs(excess) < 0.7).groupBy(band.alias("band"))
     bands = sorted(sums.agg(*(F.sum(term).alias(name) for name, term in terms.items())).collect())
     if not bands:
@@ -76,7 +74,7 @@ def _learn_adjustment(sales: DataFrame) -> Column:
     middle = sum(of.x for of in bands) / sum(of.n for of in bands)
     levels = [0.0] * _BULK_QUANTITY
     for of in bands:
-        levels[of.band - 1] = float((of.y - slope * (of.x - of.n * middle)) / (of.n + _MIN_PEERS))
+        levels[of.band - 1] = float((of.y - slope * (of.x - of.n * middle)) / (of.n + _DISCOUNT_PRIOR))
     days_on = F.least(F.greatest(day - float(middle), F.lit(-_MAX_DRIFT_DAYS)), F.lit(_MAX_DRIFT_DAYS))
     return F.element_at(F.lit(levels), band) + float(slope) * days_on
 

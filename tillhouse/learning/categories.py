@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import trim
-from tillhouse.operators.columns import record
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.sources.scratch import materialize
 
@@ -20,18 +19,18 @@ def predict_categories(products: DataFrame, labelled: DataFrame) -> DataFrame:
     clue gets the commonest category.
     """
     sizes = labelled.groupBy("category").count()
-    priors = materialize(sizes.select("category", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")))
+    prior = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    priors = materialize(sizes.select("category", prior.alias("prior")))
     sightings = labelled.select("category", _clues()).groupBy("clue", "category").count()
-    vote = record(
-        category="category",
-        start=F.log("prior").cast(_LOG_WEIGHT),
-        weight=F.log1p(F.col("count") / (_SMOOTHING * F.col("prior"))).cast(_LOG_WEIGHT),
+    evidence = lookup(sightings, priors, "category").select(
+        "clue",
+        "category",
+        F.log("prior").cast(_LOG_WEIGHT).alias("start"),
+        F.log1p(F.col("count") / (_SMOOTHING * F.col("prior"))).cast(_LOG_WEIGHT).alias("weight"),
     )
-    evidence = lookup(sightings, priors, "category").groupBy("clue").agg(F.collect_list(vote).alias("votes"))
 
     likeliest = (
         lookup(products.select("product_id", _clues()), measured(evidence), "clue", "inner")
-        .select("product_id", F.inline("votes"))
         .groupBy("product_id", "category")
         .agg((F.max("start") + F.sum("weight")).alias("score"))
         .groupBy("product_id")

@@ -1,18 +1,23 @@
 """Cluster retailers by the mix of categories they sell, with Spark's k-means."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import freeze, materialize
 from tillhouse.star import with_category
 
 _STARTS = 3
 _MAX_STEPS = 100
 _RETAILERS_PER_TASK = 20_000
+# Should there be more categories than this, k-means sees several on one axis. Distances stay exact.
+_MAX_AXES = 1_024
 
 
 def segment_retailers(facts: DataFrame, products: DataFrame, segments: int = 5, min_sales: int = 10) -> DataFrame:
@@ -21,45 +26,66 @@ def segment_retailers(facts: DataFrame, products: DataFrame, segments: int = 5,
     A profile is the share of a retailer's sales in each category. k-means can settle on a poor solution, so
     the tightest of several seeded starts is kept.
     """
-    profiles = _profiles(facts, products, min_sales)
-    retailers = profiles.count()
-    if not retailers:
-        return profiles.select("retailer_id", "sale_count", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    # Wrapped in a struct, the null category is a category like any other.
+    sales = with_category(facts, products, "retailer_id")
+    counts = freeze(sales.groupBy("retailer_id", F.struct("category").alias("category")).count())
+    points = _points(counts, min_sales)
+    if points.isEmpty():
+        return _with_distances(counts, points.withColumn("segment", F.lit(0)))
 
-    # A seed fixes k-means only together with the placement of the rows, so that is made to follow from the data.
-    placed = profiles.repartition(retailers // _RETAILERS_PER_TASK + 1, "retailer_id").sortWithinPartitions("retailer_id")
-    points = freeze(placed.withColumn("features", array_to_vector("profile")))
-    fits = [
-        KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, predictionCol="segment").fit(points) for seed in range(_STARTS)
-    ]
+    starts = (KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, predictionCol="segment") for seed in range(_STARTS))
+    fits = side_by_side(facts.sparkSession, *(partial(start.fit, points) for start in starts))
+    # Rounded, because the last digits of a sum of doubles depend on the order in which tasks end.
     tightest = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    return _with_distances(tightest.transform(points))
+    return _with_distances(counts, tightest.transform(points))
 
 
-def _profiles(facts: DataFrame, products: DataFrame, min_sales: int) -> DataFrame:
-    # Wrapped in a struct, the null category is a category like any other.
-    sales = with_category(facts, products, "retailer_id")
-    counts = freeze(sales.groupBy("retailer_id", F.struct("category").alias("category")).count())
-    axes = materialize(number_rows(counts.select("category").distinct(), ["category"], "axis"))
+def _points(counts: DataFrame, min_sales: int) -> DataFrame:
+    """Each retailer's profile as a vector of `features`."""
+    places = materialize(number_rows(counts.select("category").distinct(), ["category"], "place"))
+    axes = max(min(places.count(), _MAX_AXES), 1)
     mixes = (
-        lookup(counts, axes, "category")
+        lookup(counts, places, "category")
+        .groupBy("retailer_id", (F.col("place") % axes).alias("axis"))
+        .agg(F.sum("count").alias("sales"))
         .groupBy("retailer_id")
-        .agg(F.sum("count").alias("sale_count"), F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("mix"))
+        .agg(
+            F.sum("sales").alias("sale_count"),
+            F.map_from_entries(F.collect_list(F.struct("axis", "sales"))).alias("mix"),
+        )
     )
     shares = F.transform(
-        F.sequence(F.lit(1), F.lit(axes.count())),
+        F.sequence(F.lit(0), F.lit(axes - 1)),
         lambda axis: F.coalesce(F.try_element_at("mix", axis), F.lit(0)) / F.col("sale_count"),
     )
-    return freeze(mixes.where(F.col("sale_count") >= min_sales).select("retailer_id", "sale_count", shares.alias("profile")))
+    retailers = freeze(mixes.where(F.col("sale_count") >= min_sales))
+    # A seed fixes k-means only together with the placement of the rows, so that must follow from the data.
+    placed = retailers.repartition(retailers.count() // _RETAILERS_PER_TASK + 1, "retailer_id")
+    return freeze(placed.sortWithinPartitions("retailer_id").withColumn("features", array_to_vector(shares)))
 
 
-def _with_distances(assigned: DataFrame) -> DataFrame:
-    shares = assigned.select("retailer_id", "sale_count", "segment", F.posexplode("profile").alias("axis", "share"))
-    mean = F.avg(F.col("share").cast("decimal(18,17)")).cast("double")
-    centres = materialize(shares.groupBy("segment", "axis").agg(mean.alias("centre")))
-    square = ((F.col("share") - F.col("centre")) ** 2).cast("decimal(28,27)")
+def _with_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Exact distances from the segments' means, touching only the categories that each retailer sells."""
+    members = materialize(assigned.select("retailer_id", "sale_count", "segment"))
+    shares = lookup(counts, members, "retailer_id", "inner").withColumn("share", F.col("count") / F.col("sale_count"))
+    # Both broadcasts have one row per segment.
+    sizes = members.groupBy("segment").agg(F.count("*").alias("size"))
+    centres = materialize(
+        shares.groupBy("segment", "category")
+        .agg(F.sum(_exact(F.col("share"))).cast("double").alias("summed"))
+        .join(F.broadcast(sizes), "segment")
+        .select("segment", "category", (F.col("summed") / F.col("size")).alias("centre"))
+    )
+    unsold, sold = _exact(F.col("centre") ** 2), _exact((F.col("share") - F.col("centre")) ** 2)
+    lengths = centres.groupBy("segment").agg(F.sum(unsold).alias("all_unsold"))
     return (
-        lookup(shares, centres, ["segment", "axis"])
-        .groupBy("retailer_id", "sale_count", "segment")
-        .agg(F.sqrt(F.sum(square)).alias("distance"))
+        lookup(shares, centres, ["segment", "category"])
+        .groupBy(*members.columns)
+        .agg(F.sum(sold - unsold).alias("change"))
+        .join(F.broadcast(lengths), "segment")
+        .select(*members.columns, F.sqrt(F.col("all_unsold") + F.col("change")).alias("distance"))
     )
+
+
+def _exact(fraction: Column) -> Column:
+    return fraction.cast("decimal(26,24)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROS_PER_SECOND, whole_units
 from tillhouse.operators.columns import findings, record, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup_each
 
 # Tests that judge each row by itself, as conditions under which a value fails. Null is not "not positive".
 ROW_TESTS: Mapping[str, Callable[[Column], Column]] = {
@@ -60,12 +60,12 @@ def orphan_cells(rows: DataFrame, parents: Mapping[str, DataFrame], keep: Iterab
     `parents` maps each column to test to a one-column frame of the keys that exist.
     """
     keep = list(keep)
-    rows, cases = rows.select(*keep, *parents), []
+    existing, cases = {}, []
     for name, keys in parents.items():
-        rows = lookup(rows, keys.toDF(name).distinct().withColumn(f"_has_{name}", F.lit(True)), name)
+        existing[name] = keys.toDF(name).distinct().withColumn(f"_has_{name}", F.lit(True))
         is_orphan = F.isnotnull(name) & F.isnull(f"_has_{name}")
         cases.append((is_orphan, record(column_name=F.lit(name), missing_key=F.col(name).cast("string"))))
-    return findings(rows, keep, cases)
+    return findings(lookup_each(rows.select(*keep, *parents), existing), keep, cases)
 
 
 def run_tests(models: Mapping[str, DataFrame], suite: Mapping[str, ModelTests]) -> DataFrame:

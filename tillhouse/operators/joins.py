@@ -1,12 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import SALT, salt_sides
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.skew import SALT, HotKeys, key_sample
+from tillhouse.sources.scratch import freeze, materialize
+
+Keys = str | Sequence[str]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,16 +26,30 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key. `how` is left, inner, left_semi or left_anti.
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+    """Join many rows to a table with one or few rows per key. `how` is left, inner, left_semi or left_anti.
 
-    The table is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys salted.
+    The table is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys salted;
+    `rows` should then carry an identifying column, since wholly equal rows cannot be dealt apart.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    salted_rows, salted_table = salt_sides(rows, table, keys)
-    return salted_rows.join(salted_table, [*keys, SALT], how).drop(SALT)
+    return lookup_each(rows, {_names(on): table}, how)
+
+
+def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "left") -> DataFrame:
+    """`lookup` in several tables, each by its own key columns. One pass over `rows` finds all hot keys."""
+    tables = {_names(on): table for on, table in tables.items()}
+    shuffled = [keys for keys, table in tables.items() if not fits_broadcast(table)]
+    sample = key_sample(rows, sorted({name for keys in shuffled for name in keys}))
+    if len(shuffled) > 1:
+        sample = freeze(sample)
+    for keys, table in tables.items():
+        if keys not in shuffled:
+            rows = rows.join(F.broadcast(table), list(keys), how)
+        elif hot := HotKeys.find(sample, keys):
+            rows = hot.deal(rows).join(hot.repeat(table), [*keys, SALT], how).drop(SALT)
+        else:
+            rows = rows.join(table, list(keys), how)
+    return rows
 
 
 def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
@@ -43,16 +59,22 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at:
     single shuffle however many versions a key has. A key's versions must differ in `since`.
     """
     attributes = [name for name in versions.columns if name not in (*keys, since)]
-    salted_rows, salted_versions = salt_sides(rows, versions, keys)
-    starts = salted_versions.select(*keys, SALT, F.col(since).alias(at), F.struct(*attributes).alias("_start"))
-    timeline = salted_rows.unionByName(starts, allowMissingColumns=True)
+    columns, timelines = rows.columns, list(keys)
+    starts = versions.select(*keys, F.col(since).alias(at), F.struct(*attributes).alias("_start"))
+    if hot := HotKeys.find(key_sample(rows, keys), keys):
+        rows, starts, timelines = hot.deal(rows), hot.repeat(starts), [*keys, SALT]
     so_far = (
-        Window.partitionBy(*keys, SALT)
+        Window.partitionBy(*timelines)
         .orderBy(at, F.isnull("_start"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        timeline.withColumn("_version", F.last("_start", ignorenulls=True).over(so_far))
+        rows.unionByName(starts, allowMissingColumns=True)
+        .withColumn("_version", F.last("_start", ignorenulls=True).over(so_far))
         .where(F.isnull("_start"))
-        .select(*rows.columns, "_version.*")
+        .select(*columns, "_version.*")
     )
+
+
+def _names(keys: Keys) -> tuple[str, ...]:
+    return (keys,) if isinstance(keys, str) else tuple(keys)

@@ -12,12 +12,19 @@ from tillhouse.operators.ordering import number_rows
 
 def missing_from(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The offered rows whose key is not stored: what an insert that ignores conflicts would add."""
-    keys = list(keys)
-    stored_keys, offered_keys = stored.select(*keys), offered.select(*keys)
-    if fits_broadcast(offered_keys) and not fits_broadcast(stored_keys):
-        # An anti join cannot broadcast its left side, so a small offer would shuffle every stored key.
-        stored_keys = stored_keys.join(F.broadcast(offered_keys), keys, "left_semi")
-    return offered.join(stored_keys, keys, "left_anti")
+    return offered.join(stored.select(*keys), list(keys), "left_anti")
+
+
+def relevant_keys(stored: DataFrame, asked: DataFrame) -> DataFrame:
+    """The stored keys, or only those among the `asked` ones if that can be done without a shuffle.
+
+    An anti join cannot broadcast its left side, so a small delivery would otherwise shuffle every key of
+    a huge table.
+    """
+    keys = stored.select(*asked.columns)
+    if fits_broadcast(asked) and not fits_broadcast(keys):
+        return keys.join(F.broadcast(asked), asked.columns, "left_semi")
+    return keys
 
 
 def merge_by_key(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import SLICES, hot_keys, with_slices
+from tillhouse.operators.skew import HotKeys, key_sample
 from tillhouse.sources.scratch import freeze
 
 _RANGE = "_range"
@@ -90,12 +90,11 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **st
     """
     if not keys:
         return _by_ranges(rows, keys, order, steps)
-    hot = hot_keys(rows, keys)
-    if hot.isEmpty():
+    hot = HotKeys.find(key_sample(rows, keys), keys)
+    if not hot:
         return _by_window(rows, keys, order, steps)
-    marked = with_slices(rows, keys, hot)
-    ordinary = _by_window(marked.where(F.col(SLICES) == 1).drop(SLICES), keys, order, steps)
-    return ordinary.unionByName(_by_ranges(marked.where(F.col(SLICES) > 1).drop(SLICES), keys, order, steps))
+    crowded, ordinary = hot.split(rows)
+    return _by_ranges(crowded, keys, order, steps).unionByName(_by_window(ordinary, keys, order, steps))
 
 
 def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
@@ -105,15 +104,14 @@ def _by_window(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps
 
 def _by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Mapping[str, Step]) -> DataFrame:
     placed = freeze(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()))
-    piece = F.struct(*keys, _RANGE)
+    piece = [*keys, _RANGE]
 
     # One row per hot key and range, so at most three per shuffle partition.
-    summaries = placed.groupBy(*keys, _RANGE).agg(*(step.summarize(order).alias(name) for name, step in steps.items()))
+    summaries = placed.groupBy(*piece).agg(*(step.summarize(order).alias(name) for name, step in steps.items()))
     ranges = Window.partitionBy(*keys).orderBy(_RANGE)
-    carried = summaries.select(
-        piece.alias("_piece"), *(step.carry(name, ranges).alias(f"_carried_{name}") for name, step in steps.items())
-    )
+    carried = F.struct(*(step.carry(name, ranges).alias(name) for name, step in steps.items()))
+    handed_on = summaries.select(F.struct(*piece).alias("_piece"), carried.alias("_carried"))
 
-    ordered = Window.partitionBy(*keys, _RANGE).orderBy(*order)
-    results = (step.within(ordered, F.col(f"_carried_{name}")).alias(name) for name, step in steps.items())
-    return placed.join(F.broadcast(carried), piece == F.col("_piece")).select(*rows.columns, *results)
+    ordered = Window.partitionBy(*piece).orderBy(*order)
+    results = (step.within(ordered, F.col("_carried")[name]).alias(name) for name, step in steps.items())
+    return placed.join(F.broadcast(handed_on), F.struct(*piece) == F.col("_piece")).select(*rows.columns, *results)

@@ -1,50 +1,68 @@
 """Find the keys that are too large for one task, and split them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import freeze
 
 SALT = "_salt"
-SLICES = "_slices"
 
 _SAMPLE_RATE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _SLICES_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill over half a shuffle partition alone, with the number of `SLICES` each needs.
+def key_sample(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """A sample from which to judge the sizes of keys. It decides how work is spread, never a result."""
+    return rows.select(*columns).sample(_SAMPLE_RATE, seed=1)
 
-    So there are at most two rows per shuffle partition, however large the data, and the result is safe to
-    broadcast. Sizes come from a sample, which can change how work is spread but never a result.
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would fill over half a shuffle partition alone, with the number of slices each needs.
+
+    By that definition there are at most two per shuffle partition, however large the data, so the list
+    is safe to broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = rows.select(F.struct(*keys).alias("_hot_key")).sample(_SAMPLE_RATE, seed=1)
-    counts = sampled.groupBy("_hot_key").count()
-    filled = counts.withColumn("_filled", F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
-    hot = filled.where((F.col("_filled") > 0.5) & (F.col("count") >= _MIN_SAMPLED_ROWS))
-    return freeze(hot.select("_hot_key", F.ceil(F.col("_filled") * _SLICES_PER_TASK).alias(SLICES)))
 
+    keys: Sequence[str]
+    slices: DataFrame
 
-def with_slices(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    """The rows with the `SLICES` of their key, which is 1 unless the key is hot."""
-    joined = rows.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
-    return joined.select(*rows.columns, F.coalesce(SLICES, F.lit(1)).alias(SLICES))
+    @classmethod
+    def find(cls, sample: DataFrame, keys: Sequence[str]) -> "HotKeys | None":
+        """The hot keys in a `key_sample`; None if there are none."""
+        counts = sample.groupBy(F.struct(*keys).alias("_hot_key")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        filled = counts.withColumn("_filled", share * _shuffle_partitions(sample.sparkSession))
+        hot = filled.where((F.col("_filled") > 0.5) & (F.col("count") >= _MIN_SAMPLED_ROWS))
+        slices = freeze(hot.select("_hot_key", F.ceil(F.col("_filled") * _SLICES_PER_TASK).alias("_slices")))
+        return None if slices.isEmpty() else cls(keys, slices)
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add a `SALT` that deals the rows of a hot key over its slices, and is 0 for other keys.
 
-def salt_sides(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Add `SALT` to both sides, so that matching on keys and salt pairs the same rows as the keys alone.
+        It is a hash of the row rather than a random number, so that a retried task deals the same way.
+        """
+        salt = F.when(F.isnull("_slices"), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col("_slices")))
+        return self._join(rows, "left").select(*rows.columns, salt.alias(SALT))
 
-    Rows of a hot key are dealt over its slices, and `table` is repeated once per slice, for those keys
-    only. The salt is a hash of the row rather than a random number, so a retried task deals the same way.
-    """
-    hot = hot_keys(rows, keys)
-    dealt = F.when(F.col(SLICES) > 1, F.pmod(F.xxhash64(*rows.columns), F.col(SLICES))).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0), F.col(SLICES) - 1))
-    return (
-        with_slices(rows, keys, hot).withColumn(SALT, dealt).drop(SLICES),
-        with_slices(table, keys, hot).withColumn(SALT, every_slice).drop(SLICES),
-    )
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Repeat each row once for every `SALT` that `deal` gives its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+        return self._join(table, "left").select(*table.columns, salts.alias(SALT))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        return self._join(rows, "left_semi"), self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        # Comparing structs lets a null key be hot like any other.
+        return rows.join(F.broadcast(self.slices), F.struct(*self.keys) == F.col("_hot_key"), how)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

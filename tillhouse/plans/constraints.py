@@ -49,11 +49,16 @@ def constraint_violations(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return findings(rows, _LINE, cases).unionByName(taken)
 
 
-def append_if_sound(table: Table, rows: DataFrame, facts: DataFrame) -> None:
-    """Append delivered rows to a table, or raise ConstraintError and write nothing if any breaks a rule."""
+def require_sound(rows: DataFrame, facts: DataFrame) -> None:
+    """Raise ConstraintError if any delivered row breaks a rule."""
     violations = materialize(constraint_violations(rows, facts))
     if not violations.isEmpty():
         raise ConstraintError(violations)
+
+
+def append_if_sound(table: Table, rows: DataFrame, facts: DataFrame) -> None:
+    """Append delivered rows to a table, or raise ConstraintError and write nothing."""
+    require_sound(rows, facts)
     table.append(rows)
 
 

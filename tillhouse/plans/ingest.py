@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import derived_uuid
 from tillhouse.lake import Lake
+from tillhouse.plans.constraints import require_sound
 from tillhouse.plans.screening import Cleaning, accepted_rows, refused_rows, screen
 from tillhouse.session import clock
 from tillhouse.sources.deliveries import read_deliveries
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Epoch
 
 log = logging.getLogger(__name__)
@@ -24,10 +26,7 @@ class IngestReport:
 
     rows_before: int
     rows_loaded: int
-
-    @property
-    def rows_after(self) -> int:
-        return self.rows_before + self.rows_loaded
+    rows_after: int
 
     @property
     def status(self) -> str:
@@ -53,21 +52,27 @@ def ingest_rows(
     *,
     cleaning: Cleaning = Cleaning.IF_INVALID,
     quarantine: bool = False,
+    strict: bool = False,
     now: datetime | None = None,
     epoch: Epoch | None = None,
 ) -> DataFrame:
     """Screen the rows of some deliveries, append the survivors to the raw table and return them as stored.
 
     The files' batches become visible together or not at all. With `quarantine`, every other row is kept in
-    the quarantine table first, so that no row is ever in neither place.
+    the quarantine table first, so that no row is ever in neither place. With `strict`, nothing is written and
+    ConstraintError is raised if a survivor breaks a length, null, type or key rule.
     """
     now = clock(now)
     screened = screen(rows.where(F.isnull("bad_line")).drop("bad_line"), cleaning)
+    accepted = accepted_rows(screened)
+    if strict:
+        accepted = materialize(accepted)
+        require_sound(accepted, lake.fact_sales.read())
     if quarantine:
         malformed = rows.where(F.isnotnull("bad_line")).withColumn("outcome", F.lit("malformed"))
         refused = refused_rows(screened).unionByName(malformed, allowMissingColumns=True)
         lake.quarantine.append(refused.withColumn("refused_at", F.lit(now)), epoch)
-    return lake.raw.append(with_lineage(accepted_rows(screened), now, lake.raw.last_serial()), epoch)
+    return lake.raw.append(with_lineage(accepted, now, lake.raw.last_serial()), epoch)
 
 
 def ingest_files(
@@ -76,6 +81,7 @@ def ingest_files(
     *,
     cleaning: Cleaning = Cleaning.IF_INVALID,
     quarantine: bool = False,
+    strict: bool = False,
     now: datetime | None = None,
 ) -> int:
     """Ingest a file, folder or glob, each file as one batch, and return the number of rows loaded.
@@ -83,7 +89,7 @@ def ingest_files(
     Files are not remembered: ingesting one twice loads it twice. `streaming.inbox` loads each file once.
     """
     rows = read_deliveries(lake.spark, inbox)
-    loaded = ingest_rows(lake, rows, cleaning=cleaning, quarantine=quarantine, now=now).count()
+    loaded = ingest_rows(lake, rows, cleaning=cleaning, quarantine=quarantine, strict=strict, now=now).count()
     log.info("loaded %d rows from %s", loaded, inbox)
     return loaded
 
@@ -93,9 +99,10 @@ def ingest_if_empty(lake: Lake, inbox: str, *, now: datetime | None = None) -> I
     rows_before = lake.raw.read().count()
     if rows_before:
         log.info("the raw table already holds %d rows", rows_before)
-        return IngestReport(rows_before, rows_loaded=0)
+        return IngestReport(rows_before, rows_loaded=0, rows_after=rows_before)
     try:
-        return IngestReport(rows_before, ingest_files(lake, inbox, now=now))
+        rows_loaded = ingest_files(lake, inbox, now=now)
     except Exception:
         log.exception("could not ingest %s into the empty raw table", inbox)
         raise
+    return IngestReport(rows_before, rows_loaded, lake.raw.read().count())

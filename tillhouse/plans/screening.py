@@ -4,6 +4,7 @@ The functions take well-formed rows with `source_file`, `line_no` and the twelve
 each other.
 """
 
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -24,20 +25,20 @@ class Cleaning(StrEnum):
     ALWAYS = "always"
 
 
-def cleaned_fields() -> dict[str, Column]:
+def cleaned_fields(blank_pattern: str | None = None) -> dict[str, Column]:
     """Each of the twelve fields as text after cleaning.
 
     Locations are filled before lone spaces become null, so a blank location ends as null, not Unknown.
     """
     texts = {name: F.col(name).cast("string") for name in FIELDS}
     texts["location"] = fill_location(texts["location"])
-    fields = {name: blank_to_null(text) for name, text in texts.items()}
+    fields = {name: blank_to_null(text, blank_pattern) for name, text in texts.items()}
     return fields | {"price": strip_currency(fields["price"]), "saledate": normalize_date(fields["saledate"])}
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
+def clean_rows(rows: DataFrame, blank_pattern: str | None = None) -> DataFrame:
     """Every row after cleaning, with `changed` telling whether any field differs from what was delivered."""
-    cleaned = rows.withColumn("_delivered", F.struct(*FIELDS)).withColumns(cleaned_fields())
+    cleaned = rows.withColumn("_delivered", F.struct(*FIELDS)).withColumns(cleaned_fields(blank_pattern))
     return cleaned.withColumn("changed", F.struct(*FIELDS) != F.col("_delivered")).drop("_delivered")
 
 
@@ -48,9 +49,10 @@ def validate_rows(rows: DataFrame) -> DataFrame:
     return judged.select("source_file", "line_no", *flags, F.least(*flags).alias("row_ok"), "file_ok")
 
 
-def keep_first_copies(rows: DataFrame) -> DataFrame:
-    """The earliest row per file and exact sale id text, with the number of `duplicates_removed`."""
-    return first_per_key(rows, ["source_file", "saleid"], ["line_no"], duplicates_removed=F.count("*") - 1)
+def keep_first_copies(rows: DataFrame, keys: Sequence[str] = ("saleid",)) -> DataFrame:
+    """The earliest row per file and exact key text, with the number of `duplicates_removed`."""
+    # The most varied column goes first, because Spark's sort compares cached prefixes of that one.
+    return first_per_key(rows, [*keys, "source_file"], ["line_no"], duplicates_removed=F.count("*") - 1)
 
 
 def screen(rows: DataFrame, cleaning: Cleaning) -> DataFrame:

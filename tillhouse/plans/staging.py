@@ -15,10 +15,10 @@ VIEW_NAME = "stg_sales"
 # A row is staged only if all of these convert.
 REQUIRED = ("sale_id", "product_id", "retailer_id", "sale_date", "quantity", "price")
 
-_QUANTITY_FORM = r"^-?[0-9]++\z"
-_WHOLE_PRICE_FORM = rf"^[0-9]++(?:{CURRENCY})?\z"
-_CENTS_PRICE_FORM = rf"^[0-9]++(?:\.[0-9][0-9]?)?(?:{CURRENCY})?\z"
-_DATE_FORM = r"^(?!0000)[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z"
+_QUANTITY_FORM = r"^-?\d+\z"
+_WHOLE_PRICE_FORM = rf"^\d+(?:{CURRENCY})?\z"
+_CENTS_PRICE_FORM = rf"^\d+(?:\.\d\d?)?(?:{CURRENCY})?\z"
+_DATE_FORM = r"^(?!0000)\d{4}([-/])\d\d\1\d\d\z"
 
 _CARRIED = (
     "src_pos",

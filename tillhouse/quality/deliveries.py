@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaners import LONE_SPACE
-from tillhouse.functions.parsing import readable_id
+from tillhouse.functions.parsing import readable_id, readable_price
 from tillhouse.functions.rules import RULES, row_is_valid
 from tillhouse.functions.text import has_content
 from tillhouse.operators.columns import computed_once, findings, record
-from tillhouse.operators.picking import top_per_key
+from tillhouse.operators.merging import missing_from
+from tillhouse.operators.picking import last_per_key, top_per_key
 from tillhouse.plans.screening import Cleaning, cleaned_fields, screen
 from tillhouse.schemas import FIELDS, HEADER_NAMES
 from tillhouse.sources.deliveries import rows_of_lines
@@ -78,13 +79,32 @@ def suspect_rows(rows: DataFrame) -> DataFrame:
     """Rows to look at by eye, once per `finding`: a blank product id, or a price that is not all digits."""
     suspicions = {
         "blank_product": F.col("productid") == LONE_SPACE,
-        "non_numeric_price": ~F.col("price").rlike(r"^[0-9]++\z"),
+        "non_numeric_price": ~F.col("price").rlike(r"^\d+\z"),
     }
     columns = ["source_file", "line_no", *FIELDS]
     cases = [(applies, record(finding=F.lit(name))) for name, applies in suspicions.items()]
     return findings(rows, columns, cases).select("finding", *columns)
 
 
+def unrepaired_sales(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """The sales that are not stored and fail validation in every copy: the last copy, and the `attempts`."""
+    judged = screen(rows, Cleaning.ALWAYS).select(
+        computed_once(sale_id=readable_id("saleid"), retailer_id=readable_id("retailerid")),
+        "source_file",
+        "line_no",
+        "failed_rules",
+        readable_price("price").alias("amount"),
+    )
+    sales = last_per_key(
+        judged.where(F.isnotnull("sale_id")),
+        ["sale_id"],
+        ["source_file", "line_no"],
+        attempts=F.count("*"),
+        repaired=F.bool_or(F.col("failed_rules") == ""),
+    )
+    return missing_from(facts, sales.where(~F.col("repaired")).drop("repaired"), ["sale_id"])
+
+
 def retailer_scorecard(rows: DataFrame) -> DataFrame:
     """Per retailer: rows that are invalid as written, that cleaning repairs and that are lost even so."""
     as_written = rows.select("*", computed_once(retailer_id=readable_id("retailerid"), was_valid=row_is_valid()))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import profiling
+from tillhouse.plans.constraints import ConstraintError, append_if_sound, constraint_violations
 from tillhouse.quality import deliveries
-from tillhouse.quality.constraints import ConstraintError, append_if_sound, constraint_violations
 from tillhouse.queries.sql_parts import (
     NUMBER_PATTERN,
     SCANNED,

@@ -12,7 +12,7 @@ it started with. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
@@ -73,13 +73,15 @@ class Table:
     def last_serial(self) -> int:
         return self._current().last_serial
 
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """The rows as they are now, or only those of some months. An absent table has none."""
-        folders = self._current().folders
-        if months is not None:
-            wanted = tuple(f"/{_MONTH}={month.replace(day=1)}" for month in months)
-            folders = [folder for folder in folders if folder.endswith(wanted)]
-        return self._read(folders)
+    def read(self) -> DataFrame:
+        """The rows as they are now. An absent table has none."""
+        return self._read(self._current().folders)
+
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows whose `by_month_of` day lies in a range. Only the folders of those months are touched."""
+        start, end = first.replace(day=1).isoformat(), last.isoformat()
+        folders = [folder for folder in self._current().folders if start <= folder.rpartition("=")[2] <= end]
+        return self._read(folders).where(self._day().between(first.isoformat(), end))
 
     def read_located(self) -> DataFrame:
         """The rows, each with the file that holds it in column `FILE`, for use with `rewrite`."""
@@ -146,6 +148,18 @@ class Table:
             written = self._write(change(self._read(sorted(touched))))
             self._publish(base, kept=[name for name in base.folders if name not in touched], written=written)
 
+    def compact(self) -> None:
+        """Rewrite the table as one write, with its layout, after many small appends."""
+        rows = self.read()
+        self.replace(rows if self.clustered_by else rows.hint("rebalance"))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced or failed writes. They can be deleted while no job uses the table."""
+        in_use = {folder.partition("/")[0] for folder in self._current().folders}
+        # While a table has no rows, views need an old file to learn its columns from.
+        unused = set(files.list_names(self.spark, f"{self.path}/data")) - in_use if in_use else ()
+        return sorted(f"{self.path}/data/{name}" for name in unused)
+
     def _current(self) -> _Version:
         number = self.version()
         if not number:
@@ -159,15 +173,14 @@ class Table:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
 
-    def _month(self) -> Column:
-        is_date = self.columns[self.by_month_of] == "date"
-        return month_start(self.by_month_of if is_date else utc_date(self.by_month_of))
+    def _day(self) -> Column:
+        return F.col(self.by_month_of) if self.columns[self.by_month_of] == "date" else utc_date(self.by_month_of)
 
     def _write(self, rows: DataFrame) -> list[str]:
         rows = conform(rows, self.columns)
         partitions = [_MONTH] if self.by_month_of else []
         if partitions:
-            rows = rows.withColumn(_MONTH, self._month())
+            rows = rows.withColumn(_MONTH, month_start(self._day()))
         if self.clustered_by:
             order = [*partitions, *self.clustered_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)

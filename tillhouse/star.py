@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.lake import Lake
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_each
 from tillhouse.schemas import FACT_SALES
 
 SALE_FACTS = tuple(name for name in FACT_SALES if name != "created_at")
@@ -27,18 +27,20 @@ class Star:
         tables = (lake.fact_sales, lake.dim_product, lake.dim_retailer, lake.dim_location, lake.dim_channel)
         return cls(*(table.read() for table in tables))
 
-    def named_facts(self) -> DataFrame:
-        """Every fact with its members' attributes. An unmatched key gives nulls and never drops the sale."""
-        dimensions = {
+    @property
+    def dimensions(self) -> dict[str, DataFrame]:
+        """Each dimension under the name of its key."""
+        return {
             "product_id": self.products,
             "retailer_id": self.retailers,
             "location_id": self.locations,
             "channel_id": self.channels,
         }
-        facts = self.facts.select(*SALE_FACTS)
-        for key, members in dimensions.items():
-            facts = lookup(facts, members.drop("created_at", "updated_at"), key)
-        return facts
+
+    def named_facts(self) -> DataFrame:
+        """Every fact with its members' attributes. An unmatched key gives nulls and never drops the sale."""
+        attributes = {key: members.drop("created_at", "updated_at") for key, members in self.dimensions.items()}
+        return lookup_each(self.facts.select(*SALE_FACTS), attributes)
 
 
 def with_category(facts: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
