@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import queries
 from tillhouse.lake import Lake
 from tillhouse.operators.checks import DataTestError, describe_failures
-from tillhouse.plans import daily, exports, history, ingest, marts, repairs, warehouse
+from tillhouse.plans import daily, exports, history, ingest, marts, repairs, staging, warehouse
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.plans.screening import Cleaning
 from tillhouse.quality.loads import ERROR_AFTER, WARN_AFTER, raw_freshness
@@ -114,8 +114,8 @@ def _undo_reloads(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _export(lake: Lake, options: argparse.Namespace) -> None:
-    """Write the warehouse as one flat table."""
-    exports.export_wide_sales(Star.of(lake), options.folder)
+    """Write the warehouse as one flat table, and print where its Parquet files are."""
+    print(*exports.export_wide_sales(Star.of(lake), options.folder).folders())
 
 
 def _compact(lake: Lake, options: argparse.Namespace) -> None:
@@ -126,8 +126,9 @@ def _compact(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
-    """Run a SQL query on the lake's tables, named like warehouse_fact_sales."""
-    lake.register_views()
+    """Run a SQL query on the lake's tables, named like warehouse_fact_sales, and on stg_sales."""
+    if "raw_sales" in lake.register_views():
+        staging.publish_staging_view(lake.spark, "SELECT * FROM raw_sales")
     _emit(lake.spark.sql(options.statement), options)
 
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import HotKeys, key_sample
+from tillhouse.operators.skew import HotKeys, key_sample, shuffle_partitions
 from tillhouse.sources.scratch import freeze
 
 _RANGE = "_range"
@@ -114,4 +114,6 @@ def _by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps
 
     ordered = Window.partitionBy(*piece).orderBy(*order)
     results = (step.within(ordered, F.col("_carried")[name]).alias(name) for name, step in steps.items())
-    return placed.join(F.broadcast(handed_on), F.struct(*piece) == F.col("_piece")).select(*rows.columns, *results)
+    # Left to itself the window would hash the ranges, and put several into one task.
+    apart = placed.repartitionById(shuffle_partitions(rows.sparkSession), _RANGE)
+    return apart.join(F.broadcast(handed_on), F.struct(*piece) == F.col("_piece")).select(*rows.columns, *results)

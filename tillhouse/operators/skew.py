@@ -36,7 +36,7 @@ class HotKeys:
         """The hot keys in a `key_sample`; None if there are none."""
         counts = sample.groupBy(F.struct(*keys).alias("_hot_key")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        filled = counts.withColumn("_filled", share * _shuffle_partitions(sample.sparkSession))
+        filled = counts.withColumn("_filled", share * shuffle_partitions(sample.sparkSession))
         hot = filled.where((F.col("_filled") > 0.5) & (F.col("count") >= _MIN_SAMPLED_ROWS))
         slices = freeze(hot.select("_hot_key", F.ceil(F.col("_filled") * _SLICES_PER_TASK).alias("_slices")))
         return None if slices.isEmpty() else cls(keys, slices)
@@ -63,6 +63,6 @@ class HotKeys:
         return rows.join(F.broadcast(self.slices), F.struct(*self.keys) == F.col("_hot_key"), how)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

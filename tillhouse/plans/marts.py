@@ -24,6 +24,7 @@ from tillhouse.plans.staging import publish_staging_view, stage_sales
 from tillhouse.schemas import LOAD_ORDER, PRODUCT_ATTRIBUTES
 from tillhouse.session import clock, side_by_side
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 
 MODELS = ("stg_sales", "dim_product", "dim_location", "dim_channel", "fact_sales")
 
@@ -45,7 +46,8 @@ def merge_locations(lake: Lake, staged: DataFrame, now: datetime) -> None:
 
 
 def store_fact(lake: Lake, staged: DataFrame, now: datetime) -> None:
-    lake.mart_fact.replace(fact_rows(staged, lake.mart_location.read()).withColumn("transformed_at", F.lit(now)))
+    facts = fact_rows(staged, _built(lake.mart_location))
+    lake.mart_fact.replace(facts.withColumn("transformed_at", F.lit(now)))
 
 
 def build_marts(
@@ -90,7 +92,7 @@ def check_marts(
         "stg_sales": stage_sales(lake.raw.read()) if staged is None else staged,
         "dim_product": lake.mart_product.read(),
         "dim_location": lake.mart_location.read(),
-        "fact_sales": lake.mart_fact.read(),
+        "fact_sales": _built(lake.mart_fact),
     }
     return lake.test_results.append(run_tests(stored, suite).withColumn("tested_at", F.lit(clock(now))))
 
@@ -121,6 +123,13 @@ def publish_certified_fact(lake: Lake, raw: DataFrame) -> None:
     lake.certified_fact.replace(fact_rows(last_per_key(sound, ["sale_id"], LOAD_ORDER)), audit)
 
 
+def _built(model: Table) -> DataFrame:
+    """The model's rows. Taking an absent model as empty would give an empty fact, or tests that all pass."""
+    if not model.exists():
+        raise LookupError(f"{model.path} has not been built yet")
+    return model.read()
+
+
 def _known(models: Collection[str]) -> set[str]:
     if unknown := set(models) - set(MODELS):
         raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}")

@@ -77,6 +77,10 @@ class Table:
         """The rows as they are now. An absent table has none."""
         return self._read(self._current().folders)
 
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that hold the rows now, for tools that do not use this class."""
+        return [f"{self.path}/data/{folder}" for folder in self._current().folders]
+
     def read_between(self, first: date, last: date = date.max) -> DataFrame:
         """The rows whose `by_month_of` day lies in a range. Only the folders of those months are touched."""
         start, end = first.replace(day=1).isoformat(), last.isoformat()
@@ -155,9 +159,11 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or failed writes. They can be deleted while no job uses the table."""
-        in_use = {folder.partition("/")[0] for folder in self._current().folders}
+        current = self._current()
+        repeatable = (folder for epoch in current.last_epochs.values() for folder in epoch["folders"])
+        needed = {folder.partition("/")[0] for folder in (*current.folders, *repeatable)}
         # While a table has no rows, views need an old file to learn its columns from.
-        unused = set(files.list_names(self.spark, f"{self.path}/data")) - in_use if in_use else ()
+        unused = set(files.list_names(self.spark, f"{self.path}/data")) - needed if current.folders else ()
         return sorted(f"{self.path}/data/{name}" for name in unused)
 
     def _current(self) -> _Version:
