@@ -11,7 +11,7 @@ from decimal import Decimal
 from tests.support import HEADER, MONDAY, write_snapshot
 from tillhouse.schemas import FIELDS
 
-BLANKS = [None, "", " ", "  ", "\t", " "]
+BLANKS = [None, "", " ", "  ", "\t", "\N{NO-BREAK SPACE}"]
 ODD_IDS = [
     *BLANKS,
     *"007 +7 -7 -0 7.0 7. S-7 ٧ 1_000 1e3 + 9223372036854775807 9223372036854775808 -9223372036854775808".split(),
@@ -30,10 +30,14 @@ ODD_DATES = [
     *"0000-01-01 0001/1/1 1582-10-10 9999-12-31 2023-12-31 2022-12-31 2026-12-31 2027-01-01 +2025-07-01".split(),
     *["2025-07-01 10:00", " 2025-07-01", "2025-07-01\n", "2025-007-01"],
 ]
-ODD_TEXTS = [*BLANKS, "NA", "null", "Unknown", 'a "b", c', '"', '12"', "back\\slash", "É", "é", "Ａ", "😀" * 51, "x" * 256]
+ODD_TEXTS = [
+    *BLANKS,
+    *["NA", "null", "Unknown", 'a "b", c', '"', '12"', "back\\slash"],
+    *["É", "e\N{COMBINING ACUTE ACCENT}", "Ａ", "😀" * 51, "x" * 256],
+]
 TOWNS = "Berlin berlin Berlim Berli Merlin Merlins Bern Born Köln KÖLN Paris Pariss 😀aris Athens".split()
 FILE_NAMES = ["big.csv", "a b+c%20.csv", "_under.csv", ".dot", "ü=1:[x]*.csv.gz", "Z.csv", "10"]
-BROKEN_LINES = ["", " \t", HEADER, "TOTAL,3", "," * 11, "," * 12, '"open' + "," * 11, '"a"b' + "," * 11, '""""' + "," * 11]
+BROKEN_LINES = ["", " \t", HEADER, "TOTAL,3", *(start + "," * 11 for start in ("", ",", '"open', '"a"b', '""""'))]
 
 
 def write_hostile_snapshot(folder, seed=7):
@@ -76,9 +80,8 @@ def _files(chance):
     rows = {name: [_fields(chance, 0.12) for _ in range(150)] for name in FILE_NAMES}
     rows["big.csv"] += [_fields(chance, 0.12) for _ in range(3000)]
     # Valid as written, so nothing in it is cleaned and a lone space stays apart from a missing id.
-    rows["valid.csv"] = [
-        _fields(chance, 0) | {"saleid": sale, "location": None, "saledate": "2025/7/1"} for sale in (" ", None, " ", None, "7")
-    ]
+    uncleaned = {"location": None, "saledate": "2025/7/1"}
+    rows["valid.csv"] = [_fields(chance, 0) | uncleaned | {"saleid": sale} for sale in (" ", None, " ", None, "7")]
     rows["invalid.csv"] = [_fields(chance, 0) | {"quantity": "0"}]
     return rows
 
@@ -97,13 +100,16 @@ def _inbox_lines(chance):
         must_quote = "," in text or text.startswith('"') or chance.random() < 0.02
         return '"' + text.replace('"', '""') + '"' if must_quote else text
 
-    files = {name: [HEADER, *(",".join(cell(row[f]) for f in FIELDS) for row in rows)] for name, rows in _files(chance).items()}
+    files = {
+        name: [HEADER, *(",".join(cell(row[field]) for field in FIELDS) for row in rows)]
+        for name, rows in _files(chance).items()
+    }
     for name in ("big.csv", "valid.csv"):
         files[name][3:3] = BROKEN_LINES
     files["no header.csv"] = files["Z.csv"][1:20]
     files["blank first.csv"] = ["", *files["Z.csv"][1:20]]
     files["only header.csv"] = [HEADER]
-    files["odd header.csv"] = ["﻿SaleID,Date,,Date,x,x, Price", "1,2"]
+    files["odd header.csv"] = ["\N{BYTE ORDER MARK}SaleID,Date,,Date,x,x, Price", "1,2"]
     return [(name, 5 + 2 * index, text) for name, lines in files.items() for index, text in enumerate(lines)]
 
 
@@ -129,13 +135,16 @@ def _warehouse(chance):
         quantity = chance.choice([-1, 0, *range(1, 30)])
         price = Decimal(chance.choice([0, -300, 100, 300, 900, *(chance.randint(1, 90_000) for _ in range(20))])) / 100
         day = date(2023, 11, 20) + timedelta(days=chance.randrange(600))
-        keys = _skewed(chance, range(1, 70)), _skewed(chance, range(1, 120)), chance.choice([None, 2, 5, 9]), chance.randint(1, 4)
+        product, retailer = _skewed(chance, range(1, 70)), _skewed(chance, range(1, 120))
+        keys = product, retailer, chance.choice([None, 2, 5, 9]), chance.randint(1, 4)
         return sale_id, *keys, day, quantity, price, price * quantity, MONDAY + timedelta(microseconds=sale_id % 10**9)
 
     def members(*rows):
         return [(*row, MONDAY, MONDAY) for row in rows]
 
-    products = [(n, f"Item {n}", chance.choice([None, "Acme"]), f"Shelf {n % 4}" if n % 7 else None) for n in range(-5, 60)]
+    products = [
+        (n, f"Item {n}", chance.choice([None, "Acme"]), f"Shelf {n % 4}" if n % 7 else None) for n in range(-5, 60)
+    ]
     return {
         "wh_fact": [fact(sale_id) for sale_id in (-(2**63), *range(-2000, 3000), 2**63 - 1)],
         "wh_product": members(*products),

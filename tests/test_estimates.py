@@ -63,8 +63,9 @@ def test_frequent_keys_hold_when_the_sketch_overflows(spark):
 
 
 def test_quantiles_are_amounts_near_their_rank(spark, tables):
-    grouped = "SELECT category, channel_id, list_sort(list(total_amount)) FROM wh_fact LEFT JOIN wh_product USING (product_id)"
-    groups = {tuple(key): amounts for *key, amounts in exact(tables, f"{grouped} GROUP BY ALL")}
+    grouped = """SELECT category, channel_id, list_sort(list(total_amount))
+        FROM wh_fact LEFT JOIN wh_product USING (product_id) GROUP BY ALL"""
+    groups = {tuple(key): amounts for *key, amounts in exact(tables, grouped)}
     found = rows_of(reports.approx_amount_quantiles(spark, tables))
     assert len(found) == len(groups)
     for category, channel, count, *quantiles in found:
@@ -92,14 +93,17 @@ def test_the_price_index_equals_a_full_least_squares_fit(spark, tables):
     calendar, counts = np.unique(months, return_counts=True)
     design = np.hstack([months[:, None] == calendar[1:], products[:, None] == np.unique(products)]).astype(float)
     effects = [0, *np.linalg.lstsq(design, logs)[0]]
-    expected = [(*month, pytest.approx(100 * np.exp(effect), rel=1e-9)) for *month, effect in zip(calendar, counts, effects)]
+    expected = list(zip(calendar, counts, (pytest.approx(100 * np.exp(effect), rel=1e-9) for effect in effects)))
     with settings(spark, AS_IF_LARGE):
         assert rows_of(reports.monthly_price_index(spark, tables)) == expected
 
 
 def test_the_price_index_follows_chains_of_products_and_no_further(spark):
     sales = [(1, 1, 10), (1, 4, 20), (2, 4, 500), (2, 3, 750), (3, 2, 7), (3, 5, 9), (1, 2, 0), (1, 6, -1)]
-    facts = ({"product_id": product, "date_id": date(2024, month, 9), "unit_price": Decimal(price)} for product, month, price in sales)
+    facts = (
+        {"product_id": product, "date_id": date(2024, month, 9), "unit_price": Decimal(price)}
+        for product, month, price in sales
+    )
     found = [index for *_, index in rows_of(price_index(fact_rows(spark, *facts)))]
     assert found == [100, None, pytest.approx(300), pytest.approx(200), None]
 

@@ -67,7 +67,8 @@ def jumble(pieces, longest, count=4000):
 
 
 NUMBERS = [*ODD_IDS, *ODD_QUANTITIES, *ODD_PRICES, *jumble([*"0159+-.eE \t\n", "USD", "99999"], 6)]
-DATES = [*ODD_DATES, *(year + rest for year in ("1900", "2024") for rest in jumble(["-", "/", "-02", "/2", "9", "-29"], 4))]
+DAYS = jumble(["-", "/", "-02", "/2", "9", "-29"], 4)
+DATES = [*ODD_DATES, *(year + rest for year in ("1900", "2024") for rest in DAYS)]
 
 
 @pytest.mark.parametrize(

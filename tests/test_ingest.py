@@ -16,7 +16,8 @@ from tillhouse.sources.tables import Table
 def test_every_row_of_a_dirty_file_is_loaded_or_quarantined(lake, deliver):
     assert ingest_files(lake, deliver("dirty.csv", [*DIRTY, "cut,short"]), quarantine=True) == 11
 
-    stored = {row[0]: row[1:] for row in rows_of(lake.raw.read(), "saleid", "location", "quantity", "price", "saledate")}
+    rows = rows_of(lake.raw.read(), "saleid", "location", "quantity", "price", "saledate")
+    stored = {row[0]: row[1:] for row in rows}
     assert sorted(map(int, stored)) == [1, 2, 3, 4, 5, 9, 10, 11, 12, 14, 15]
     assert stored["1"] == ("Berlin", "2", "100", "2024-01-06")
     assert stored["3"] == ("Unknown", "1", "50", "2024-03-01")
@@ -90,7 +91,8 @@ def test_strict_ingest_refuses_the_whole_load(spark, lake, deliver):
     assert ingest_files(lake, deliver("good.csv", [line()]), strict=True) == 1
     with pytest.raises(ConstraintError) as refusal:
         ingest_files(lake, deliver("bad.csv", [line(saleid=2), line(saleid="03", brand="b" * 101)]), strict=True)
-    assert rows_of(refusal.value.violations.drop("source_file")) == [(3, "brand", "max_length"), (3, "saleid", "primary_key")]
+    violations = rows_of(refusal.value.violations.drop("source_file"))
+    assert violations == [(3, "brand", "max_length"), (3, "saleid", "primary_key")]
     assert lake.raw.read().count() == 1
 
 

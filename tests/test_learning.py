@@ -62,7 +62,8 @@ def test_amounts_beat_one_price_for_all_and_ignore_raw_prices(spark, snapshot):
 
 
 def test_amounts_fall_back_from_the_id_to_the_name_to_all_products(spark):
-    facts = fact_rows(spark, {"sale_id": 90, "unit_price": Decimal(10)}, {"product_id": 102, "unit_price": Decimal(1000)})
+    kettle, desk = {"sale_id": 90, "unit_price": Decimal(10)}, {"product_id": 102, "unit_price": Decimal(1000)}
+    facts = fact_rows(spark, kettle, desk)
     catalogue = products(spark, (101, "Kettle"), (102, "Desk"))
     unknown = {"productid": None, "productname": None, "saledate": "9999-12-31"}
     raw = raw_rows(spark, {}, {}, {"productid": "x", "productname": " DESK", "price": None}, unknown, {"quantity": "0"})
@@ -98,8 +99,10 @@ def check_distances(found, snapshot):
     sold = Counter(duck(snapshot).sql(f"SELECT retailer_id, category FROM {CATEGORISED}").fetchall())
     categories = list({category for _, category in sold})
     retailers, sizes, labels, distances = map(np.array, zip(*found))
-    profiles = np.array([[sold[retailer, category] for category in categories] for retailer in retailers]) / sizes[:, None]
-    from_centre = {label: np.linalg.norm(profiles - profiles[labels == label].mean(axis=0), axis=1) for label in set(labels)}
+    counts = np.array([[sold[retailer, category] for category in categories] for retailer in retailers])
+    profiles = counts / sizes[:, None]
+    centres = {label: profiles[labels == label].mean(axis=0) for label in set(labels)}
+    from_centre = {label: np.linalg.norm(profiles - centre, axis=1) for label, centre in centres.items()}
     assert profiles.sum(axis=1) == pytest.approx(1) and sizes.min() >= 10
     assert distances == pytest.approx([from_centre[label][place] for place, label in enumerate(labels)], abs=1e-9)
     return profiles, distances, np.array(list(from_centre.values()))
@@ -148,7 +151,8 @@ def test_planted_batches_are_flagged_for_their_fault_and_no_others(spark):
 
 
 def test_a_lone_batch_is_not_unusual(spark):
-    assert rows_of(score_batches(raw_rows(spark, {"price": None})), "score", "is_unusual", "reasons") == [(0, False, "")]
+    scored = score_batches(raw_rows(spark, {"price": None}))
+    assert rows_of(scored, "score", "is_unusual", "reasons") == [(0, False, "")]
 
 
 @pytest.mark.parametrize("tables", ["small_snapshot", "snapshot"])
@@ -187,6 +191,6 @@ def test_a_match_rests_on_the_texts_alone(spark):
 )
 def test_hostile_data_gives_finite_results_whatever_the_plan(spark, hostile_snapshot, query):
     found = rows_of(query(spark, hostile_snapshot))
-    assert found and all(math.isfinite(value) and value >= 0 for row in found for value in row if isinstance(value, float))
+    assert found and all(0 <= value < math.inf for row in found for value in row if isinstance(value, float))
     with settings(spark, AS_IF_LARGE):
         assert rows_of(query(spark, hostile_snapshot)) == found

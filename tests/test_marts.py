@@ -46,7 +46,8 @@ def test_staging_is_strict_but_keeps_rows_without_a_positive_quantity(spark):
     raw = raw_rows(spark, *kept, *dropped, {"price": "19.9USD"})
     staged = rows_of(stage_sales(raw), "sale_id", "quantity", "price")
     assert staged == [(1, None, 100), (2, None, 100), (3, 2, 0), (4, 2, 7)]
-    assert rows_of(stage_sales(raw, allow_cents=True), "sale_id", "quantity", "price") == [*staged, (10, 2, Decimal("19.9"))]
+    with_cents = rows_of(stage_sales(raw, allow_cents=True), "sale_id", "quantity", "price")
+    assert with_cents == [*staged, (10, 2, Decimal("19.9"))]
 
 
 def test_staging_prunes_columns_pushes_filters_and_parses_once(spark, snapshot):
@@ -87,7 +88,8 @@ def test_every_declared_test_can_fail(spark):
     models = unstored_models(stage_sales(raw_rows(spark, {})))
     for name, tests in SUITE.items():
         sound = models[name]
-        wrong = {column: F.lit(-1).cast(sound.schema[column].dataType) for column in (*tests.positive_values, *tests.relationships)}
+        spoiled = (*tests.positive_values, *tests.relationships)
+        wrong = {column: F.lit(-1).cast(sound.schema[column].dataType) for column in spoiled}
         models[name] = sound.union(sound.withColumns(wrong)).union(sound.select(*(F.lit(None) for _ in sound.columns)))
     assert rows_of(run_tests(models, SUITE), "failures", "status") == [(1, "fail")] * 24
 

@@ -13,6 +13,9 @@ from tillhouse.quality.upkeep import integrity_faults
 from tillhouse.sources import files
 from tillhouse.streaming import live
 
+MIDDLE = MONDAY + timedelta(hours=48)
+LATER = MONDAY + timedelta(hours=96)
+
 
 @pytest.mark.parametrize("step", ["refresh_dimensions", "archive_files"])
 def test_an_arrival_is_finished_after_a_stop_without_repeats(lake, inbox, deliver, tmp_path, monkeypatch, step):
@@ -50,15 +53,19 @@ def test_a_polling_stream_takes_a_file_with_an_old_time_and_always_cleans(lake,
     assert values_of(lake.raw.read(), "price") == ["100", "30", "400", "700"]
 
 
-LATER = MONDAY + timedelta(hours=96)
-MIDDLE = MONDAY + timedelta(hours=48)
-
-
 @pytest.mark.parametrize(
     ("job", "result", "expected"),
     [
-        (live.maintain_daily_revenue, lambda lake: lake.live_daily_revenue.read(), [(date(2024, 1, 6), "Online", 3, 4, 300)]),
-        (live.maintain_products, lambda lake: lake.live_products.read(), [(101, "Newest", "Acme", "Kitchen", LATER, 1)]),
+        (
+            live.maintain_daily_revenue,
+            lambda lake: lake.live_daily_revenue.read(),
+            [(date(2024, 1, 6), "Online", 3, 4, 300)],
+        ),
+        (
+            live.maintain_products,
+            lambda lake: lake.live_products.read(),
+            [(101, "Newest", "Acme", "Kitchen", LATER, 1)],
+        ),
         (live.track_sale_copies, live.sale_copies, [(1, 1, "late", MIDDLE, LATER, 2), (2, 2, None, MONDAY, MONDAY, 1)]),
         (live.track_retailer_loads, live.delivery_periods, [(1, MONDAY, LATER, 3)]),
         (

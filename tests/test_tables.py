@@ -18,7 +18,7 @@ def table(spark, tmp_path):
 
 def breaking_rows(spark):
     """Rows of which all but the last task's are written successfully."""
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("x")).alias("id"))
+    return spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('broken for the test')) AS id")
 
 
 def test_an_absent_table_reads_as_empty_and_creating_keeps_existing_rows(spark, table):

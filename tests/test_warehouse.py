@@ -148,7 +148,8 @@ def test_an_export_replaces_the_one_before(spark, lake, tmp_path):
     for sale_id in (1, 2):
         lake.fact_sales.append(fact_rows(spark, {"sale_id": sale_id}))
         export = export_wide_sales(Star.of(lake), str(tmp_path / "export"))
-    assert rows_of(export.read(), "sale_id", "day_name", "product_name") == [(1, "Saturday", None), (2, "Saturday", None)]
+    exported = rows_of(spark.read.parquet(*export.folders()), "sale_id", "day_name", "product_name")
+    assert exported == [(1, "Saturday", None), (2, "Saturday", None)]
 
 
 def test_the_daily_job_archives_only_after_success_and_can_be_repeated(lake, inbox, deliver, tmp_path, monkeypatch):

@@ -37,9 +37,8 @@ def monthly_activity(facts: DataFrame) -> DataFrame:
 
 def active_members(activity: DataFrame) -> DataFrame:
     """Distinct products and retailers per channel and month, quarter and year, from monthly sketches alone."""
-    periods = F.array(
-        *(record(grain=F.lit(grain), period_start=F.trunc("sale_month", grain)) for grain in ("month", "quarter", "year"))
-    )
+    grains = ("month", "quarter", "year")
+    periods = F.array(*(record(grain=F.lit(grain), period_start=F.trunc("sale_month", grain)) for grain in grains))
     return (
         activity.select("*", F.inline(periods))
         .groupBy("channel_id", "grain", "period_start")

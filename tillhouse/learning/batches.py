@@ -16,7 +16,7 @@ ASPECTS = ("size", "pause", "gaps", "invalid", "price", "mix")
 
 # In a normal distribution the 10th and 90th percentiles lie this many standard deviations apart.
 _DECILE_SPAN = 2.563
-_SHOWN = ("source_file", "loaded_at", "row_count", "hours_since_previous", "invalid_share", "typical_unit_price", "mix_distance")
+_SHOWN = ("row_count", "hours_since_previous", "invalid_share", "typical_unit_price", "mix_distance")
 
 
 def score_batches(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
@@ -38,13 +38,15 @@ def score_batches(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
     score = F.greatest(departure, F.when(F.col("either_way"), -departure), F.lit(0.0))
     scored = readings.join(F.broadcast(norms), "reading").withColumn("score", F.round(score, 6))
 
+    reasons = F.sort_array(F.collect_list(F.when(F.col("score") > threshold, F.col("reading"))))
     verdicts = scored.groupBy("batch").agg(
         *(F.max(F.when(F.col("aspect") == aspect, F.col("score"))).alias(f"{aspect}_score") for aspect in ASPECTS),
         F.max("score").alias("score"),
         (F.max("score") > threshold).alias("is_unusual"),
-        F.array_join(F.sort_array(F.collect_list(F.when(F.col("score") > threshold, F.col("reading")))), ",").alias("reasons"),
+        F.array_join(reasons, ",").alias("reasons"),
     )
-    return batches.select("batch", "batch.batch_id", *_SHOWN).join(verdicts, "batch").drop("batch")
+    shown = batches.select("batch", "batch.batch_id", "source_file", "loaded_at", *_SHOWN)
+    return shown.join(verdicts, "batch").drop("batch")
 
 
 def _describe(raw: DataFrame) -> DataFrame:

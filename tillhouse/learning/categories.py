@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import trim
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 # Every clue is treated as if it had also been seen this many times, spread like the categories themselves.
@@ -30,7 +30,7 @@ def predict_categories(products: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
     likeliest = (
-        lookup(products.select("product_id", _clues()), measured(evidence), "clue", "inner")
+        lookup(products.select("product_id", _clues()), materialize(evidence), "clue", "inner")
         .groupBy("product_id", "category")
         .agg((F.max("start") + F.sum("weight")).alias("score"))
         .groupBy("product_id")

@@ -44,7 +44,8 @@ def forecast_sales(facts: DataFrame, products: DataFrame, first_day: date, days:
         (level * F.get(F.array(*pattern), F.weekday("date_id"))).alias("forecast_sales"),
     )
     actuals = daily.select(F.struct("category", "date_id").alias("cell"), F.col("count").alias("actual_sales"))
-    return forecasts.join(actuals, "cell", "left").fillna(0, "actual_sales").select("cell.*", "actual_sales", "forecast_sales")
+    compared = forecasts.join(actuals, "cell", "left").fillna(0, "actual_sales")
+    return compared.select("cell.*", "actual_sales", "forecast_sales")
 
 
 def _weekday_weights(first_day: date, days_known: int) -> list[int]:

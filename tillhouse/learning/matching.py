@@ -12,6 +12,7 @@ from tillhouse.functions.parsing import readable_id
 from tillhouse.functions.text import trim
 from tillhouse.operators.columns import record
 from tillhouse.operators.joins import lookup, measured
+from tillhouse.sources.scratch import materialize
 
 # What a description earns for showing all of a product's clues of one kind; showing some earns a part.
 _WEIGHTS = {"name_and_brand": 8, "name": 8, "code": 6, "word": 0.5, "pair_and_brand": 1, "pair_and_shelf": 1}
@@ -28,7 +29,8 @@ def match_products(raw: DataFrame, products: DataFrame) -> DataFrame:
         readable_id("productid").alias("stated_product_id"),
         record(name="productname", brand="brand", category="category").alias("description"),
     )
-    catalogue = products.select("product_id", record(name="product_name", brand="brand", category="category").alias("description"))
+    stored = record(name="product_name", brand="brand", category="category")
+    catalogue = products.select("product_id", stored.alias("description"))
 
     matches = (
         lookup(_with_clues(rows.select("description").distinct()), _telling_clues(catalogue), "clue", "inner")
@@ -43,12 +45,16 @@ def match_products(raw: DataFrame, products: DataFrame) -> DataFrame:
 
 def _telling_clues(catalogue: DataFrame) -> DataFrame:
     """The clues that single out one product, which divide their kind's weight among them."""
-    owners = _with_clues(catalogue).groupBy("clue").agg(F.min("product_id").alias("product_id"), F.count("*").alias("owners"))
+    owners = (
+        _with_clues(catalogue)
+        .groupBy("clue")
+        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("owners"))
+    )
     weights = F.create_map(*(F.lit(item) for pair in _WEIGHTS.items() for item in pair))
     # A product has no more clues of one kind than its name has words.
     siblings = F.count("*").over(Window.partitionBy("product_id", "clue.kind"))
     weight = (weights[F.col("clue.kind")] / siblings).cast("decimal(12,8)")
-    return measured(owners.where(F.col("owners") == 1).select("clue", "product_id", weight.alias("weight")))
+    return materialize(owners.where(F.col("owners") == 1).select("clue", "product_id", weight.alias("weight")))
 
 
 def _with_clues(described: DataFrame) -> DataFrame:
@@ -60,7 +66,9 @@ def _with_clues(described: DataFrame) -> DataFrame:
     codes = F.filter(words, lambda word: word.rlike(r"\d{3}"))
 
     def clues(kind: str, texts: Column, *context: Column) -> Column:
-        return F.transform(F.array_distinct(texts), lambda text: record(kind=F.lit(kind), text=F.concat_ws("\n", text, *context)))
+        return F.transform(
+            F.array_distinct(texts), lambda text: record(kind=F.lit(kind), text=F.concat_ws("\n", text, *context))
+        )
 
     every_clue = F.concat(
         clues("name_and_brand", name, brand),

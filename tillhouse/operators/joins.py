@@ -22,6 +22,7 @@ def measured(summary: DataFrame) -> DataFrame:
 
     Spark takes an aggregate to be about as large as its input. Where that rules out a broadcast, the
     summary is written out and judged by its files, which usually spares the other side a shuffle.
+    Spark's estimates ignore `explode`, so a summary of exploded rows needs `materialize` instead.
     """
     return summary if fits_broadcast(summary) else materialize(summary)
 

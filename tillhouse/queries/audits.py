@@ -90,7 +90,8 @@ def replayed_batches(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 REPLAYED_BATCHES_SQL = f"""
-    SELECT batch_id, first(batch_id) OVER (PARTITION BY content ORDER BY since, batch_id) AS original_batch_id, row_count
+    SELECT batch_id, first(batch_id) OVER (PARTITION BY content ORDER BY since, batch_id) AS original_batch_id,
+        row_count
     FROM (SELECT batch_id, list_sort(list([{FIELD_LIST}])) AS content, min(inserted_at) AS since, count(*) AS row_count
         FROM raw_sales WHERE batch_id IS NOT NULL GROUP BY batch_id)
     QUALIFY batch_id <> original_batch_id"""

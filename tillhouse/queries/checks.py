@@ -34,11 +34,12 @@ def _each(tested: dict[str, str], rest: str) -> str:
     )
 
 
+_REPEATS = "SELECT {column} FROM {model} GROUP BY {column} HAVING count(*) > 1"
 _RESULTS = f"""(
     SELECT *, if(failures = 0, 'pass', 'fail') AS status FROM (
         {_each(_NOT_NULL, "'not_null' AS test_name, count(*) - count({column}) AS failures FROM {model}")}
         UNION ALL {_each(_POSITIVE, "'positive_values', count(*) FROM {model} WHERE {column} <= 0")}
-        UNION ALL {_each(_UNIQUE, "'unique', count(*) FROM (SELECT 1 FROM {model} GROUP BY sale_id HAVING count(*) > 1)")}
+        UNION ALL {_each(_UNIQUE, f"'unique', count(*) FROM ({_REPEATS})")}
         UNION ALL SELECT 'fact_sales', 'product_id', 'relationships', count(*) FROM fact_sales
             WHERE product_id NOT IN (SELECT product_id FROM members)
         UNION ALL SELECT 'fact_sales', 'location_id', 'relationships', count(*) FROM fact_sales
@@ -87,7 +88,9 @@ def check_not_null(spark: SparkSession, snapshot: str) -> DataFrame:
     return failing_rows.incomplete_sales(unstored_models(stage_sales(load(spark, snapshot, "raw_sales"))))
 
 
-CHECK_NOT_NULL_SQL = f"WITH {_MODELS} {_each(_NOT_NULL, 'src_pos, sale_id, batch_id FROM {model} WHERE {column} IS NULL')}"
+CHECK_NOT_NULL_SQL = f"WITH {_MODELS} " + _each(
+    _NOT_NULL, "src_pos, sale_id, batch_id FROM {model} WHERE {column} IS NULL"
+)
 
 
 def check_positive(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -114,7 +117,8 @@ CHECK_RELATIONSHIPS_SQL = f"""
     FROM staged ANTI JOIN wh_product USING (product_id)
     UNION ALL SELECT 'retailer_id', src_pos, sale_id, retailer_id::VARCHAR
     FROM staged ANTI JOIN wh_retailer USING (retailer_id)
-    UNION ALL SELECT 'location', src_pos, sale_id, location FROM staged ANTI JOIN wh_location ON location = location_name
+    UNION ALL SELECT 'location', src_pos, sale_id, location
+    FROM staged ANTI JOIN wh_location ON location = location_name
     UNION ALL SELECT 'channel', src_pos, sale_id, channel FROM staged ANTI JOIN wh_channel ON channel = channel_name
     WHERE channel IS NOT NULL"""
 
@@ -126,7 +130,8 @@ def check_freshness(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 CHECK_FRESHNESS_SQL = f"""
-    SELECT *, CASE WHEN age_seconds <= 86400 THEN 'pass' WHEN age_seconds <= 172800 THEN 'warn' ELSE 'error' END AS status
+    SELECT *, CASE WHEN age_seconds <= 86400 THEN 'pass' WHEN age_seconds <= 172800 THEN 'warn'
+        ELSE 'error' END AS status
     FROM (SELECT {RUN_TIME_SQL} + to_hours(hours) AS checked_at, newest_at,
             (epoch_us(checked_at) - epoch_us(newest_at)) // 1000000 AS age_seconds
         FROM (SELECT unnest([6, 7, 30, 31]) AS hours, (SELECT max(inserted_at) FROM raw_sales) AS newest_at))"""

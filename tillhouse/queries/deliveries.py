@@ -22,7 +22,9 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.snapshots import TABLES, load
 from tillhouse.sources.tables import Table
 
-_CELLS = for_fields("SELECT source_file, line_no, '{name}' AS column_name, {name} AS cell FROM feed_rows", " UNION ALL ")
+_CELLS = for_fields(
+    "SELECT source_file, line_no, '{name}' AS column_name, {name} AS cell FROM feed_rows", " UNION ALL "
+)
 
 
 def csv_header_check(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -22,7 +22,8 @@ def product_attribute_conflicts(spark: SparkSession, snapshot: str) -> DataFrame
 PRODUCT_ATTRIBUTE_CONFLICTS_SQL = f"""
     WITH {typed()}
     SELECT product_id, productname AS product_name, brand, category, count(*) AS row_count,
-        min(inserted_at) AS first_seen, max(inserted_at) AS last_seen, count(*) OVER (PARTITION BY product_id) AS variants
+        min(inserted_at) AS first_seen, max(inserted_at) AS last_seen,
+        count(*) OVER (PARTITION BY product_id) AS variants
     FROM typed WHERE product_id IS NOT NULL GROUP BY 1, 2, 3, 4 QUALIFY variants > 1"""
 
 
@@ -37,7 +38,8 @@ PRODUCT_IDENTITY_GROUPS_SQL = f"""
     listings AS (
         SELECT DISTINCT product_id, productname, brand FROM typed
         WHERE {trimmed("productname")} <> '' AND {trimmed("brand")} <> ''),
-    links AS (SELECT a.product_id AS node, b.product_id AS other FROM listings a JOIN listings b USING (productname, brand)),
+    links AS (
+        SELECT a.product_id AS node, b.product_id AS other FROM listings a JOIN listings b USING (productname, brand)),
     {_GROUPED}
     SELECT node AS product_id, root AS group_id, count(*) OVER (PARTITION BY root) AS group_size FROM grouped"""
 

@@ -54,7 +54,8 @@ DEDUPE_KEEP_FIRST_SQL = """
 def ingest_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store every row that ingest refuses, as delivered and with the reason, so that senders can repair it."""
     lake = scratch_lake(spark)
-    refused = screening.refused_rows(screening.screen(load(spark, snapshot, "feed_rows"), screening.Cleaning.IF_INVALID))
+    screened = screening.screen(load(spark, snapshot, "feed_rows"), screening.Cleaning.IF_INVALID)
+    refused = screening.refused_rows(screened)
     lake.quarantine.append(refused.withColumns({"bad_line": F.lit(None), "refused_at": F.lit(RUN_TIME)}))
     return lake.quarantine.read().select(*refused.columns)
 

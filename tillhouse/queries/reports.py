@@ -57,12 +57,15 @@ RETAILER_MONTHLY_GROWTH_SQL = """
         SELECT retailer_id, date_trunc('month', date_id)::DATE AS sale_month, sum(total_amount) AS amount
         FROM wh_fact GROUP BY 1, 2),
     months AS (
-        SELECT retailer_id, unnest(generate_series(min(sale_month), max(sale_month), INTERVAL 1 MONTH))::DATE AS sale_month
+        SELECT retailer_id,
+            unnest(generate_series(min(sale_month), max(sale_month), INTERVAL 1 MONTH))::DATE AS sale_month
         FROM sold GROUP BY retailer_id)
     SELECT retailer_id, sale_month, coalesce(amount, 0)::DECIMAL(22,2) AS revenue,
         lag(revenue) OVER w AS previous_revenue, lag(revenue, 12) OVER w AS last_year_revenue,
-        CASE WHEN previous_revenue > 0 THEN (revenue - previous_revenue)::DOUBLE / previous_revenue::DOUBLE END AS growth
-    FROM months LEFT JOIN sold USING (retailer_id, sale_month) WINDOW w AS (PARTITION BY retailer_id ORDER BY sale_month)"""
+        CASE WHEN previous_revenue > 0 THEN (revenue - previous_revenue)::DOUBLE / previous_revenue::DOUBLE END
+            AS growth
+    FROM months LEFT JOIN sold USING (retailer_id, sale_month)
+    WINDOW w AS (PARTITION BY retailer_id ORDER BY sale_month)"""
 
 
 def product_rolling_revenue(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -134,7 +137,8 @@ def price_elasticity(spark: SparkSession, snapshot: str) -> DataFrame:
 
 PRICE_ELASTICITY_SQL = """
     WITH centred AS (
-        SELECT product_id, ln(unit_price) - avg(ln(unit_price)) OVER w AS x, ln(quantity) - avg(ln(quantity)) OVER w AS y,
+        SELECT product_id, ln(unit_price) - avg(ln(unit_price)) OVER w AS x,
+            ln(quantity) - avg(ln(quantity)) OVER w AS y,
             min(unit_price) OVER w < max(unit_price) OVER w AS varies
         FROM wh_fact WHERE quantity > 0 AND unit_price > 0 WINDOW w AS (PARTITION BY product_id))
     SELECT category, count(*) AS sale_count, count(DISTINCT product_id) AS product_count,

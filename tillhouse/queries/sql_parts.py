@@ -1,13 +1,15 @@
 """DuckDB expressions and common table expressions that several queries' SQL statements share."""
 
+from tillhouse.schemas import FIELDS
+
 RUN_TIME_SQL = "TIMESTAMPTZ '2026-01-05 00:00:00+00'"
-FIELD_LIST = "saleid, productid, productname, brand, category, retailerid, retailername, channel, location, quantity, price, saledate"
+FIELD_LIST = ", ".join(FIELDS)
 NUMBER_PATTERN = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def for_fields(template: str, separator: str = ", ") -> str:
     """The template once per delivered field, with `{name}` and its place `{n}` filled in."""
-    return separator.join(template.format(name=name, n=n) for n, name in enumerate(FIELD_LIST.split(", "), 1))
+    return separator.join(template.format(name=name, n=n) for n, name in enumerate(FIELDS, 1))
 
 
 def trimmed(text: str) -> str:

@@ -99,7 +99,8 @@ STREAM_PRODUCT_UPSERT_SQL = f"""
         FROM typed WHERE product_id IS NOT NULL AND productname IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY inserted_at DESC, src_pos DESC) = 1)
     SELECT * FROM changed
-    UNION ALL SELECT product_id, product_name, brand, category, NULL, NULL FROM wh_product ANTI JOIN changed USING (product_id)"""
+    UNION ALL SELECT product_id, product_name, brand, category, NULL, NULL
+    FROM wh_product ANTI JOIN changed USING (product_id)"""
 
 
 def stream_daily_revenue(spark: SparkSession, snapshot: str) -> DataFrame:

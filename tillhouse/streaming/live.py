@@ -52,7 +52,9 @@ def maintain_daily_revenue(lake: Lake, raw: DataFrame, every: timedelta | None =
     return start(totals, lake, "daily_revenue", _merge_into(lake.live_daily_revenue, keys), every=every)
 
 
-def monitor_quality(lake: Lake, raw: DataFrame, every: timedelta | None = None, alert_percent: int = 2) -> StreamingQuery:
+def monitor_quality(
+    lake: Lake, raw: DataFrame, every: timedelta | None = None, alert_percent: int = 2
+) -> StreamingQuery:
     """Count invalid rows in `live.quality`, in 48-hour windows of load time that start each UTC midnight."""
     faults = computed_once(
         bad_dates=~valid_date("saledate"), bad_quantities=~valid_quantity("quantity"), bad_prices=~valid_price("price")
@@ -64,10 +66,9 @@ def monitor_quality(lake: Lake, raw: DataFrame, every: timedelta | None = None,
         *(F.count_if(kind).alias(kind) for kind in kinds),
         F.count_if(F.greatest(*kinds)).alias("invalid_rows"),
     )
-    alerts = windows.withColumns(
-        {"window_start": F.col("window.start"), "alert": 100 * F.col("invalid_rows") > alert_percent * F.col("row_count")}
-    )
-    return start(alerts.drop("window"), lake, "quality", _merge_into(lake.live_quality, ["window_start"]), every=every)
+    alert = 100 * F.col("invalid_rows") > alert_percent * F.col("row_count")
+    alerts = windows.withColumns({"window_start": F.col("window.start"), "alert": alert}).drop("window")
+    return start(alerts, lake, "quality", _merge_into(lake.live_quality, ["window_start"]), every=every)
 
 
 def maintain_products(lake: Lake, raw: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -110,7 +111,9 @@ def track_retailer_loads(lake: Lake, raw: DataFrame, every: timedelta | None = N
     ids = computed_once(retailer_id=readable_id("retailerid"))
     loads = raw.select(ids, "inserted_at").where(F.isnotnull("retailer_id"))
     days = loads.groupBy("retailer_id", utc_date("inserted_at").alias("load_date")).agg(
-        F.min("inserted_at").alias("first_load"), F.max("inserted_at").alias("last_load"), F.count("*").alias("row_count")
+        F.min("inserted_at").alias("first_load"),
+        F.max("inserted_at").alias("last_load"),
+        F.count("*").alias("row_count"),
     )
     store = _log_into(lake.live_retailer_loads, lambda: _retailer_days(lake))
     return start(days, lake, "retailer_loads", store, every=every, large_state=True)
