@@ -1,7 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
@@ -120,19 +119,6 @@ def _same(value, expected):
     return value == expected
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -5,7 +5,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import AS_IF_LARGE, HEADER, frame, line, rows_of, settings, values_of
+from tests.support import AS_IF_LARGE, HEADER, frame, line, rows_of, values_of
+from tillhouse.session import settings
 from tillhouse.sources import snapshots
 from tillhouse.sources.archive import archive_contents, archive_files
 from tillhouse.sources.deliveries import read_deliveries, scan_lines, waiting_lines
@@ -31,6 +32,15 @@ def test_values_stay_as_written_and_malformed_lines_are_kept(spark, deliver):
     assert rows[1:] == [(number, None, None, None, None, text) for number, text in enumerate(malformed, 3)]
 
 
+def test_fields_can_be_found_by_each_files_header(spark, inbox, deliver):
+    deliver("usual.csv", [line()])
+    (inbox / "moved.csv").write_text('\N{BYTE ORDER MARK}"Price",Currency,SaleID\n5,USD,2\n\n6,3\n', encoding="utf-8")
+    (inbox / "broken.csv").write_text('"SaleID\n"4\n')
+    rows = rows_of(read_deliveries(spark, str(inbox), by_header=True), "saleid", "price", "brand", "bad_line")
+    assert rows[:2] == [("1", "100", "Acme", None), ("2", "5", None, None)]
+    assert rows[2:] == [(None, None, None, '"4'), (None, None, None, "6,3")]
+
+
 def test_windows_files_and_compressed_files_are_read(spark, inbox):
     (inbox / "windows.csv").write_bytes(f"{HEADER}\r\n{line()}\r\n{line()}".encode("utf-8-sig"))
     (inbox / "packed.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line()}\n".encode()))

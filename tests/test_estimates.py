@@ -11,12 +11,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import AS_IF_LARGE, duck, fact_rows, raw_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, duck, fact_rows, raw_rows, rows_of
 from tillhouse.analytics.identity import location_spellings
 from tillhouse.analytics.prices import price_index
 from tillhouse.operators.profiling import distinct_counts, frequent_values
 from tillhouse.queries import audits, identity, reports
 from tillhouse.schemas import FIELDS
+from tillhouse.session import settings
 
 
 @pytest.fixture(params=["snapshot", "hostile_snapshot"])

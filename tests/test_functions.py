@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.hostile import ODD_DATES, ODD_IDS, ODD_PRICES, ODD_QUANTITIES
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 from tillhouse.functions import cleaners, parsing, rules
 from tillhouse.functions.csv_line import split_cells
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.keys import NULL_MARKER, surrogate_key
 from tillhouse.functions.money import exact_unit_price, unit_price
+from tillhouse.session import settings
 
 SPACE = string.whitespace
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, MONDAY, duck, fact_rows, frame, raw_rows, rows_of, settings
+from tests.support import AS_IF_LARGE, MONDAY, duck, fact_rows, frame, raw_rows, rows_of
 from tillhouse.learning import segments
 from tillhouse.learning.amounts import estimate_amounts
 from tillhouse.learning.batches import score_batches
@@ -21,6 +21,7 @@ from tillhouse.learning.matching import match_products
 from tillhouse.queries import predictions
 from tillhouse.queries.predictions import FORECAST_START
 from tillhouse.schemas import DIM_PRODUCT
+from tillhouse.session import settings
 from tillhouse.sources.snapshots import load, load_star
 
 CATEGORISED = "wh_fact LEFT JOIN wh_product USING (product_id)"
@@ -94,6 +95,12 @@ def test_a_short_history_is_not_diluted_by_the_days_before_it(spark):
     assert found == [(None, date(2025, 1, day), 0, pytest.approx(3)) for day in (8, 9)]
 
 
+def test_a_backlog_booked_on_one_day_hardly_moves_the_forecast(spark):
+    days = [FORECAST_START - timedelta(days=back) for back in (*range(1, 201), *[30] * 500)]
+    found = forecast_sales(fact_rows(spark, *({"date_id": day} for day in days)), products(spark), FORECAST_START)
+    assert [forecast for *_, forecast in rows_of(found)] == pytest.approx([1] * 28, abs=0.15)
+
+
 def check_distances(found, snapshot):
     """Assert the reported sizes and distances; return the profiles and their distances from every centre."""
     sold = Counter(duck(snapshot).sql(f"SELECT retailer_id, category FROM {CATEGORISED}").fetchall())
@@ -165,7 +172,8 @@ def test_stored_products_are_recognised_and_new_ones_are_not(spark, request, tab
 
 
 def test_a_match_rests_on_the_texts_alone(spark):
-    catalogue = products(spark, (1, "Slim Kettle AB-100", "Acme", "Kitchen"), (2, "Slim Lamp CD-200", "Acme", None))
+    kettle, lamp = ("Slim Kettle AB-100", "Acme", "Kitchen"), ("Slim Lamp CD-200", "Acme", None)
+    catalogue = products(spark, (1, *kettle), (2, *lamp), (3, *lamp))
     names = {
         " SLIM KETTLE ab-100": 1,
         "Slim Lamp CD-200, 4 pack": 2,

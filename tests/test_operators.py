@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, frame, plan_of, rows_of, settings
+from tests.support import AS_IF_LARGE, frame, plan_of, rows_of
 from tillhouse.operators.components import connected_groups
 from tillhouse.operators.joins import as_of_lookup, lookup, lookup_each, measured
 from tillhouse.operators.medians import lower_medians
 from tillhouse.operators.merging import merge_by_key, missing_from, relevant_keys
 from tillhouse.operators.ordering import Neighbour, RunningTotal, in_sequence, number_rows
 from tillhouse.operators.picking import first_per_key, last_per_key, top_per_key
+from tillhouse.session import settings
 from tillhouse.sources.scratch import materialize
 
 ROWS = 30_000

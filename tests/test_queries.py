@@ -4,8 +4,9 @@ import sys
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_of
 from tillhouse.cli import snapshot_queries
+from tillhouse.session import settings
 
 QUERIES = snapshot_queries()
 STATEMENTS = {

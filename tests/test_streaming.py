@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.batches import DIRTY, SECOND, VALID
 from tests.support import MONDAY, TUESDAY, fail, raw_rows, rows_of, values_of
-from tillhouse import Lake, Star, watch_inbox
+from tillhouse import Lake, Star, ingest_files, watch_inbox
 from tillhouse.quality.upkeep import integrity_faults
 from tillhouse.sources import files
 from tillhouse.streaming import live
@@ -53,6 +53,24 @@ def test_a_polling_stream_takes_a_file_with_an_old_time_and_always_cleans(lake,
     assert values_of(lake.raw.read(), "price") == ["100", "30", "400", "700"]
 
 
+def test_live_tables_follow_the_lakes_raw_table_through_a_compaction(lake, deliver):
+    ingest_files(lake, deliver("1.csv", DIRTY))
+    live.refresh_live_tables(lake)
+    ingest_files(lake, deliver("2.csv", SECOND))
+    lake.raw.compact()
+    live.refresh_live_tables(lake)
+    assert sum(values_of(lake.live_daily_revenue.read(), "revenue")) == 631 + 700 + 400
+    assert rows_of(live.sale_copies(lake).where("copies > 1"), "sale_id", "copies") == [(1, 2)]
+
+
+def test_old_entries_of_a_large_result_are_dropped_now_and_then(spark, lake, inbox, monkeypatch):
+    monkeypatch.setattr(live, "_COMPACT_EVERY", 1)
+    for _ in range(2):
+        raw_rows(spark, {}).write.mode("append").parquet(str(inbox))
+        live.track_sale_copies(lake, live.raw_stream(spark, str(inbox))).awaitTermination()
+    assert rows_of(lake.live_sale_copies.read(), "sale_id", "copies") == [(1, 2)]
+
+
 @pytest.mark.parametrize(
     ("job", "result", "expected"),
     [

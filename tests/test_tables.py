@@ -5,8 +5,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, fact_rows, fail, raw_rows, rows_of, settings, values_of
-from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from tests.support import AS_IF_LARGE, fact_rows, fail, raw_rows, rows_of, values_of
+from tillhouse.session import settings, side_by_side
+from tillhouse.sources.files import is_folder
+from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 from tillhouse.sources.snapshots import load
 from tillhouse.sources.tables import FILE, Epoch, Table
 
@@ -126,6 +128,14 @@ def test_facts_are_laid_out_by_month_and_product(spark, lake, snapshot):
     assert len(spans) > 1 and edges == sorted(edges)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        within = [scratch_folder(spark, "test"), *side_by_side(spark, lambda: scratch_folder(spark, "test"))]
+    after = scratch_folder(spark, "test")
+    assert [is_folder(spark, folder) for folder in (before, *within, after)] == [True, False, False, True]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -20,6 +20,7 @@ from tillhouse.quality.loads import ERROR_AFTER, WARN_AFTER, raw_freshness
 from tillhouse.session import build_session, clock
 from tillhouse.star import Star
 from tillhouse.streaming.inbox import watch_inbox
+from tillhouse.streaming.live import refresh_live_tables
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -40,7 +41,7 @@ def _create(lake: Lake, options: argparse.Namespace) -> None:
 
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Validate, clean and deduplicate CSV files, and append them to the raw table."""
-    chosen = {name: getattr(options, name) for name in ("cleaning", "quarantine", "strict", "now")}
+    chosen = _picked(options, "by_header", "cleaning", "quarantine", "strict", "now")
     print(f"loaded {ingest.ingest_files(lake, options.inbox, **chosen)} rows")
 
 
@@ -80,10 +81,15 @@ def _daily_marts(lake: Lake, options: argparse.Namespace) -> list[str]:
 
 def _watch(lake: Lake, options: argparse.Namespace) -> None:
     """Load each new file of the inbox exactly once, resuming from saved progress."""
-    chosen = {name: getattr(options, name) for name in ("warehouse", "calendar", "quarantine", "archive", "every")}
+    chosen = _picked(options, "by_header", "warehouse", "calendar", "quarantine", "archive", "every")
     watch_inbox(lake, options.inbox, **chosen).awaitTermination()
 
 
+def _live(lake: Lake, options: argparse.Namespace) -> None:
+    """Bring the live tables up to date with the rows that the raw table has gained."""
+    refresh_live_tables(lake)
+
+
 def _extend_fact(lake: Lake, options: argparse.Namespace) -> None:
     """Append the newly loaded rows to the incremental mart fact."""
     print(f"appended {marts.extend_incremental_fact(lake, lake.raw.read(), options.run_no)} facts")
@@ -149,6 +155,10 @@ def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _picked(options: argparse.Namespace, *names: str) -> dict:
+    return {name: getattr(options, name) for name in names}
+
+
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -181,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(snapshot_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "snapshot": {"help": "a folder with one Parquet dataset per table"},
         "--now": {"type": datetime.fromisoformat, "help": "the run's clock; UTC unless it names a zone"},
+        "--by-header": {"action": "store_true", "help": "find the fields by name instead of by position"},
         "--cleaning": {"type": Cleaning, "choices": list(Cleaning), "default": Cleaning.IF_INVALID},
         "--quarantine": {"action": "store_true", "help": "keep refused rows in the quarantine table"},
         "--strict": {"action": "store_true", "help": "refuse the load if a row breaks a storage rule"},
@@ -197,14 +208,15 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "create": (_create, "lake"),
-        "ingest": (_ingest, "lake inbox --cleaning --quarantine --strict --now"),
+        "ingest": (_ingest, "lake inbox --by-header --cleaning --quarantine --strict --now"),
         "load-warehouse": (_load_warehouse, "lake --calendar --since --now"),
         "build-marts": (_build_marts, "lake --models --test --now"),
         "test": (_test, "lake --models --now"),
         "freshness": (_freshness, "lake --warn-after --error-after --now"),
         "daily-warehouse": (_daily_warehouse, "lake inbox archive --calendar --now"),
         "daily-marts": (_daily_marts, "lake inbox --now"),
-        "watch": (_watch, "lake inbox --warehouse --calendar --quarantine --archive --every"),
+        "watch": (_watch, "lake inbox --by-header --warehouse --calendar --quarantine --archive --every"),
+        "live": (_live, "lake"),
         "extend-fact": (_extend_fact, "lake run_no"),
         "certify": (_certify, "lake"),
         "product-history": (_product_history, "lake"),

@@ -9,6 +9,7 @@ from tillhouse.functions.rules import row_is_valid
 from tillhouse.operators.columns import computed_once, record
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.ordering import Neighbour, in_sequence
+from tillhouse.quality.loads import batch_files
 from tillhouse.schemas import FIELDS
 from tillhouse.sources.scratch import freeze
 
@@ -55,7 +56,6 @@ def _describe(raw: DataFrame) -> DataFrame:
     unit_price = F.try_divide(readable_price("price").cast("double"), readable_quantity("quantity"))
     judged = raw.select("*", computed_once(invalid=~row_is_valid(), log_price=F.log(unit_price)))
     measures = judged.groupBy("batch").agg(
-        F.min("source_file").alias("source_file"),
         F.max("inserted_at").alias("loaded_at"),
         F.count("*").alias("row_count"),
         _share(F.col("invalid")).alias("invalid_share"),
@@ -63,7 +63,7 @@ def _describe(raw: DataFrame) -> DataFrame:
         F.var_pop("log_price").alias("price_variance"),
         *(_share(F.isnull(name) | (F.trim(name) == "")).alias(f"gaps_in_{name}") for name in FIELDS),
     )
-    described = freeze(measures.join(_mix_distances(raw), "batch"))
+    described = freeze(measures.join(batch_files(raw), "batch").join(_mix_distances(raw), "batch"))
     ordered = in_sequence(described, [], ["loaded_at", "batch"], previous=Neighbour(F.col("loaded_at")))
     pause = (F.unix_micros("loaded_at") - F.unix_micros("previous")) / MICROS_PER_HOUR
     return ordered.withColumn("hours_since_previous", pause)

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import freeze
@@ -14,6 +14,7 @@ _LEVEL_DAYS = 84
 _PATTERN_DAYS = 364
 # A category's own weekly pattern outweighs the common one once it rests on more sales than this.
 _PATTERN_TRUST = 20_000
+_SPIKE_FACTOR = 3
 _WEEKDAYS = range(7)
 
 
@@ -25,7 +26,7 @@ def forecast_sales(facts: DataFrame, products: DataFrame, first_day: date, days:
     """
     daily = freeze(with_category(facts, products, "date_id").groupBy("category", "date_id").count())
     start = F.lit(first_day.isoformat()).cast("date")
-    past = daily.withColumn("age", F.datediff(start, "date_id")).where(F.col("age") > 0)
+    past = _without_spikes(daily.withColumn("age", F.datediff(start, "date_id")).where(F.col("age") > 0))
 
     in_pattern = [(F.col("age") <= _PATTERN_DAYS) & (F.weekday("date_id") == weekday) for weekday in _WEEKDAYS]
     by_weekday = F.array(*(F.sum(F.when(applies, F.col("count")).otherwise(0)) for applies in in_pattern))
@@ -48,6 +49,12 @@ def forecast_sales(facts: DataFrame, products: DataFrame, first_day: date, days:
     return compared.select("cell.*", "actual_sales", "forecast_sales")
 
 
+def _without_spikes(daily: DataFrame) -> DataFrame:
+    """Trim days far above a category's busy ones. They are backlogs booked on one date, and will not recur."""
+    busy_day = F.percentile("count", 0.9).over(Window.partitionBy("category"))
+    return daily.withColumn("count", F.least("count", F.ceil(_SPIKE_FACTOR * busy_day)))
+
+
 def _weekday_weights(first_day: date, days_known: int) -> list[int]:
     """The recency weight that each weekday holds among the days on which the level rests."""
     weights = [0] * len(_WEEKDAYS)

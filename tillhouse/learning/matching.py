@@ -12,6 +12,7 @@ from tillhouse.functions.parsing import readable_id
 from tillhouse.functions.text import trim
 from tillhouse.operators.columns import record
 from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.picking import first_per_key
 from tillhouse.sources.scratch import materialize
 
 # What a description earns for showing all of a product's clues of one kind; showing some earns a part.
@@ -29,8 +30,10 @@ def match_products(raw: DataFrame, products: DataFrame) -> DataFrame:
         readable_id("productid").alias("stated_product_id"),
         record(name="productname", brand="brand", category="category").alias("description"),
     )
+    # A product that is stored under several ids would have no clue of its own, so its lowest id stands for all.
     stored = record(name="product_name", brand="brand", category="category")
-    catalogue = products.select("product_id", stored.alias("description"))
+    listed = products.select("product_id", "product_name", "brand", stored.alias("description"))
+    catalogue = first_per_key(listed, ["product_name", "brand"], ["product_id"]).select("product_id", "description")
 
     matches = (
         lookup(_with_clues(rows.select("description").distinct()), _telling_clues(catalogue), "clue", "inner")

@@ -79,6 +79,7 @@ def ingest_files(
     lake: Lake,
     inbox: str,
     *,
+    by_header: bool = False,
     cleaning: Cleaning = Cleaning.IF_INVALID,
     quarantine: bool = False,
     strict: bool = False,
@@ -88,7 +89,7 @@ def ingest_files(
 
     Files are not remembered: ingesting one twice loads it twice. `streaming.inbox` loads each file once.
     """
-    rows = read_deliveries(lake.spark, inbox)
+    rows = read_deliveries(lake.spark, inbox, by_header)
     loaded = ingest_rows(lake, rows, cleaning=cleaning, quarantine=quarantine, strict=strict, now=now).count()
     log.info("loaded %d rows from %s", loaded, inbox)
     return loaded

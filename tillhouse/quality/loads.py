@@ -36,13 +36,19 @@ def raw_freshness(
     return freshness(raw, "inserted_at", check_times, warn_after, error_after)
 
 
+def batch_files(raw: DataFrame) -> DataFrame:
+    """The least `source_file` of each `batch`, which is the batch id in a struct."""
+    # A minimum of strings makes Spark sort its whole input, hence the distinct. Under `min` it would be dropped.
+    named = raw.select(F.struct("batch_id").alias("batch"), "source_file").distinct()
+    return named.groupBy("batch").agg(F.min_by("source_file", "source_file").alias("source_file"))
+
+
 def batch_ledger(raw: DataFrame) -> DataFrame:
     """Per batch: its file, time, size and span of sale dates, its sales, and those it was first to bring."""
     # Wrapped in a struct, the null batch id of rows entered by hand matches itself in joins.
     raw = raw.withColumn("batch", F.struct("batch_id"))
-    dated = raw.select("batch", "source_file", "inserted_at", computed_once(day=readable_date("saledate")))
+    dated = raw.select("batch", "inserted_at", computed_once(day=readable_date("saledate")))
     loads = dated.groupBy("batch").agg(
-        F.min("source_file").alias("source_file"),
         F.max("inserted_at").alias("loaded_at"),
         F.count("*").alias("row_count"),
         F.min("day").alias("first_date"),
@@ -51,7 +57,7 @@ def batch_ledger(raw: DataFrame) -> DataFrame:
     sales = raw.select("batch", *LOAD_ORDER, computed_once(sale_id=readable_id("saleid"))).dropna(subset="sale_id")
     held = sales.groupBy("batch").agg(F.count_distinct("sale_id").alias("sale_ids"))
     brought = first_per_key(sales, ["sale_id"], LOAD_ORDER).groupBy("batch").agg(F.count("*").alias("new_sale_ids"))
-    ledger = loads.join(held, "batch", "left").join(brought, "batch", "left").fillna(0)
+    ledger = loads.join(batch_files(raw), "batch").join(held, "batch", "left").join(brought, "batch", "left").fillna(0)
     return ledger.select(
         "batch.batch_id", "source_file", "loaded_at", "row_count", "sale_ids", "new_sale_ids", "first_date", "last_date"
     )

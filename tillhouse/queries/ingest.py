@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.plans import screening
 from tillhouse.plans.ingest import ingest_files
 from tillhouse.queries import RUN_TIME
-from tillhouse.queries.sql_parts import FIELD_LIST, SCANNED, cleaned, judged, screened
-from tillhouse.schemas import FIELDS
+from tillhouse.queries.sql_parts import FIELD_LIST, SCANNED, SPLIT_LINES, cell_at, cleaned, judged, screened
+from tillhouse.schemas import FIELDS, HEADER_NAMES
 from tillhouse.sources.deliveries import read_deliveries
 from tillhouse.sources.snapshots import load, restore_inbox, scratch_lake
 
@@ -20,6 +20,22 @@ def csv_scan(spark: SparkSession, snapshot: str) -> DataFrame:
 CSV_SCAN_SQL = f"WITH {SCANNED} SELECT * EXCLUDE (line_no) FROM scanned"
 
 
+def csv_scan_by_header(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Read the waiting files by their own headers, which saves those with a column more, less or moved."""
+    rows = read_deliveries(spark, restore_inbox(spark, snapshot), by_header=True)
+    return rows.select("source_file", *FIELDS, "bad_line")
+
+
+_NAMED_CELLS = ", ".join(
+    cell_at(f"""least(list_position(header, '{spelling}'), list_position(header, '"{spelling}"'))""") + f" AS {name}"
+    for name, spelling in HEADER_NAMES.items()
+)
+CSV_SCAN_BY_HEADER_SQL = f"""
+    WITH {SPLIT_LINES}
+    SELECT source_file, {_NAMED_CELLS}, CASE WHEN cells IS NULL THEN line_text END AS bad_line
+    FROM (SELECT *, CASE WHEN len(written) = len(header) THEN written END AS cells FROM split_lines)"""
+
+
 def validate_feed(spark: SparkSession, snapshot: str) -> DataFrame:
     """Judge every delivered row by the date, quantity and price rules, and every file by its rows."""
     return screening.validate_rows(load(spark, snapshot, "feed_rows"))

@@ -68,20 +68,25 @@ def cleaned(rows: str) -> str:
             FROM (SELECT * REPLACE (coalesce(location, 'Unknown') AS location) FROM {rows})))"""
 
 
+def cell_at(place: str) -> str:
+    """The value of one of the `cells` of a split line."""
+    text = f"""if(cells[{place}] LIKE '"%', replace(cells[{place}][2:-2], '""', '"'), cells[{place}])"""
+    return f"CASE WHEN {text} NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan') THEN {text} END"
+
+
 _CELL = '("([^"]|"")*"|[^",][^,]*|)'
-_UNQUOTED = """if(cells[{n}] LIKE '"%', replace(cells[{n}][2:-2], '""', '"'), cells[{n}])"""
-_MISSING = "('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan')"
-SCANNED = f"""
+SPLIT_LINES = f"""
     split_lines AS (
-        SELECT *, CASE WHEN regexp_full_match(line_text, '({_CELL},){{11}}{_CELL}')
-            THEN regexp_extract_all(line_text || ',', '{_CELL},', 1) END AS cells
-        FROM inbox_lines
-        QUALIFY line_no > min(line_no) OVER (PARTITION BY source_file) AND {trimmed("line_text")} <> ''),
+        SELECT *, CASE WHEN regexp_full_match(line_text || ',', '({_CELL},)+')
+                THEN regexp_extract_all(line_text || ',', '{_CELL},', 1) END AS written,
+            first(written) OVER w AS header
+        FROM inbox_lines WINDOW w AS (PARTITION BY source_file ORDER BY line_no)
+        QUALIFY row_number() OVER w > 1 AND {trimmed("line_text")} <> '')"""
+SCANNED = f"""{SPLIT_LINES},
     scanned AS (
-        SELECT source_file, line_no,
-            {for_fields(f"CASE WHEN {_UNQUOTED} NOT IN {_MISSING} THEN {_UNQUOTED} END AS {{name}}")},
+        SELECT source_file, line_no, {for_fields(cell_at("{n}") + " AS {name}")},
             CASE WHEN cells IS NULL THEN line_text END AS bad_line
-        FROM split_lines),
+        FROM (SELECT *, CASE WHEN len(written) = 12 THEN written END AS cells FROM split_lines)),
     well_formed AS (SELECT * EXCLUDE (bad_line) FROM scanned WHERE bad_line IS NULL)"""
 
 

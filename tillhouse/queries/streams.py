@@ -10,6 +10,7 @@ from tillhouse.lake import Lake
 from tillhouse.queries import RUN_TIME
 from tillhouse.queries.sql_parts import FIELD_LIST, SCANNED, judged, mart, screened, typed, utc_day, warehouse
 from tillhouse.schemas import FIELDS
+from tillhouse.session import settings
 from tillhouse.sources.archive import archive_contents
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.snapshots import arrive_in_portions, deliver_in_halves, load, restore, scratch_lake
@@ -28,9 +29,13 @@ def _replay_files(spark: SparkSession, snapshot: str, **options) -> Lake:
 
 
 def _replay_rows(lake: Lake, snapshot: str, job: Callable[[Lake, DataFrame], StreamingQuery]) -> Lake:
-    folder = scratch_folder(lake.spark, "arrivals")
-    for _ in arrive_in_portions(load(lake.spark, snapshot, "raw_sales"), folder):
-        job(lake, live.raw_stream(lake.spark, folder)).awaitTermination()
+    spark, folder = lake.spark, scratch_folder(lake.spark, "arrivals")
+    # Spark never merges a stream's state partitions, and each writes files in every micro-batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for _ in arrive_in_portions(load(spark, snapshot, "raw_sales"), folder):
+        with settings(spark, one_per_core):
+            query = job(lake, live.raw_stream(spark, folder))
+        query.awaitTermination()
     return lake
 
 

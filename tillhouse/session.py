@@ -1,30 +1,51 @@
 """The Spark session that the command line uses, and small helpers for running jobs on any session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these settings. They only suit the jobs better than Spark's own defaults.
-DEFAULT_SETTINGS = {
-    "spark.app.name": "tillhouse",
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session configured by `settings`, then by the cluster, then by the defaults above."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. SQL settings that `overrides` or the cluster make are left as they are."""
+    spark = SparkSession.builder.appName("tillhouse").config(map={**_START_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def clock(now: datetime | None = None) -> datetime:
@@ -40,5 +61,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Every step is finished before this returns or raises, so nothing is still writing after a failure.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -9,7 +9,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +39,7 @@ def archive_files(scanned: DataFrame, inbox: str, archive: str, run_date: date)
 
     # Nested, so that they travel with the task and executors need no copy of this package.
     def locate(uri):
-        return pa.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
+        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
 
     def digest(system, path):
         with system.open_input_stream(path, compression=None) as content:

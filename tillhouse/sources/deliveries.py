@@ -16,10 +16,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.csv_line import cell_value, split_cells
 from tillhouse.functions.text import has_content
-from tillhouse.operators.columns import computed_once
+from tillhouse.operators.columns import computed_once, record
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.ordering import total_before
-from tillhouse.schemas import FIELDS
+from tillhouse.schemas import FIELDS, HEADER_NAMES
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
@@ -63,58 +63,75 @@ def delivery_name(relative_path: Column) -> Column:
     return F.when(folder_name == "", relative_path).otherwise(_percent_decoded(folder_name))
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
+def split_fields(lines: DataFrame, layout: str | None = None) -> DataFrame:
     """Replace `line_text` by the twelve text fields and `bad_line`.
 
-    A line with broken quoting or another number of fields is malformed. Its text goes to `bad_line` and
-    its fields are null. Values are never trimmed or typed, so `007` stays `007`.
+    Fields are taken in order, unless a `layout` column gives the line's `width` and each field's place. A
+    line with broken quoting or another width is malformed: its text goes to `bad_line` and its fields are
+    null. Values are never trimmed or typed, so `007` stays `007`.
     """
-    others = [name for name in lines.columns if name != "line_text"]
-    split = lines.select("*", computed_once(_cells=split_cells("line_text")))
-    complete = F.array_size("_cells").eqNullSafe(len(FIELDS))
-    judged = split.withColumns(
+    width = F.col(layout)["width"] if layout else len(FIELDS)
+    places = {name: F.col(layout)[name] if layout else index for index, name in enumerate(FIELDS)}
+    complete = (F.array_size("_cells") == width).eqNullSafe(True)
+    judged = lines.select("*", computed_once(_cells=split_cells("line_text"))).withColumns(
         {"_cells": F.when(complete, F.col("_cells")), "bad_line": F.when(~complete, F.col("line_text"))}
     )
-    fields = (cell_value(F.get("_cells", index)).alias(name) for index, name in enumerate(FIELDS))
-    return judged.select(*others, *fields, "bad_line")
+    fields = (cell_value(F.get("_cells", place)).alias(name) for name, place in places.items())
+    return judged.select(*(name for name in lines.columns if name not in ("line_text", layout)), *fields, "bad_line")
 
 
-def rows_of_files(scanned: DataFrame, inbox: str) -> DataFrame:
-    """The data rows of a `scan_lines` batch: source_file, line_no, load_pos, the fields and bad_line.
+def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
+    """Replace the file columns of an unshuffled, unfiltered scan by source_file, line_no and load_pos.
 
     `load_pos` rises through all deliveries in name order. Spark gives text no line numbers, so each task
-    counts its own lines, and the counts of the file splits are added up afterwards. The parsed lines are
-    stored in between, because a second scan might cut the files differently.
+    counts its own lines, and the counts of the file splits are added up afterwards. The lines are stored
+    in between, because a second scan might cut the files differently.
     """
-    landed = materialize(split_fields(scanned.withColumn("_tick", F.monotonically_increasing_id())))
+    split = ["file_path", "split_start"]
+    landed = materialize(scanned.drop("file_size").withColumn("_tick", F.monotonically_increasing_id()))
     splits = (
-        landed.groupBy("file_path", "split_start")
+        landed.groupBy(*split)
         .agg(F.count("*").alias("_lines"), (F.min("_tick") - 1).alias("_zero"))
         .withColumn("source_file", delivery_name(path_within(scanned.sparkSession, inbox)))
     )
     # These windows see one row per file split: the same list from which Spark planned the scan's tasks.
-    order = (F.length("file_path"), "file_path", "split_start")
+    order = (F.length("file_path"), *split)
     in_delivery, in_load = Window.partitionBy("source_file").orderBy(*order), Window.orderBy("source_file", *order)
     shifts = splits.select(
-        "file_path",
-        "split_start",
+        *split,
         "source_file",
         (total_before("_lines", in_delivery) - F.col("_zero")).alias("_line_shift"),
         (total_before("_lines", in_load) - F.col("_zero")).alias("_load_shift"),
     )
-    numbered = landed.join(measured(shifts), ["file_path", "split_start"]).select(
+    return landed.join(measured(shifts), split).select(
         "source_file",
         (F.col("_tick") + F.col("_line_shift")).alias("line_no"),
         (F.col("_tick") + F.col("_load_shift")).alias("load_pos"),
-        *FIELDS,
-        "bad_line",
+        *landed.drop(*split, "_tick").columns,
     )
-    return numbered.where((F.col("line_no") > 1) & (F.isnull("bad_line") | has_content("bad_line")))
 
 
-def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
+def rows_of_files(scanned: DataFrame, inbox: str, by_header: bool = False) -> DataFrame:
+    """The data rows of a `scan_lines` batch: source_file, line_no, load_pos, the fields and bad_line.
+
+    With `by_header`, each delivery's header says where its fields are. Columns may then come in any order,
+    unknown ones are ignored and absent ones are null.
+    """
+    if not by_header:
+        rows = number_lines(split_fields(scanned), inbox)
+        return rows.where((F.col("line_no") > 1) & (F.isnull("bad_line") | has_content("bad_line")))
+
+    lines = number_lines(scanned, inbox)
+    headers = lines.where(F.col("line_no") == 1).select("source_file", split_cells("line_text").alias("names"))
+    places = {name: F.array_position("names", spelling).cast("int") - 1 for name, spelling in HEADER_NAMES.items()}
+    layouts = materialize(headers.select("source_file", record(width=F.array_size("names"), **places).alias("layout")))
+    data_lines = lines.where((F.col("line_no") > 1) & has_content("line_text"))
+    return split_fields(lookup(data_lines, layouts, "source_file", "inner"), "layout")
+
+
+def read_deliveries(spark: SparkSession, inbox: str, by_header: bool = False) -> DataFrame:
     """The data rows of all deliveries under a file, folder or glob. See `rows_of_files`."""
-    return rows_of_files(scan_lines(spark.read, inbox), inbox)
+    return rows_of_files(scan_lines(spark.read, inbox), inbox, by_header)
 
 
 def rows_of_lines(lines: DataFrame) -> DataFrame:

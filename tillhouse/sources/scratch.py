@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from tillhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -16,13 +21,24 @@ def _shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(files.temporary_folder(spark, tempfile.gettempdir(), "tillhouse"))
+    spark.sparkContext.setCheckpointDir(files.TemporaryFolder(spark, tempfile.gettempdir(), "tillhouse").path)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return files.temporary_folder(spark, _shared_folder(spark), purpose)
+    """A new, empty folder that lasts as long as the application, or as the enclosing `scratch_scope`."""
+    folder = files.TemporaryFolder(spark, _shared_folder(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, for applications that never do."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def freeze(rows: DataFrame) -> DataFrame:

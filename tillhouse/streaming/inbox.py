@@ -21,6 +21,7 @@ def watch_inbox(
     lake: Lake,
     inbox: str,
     *,
+    by_header: bool = False,
     warehouse: bool = False,
     calendar: Calendar = DEFAULT_CALENDAR,
     quarantine: bool = False,
@@ -41,7 +42,7 @@ def watch_inbox(
 
     def load_arrival(lines: DataFrame, epoch: Epoch) -> None:
         now = clock()
-        rows = rows_of_files(lines, inbox)
+        rows = rows_of_files(lines, inbox, by_header)
         arrival = ingest_rows(lake, rows, cleaning=Cleaning.ALWAYS, quarantine=quarantine, now=now, epoch=epoch)
         if warehouse:
             refresh_dimensions(lake, arrival, now, calendar)

@@ -7,6 +7,7 @@ that portions and restarts cannot change a result.
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tillhouse.plans.dimensions import product_changes
 from tillhouse.plans.staging import stage_sales
 from tillhouse.quality.loads import ERROR_AFTER
 from tillhouse.schemas import LOAD_ORDER, PRODUCT_ATTRIBUTES, RAW_SALES, ddl
+from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Epoch, Table
 from tillhouse.streaming.runner import arriving_files, start
@@ -36,6 +38,13 @@ def raw_stream(spark: SparkSession, folder: str) -> DataFrame:
     return arriving_files(spark).schema(ddl(RAW_SALES)).parquet(folder)
 
 
+def refresh_live_tables(lake: Lake) -> None:
+    """Run every job below on the rows that the lake's raw table has gained since the last call."""
+    folder = _relay_new_rows(lake)
+    for job in (maintain_daily_revenue, monitor_quality, maintain_products, track_sale_copies, track_retailer_loads):
+        job(lake, raw_stream(lake.spark, folder)).awaitTermination()
+
+
 def maintain_daily_revenue(lake: Lake, raw: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep `live.daily_revenue` equal to the mart's totals per day of sale and channel."""
     keys = ["sale_date", "channel"]
@@ -142,6 +151,21 @@ def delivery_periods(lake: Lake, max_gap: timedelta = ERROR_AFTER) -> DataFrame:
     )
 
 
+def _relay_new_rows(lake: Lake) -> str:
+    """Copy new raw rows to a folder that only ever grows, each portion named after its last position.
+
+    A stream on the table's own folders would also read failed writes, and every row again after a rewrite.
+    """
+    folder, last = lake.progress_folder("raw_rows"), lake.raw.last_serial()
+    relayed = [int(name) for name in files.list_names(lake.spark, folder) if name.isdigit()]
+    if last not in relayed:
+        rows = lake.raw.read().where(F.col("src_pos") <= last)
+        hidden = f"{folder}/_{uuid4().hex}"
+        (rows.where(F.col("src_pos") > max(relayed)) if relayed else rows).write.parquet(hidden)
+        files.move(lake.spark, hidden, f"{folder}/{last}")
+    return folder
+
+
 def _retailer_days(lake: Lake) -> DataFrame:
     return last_per_key(lake.live_retailer_loads.read(), ["retailer_id", "load_date"], ["row_count"])
 

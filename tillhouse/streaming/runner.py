@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillhouse.lake import Lake
+from tillhouse.session import settings
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Epoch
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -35,7 +37,8 @@ def start(
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, number: int) -> None:
-        store(batch, Epoch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        with scratch_scope():
+            store(batch, Epoch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     writer = (
@@ -44,10 +47,6 @@ def start(
         .foreachBatch(handle)
         .trigger(**trigger)
     )
-    if not large_state or spark.conf.get(_STATE_STORE_SETTING, None):
+    use_rocksdb = large_state and not spark.conf.get(_STATE_STORE_SETTING, None)
+    with settings(spark, {_STATE_STORE_SETTING: _ROCKSDB} if use_rocksdb else {}):
         return writer.start()
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
