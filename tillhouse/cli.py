@@ -126,6 +126,8 @@ def _export(lake: Lake, options: argparse.Namespace) -> None:
 
 def _compact(lake: Lake, options: argparse.Namespace) -> None:
     """Rewrite a table after many small appends, and list the folders that it no longer needs."""
+    if options.table not in lake.tables:
+        raise ValueError(f"unknown table {options.table}; choose from {', '.join(lake.tables)}")
     table = lake.tables[options.table]
     table.compact()
     print(*table.superseded_folders(), sep="\n")

@@ -26,7 +26,7 @@ def split_cells(line: ColumnOrName) -> Column:
 
 def cell_value(cell: Column) -> Column:
     """The field, or null if it is a token for a missing value."""
-    return F.when(~F.array_contains(F.lit(MISSING_TOKENS), cell), cell)
+    return F.when(~cell.isin(MISSING_TOKENS), cell)
 
 
 def _unquoted(cell: Column) -> Column:

@@ -3,12 +3,18 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ColumnOrName, as_column
 
 
+def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins with it are planned away."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")
+
+
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns, in their order and with their types."""
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items()))

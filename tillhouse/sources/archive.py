@@ -13,9 +13,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.columns import no_rows
 from tillhouse.sources import files
 from tillhouse.sources.deliveries import delivery_name, path_within, scan_lines
 
+_CONTENTS = {"source_file": "string", "archive_path": "string", "line_count": "bigint", "byte_count": "bigint"}
+
 
 def dated_folder(archive: str, run_date: date) -> str:
     return f"{archive.rstrip('/')}/{run_date:%Y%m%d}"
@@ -77,8 +80,9 @@ def archive_files(scanned: DataFrame, inbox: str, archive: str, run_date: date)
 def archive_contents(spark: SparkSession, archive: str, run_date: date) -> DataFrame:
     """Measure one day's archived deliveries: source_file, archive_path, line_count and byte_count."""
     folder = dated_folder(archive, run_date)
-    lines = scan_lines(spark.read, folder if files.is_folder(spark, folder) else [])
-    pieces = lines.groupBy("file_path", "file_size").count()
+    if not files.is_folder(spark, folder):
+        return no_rows(spark, _CONTENTS)
+    pieces = scan_lines(spark.read, folder).groupBy("file_path", "file_size").count()
     relative = path_within(spark, folder)
     whole = F.regexp_replace(relative, "^(source_file=[^/]+)/.*", "$1")
     return pieces.groupBy(

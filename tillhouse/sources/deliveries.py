@@ -24,9 +24,14 @@ from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str | list[str]) -> DataFrame:
+def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
     """The lines under a file, folder or glob, as a batch or a stream, with the file split each came from."""
-    lines = reader.option("recursiveFileLookup", True).text(inbox)
+    try:
+        lines = reader.option("recursiveFileLookup", True).text(inbox)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no input at {inbox}") from None
     return lines.select(
         "_metadata.file_path",
         "_metadata.file_size",
@@ -37,12 +42,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str | list[str
 
 def waiting_lines(spark: SparkSession, inbox: str) -> DataFrame:
     """`scan_lines` over the files that are there now. Raises FileNotFoundError if there is none."""
-    try:
-        scanned = scan_lines(spark.read, inbox)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no input at {inbox}") from error
+    scanned = scan_lines(spark.read, inbox)
     if scanned.isEmpty():
         raise FileNotFoundError(f"no input file in {inbox}")
     return scanned

@@ -1,5 +1,6 @@
 """Folder and small-file operations on whichever Hadoop file system a path names."""
 
+from posixpath import dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -40,7 +41,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that readers see either whole or not at all."""
-    draft = f"{path}.{uuid4().hex}.draft"
+    draft = f"{dirname(path)}/_{uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location, False)
     try:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, utc_date
-from tillhouse.operators.columns import conform
+from tillhouse.operators.columns import conform, no_rows
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sources import files
 
@@ -89,14 +89,15 @@ class Table:
 
     def read_located(self) -> DataFrame:
         """The rows, each with the file that holds it in column `FILE`, for use with `rewrite`."""
-        return self.read().withColumn(FILE, F.col("_metadata.file_path"))
+        folders = self._current().folders
+        return self._read(folders).withColumn(FILE, F.col("_metadata.file_path") if folders else F.lit(""))
 
     def live_query(self) -> str:
         """SQL that looks up the newest version each time it runs, as the body of a view."""
         folder = "concat('write=', `write`)"
         if self.by_month_of:
             folder = f"concat({folder}, '/{_MONTH}=', {_MONTH})"
-        current = f"SELECT max_by(folders, number) FROM json.`{self.path}/versions/*.json`"
+        current = f"SELECT max_by(folders, number) FROM json.`{self.path}/versions`"
         return (
             f"SELECT {', '.join(self.columns)} FROM parquet.`{self.path}/data` "
             f"WHERE array_contains(({current}), {folder})"
@@ -176,6 +177,8 @@ class Table:
         return f"{self.path}/versions/{number:010d}.json"
 
     def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.columns)
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
 
