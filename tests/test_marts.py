@@ -5,14 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.batches import DIRTY, SECOND
-from tests.support import MONDAY, TUESDAY, plan_of, raw_rows, rows_of, values_of
+from tests.support import AS_IF_LARGE, MONDAY, TUESDAY, plan_of, raw_rows, rows_of, values_of
 from tillhouse import build_marts, check_marts, ingest_files, run_daily_marts
 from tillhouse.operators.checks import DataTestError, describe_failures, run_tests
 from tillhouse.plans import marts
 from tillhouse.plans.models import SUITE, channel_members, fact_rows, unstored_models
 from tillhouse.plans.staging import publish_staging_view, stage_sales
 from tillhouse.quality.loads import raw_freshness
+from tillhouse.session import settings
 from tillhouse.sources.snapshots import load
+from tillhouse.sources.tables import FILE
 
 
 def test_the_daily_job_publishes_first_and_then_reports_failed_tests(spark, lake, deliver):
@@ -72,6 +74,13 @@ def test_a_chosen_model_is_rebuilt_against_stale_dimensions(spark, lake):
     assert check_marts(lake, models=["dim_product"]).isEmpty()
 
 
+def test_copies_of_one_sale_are_written_by_many_tasks(spark, lake):
+    with settings(spark, AS_IF_LARGE):
+        build_marts(lake, raw_rows(spark, *[{"saleid": "1"}] * 800), models=["dim_location", "fact_sales"])
+    per_file = values_of(lake.mart_fact.read_located().groupBy(FILE).count(), "count")
+    assert sum(per_file) == 800 and max(per_file) < 200
+
+
 def test_unknown_models_are_refused(lake):
     with pytest.raises(ValueError, match="dim_colour"):
         build_marts(lake, models=["dim_colour"])

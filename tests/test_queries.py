@@ -1,12 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_of
 from tillhouse.cli import snapshot_queries
-from tillhouse.session import settings
 
 QUERIES = snapshot_queries()
 STATEMENTS = {
@@ -14,33 +14,61 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
+# The hostile tables are also read in many splits, without broadcasts and in a time zone with a half hour.
+SETTINGS = {
+    "small_snapshot": {},
+    "empty_snapshot": {},
+    "hostile_snapshot": {
+        **AS_IF_LARGE,
+        "spark.sql.files.maxPartitionBytes": "100k",
+        "spark.sql.session.timeZone": "America/St_Johns",
+    },
+}
+NEEDS_INPUT = "daily_warehouse_run"
+CASES = [
+    pytest.param(name, tables, marks=() if tables == "small_snapshot" else pytest.mark.slow)
+    for tables in SETTINGS
+    for name in STATEMENTS
+    if (name, tables) != (NEEDS_INPUT, "empty_snapshot")
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql(spark, small_snapshot, name):
-    result = QUERIES[name](spark, small_snapshot)
-    assert_matches_sql(result, STATEMENTS[name], small_snapshot)
+def compare(session, name, snapshot):
+    result = QUERIES[name](session, snapshot)
+    assert_matches_sql(result, STATEMENTS[name], snapshot)
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
-@pytest.mark.slow
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_matches_sql_on_hostile_data_without_broadcasts_in_another_time_zone(spark, hostile_snapshot, name):
-    unusual = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.files.maxPartitionBytes": "100k"}
-    with settings(spark, AS_IF_LARGE | unusual):
-        assert_matches_sql(QUERIES[name](spark, hostile_snapshot), STATEMENTS[name], hostile_snapshot)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, running side by side in sessions of their own. Alone, each would mostly wait."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
+    pool, running = ThreadPoolExecutor(4), {}
+    for case in selected:
+        name, tables, session = case["name"], case["tables"], spark.newSession()
+        for key, value in SETTINGS[tables].items():
+            session.conf.set(key, value)
+        running[name, tables] = pool.submit(compare, session, name, request.getfixturevalue(tables))
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_snapshot, name):
-    if name == "daily_warehouse_run":
-        with pytest.raises(FileNotFoundError):
-            QUERIES[name](spark, empty_snapshot)
-    elif name == "approx_column_cardinality":
-        assert rows_of(QUERIES[name](spark, empty_snapshot), "non_null_rows", "approx_distinct") == [(0, 0)] * 12
-    elif name in STATEMENTS:
-        assert_matches_sql(QUERIES[name](spark, empty_snapshot), STATEMENTS[name], empty_snapshot)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_the_other_queries_cope_with_empty_tables(spark, empty_snapshot, name):
+    result = QUERIES[name](spark, empty_snapshot)
+    if name == "approx_column_cardinality":
+        assert rows_of(result, "non_null_rows", "approx_distinct") == [(0, 0)] * 12
     else:
-        assert QUERIES[name](spark, empty_snapshot).collect() == []
+        assert rows_of(result) == []
+
+
+def test_the_daily_warehouse_job_refuses_a_snapshot_without_files(spark, empty_snapshot):
+    with pytest.raises(FileNotFoundError):
+        QUERIES[NEEDS_INPUT](spark, empty_snapshot)

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, fact_rows, fail, raw_rows, rows_of, values_of
+from tests.support import AS_IF_LARGE, fact_rows, fail, plan_of, raw_rows, rows_of, values_of
 from tillhouse.session import settings, side_by_side
 from tillhouse.sources.files import is_folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope
@@ -96,6 +96,8 @@ def test_a_view_follows_every_later_write(spark, lake):
     assert spark.table("raw_sales").count() == 2
     lake.raw.replace(raw_rows(spark, {}))
     assert rows_of(spark.table("raw_sales")) == rows_of(raw_rows(spark, {}))
+    plan = plan_of(spark.table("raw_sales"))
+    assert "PartitionFilters: [array_contains" in plan and "Filter array_contains" not in plan
 
 
 def test_the_greatest_serial_is_never_forgotten(spark, lake):

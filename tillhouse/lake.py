@@ -8,7 +8,7 @@ from tillhouse.sources.tables import Table
 
 _FACT_LAYOUT = {
     "by_month_of": "date_id",
-    "clustered_by": ("product_id", "retailer_id", "location_id", "channel_id", "sale_id"),
+    "clustered_by": ("product_id", "retailer_id", "location_id", "channel_id", "sale_id", "src_pos"),
 }
 
 

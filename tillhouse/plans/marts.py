@@ -71,8 +71,8 @@ def build_marts(
     staged = stage_sales(lake.raw.read() if raw is None else raw)
     if test or "fact_sales" in chosen:
         # These read staging several times, so its text is parsed once beforehand.
-        product_columns = (*PRODUCT_ATTRIBUTES, *LOAD_ORDER) if "dim_product" in chosen else ()
-        staged = materialize(staged.select(*SALE_COLUMNS, *product_columns))
+        product_columns = (*PRODUCT_ATTRIBUTES, "inserted_at") if "dim_product" in chosen else ()
+        staged = materialize(staged.select("src_pos", *SALE_COLUMNS, *product_columns))
 
     dimensions = {"dim_product": store_products, "dim_location": merge_locations, "dim_channel": store_channels}
     side_by_side(lake.spark, *(partial(dimensions[name], lake, staged, now) for name in chosen & dimensions.keys()))

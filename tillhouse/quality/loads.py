@@ -86,7 +86,7 @@ def replayed_loads(raw: DataFrame) -> DataFrame:
     suspects = materialize(alike.select("batch_id", "original_batch_id", "row_count"))
 
     is_original = F.col("batch_id") == F.col("original_batch_id")
-    contents = rows.select("batch_id", F.struct(*FIELDS).alias("fields"))
+    contents = rows.select("batch_id", "src_pos", F.struct(*FIELDS).alias("fields"))
     tallies = (
         lookup(contents, suspects.drop("row_count"), "batch_id", "inner")
         .groupBy("original_batch_id", "fields", "batch_id")

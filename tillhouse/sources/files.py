@@ -1,6 +1,6 @@
 """Folder and small-file operations on whichever Hadoop file system a path names."""
 
-from posixpath import dirname
+from posixpath import basename, dirname
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,7 +27,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Joined in the JVM, which saves three calls from Python per entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return [basename(path) for path in joined.splitlines()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

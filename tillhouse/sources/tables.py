@@ -13,7 +13,7 @@ it started with. A table has one writer at a time.
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
@@ -37,8 +37,10 @@ class Epoch:
     number: int
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Version:
+    """The content of a version file."""
+
     number: int = 0
     folders: list[str] = field(default_factory=list)
     last_serial: int = 0
@@ -51,7 +53,8 @@ class Table:
 
     by_month_of: a date or timestamp column; each of its months gets a folder, so reads can skip the others.
     clustered_by: columns by which rows are range-partitioned and sorted, so that Parquet's statistics let
-        a filter on them skip most files. End them with a near-unique column, to split a dominant value.
+        a filter on them skip most files. The last should identify a row, so that a dominant value can be
+        split; it counts whenever the written rows have it, even if it is not stored.
     serial: a rising column whose greatest value is remembered, which saves the next writer a scan.
     """
 
@@ -119,8 +122,7 @@ class Table:
             return self._read(earlier["folders"])
         written = self._write(rows)
         if epoch:
-            note = {epoch.query_id: {"number": epoch.number, "folders": written}}
-            base = replace(base, last_epochs=base.last_epochs | note)
+            base.last_epochs[epoch.query_id] = {"number": epoch.number, "folders": written}
         if written:
             self._publish(base, kept=base.folders, written=written)
         else:
@@ -186,15 +188,15 @@ class Table:
         return F.col(self.by_month_of) if self.columns[self.by_month_of] == "date" else utc_date(self.by_month_of)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = conform(rows, self.columns)
-        partitions = [_MONTH] if self.by_month_of else []
+        partitions = {_MONTH: "date"} if self.by_month_of else {}
         if partitions:
             rows = rows.withColumn(_MONTH, month_start(self._day()))
         if self.clustered_by:
-            order = [*partitions, *self.clustered_by]
+            order = [*partitions, *(name for name in self.clustered_by if name in rows.columns)]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         write = _new_write()
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/data/{write}")
+        writer = conform(rows, {**self.columns, **partitions}).write
+        writer.partitionBy(*partitions).parquet(f"{self.path}/data/{write}")
         if not partitions:
             return [write]
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
