@@ -138,7 +138,7 @@ def test_spelling_groups_equal_a_comparison_of_all_pairs(spark, tables):
 
 def test_spelling_groups_on_dense_and_very_long_names(spark):
     chance = random.Random(2)
-    locations = ["".join(chance.choices("aAb😀:1", k=chance.randint(3, 7))) for _ in range(400)]
+    locations = ["".join(chance.choices("aAb😀:1\0", k=chance.randint(3, 7))) for _ in range(400)]
     locations += ["x" * 2000 + ending for ending in ("ab", "ba", "abc")]
     found = location_spellings(raw_rows(spark, *({"location": location} for location in locations)))
     assert rows_of(found) == spelling_groups_by_hand(locations)

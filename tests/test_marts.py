@@ -70,7 +70,7 @@ def test_a_chosen_model_is_rebuilt_against_stale_dimensions(spark, lake):
     assert values_of(lake.mart_fact.read(), "sale_id") == [1, 2]
     changed = {name for name, table in lake.layer("mart").items() if table.version() != versions[name]}
     assert changed == {"fact_sales", "test_results"}
-    assert check_marts(lake, models=["stg_sales"]).count() == 9
+    assert check_marts(lake, models=["staging"]).count() == 9
     assert check_marts(lake, models=["dim_product"]).isEmpty()
 
 

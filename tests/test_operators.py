@@ -131,7 +131,8 @@ def test_lower_medians_are_exact(skewed, large, value):
     assert rows_of(lower_medians(skewed, ["key"], value, "median")) == expected
 
 
-def test_connected_groups_follow_long_chains_and_large_hubs(spark):
+@pytest.mark.parametrize("edges_per_batch", ["10", "10000"])
+def test_connected_groups_follow_long_chains_and_large_hubs(spark, edges_per_batch):
     chance = random.Random(5)
     ids = chance.sample(range(-10_000, 10_000), 9000)
     chain, hub, loose = ids[:3000], ids[3000:6000], ids[6000:]
@@ -153,5 +154,7 @@ def test_connected_groups_follow_long_chains_and_large_hubs(spark):
             least[high] = low
 
     nodes = frame(spark, {"node": "bigint"}, [(node,) for node in ids])
-    found = connected_groups(nodes, frame(spark, {"node": "bigint", "tag": "bigint"}, tags), "node", "tag", "group")
+    tagged = frame(spark, {"node": "bigint", "tag": "bigint"}, tags)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = connected_groups(nodes, tagged, "node", "tag", "group")
     assert rows_of(found) == [(node, find(node)) for node in sorted(ids)]

@@ -199,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "refuse the load if a row breaks a storage rule"},
         "--since": {"type": date.fromisoformat, "help": "look only at raw rows loaded on or after this day"},
         "--calendar": {"type": _calendar, "default": DEFAULT_CALENDAR, "metavar": "FIRST..LAST"},
-        "--models": {"nargs": "+", "choices": marts.MODELS, "default": marts.MODELS},
+        "--models": {"nargs": "+", "choices": [*marts.MODELS, *marts.MODEL_GROUPS], "default": marts.MODELS},
         "--test": {"action": "store_true", "help": "test the models afterwards"},
         "--warn-after": {"type": _hours, "default": WARN_AFTER, "metavar": "HOURS"},
         "--error-after": {"type": _hours, "default": ERROR_AFTER, "metavar": "HOURS"},

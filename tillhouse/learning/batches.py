@@ -93,13 +93,18 @@ def _readings() -> list[Column]:
             either_way=F.lit(either_way),
         )
 
+    def share_reading(name: str, aspect: str, share: str) -> Column:
+        # On this scale a share's chance variation depends on the number of rows alone.
+        return reading(name, aspect, F.asin(F.sqrt(share)), 0.03, 0.25 / rows)
+
+    price_variance = F.col("price_variance") / rows
     return [
         reading("size", "size", F.log(rows), 0.25, either_way=True),
         reading("pause", "pause", F.log(24 + F.col("hours_since_previous")), 0.25),
-        reading("invalid_rows", "invalid", "invalid_share", 0.02, 0.25 / rows),
-        reading("price_level", "price", F.log("typical_unit_price"), 0.05, F.col("price_variance") / rows, True),
+        reading("price_level", "price", F.log("typical_unit_price"), 0.05, price_variance, either_way=True),
         reading("category_mix", "mix", "mix_distance", 0.02, 0.25 / rows),
-        *(reading(f"gaps_in_{name}", "gaps", f"gaps_in_{name}", 0.02, 0.25 / rows) for name in FIELDS),
+        share_reading("invalid_rows", "invalid", "invalid_share"),
+        *(share_reading(f"gaps_in_{name}", "gaps", f"gaps_in_{name}") for name in FIELDS),
     ]
 
 

@@ -5,6 +5,8 @@ MapReduce and Beyond" (2014), which need a number of passes logarithmic in the l
 Every edge points from a `child` to a smaller `parent`. The work is done when the edges form stars.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ def connected_groups(nodes: DataFrame, tags: DataFrame, node: str, tag: str, gro
     """
     tags = tags.select(node, tag).dropna().distinct()
     hubs = tags.groupBy(tag).agg(F.min(node).alias("parent"), F.count("*").alias("_nodes"))
-    shared = measured(hubs.where(F.col("_nodes") > 1).select(tag, "parent"))
+    shared = materialize(hubs.where(F.col("_nodes") > 1).select(tag, "parent"))
     edges = _proper(lookup(tags, shared, tag, "inner").select(F.col(node).alias("child"), "parent"))
 
     stars = _merge_into_stars(edges).select(F.col("child").alias(node), F.col("parent").alias(group))
@@ -29,12 +31,29 @@ def connected_groups(nodes: DataFrame, tags: DataFrame, node: str, tag: str, gro
 
 
 def _merge_into_stars(edges: DataFrame) -> DataFrame:
-    edges = materialize(edges)
+    edges = materialize(_shorten_within_tasks(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(measured(_large_star(edges))))
+        edges = materialize(_shorten_within_tasks(_small_star(measured(_large_star(edges)))))
     return edges
 
 
+def _shorten_within_tasks(edges: DataFrame) -> DataFrame:
+    """Turn each Arrow batch of edges into stars by itself, which needs no shuffle and saves whole passes."""
+
+    def shorten(batches):
+        for batch in batches:
+            nodes, ends = np.unique(pa.concat_arrays(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            children = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.record_batch([nodes[children], nodes[root[children]]], schema=batch.schema)
+
+    return edges.mapInArrow(shorten, edges.schema)
+
+
 def _proper(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("child") != F.col("parent")).distinct()
 

@@ -27,6 +27,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 MODELS = ("stg_sales", "dim_product", "dim_location", "dim_channel", "fact_sales")
+MODEL_GROUPS = {"staging": MODELS[:1], "marts": MODELS[1:]}
 
 
 def store_products(lake: Lake, staged: DataFrame, now: datetime) -> None:
@@ -130,7 +131,9 @@ def _built(model: Table) -> DataFrame:
     return model.read()
 
 
-def _known(models: Collection[str]) -> set[str]:
-    if unknown := set(models) - set(MODELS):
-        raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join(MODELS)}")
-    return set(models)
+def _known(names: Collection[str]) -> set[str]:
+    """The models that some names of models or of groups stand for."""
+    models = {model for name in names for model in MODEL_GROUPS.get(name, [name])}
+    if unknown := models - set(MODELS):
+        raise ValueError(f"unknown models {sorted(unknown)}; choose from {', '.join([*MODELS, *MODEL_GROUPS])}")
+    return models

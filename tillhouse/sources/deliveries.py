@@ -103,7 +103,7 @@ def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
         (total_before("_lines", in_delivery) - F.col("_zero")).alias("_line_shift"),
         (total_before("_lines", in_load) - F.col("_zero")).alias("_load_shift"),
     )
-    return landed.join(measured(shifts), split).select(
+    return landed.join(materialize(shifts), split).select(
         "source_file",
         (F.col("_tick") + F.col("_line_shift")).alias("line_no"),
         (F.col("_tick") + F.col("_load_shift")).alias("load_pos"),
