@@ -1,6 +1,7 @@
 import pytest
 
 from tests.batches import DIRTY, SECOND
+from tests.support import rows_of
 from tillhouse.cli import main
 
 
@@ -42,6 +43,13 @@ def test_failed_checks_set_the_exit_status(run, deliver, inbox):
     assert run("extend-fact", 1) == (0, "appended 16 facts")
 
 
-def test_a_query_result_can_be_saved(spark, small_snapshot, tmp_path):
-    assert main(["query", "check_freshness", small_snapshot, "--output", str(tmp_path / "result")], spark) == 0
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 4
+def test_a_load_can_be_rehearsed_on_a_snapshot(spark, run, deliver, inbox, lake, tmp_path):
+    def query(name):
+        assert main(["query", name, str(tmp_path / "monday"), "--output", str(tmp_path / name)], spark) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    run("ingest", deliver("dirty.csv", DIRTY))
+    assert run("snapshot", inbox, tmp_path / "monday") == (0, "")
+    assert rows_of(query("ingest_audit")) == [("dirty.csv", 18, 0, 7, True, 6, 1, 11)]
+    assert query("ingest_quarantine").count() == 7
+    assert query("warehouse_load").count() == 7 and not lake.fact_sales.exists()

@@ -18,6 +18,7 @@ from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.plans.screening import Cleaning
 from tillhouse.quality.loads import ERROR_AFTER, WARN_AFTER, raw_freshness
 from tillhouse.session import build_session, clock
+from tillhouse.sources.snapshots import take_snapshot
 from tillhouse.star import Star
 from tillhouse.streaming.inbox import watch_inbox
 from tillhouse.streaming.live import refresh_live_tables
@@ -140,6 +141,11 @@ def _sql(lake: Lake, options: argparse.Namespace) -> None:
     _emit(lake.spark.sql(options.statement), options)
 
 
+def _snapshot(lake: Lake, options: argparse.Namespace) -> None:
+    """Record the raw table, the warehouse and the waiting files, for reports and rehearsals."""
+    take_snapshot(lake, options.inbox, options.snapshot)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job or report on a snapshot, which stays unchanged."""
     _emit(snapshot_queries()[options.name](spark, options.snapshot), options)
@@ -227,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
         "export": (_export, "lake folder"),
         "compact": (_compact, "lake table"),
         "sql": (_sql, "lake statement --output"),
+        "snapshot": (_snapshot, "lake inbox snapshot"),
         "query": (_query, "name snapshot --output"),
     }
     parser = argparse.ArgumentParser("tillhouse", description="Turn messy sales files into tested star schemas.")

@@ -43,6 +43,8 @@ def run_daily_warehouse(
     waiting = waiting_lines(lake.spark, inbox)
     lake.raw.create()
     ingest = ingest_if_empty(lake, inbox, now=now)
+    if ingest.rows_before:
+        log.warning("the files in %s are archived without being ingested, as the raw table has rows", inbox)
     inserted = load_warehouse(lake, calendar=calendar, now=now)
     return WarehouseRun(ingest, inserted, archive_files(waiting, inbox, archive, now.date()))
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.lake import Lake
+from tillhouse.operators.columns import conform
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
+from tillhouse.sources.deliveries import number_lines, rows_of_lines, scan_lines
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.star import Star
 
@@ -46,6 +48,15 @@ def table_path(snapshot: str, table: str) -> str:
     return f"{snapshot}/{table}.parquet"
 
 
+def take_snapshot(lake: Lake, inbox: str, snapshot: str) -> None:
+    """Record the raw table, the warehouse and the files waiting in an inbox, in a new folder."""
+    lines = number_lines(scan_lines(lake.spark.read, inbox), inbox)
+    tables = {name: lake.tables[stored].read() for name, stored in _LAKE_NAMES.items()}
+    tables |= {"inbox_lines": lines, "feed_rows": rows_of_lines(lines).where(F.isnull("bad_line"))}
+    for name, rows in tables.items():
+        conform(rows, TABLES[name]).write.parquet(table_path(snapshot, name))
+
+
 def load(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[table])).parquet(table_path(snapshot, table))
 

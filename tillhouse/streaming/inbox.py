@@ -1,6 +1,7 @@
 """Load CSV files as they arrive in a folder, each exactly once."""
 
 from datetime import date, timedelta
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from tillhouse.plans.warehouse import insert_facts
 from tillhouse.session import clock
 from tillhouse.sources.archive import archive_files, require_outside
 from tillhouse.sources.deliveries import rows_of_files, scan_lines
+from tillhouse.sources.files import qualified_uri
 from tillhouse.sources.tables import Epoch
 from tillhouse.streaming.runner import arriving_files, start
 
@@ -50,4 +52,5 @@ def watch_inbox(
         if archive:
             archive_files(lines, inbox, archive, run_date or now.date())
 
-    return start(scan_lines(arriving_files(lake.spark), inbox), lake, "inbox", load_arrival, every=every)
+    name = f"inbox-{uuid5(NAMESPACE_URL, qualified_uri(lake.spark, inbox))}"
+    return start(scan_lines(arriving_files(lake.spark), inbox), lake, name, load_arrival, every=every)
