@@ -13,6 +13,7 @@ def spark():
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -173,12 +173,13 @@ def test_stored_products_are_recognised_and_new_ones_are_not(spark, request, tab
 
 def test_a_match_rests_on_the_texts_alone(spark):
     kettle, lamp = ("Slim Kettle AB-100", "Acme", "Kitchen"), ("Slim Lamp CD-200", "Acme", None)
-    catalogue = products(spark, (1, *kettle), (2, *lamp), (3, *lamp))
+    catalogue = products(spark, (1, *kettle), (2, *lamp), (3, *lamp), (4, "Oak Bread Box", "Acme", "Kitchen"))
     names = {
         " SLIM KETTLE ab-100": 1,
         "Slim Lamp CD-200, 4 pack": 2,
         "Night Light CD-200": 2,
-        "Slim Kettle EF-300": 1,
+        "Oak Bread Box Plus": 4,
+        "Slim Kettle EF-300": None,
         "Grand Lamp GH-400": None,
         "": None,
     }

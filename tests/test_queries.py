@@ -1,7 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
 import sys
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -33,6 +33,13 @@ CASES = [
 ]
 
 
+def session_for(spark, tables):
+    session = spark.newSession()
+    for key, value in SETTINGS[tables].items():
+        session.conf.set(key, value)
+    return session
+
+
 def compare(session, name, snapshot):
     result = QUERIES[name](session, snapshot)
     assert_matches_sql(result, STATEMENTS[name], snapshot)
@@ -46,10 +53,8 @@ def comparisons(spark, request):
     selected = [item.callspec.params for item in request.session.items if item.function is test_matches_sql]
     pool, running = ThreadPoolExecutor(4), {}
     for case in selected:
-        name, tables, session = case["name"], case["tables"], spark.newSession()
-        for key, value in SETTINGS[tables].items():
-            session.conf.set(key, value)
-        running[name, tables] = pool.submit(compare, session, name, request.getfixturevalue(tables))
+        name, tables = case["name"], case["tables"]
+        running[name, tables] = pool.submit(compare, session_for(spark, tables), name, request.getfixturevalue(tables))
     yield running
     pool.shutdown(cancel_futures=True)
 
@@ -59,6 +64,19 @@ def test_matches_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", ["ingest_csv_files", "pending_sales", "resent_sale_changes"])
+def test_order_dependent_results_survive_the_loss_of_shuffle_files(spark, hostile_snapshot, name):
+    shuffle_files = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    with ThreadPoolExecutor(1) as pool:
+        comparison, pause = pool.submit(compare, session_for(spark, "hostile_snapshot"), name, hostile_snapshot), 0.2
+        while wait([comparison], timeout=pause).not_done:
+            shuffle_files.removeOutputsOnExecutor(executor)
+            pause *= 1.1
+    comparison.result()
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
 def test_the_other_queries_cope_with_empty_tables(spark, empty_snapshot, name):

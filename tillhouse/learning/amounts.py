@@ -1,5 +1,7 @@
 """Estimate what a raw row should have cost, from the prices of stored sales."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ _DISCOUNT_PRIOR = 5
 _BULK_QUANTITY = 12
 # Drift is carried at most this far from the middle of the stored sales.
 _MAX_DRIFT_DAYS = 730
+# A price this far from the usual one is a mistake rather than a discount.
+_TYPING_ERROR_FACTOR = 2
 _LOG_PRICE = "decimal(9,6)"
 
 
@@ -59,24 +63,30 @@ def _unloaded_rows(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def _learn_adjustment(sales: DataFrame) -> Column:
-    """Fit the log of price over usual price as a level per quantity plus a common slope in time."""
-    band = F.least(F.greatest("quantity", F.lit(1)), F.lit(_BULK_QUANTITY))
-    day, excess = F.unix_date("date_id").cast("decimal(7,0)"), _log("unit_price") - F.col("usual")
-    terms = {"n": F.lit(1), "x": day, "y": excess, "xx": day * day, "xy": day * excess}
-    # A price off by more than a factor of two is a typing error, not a discount.
-    sums = sales.where(F.abs(excess) < 0.7).groupBy(band.alias("band"))
-    bands = sorted(sums.agg(*(F.sum(term).alias(name) for name, term in terms.items())).collect())
+    """Fit the log of price over usual price (y) as a level per quantity plus a common slope in the day (x)."""
+    band = _clamp(F.col("quantity"), 1, _BULK_QUANTITY)
+    x, y = F.unix_date("date_id").cast("decimal(7,0)"), _log("unit_price") - F.col("usual")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
+    plausible = sales.where(F.abs(y) < math.log(_TYPING_ERROR_FACTOR))
+    totals = plausible.groupBy(band.alias("band")).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    bands = sorted(totals.collect())
     if not bands:
         return F.lit(0.0)
 
-    spread = sum(of.xx - of.x * of.x / of.n for of in bands)
-    slope = sum(of.xy - of.x * of.y / of.n for of in bands) / (spread + _MAX_DRIFT_DAYS**2)
-    middle = sum(of.x for of in bands) / sum(of.n for of in bands)
+    variation = sum(sums.xx - sums.x * sums.x / sums.n for sums in bands)
+    covariation = sum(sums.xy - sums.x * sums.y / sums.n for sums in bands)
+    # The added term keeps a history of a few days from giving a steep slope.
+    slope = covariation / (variation + _MAX_DRIFT_DAYS**2)
+    middle_day = sum(sums.x for sums in bands) / sum(sums.n for sums in bands)
     levels = [0.0] * _BULK_QUANTITY
-    for of in bands:
-        levels[of.band - 1] = float((of.y - slope * (of.x - of.n * middle)) / (of.n + _DISCOUNT_PRIOR))
-    days_on = F.least(F.greatest(day - float(middle), F.lit(-_MAX_DRIFT_DAYS)), F.lit(_MAX_DRIFT_DAYS))
-    return F.element_at(F.lit(levels), band) + float(slope) * days_on
+    for sums in bands:
+        levels[sums.band - 1] = float((sums.y - slope * (sums.x - sums.n * middle_day)) / (sums.n + _DISCOUNT_PRIOR))
+    drift = float(slope) * _clamp(x - float(middle_day), -_MAX_DRIFT_DAYS, _MAX_DRIFT_DAYS)
+    return F.element_at(F.lit(levels), band) + drift
+
+
+def _clamp(value: Column, low: int, high: int) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _log(price: str) -> Column:

@@ -17,7 +17,8 @@ from tillhouse.sources.scratch import materialize
 
 # What a description earns for showing all of a product's clues of one kind; showing some earns a part.
 _WEIGHTS = {"name_and_brand": 8, "name": 8, "code": 6, "word": 0.5, "pair_and_brand": 1, "pair_and_shelf": 1}
-_MIN_SCORE = 0.9
+# Just under what all of a product's word pairs earn. The same words with another code are usually a new product.
+_MIN_SCORE = 1.9
 
 
 def match_products(raw: DataFrame, products: DataFrame) -> DataFrame:

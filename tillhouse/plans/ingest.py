@@ -59,8 +59,8 @@ def ingest_rows(
     """Screen the rows of some deliveries, append the survivors to the raw table and return them as stored.
 
     The files' batches become visible together or not at all. With `quarantine`, every other row is kept in
-    the quarantine table first, so that no row is ever in neither place. With `strict`, nothing is written and
-    ConstraintError is raised if a survivor breaks a length, null, type or key rule.
+    the quarantine table first, so a stop in between can repeat such a row but never lose it. With `strict`,
+    nothing is written and ConstraintError is raised if a survivor breaks a length, null, type or key rule.
     """
     now = clock(now)
     screened = screen(rows.where(F.isnull("bad_line")).drop("bad_line"), cleaning)

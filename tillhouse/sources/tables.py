@@ -158,7 +158,12 @@ class Table:
     def compact(self) -> None:
         """Rewrite the table as one write, with its layout, after many small appends."""
         rows = self.read()
-        self.replace(rows if self.clustered_by else rows.hint("rebalance"))
+        if self.serial:
+            # Rows stay in load order, so that a filter for new ones still skips the old files.
+            rows = rows.repartitionByRange(self.serial).sortWithinPartitions(self.serial)
+        elif not self.clustered_by:
+            rows = rows.hint("rebalance")
+        self.replace(rows)
 
     def superseded_folders(self) -> list[str]:
         """The folders of replaced or failed writes. They can be deleted while no job uses the table."""
