@@ -56,12 +56,29 @@ def missing_sale_numbers(raw: DataFrame, facts: DataFrame) -> DataFrame:
     Sales are numbered consecutively, so a short run is a lost or rejected line and a long one a lost file.
     """
     delivered = raw.select(computed_once(sale_id=readable_id("saleid"))).where(F.isnotnull("sale_id"))
-    numbers = freeze(facts.select("sale_id").unionByName(delivered).distinct())
-    paired = in_sequence(numbers, [], ["sale_id"], previous=Neighbour(F.col("sale_id")))
-    runs = paired.select(
+    edges = freeze(_run_edges(facts.select("sale_id").unionByName(delivered)))
+    starts = in_sequence(edges, [], ["sale_id"], previous=Neighbour(F.col("sale_id"))).where("starts_run")
+    gaps = starts.select(
         (F.col("previous") + 1).alias("first_missing"), F.try_subtract("sale_id", F.lit(1)).alias("last_missing")
     )
-    return runs.where(F.col("first_missing") <= F.col("last_missing"))
+    return gaps.where(F.col("first_missing") <= F.col("last_missing"))
+
+
+def _run_edges(numbers: DataFrame) -> DataFrame:
+    """The sale ids that start or end a run of consecutive ones within their block of 64.
+
+    A block travels through the shuffle as one bit mask, and only its edges have to be put in order.
+    """
+    blocks = numbers.groupBy(F.col("sale_id").bitwiseAND(-64).alias("block")).agg(
+        F.expr("bit_or(shiftleft(1L, int(sale_id & 63)))").alias("held")
+    )
+    held = F.col("held")
+    starts, ends = (held.bitwiseAND(F.bitwise_not(shift(held, 1))) for shift in (F.shiftleft, F.shiftrightunsigned))
+    return (
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.getbit(starts.bitwiseOR(ends), "bit") == 1)
+        .select((F.col("block") + F.col("bit")).alias("sale_id"), (F.getbit(starts, "bit") == 1).alias("starts_run"))
+    )
 
 
 def _about(column: str, facts: DataFrame) -> DataFrame:

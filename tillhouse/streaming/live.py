@@ -39,7 +39,10 @@ def raw_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_live_tables(lake: Lake) -> None:
-    """Run every job below on the rows that the lake's raw table has gained since the last call."""
+    """Run every job below on the rows that the lake's raw table has gained since the last call.
+
+    Live tables count what arrived, so rows that are later taken out of the raw table stay counted.
+    """
     folder = _relay_new_rows(lake)
     for job in (maintain_daily_revenue, monitor_quality, maintain_products, track_sale_copies, track_retailer_loads):
         job(lake, raw_stream(lake.spark, folder)).awaitTermination()
