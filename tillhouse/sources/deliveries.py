@@ -18,10 +18,10 @@ from tillhouse.functions.csv_line import cell_value, split_cells
 from tillhouse.functions.text import has_content
 from tillhouse.operators.columns import computed_once, record
 from tillhouse.operators.joins import lookup, measured
-from tillhouse.operators.ordering import total_before
+from tillhouse.operators.ordering import number_rows, total_before
 from tillhouse.schemas import FIELDS, HEADER_NAMES
 from tillhouse.sources import files
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import freeze, materialize
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
@@ -83,25 +83,26 @@ def split_fields(lines: DataFrame, layout: str | None = None) -> DataFrame:
 def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
     """Replace the file columns of an unshuffled, unfiltered scan by source_file, line_no and load_pos.
 
-    `load_pos` rises through all deliveries in name order. Spark gives text no line numbers, so each task
-    counts its own lines, and the counts of the file splits are added up afterwards. The lines are stored
-    in between, because a second scan might cut the files differently.
+    `load_pos` rises, with gaps, through all deliveries in name order. Spark gives text no line numbers, so
+    each task counts its own lines, and the counts of the file splits are added up afterwards. The lines are
+    stored in between, because a second scan might cut the files differently.
     """
     split = ["file_path", "split_start"]
     landed = materialize(scanned.drop("file_size").withColumn("_tick", F.monotonically_increasing_id()))
-    splits = (
+    splits = freeze(
         landed.groupBy(*split)
         .agg(F.count("*").alias("_lines"), (F.min("_tick") - 1).alias("_zero"))
         .withColumn("source_file", delivery_name(path_within(scanned.sparkSession, inbox)))
     )
-    # These windows see one row per file split: the same list from which Spark planned the scan's tasks.
+    # Longer paths come later, so that piece 100000 follows piece 99999. The window holds one row per file split.
     order = (F.length("file_path"), *split)
-    in_delivery, in_load = Window.partitionBy("source_file").orderBy(*order), Window.orderBy("source_file", *order)
-    shifts = splits.select(
+    lines_before = total_before("_lines", Window.partitionBy("source_file").orderBy(*order))
+    room_before = (F.col("_place") - 1) * splits.agg(F.max("_lines")).scalar()
+    shifts = number_rows(splits, ["source_file", *order], "_place").select(
         *split,
         "source_file",
-        (total_before("_lines", in_delivery) - F.col("_zero")).alias("_line_shift"),
-        (total_before("_lines", in_load) - F.col("_zero")).alias("_load_shift"),
+        (lines_before - F.col("_zero")).alias("_line_shift"),
+        (room_before - F.col("_zero")).alias("_load_shift"),
     )
     return landed.join(materialize(shifts), split).select(
         "source_file",
