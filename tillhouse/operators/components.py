@@ -5,8 +5,11 @@ MapReduce and Beyond" (2014), which need a number of passes logarithmic in the l
 Every edge points from a `child` to a smaller `parent`. The work is done when the edges form stars.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,11 @@ from tillhouse.operators.columns import record
 from tillhouse.operators.joins import lookup, measured
 from tillhouse.sources.scratch import materialize
 
+# Tasks receive this module's functions with their closures, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_groups(nodes: DataFrame, tags: DataFrame, node: str, tag: str, group: str) -> DataFrame:
     """Add to `nodes` a column `group` holding the least `node` that each is connected to.
@@ -24,34 +32,55 @@ def connected_groups(nodes: DataFrame, tags: DataFrame, node: str, tag: str, gro
     tags = tags.select(node, tag).dropna().distinct()
     hubs = tags.groupBy(tag).agg(F.min(node).alias("parent"), F.count("*").alias("_nodes"))
     shared = materialize(hubs.where(F.col("_nodes") > 1).select(tag, "parent"))
-    edges = _proper(lookup(tags, shared, tag, "inner").select(F.col(node).alias("child"), "parent"))
-
-    stars = _merge_into_stars(edges).select(F.col("child").alias(node), F.col("parent").alias(group))
+    stars = component_roots(lookup(tags, shared, tag, "inner").select(node, "parent")).toDF(node, group)
     return nodes.join(stars, node, "left").withColumn(group, F.coalesce(group, node))
 
 
-def _merge_into_stars(edges: DataFrame) -> DataFrame:
-    edges = materialize(_shorten_within_tasks(edges))
-    while not _are_stars(edges):
-        edges = materialize(_shorten_within_tasks(_small_star(measured(_large_star(edges)))))
-    return edges
-
+def component_roots(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """From two columns of linked nodes: each `child` with the least node of its component, as `parent`.
 
-def _shorten_within_tasks(edges: DataFrame) -> DataFrame:
-    """Turn each Arrow batch of edges into stars by itself, which needs no shuffle and saves whole passes."""
+    The least nodes themselves get no row. `edges_per_task` bounds a task's memory and changes no result.
+    """
+    ends = links.columns
+    edges = materialize(links.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent")))
+    while True:
+        edges = materialize(_shorten_within_tasks(edges, edges_per_task))
+        if _are_stars(edges):
+            return edges
+        edges = materialize(_small_star(measured(_large_star(edges))))
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given the least node of each node's component, the same after linking `left` to `right`."""
+    while (apart := root[left] != root[right]).any():
+        left, right, root = root[left[apart]], root[right[apart]], root.copy()
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def _shorten_within_tasks(edges: DataFrame, limit: int) -> DataFrame:
+    """Turn each lot of about `limit` edges into stars by itself, which needs no shuffle and saves whole passes."""
+
+    def stars(lot):
+        batch = pa.concat_batches(lot)
+        nodes, ends = np.unique(pa.concat_arrays(batch.columns), return_inverse=True)
+        root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
+        children = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.record_batch([nodes[children], nodes[root[children]]], schema=batch.schema)
 
     def shorten(batches):
+        lot = []
         for batch in batches:
-            nodes, ends = np.unique(pa.concat_arrays(batch.columns), return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            children = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch([nodes[children], nodes[root[children]]], schema=batch.schema)
-
-    return edges.mapInArrow(shorten, edges.schema)
+            lot.append(batch)
+            if sum(map(len, lot)) >= limit:
+                yield stars(lot)
+                lot = []
+        if lot:
+            yield stars(lot)
+
+    return edges.coalesce(edges.count() // limit + 1).mapInArrow(shorten, edges.schema)
 
 
 def _proper(edges: DataFrame) -> DataFrame:
