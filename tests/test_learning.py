@@ -73,6 +73,27 @@ def test_amounts_fall_back_from_the_id_to_the_name_to_all_products(spark):
     assert estimate_amounts(raw, fact_rows(spark), catalogue).agg(F.count("estimated_amount")).first()[0] == 0
 
 
+def test_discounts_keep_growing_with_large_quantities(spark):
+    def price(quantity):
+        return round(Decimal(100 * quantity**-0.1), 2)
+
+    sales = [{"quantity": quantity, "unit_price": price(quantity)} for quantity in (1, 1, 1, 4, 12, 40, 130) * 50]
+    facts = fact_rows(spark, *sales, *[{"quantity": 40, "unit_price": Decimal(700)}] * 5)
+    raw = raw_rows(spark, *({"saleid": None, "quantity": str(quantity)} for quantity in (12, 40, 75, 130)))
+    found = rows_of(estimate_amounts(raw, facts, products(spark)), "quantity", "estimated_amount")
+    assert found == [(quantity, pytest.approx(quantity * float(price(quantity)), rel=0.01)) for quantity, _ in found]
+
+
+def test_the_forecast_knows_the_season_from_earlier_years(spark):
+    def sales_on(day):
+        return round(20 + 12 * math.sin(2 * math.pi * (day - FORECAST_START).days / 365))
+
+    days = [FORECAST_START - timedelta(days=back) for back in range(1, 3 * 365)]
+    facts = fact_rows(spark, *({"date_id": day} for day in days for _ in range(sales_on(day))))
+    found = rows_of(forecast_sales(facts, products(spark), FORECAST_START), "date_id", "forecast_sales")
+    assert found == [(day, pytest.approx(sales_on(day), rel=0.07)) for day, _ in found]
+
+
 def test_the_forecast_beats_both_simple_ones_and_ignores_the_future(spark, snapshot):
     sold = Counter(duck(snapshot).sql(f"SELECT category, date_id FROM {CATEGORISED}").fetchall())
     found = rows_of(predictions.forecast_daily_sales(spark, snapshot))
@@ -124,11 +145,32 @@ def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, snapshot):
         assert rows_of(predictions.retailer_segments(spark, snapshot)) == found
 
 
-def test_distances_stay_exact_when_categories_share_axes(spark, hostile_snapshot, monkeypatch):
-    monkeypatch.setattr(segments, "_MAX_AXES", 3)
+def test_distances_are_exact_on_hostile_tables(spark, hostile_snapshot):
     check_distances(rows_of(predictions.retailer_segments(spark, hostile_snapshot)), hostile_snapshot)
 
 
+def one_category_per_product(spark, count):
+    return products(spark, *((number, "Thing", None, f"category {number:05}") for number in range(count)))
+
+
+def test_segments_tell_thousands_of_categories_apart(spark):
+    sold = [(retailer, retailer % 5 * 1_024) for retailer in range(600) for _ in range(10)]
+    sold += [(product % 600, product) for product in range(4_200)]
+    facts = fact_rows(spark, *({"retailer_id": retailer, "product_id": product} for retailer, product in sold))
+    found = rows_of(segments.segment_retailers(facts, one_category_per_product(spark, 4_200)))
+    profiles = np.zeros((600, 4_200))
+    np.add.at(profiles, tuple(np.array(sold).T), 1 / 17)
+    assert len({(retailer % 5, segment) for retailer, _, segment, _ in found}) == len({row[2] for row in found}) == 5
+    assert sum(row[3] ** 2 for row in found) <= 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
+def test_three_profiles_over_many_categories_get_three_segments(spark):
+    sold = ({"retailer_id": r, "product_id": p} for r in range(9) for p in range(50) if p % 3 == r % 3)
+    found = rows_of(segments.segment_retailers(fact_rows(spark, *sold), one_category_per_product(spark, 50)))
+    assert len({(retailer % 3, segment) for retailer, _, segment, _ in found}) == len({row[2] for row in found}) == 3
+    assert [row[3] for row in found] == pytest.approx([0] * 9, abs=1e-9)
+
+
 def test_equal_profiles_share_a_segment_even_if_there_are_fewer_than_five(spark):
     facts = fact_rows(spark, *({"retailer_id": sale % 2} for sale in range(20)), {"retailer_id": 9})
     assert rows_of(segments.segment_retailers(facts, products(spark))) == [(0, 10, 0, 0), (1, 10, 0, 0)]
@@ -157,6 +199,23 @@ def test_planted_batches_are_flagged_for_their_fault_and_no_others(spark):
     assert flagged == [(name, name) for name in planted]
 
 
+@pytest.mark.parametrize("bad", [5, 12])
+def test_many_batches_with_the_same_fault_do_not_become_the_norm(spark, bad):
+    chance = random.Random(5)
+    rows = [
+        {"batch_id": f"{day:02}", "inserted_at": MONDAY + timedelta(day), "price": f"{chance.randint(20, 200)}{zeros}"}
+        for day, zeros in enumerate(["00"] * bad + [""] * (40 - bad))
+        for _ in range(chance.randint(100, 200))
+    ]
+    flagged = rows_of(score_batches(raw_rows(spark, *rows)).where("is_unusual"), "batch_id", "reasons")
+    assert flagged == [(f"{day:02}", "price_level") for day in range(bad)]
+
+
+def test_the_dirtiest_recorded_batch_is_flagged(spark, snapshot):
+    scored = predictions.detect_unusual_batches(spark, snapshot).where("row_count >= 100")
+    assert "invalid_rows" in rows_of(scored, "invalid_share", "reasons")[-1][1]
+
+
 def test_a_lone_batch_is_not_unusual(spark):
     scored = score_batches(raw_rows(spark, {"price": None}))
     assert rows_of(scored, "score", "is_unusual", "reasons") == [(0, False, "")]
@@ -187,6 +246,15 @@ def test_a_match_rests_on_the_texts_alone(spark):
     assert [matched for *_, matched in rows_of(match_products(raw, catalogue))] == list(names.values())
 
 
+def test_an_exact_copy_of_a_description_gets_that_very_product(spark):
+    listed = [("Glass Cleaner", "Acme", "Kitchen"), ("Glass Cleaner", "Acme", "Auto"), ("Oak Box", None, None)]
+    listed.append(("OAK BOX", None, None))
+    asked = [*listed, ("glass cleaner ", "ACME", "Auto")]
+    raw = raw_rows(spark, *(dict(zip(("productname", "brand", "category"), texts)) for texts in asked))
+    found = match_products(raw, products(spark, *((number, *texts) for number, texts in enumerate(listed, 1))))
+    assert [matched for *_, matched in rows_of(found)] == [1, 2, 3, 4, 2]
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize(
     "query",

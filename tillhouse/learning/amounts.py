@@ -1,7 +1,5 @@
 """Estimate what a raw row should have cost, from the prices of stored sales."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +13,12 @@ from tillhouse.sources.scratch import materialize
 
 # What a row's usual price is looked up by, most telling first, with the number of products that must agree on it.
 _PEER_GROUPS = {("product_id",): 1, ("name",): 1, ("brand", "category"): 5, ("category",): 5}
-# A quantity's discount is shrunk as if it had this many more sales at the usual price.
+# A quantity's discount is shrunk as if it had this many more sales on the common curve.
 _DISCOUNT_PRIOR = 5
-# Quantities from this one up share one discount.
-_BULK_QUANTITY = 12
-# Drift is carried at most this far from the middle of the stored sales.
-_MAX_DRIFT_DAYS = 730
-# A price this far from the usual one is a mistake rather than a discount.
-_TYPING_ERROR_FACTOR = 2
+# Drift is proportional to time for about this many days from the middle of the stored sales, and slows beyond.
+_DRIFT_DAYS = 730
+# A sale whose price is off the usual one by this much, as a logarithm, counts a quarter; a tenfold one hardly at all.
+_OUTLIER_SCALE = 0.6
 _LOG_PRICE = "decimal(9,6)"
 
 
@@ -42,10 +38,12 @@ def estimate_amounts(raw: DataFrame, facts: DataFrame, products: DataFrame) -> D
         agreed = F.when(F.count("*") >= fewest, F.avg("usual"))
         peer_prices[keys] = measured(catalogue.groupBy(*keys).agg(agreed.alias(f"usual_by_{keys[0]}")))
     usual = F.coalesce(*(f"usual_by_{keys[0]}" for keys in _PEER_GROUPS), catalogue.agg(F.avg("usual")).scalar())
-    adjustment = _learn_adjustment(lookup(priced, catalogue.select("product_id", "usual"), "product_id", "inner"))
+    middle_day = priced.agg(F.avg(F.unix_date("date_id").cast("decimal(7,0)"))).first()[0] or 0
+    sales = lookup(priced, catalogue.select("product_id", "usual"), "product_id", "inner")
+    adjustment, discounts = _learn_adjustment(sales, float(middle_day))
 
     estimate = F.col("quantity") * F.exp(usual + adjustment)
-    rows = lookup_each(_unloaded_rows(raw, facts), peer_prices)
+    rows = lookup_each(_unloaded_rows(raw, facts), peer_prices | {"quantity": discounts})
     return rows.select("src_pos", "quantity", "stated_amount", estimate.alias("estimated_amount"))
 
 
@@ -62,31 +60,33 @@ def _unloaded_rows(raw: DataFrame, facts: DataFrame) -> DataFrame:
     return lookup(rows, facts.select("sale_id"), "sale_id", "left_anti")
 
 
-def _learn_adjustment(sales: DataFrame) -> Column:
-    """Fit the log of price over usual price (y) as a level per quantity plus a common slope in the day (x)."""
-    band = _clamp(F.col("quantity"), 1, _BULK_QUANTITY)
-    x, y = F.unix_date("date_id").cast("decimal(7,0)"), _log("unit_price") - F.col("usual")
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    plausible = sales.where(F.abs(y) < math.log(_TYPING_ERROR_FACTOR))
-    totals = plausible.groupBy(band.alias("band")).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    bands = sorted(totals.collect())
-    if not bands:
-        return F.lit(0.0)
-
-    variation = sum(sums.xx - sums.x * sums.x / sums.n for sums in bands)
-    covariation = sum(sums.xy - sums.x * sums.y / sums.n for sums in bands)
-    # The added term keeps a history of a few days from giving a steep slope.
-    slope = covariation / (variation + _MAX_DRIFT_DAYS**2)
-    middle_day = sum(sums.x for sums in bands) / sum(sums.n for sums in bands)
-    levels = [0.0] * _BULK_QUANTITY
-    for sums in bands:
-        levels[sums.band - 1] = float((sums.y - slope * (sums.x - sums.n * middle_day)) / (sums.n + _DISCOUNT_PRIOR))
-    drift = float(slope) * _clamp(x - float(middle_day), -_MAX_DRIFT_DAYS, _MAX_DRIFT_DAYS)
-    return F.element_at(F.lit(levels), band) + drift
-
-
-def _clamp(value: Column, low: int, high: int) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+def _learn_adjustment(sales: DataFrame, middle_day: float) -> tuple[Column, DataFrame]:
+    """Fit the log of price over usual price (y) as a slope in time (x) and a curve in the log of the quantity (q).
+
+    Each quantity also keeps what its own sales show beyond the curve, as its row in the returned table.
+    """
+    x = F.asinh((F.unix_date("date_id") - middle_day) / _DRIFT_DAYS)
+    y, q = _log("unit_price") - F.col("usual"), F.log("quantity")
+    per_sale = _weighted_sums(F.pow(1 + (y / _OUTLIER_SCALE) ** 2, -2), n=F.lit(1), x=x, y=y, xx=x * x, xy=x * y)
+    bands = materialize(sales.where(F.col("quantity") > 0).groupBy("quantity").agg(*per_sale).where("n > 0"))
+
+    n, mean_x, mean_y = F.col("n"), F.col("x") / F.col("n"), F.col("y") / F.col("n")
+    within = {"xx": F.col("xx") / n - mean_x**2, "xy": F.col("xy") / n - mean_x * mean_y}
+    between = {"n": F.lit(1), "x": mean_x, "y": mean_y, "q": q, "qq": q * q, "qx": q * mean_x, "qy": q * mean_y}
+    sums = bands.agg(*_weighted_sums(n, **within, **between)).fillna(0).first()
+    # The added terms keep a few sales, days or quantities from giving a steep slope.
+    slope, count = sums.xy / (sums.xx + 1), sums.n + _DISCOUNT_PRIOR
+    rest = sums.y - slope * sums.x
+    bend = (sums.qy - slope * sums.qx - sums.q * rest / count) / (sums.qq - sums.q**2 / count + 1)
+    curve = (rest - bend * sums.q) / count + bend * q
+
+    own = (F.col("y") - slope * F.col("x") - n * curve) / (n + _DISCOUNT_PRIOR)
+    return slope * x + curve + F.coalesce("discount", F.lit(0.0)), bands.select("quantity", own.alias("discount"))
+
+
+def _weighted_sums(weight: Column, **terms: Column) -> list[Column]:
+    """Sums taken in decimals, so that they do not depend on the order of their terms."""
+    return [F.sum((weight * term).cast("decimal(28,9)")).cast("double").alias(name) for name, term in terms.items()]
 
 
 def _log(price: str) -> Column:

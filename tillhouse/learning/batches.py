@@ -15,8 +15,8 @@ from tillhouse.sources.scratch import freeze
 
 ASPECTS = ("size", "pause", "gaps", "invalid", "price", "mix")
 
-# In a normal distribution the 10th and 90th percentiles lie this many standard deviations apart.
-_DECILE_SPAN = 2.563
+# In a normal distribution the median absolute deviation is this many standard deviations.
+_MEDIAN_DEVIATION = 0.6745
 _SHOWN = ("row_count", "hours_since_previous", "invalid_share", "typical_unit_price", "mix_distance")
 
 
@@ -25,19 +25,20 @@ def score_batches(raw: DataFrame, threshold: float = 3.5) -> DataFrame:
 
     The aspects are size, the pause since the previous load, gaps in any one field, invalid rows, the price
     level and the mix of categories. A score counts standard deviations from the median batch. The spread
-    comes from percentiles, so bad batches do not widen it, and includes the chance variation expected of
-    a batch of that size, so small batches are not flagged for being noisy.
+    comes from the median absolute deviation, so it holds as long as fewer than half of the batches share a fault.
+    It includes the chance variation expected of a batch of that size, so small ones are not flagged for being noisy.
     """
     batches = freeze(_describe(raw))
     readings = batches.select("batch", F.inline(F.array(*_readings())))
-    # One row per reading named in `_readings`.
-    norms = readings.groupBy("reading").agg(F.percentile_approx("value", [0.1, 0.5, 0.9]).alias("norm"))
+    for name, value in {"median": F.col("value"), "deviation": F.abs(F.col("value") - F.col("median"))}.items():
+        # One row per reading named in `_readings`.
+        norms = readings.groupBy("reading").agg(F.percentile_approx(value, 0.5).alias(name))
+        readings = readings.join(F.broadcast(norms), "reading")
 
-    low, median, high = (F.get("norm", index) for index in range(3))
-    spread = F.greatest((high - low) / _DECILE_SPAN, "least_spread")
-    departure = (F.col("value") - median) / F.sqrt(spread**2 + F.col("chance_variance"))
+    spread = F.greatest(F.col("deviation") / _MEDIAN_DEVIATION, "least_spread")
+    departure = (F.col("value") - F.col("median")) / F.sqrt(spread**2 + F.col("chance_variance"))
     score = F.greatest(departure, F.when(F.col("either_way"), -departure), F.lit(0.0))
-    scored = readings.join(F.broadcast(norms), "reading").withColumn("score", F.round(score, 6))
+    scored = readings.withColumn("score", F.round(score, 6))
 
     reasons = F.sort_array(F.collect_list(F.when(F.col("score") > threshold, F.col("reading"))))
     verdicts = scored.groupBy("batch").agg(

@@ -1,63 +1,101 @@
 """Forecast the number of sales per category and day."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import freeze
 from tillhouse.star import with_category
 
-# The level follows this many days, with weights that fall in a straight line.
-_LEVEL_DAYS = 84
-# The weekly pattern is taken from whole weeks of the last year.
-_PATTERN_DAYS = 364
+# The ages, in days, at which a day counts half: for the level, and for the weekly and yearly patterns.
+_LEVEL_HALF_LIFE = 28
+_PATTERN_HALF_LIFE = 730
 # A category's own weekly pattern outweighs the common one once it rests on more sales than this.
 _PATTERN_TRUST = 20_000
-_SPIKE_FACTOR = 3
+_YEAR = 365.2425
+_HARMONICS = np.arange(1, 4)
+# How many standard deviations off a day is when it counts a quarter, and how much days vary beyond chance.
+_OUTLIER_SCALE = 5
+_DAILY_VARIATION = 0.15
+# How far weekdays, the trend per year and the first harmonic are expected to move the logarithm of sales.
+_PRIOR_SPREADS = {"weekday": 0.3, "trend": 0.3, "season": 0.1}
+_FIT_STEPS = 50
 _WEEKDAYS = range(7)
 
 
 def forecast_sales(facts: DataFrame, products: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Per category and day from `first_day`: `forecast_sales`, learnt from earlier days, and `actual_sales`.
 
-    A forecast is the category's recent level times its weekday's share of a week. Days without sales count
-    as 0 without needing rows, because a level divides weighted sales by the weight of all days.
+    A forecast is the category's level times the weekly and yearly pattern of all sales, corrected for the category's
+    own weekdays. Every earlier day counts, less with its age, and less if it is far off the pattern, as a backlog
+    booked on one date is. Days without sales count as 0 without needing rows, because a level divides weighted sales
+    by what all days should have brought.
     """
     daily = freeze(with_category(facts, products, "date_id").groupBy("category", "date_id").count())
     start = F.lit(first_day.isoformat()).cast("date")
-    past = _without_spikes(daily.withColumn("age", F.datediff(start, "date_id")).where(F.col("age") > 0))
+    past = daily.withColumn("day", F.datediff("date_id", start).cast("long")).where("day < 0")
+    # One row per calendar day.
+    totals = past.groupBy("day").sum("count").toArrow().sort_by("day")
+    known, sold = _calendar(*(column.to_numpy() for column in totals.columns))
+    pattern, trust = _fit_pattern(known, sold)
 
-    in_pattern = [(F.col("age") <= _PATTERN_DAYS) & (F.weekday("date_id") == weekday) for weekday in _WEEKDAYS]
-    by_weekday = F.array(*(F.sum(F.when(applies, F.col("count")).otherwise(0)) for applies in in_pattern))
-    overall = past.agg(by_weekday.alias("by_weekday"), F.max("age").alias("days_known")).first()
-    common = [(count or 0) + 1 for count in overall.by_weekday]
+    level_weight, pattern_weight = (trust * 0.5 ** (-known / life) for life in (_LEVEL_HALF_LIFE, _PATTERN_HALF_LIFE))
+    weights = pa.table({"day": known, "level": level_weight, "week": pattern_weight})
+    # Decimal sums do not depend on the order of their terms.
+    level, week = (F.expr(f"{name}::decimal(19,18) * count::decimal(15,0)") for name in ("level", "week"))
+    by_weekday = (F.sum(F.when(F.pmod("day", F.lit(7)) == weekday, week).otherwise(0)) for weekday in _WEEKDAYS)
+    sums = (F.sum(level).cast("double").alias("recent"), F.array(*by_weekday).cast("array<double>").alias("own"))
+    learnt = lookup(past, facts.sparkSession.createDataFrame(weights), "day", "inner").groupBy("category").agg(*sums)
 
-    recency = F.greatest(_LEVEL_DAYS + 1 - F.col("age"), F.lit(0))
-    learnt = past.groupBy("category").agg(by_weekday.alias("own"), F.sum(recency * F.col("count")).alias("recent"))
-    pattern = [F.get("own", weekday) + _PATTERN_TRUST * common[weekday] / sum(common) for weekday in _WEEKDAYS]
-    weights = _weekday_weights(first_day, overall.days_known or 0)
-    level = F.col("recent") / sum(share * weight for share, weight in zip(pattern, weights, strict=True))
-
-    ahead = learnt.withColumn("date_id", F.explode(F.sequence(start, F.date_add(start, days - 1))))
+    ahead = learnt.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    common = np.bincount(known % 7, pattern_weight * sold, 7) + 1e-9
+    usual = F.get(F.lit(common / common.sum()), F.col("day") % 7)
+    own = F.get("own", F.col("day") % 7) + _PATTERN_TRUST * usual
+    correction = own / (sum(F.get("own", weekday) for weekday in _WEEKDAYS) + _PATTERN_TRUST) / usual
+    shape = F.get(F.lit(pattern(np.arange(days)) / (level_weight @ pattern(known))), F.col("day"))
     forecasts = ahead.select(
-        F.struct("category", "date_id").alias("cell"),
-        (level * F.get(F.array(*pattern), F.weekday("date_id"))).alias("forecast_sales"),
+        F.struct("category", F.date_add(start, "day").alias("date_id")).alias("cell"),
+        (F.col("recent") * shape * correction).alias("forecast_sales"),
     )
     actuals = daily.select(F.struct("category", "date_id").alias("cell"), F.col("count").alias("actual_sales"))
     compared = forecasts.join(actuals, "cell", "left").fillna(0, "actual_sales")
     return compared.select("cell.*", "actual_sales", "forecast_sales")
 
 
-def _without_spikes(daily: DataFrame) -> DataFrame:
-    """Trim days far above a category's busy ones. They are backlogs booked on one date, and will not recur."""
-    busy_day = F.percentile("count", 0.9).over(Window.partitionBy("category"))
-    return daily.withColumn("count", F.least("count", F.ceil(_SPIKE_FACTOR * busy_day)))
+def _calendar(days: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every day from the first sale up to -1, the day before the forecast, with its sales."""
+    known = np.arange(days.min(initial=-1), 0)
+    return known, np.bincount(days - known[0], counts, len(known))
+
+
+def _fit_pattern(days: np.ndarray, sold: np.ndarray) -> tuple[Callable[[np.ndarray], np.ndarray], np.ndarray]:
+    """A robust Poisson regression on weekday, trend and season: the pattern as a function, and each day's trust.
+
+    The trend only keeps growth from being taken for a season. It is not carried forward.
+    """
 
+    def cycles(some: np.ndarray) -> np.ndarray:
+        angles = 2 * np.pi * some[:, None] * _HARMONICS / _YEAR
+        return np.hstack([some[:, None] % 7 == _WEEKDAYS, np.sin(angles), np.cos(angles)])
 
-def _weekday_weights(first_day: date, days_known: int) -> list[int]:
-    """The recency weight that each weekday holds among the days on which the level rests."""
-    weights = [0] * len(_WEEKDAYS)
-    for age in range(1, min(days_known, _LEVEL_DAYS) + 1):
-        weights[(first_day.weekday() - age) % len(_WEEKDAYS)] += _LEVEL_DAYS + 1 - age
-    return weights
+    terms = np.column_stack([np.ones(len(days)), np.arcsinh(days / _YEAR / 3) * 3, cycles(days)])
+    seasons = np.tile(_PRIOR_SPREADS["season"] / _HARMONICS, 2)
+    penalty = np.array([1e4, _PRIOR_SPREADS["trend"], *[_PRIOR_SPREADS["weekday"]] * 7, *seasons]) ** -2.0
+    effects, recency = np.zeros(terms.shape[1]), 0.5 ** (-days / _PATTERN_HALF_LIFE)
+    effects[0] = np.average(np.log(sold + 0.5), weights=recency)
+    for _ in range(_FIT_STEPS):
+        expected = np.exp(terms @ effects)
+        spread = 1 + _DAILY_VARIATION**2 * expected
+        trust = (1 + 4 * (np.sqrt(sold) - np.sqrt(expected)) ** 2 / spread / _OUTLIER_SCALE**2) ** -2.0
+        weighted = terms.T * (recency * trust / spread)
+        curvature = weighted * expected @ terms + np.diag(penalty)
+        step = np.linalg.solve(curvature, weighted @ (sold - expected) - penalty * effects)
+        effects += step / max(np.abs(step).max(), 1)
+        if np.abs(step).max() < 1e-9:
+            break
+    return lambda some: np.exp(cycles(some) @ effects[2:]), trust

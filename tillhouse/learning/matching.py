@@ -1,68 +1,74 @@
 """Recognise stored products in delivered descriptions, for rows whose product id is blank or broken.
 
-The model is the set of clues that occur in exactly one stored product, such as a model code, or two
-adjacent words under one brand. A clue therefore leads to at most one product, and matching is a plain
-join whose size grows with the length of the names, never with the number of similar products.
+A description is broken into clues, such as a model code or two adjacent words under one brand. The stored products
+alone teach what a clue is worth: the less often a clue of its kind fits another product by chance, and the fewer
+products have it, the more. Every clue counts in a score, but each proposes only one product for scoring, so the
+work grows with the length of the names, never with the number of similar products.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import readable_id
 from tillhouse.functions.text import trim
 from tillhouse.operators.columns import record
-from tillhouse.operators.joins import lookup, measured
-from tillhouse.operators.picking import first_per_key
+from tillhouse.operators.joins import lookup, lookup_each, measured
 from tillhouse.sources.scratch import materialize
 
-# What a description earns for showing all of a product's clues of one kind; showing some earns a part.
-_WEIGHTS = {"name_and_brand": 8, "name": 8, "code": 6, "word": 0.5, "pair_and_brand": 1, "pair_and_shelf": 1}
-# Just under what all of a product's word pairs earn. The same words with another code are usually a new product.
-_MIN_SCORE = 1.9
+# A score is the negative logarithm of the chance of a coincidence. A match must be likelier than one.
+_MIN_SCORE = math.log(2)
 
 
 def match_products(raw: DataFrame, products: DataFrame) -> DataFrame:
     """Each named raw row with its `stated_product_id`, and the `matched_product_id` that its texts suggest.
 
-    Each distinct description is matched once. The stated id plays no part, so it can be used to check.
+    A product with exactly the same name, brand and category always wins; of several, the lowest id. The same words
+    with another model code are another product. The stated id plays no part, so it can be used to check.
     """
     rows = raw.where(F.isnotnull("productname")).select(
         "src_pos",
         readable_id("productid").alias("stated_product_id"),
         record(name="productname", brand="brand", category="category").alias("description"),
     )
-    # A product that is stored under several ids would have no clue of its own, so its lowest id stands for all.
-    stored = record(name="product_name", brand="brand", category="category")
-    listed = products.select("product_id", "product_name", "brand", stored.alias("description"))
-    catalogue = first_per_key(listed, ["product_name", "brand"], ["product_id"]).select("product_id", "description")
-
-    matches = (
-        lookup(_with_clues(rows.select("description").distinct()), _telling_clues(catalogue), "clue", "inner")
-        .groupBy("description", "product_id")
-        .agg(F.sum("weight").alias("score"))
-        .where(F.col("score") >= _MIN_SCORE)
-        .groupBy("description")
-        .agg(F.min_by("product_id", F.struct(-F.col("score"), "product_id")).alias("matched_product_id"))
-    )
+    stored = record(name="product_name", brand="brand", category="category").alias("description")
+    proposals, profiles = _learn(products.groupBy(stored).agg(F.min("product_id").alias("product_id")))
+
+    asked = materialize(_with_clues(rows.select("description").distinct()))
+    proposed = lookup(asked.select("description", F.explode("clues").alias("clue")), proposals, "clue", "inner")
+    candidates = materialize(proposed.select("description", "product_id").distinct())
+    pairs = lookup(candidates, profiles, "product_id", "inner").join(asked, "description")
+
+    shared = F.filter("evidence", lambda item: F.array_contains("clues", item.clue))
+    is_other_model = (F.size("codes") > 0) & (F.size("own_codes") > 0) & ~F.arrays_overlap("codes", "own_codes")
+    likeness = F.aggregate(shared, F.lit(0.0), lambda total, item: total + item.weight)
+    score = F.when(F.col("description") == F.col("own_description"), math.inf).when(~is_other_model, likeness)
+    best = F.min_by("product_id", F.when(score >= _MIN_SCORE, F.struct(-score, "product_id")))
+    matches = pairs.groupBy("description").agg(best.alias("matched_product_id"))
     return lookup(rows, measured(matches), "description").drop("description")
 
 
-def _telling_clues(catalogue: DataFrame) -> DataFrame:
-    """The clues that single out one product, which divide their kind's weight among them."""
-    owners = (
-        _with_clues(catalogue)
-        .groupBy("clue")
-        .agg(F.min("product_id").alias("product_id"), F.count("*").alias("owners"))
+def _learn(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The product that each clue proposes, and each product's `evidence`: its clues with their weights."""
+    owned = materialize(_with_clues(catalogue).withColumn("clue", F.explode("clues")).drop("clues"))
+    clues = materialize(owned.groupBy("clue").agg(F.min("product_id").alias("first"), F.count("*").alias("owners")))
+    # The share of a kind's clues that another product has too, with one more case of each sort.
+    chance = (F.sum(F.when(F.col("owners") > 1, F.col("owners")).otherwise(0)) + 1) / (F.sum("owners") + 2)
+    kinds = measured(clues.groupBy("clue.kind").agg((-F.log(chance)).alias("worth")))
+
+    weighed = lookup_each(owned.withColumn("kind", F.col("clue.kind")), {"clue": clues, "kind": kinds})
+    # A product has no more clues of one kind than its name has words. They divide the kind's worth among them.
+    siblings = F.count("*").over(Window.partitionBy("product_id", "kind"))
+    weighed = weighed.withColumn("weight", F.col("worth") / siblings / F.col("owners"))
+    profiles = weighed.groupBy("product_id", F.col("description").alias("own_description")).agg(
+        F.first("codes").alias("own_codes"), F.sort_array(F.collect_list(F.struct("clue", "weight"))).alias("evidence")
     )
-    weights = F.create_map(*(F.lit(item) for pair in _WEIGHTS.items() for item in pair))
-    # A product has no more clues of one kind than its name has words.
-    siblings = F.count("*").over(Window.partitionBy("product_id", "clue.kind"))
-    weight = (weights[F.col("clue.kind")] / siblings).cast("decimal(12,8)")
-    return materialize(owners.where(F.col("owners") == 1).select("clue", "product_id", weight.alias("weight")))
+    return clues.select("clue", F.col("first").alias("product_id")), materialize(profiles)
 
 
 def _with_clues(described: DataFrame) -> DataFrame:
-    """One row per `description` and distinct `clue` in it. Case, padding and commas make no difference."""
+    """Add the `clues` and model `codes` of each `description`. Case, padding and commas matter only to one clue."""
     words = F.col("words")
     brand, category = (F.coalesce(F.lower(trim(f"description.{name}")), F.lit("")) for name in ("brand", "category"))
     name = F.array(F.array_join(words, " "))
@@ -75,6 +81,8 @@ def _with_clues(described: DataFrame) -> DataFrame:
         )
 
     every_clue = F.concat(
+        clues("exact", F.array(F.to_json("description"))),
+        clues("name_and_shelf", name, brand, category),
         clues("name_and_brand", name, brand),
         clues("name", name),
         clues("code", codes),
@@ -83,4 +91,4 @@ def _with_clues(described: DataFrame) -> DataFrame:
         clues("pair_and_shelf", pairs, brand, category),
     )
     split = described.withColumn("words", F.regexp_extract_all(F.lower("description.name"), F.lit(r"[^\s,]+"), 0))
-    return split.select(*described.columns, F.explode(every_clue).alias("clue"))
+    return split.select(*described.columns, every_clue.alias("clues"), codes.alias("codes"))

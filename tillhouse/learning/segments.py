@@ -1,67 +1,126 @@
-"""Cluster retailers by the mix of categories they sell, with Spark's k-means."""
+"""Cluster retailers by the mix of categories they sell, with k-means over sparse profiles.
 
-from functools import partial
+Several starts advance together, one pass over the profiles per step. Starts are drawn by hashes and sums are kept
+in integers, so the result does not depend on how the rows are spread over tasks.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
-from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import freeze, materialize
 from tillhouse.star import with_category
 
-_STARTS = 3
+# Tasks receive this module's functions with their closures, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_STARTS = 8
 _MAX_STEPS = 100
-_RETAILERS_PER_TASK = 20_000
-# Should there be more categories than this, k-means sees several on one axis. Distances stay exact.
-_MAX_AXES = 1_024
+# The best start is taken once no more than this share of the retailers would change their segment.
+_SETTLED = 0.01
+_FIXED_POINT = 2**30
 
 
 def segment_retailers(facts: DataFrame, products: DataFrame, segments: int = 5, min_sales: int = 10) -> DataFrame:
     """Each retailer with enough sales, its `segment`, and the `distance` of its profile from the segment's mean.
 
-    A profile is the share of a retailer's sales in each category. k-means can settle on a poor solution, so
-    the tightest of several seeded starts is kept.
+    A profile is the share of a retailer's sales in each category, of which there may be any number; only the
+    centres are dense. Equal profiles share a segment, so with few distinct ones some segments stay empty.
     """
     # Wrapped in a struct, the null category is a category like any other.
     sales = with_category(facts, products, "retailer_id")
     counts = freeze(sales.groupBy("retailer_id", F.struct("category").alias("category")).count())
-    points = _points(counts, min_sales)
-    if points.isEmpty():
-        return _with_distances(counts, points.withColumn("segment", F.lit(0)))
-
-    starts = (KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, predictionCol="segment") for seed in range(_STARTS))
-    fits = side_by_side(facts.sparkSession, *(partial(start.fit, points) for start in starts))
-    # Rounded, because the last digits of a sum of doubles depend on the order in which tasks end.
-    tightest = min(fits, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-    return _with_distances(counts, tightest.transform(points))
-
-
-def _points(counts: DataFrame, min_sales: int) -> DataFrame:
-    """Each retailer's profile as a vector of `features`."""
-    places = materialize(number_rows(counts.select("category").distinct(), ["category"], "place"))
-    axes = max(min(places.count(), _MAX_AXES), 1)
-    mixes = (
-        lookup(counts, places, "category")
-        .groupBy("retailer_id", (F.col("place") % axes).alias("axis"))
-        .agg(F.sum("count").alias("sales"))
-        .groupBy("retailer_id")
-        .agg(
-            F.sum("sales").alias("sale_count"),
-            F.map_from_entries(F.collect_list(F.struct("axis", "sales"))).alias("mix"),
-        )
-    )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(axes - 1)),
-        lambda axis: F.coalesce(F.try_element_at("mix", axis), F.lit(0)) / F.col("sale_count"),
-    )
-    retailers = freeze(mixes.where(F.col("sale_count") >= min_sales))
-    # A seed fixes k-means only together with the placement of the rows, so that must follow from the data.
-    placed = retailers.repartition(retailers.count() // _RETAILERS_PER_TASK + 1, "retailer_id")
-    return freeze(placed.sortWithinPartitions("retailer_id").withColumn("features", array_to_vector(shares)))
+    axes = materialize(number_rows(counts.select("category").distinct(), ["category"], "axis"))
+    mix = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("mix")
+    profiles = lookup(counts, axes, "category").groupBy("retailer_id").agg(F.sum("count").alias("sale_count"), mix)
+    profiles = freeze(profiles.where(F.col("sale_count") >= min_sales))
+    if profiles.isEmpty():
+        return _with_distances(counts, profiles.withColumn("segment", F.lit(0)))
+
+    centres = _settle(profiles, _spread_starts(profiles, segments, axes.count() + 1))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nearest = _Profiles(batch).squared_distances(centres).argmin(axis=0)
+            yield batch.drop_columns("mix").append_column("segment", pa.array(nearest, pa.int32()))
+
+    return _with_distances(counts, profiles.mapInArrow(assign, "retailer_id long, sale_count long, segment int"))
+
+
+class _Profiles:
+    """A batch of profiles as the entries (`owners`, `axes`, `shares`) of a sparse matrix."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.owners = batch["mix"].value_parent_indices().to_numpy()
+        self.axes, counts = (field.to_numpy() for field in batch["mix"].flatten().flatten())
+        self.shares = counts / batch["sale_count"].to_numpy()[self.owners]
+
+    def squared_distances(self, centres: np.ndarray) -> np.ndarray:
+        changes = [np.bincount(self.owners, self.shares * (self.shares - 2 * centre[self.axes])) for centre in centres]
+        return np.round(np.stack(changes) + (centres**2).sum(axis=1, keepdims=True), 12)
+
+
+def _spread_starts(profiles: DataFrame, segments: int, width: int) -> np.ndarray:
+    """Per start, profiles drawn one by one with chances that follow their squared distance from those before.
+
+    That is k-means++. Each retailer gets a waiting time from a hash, shortened by its distance, and the first wins.
+    """
+    centres = np.zeros((_STARTS, 0, width))
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, speeds = _Profiles(batch), 1 / batch["waits"].flatten().to_numpy().reshape(-1, _STARTS).T
+            if centres.shape[1]:
+                speeds = speeds * [points.squared_distances(start).min(axis=0) for start in centres]
+            fastest = batch.drop_columns("waits").take(speeds.argmax(axis=1))
+            columns = [*fastest.columns, np.arange(_STARTS), speeds.max(axis=1)]
+            yield pa.record_batch(columns, [*fastest.column_names, "start", "speed"])
+
+    for draw in range(segments):
+        hashes = (F.abs(F.xxhash64("retailer_id", F.lit(draw), F.lit(start)) / 2.0**63) for start in range(_STARTS))
+        timed = profiles.withColumn("waits", F.array(*(-F.log(chance) for chance in hashes)))
+        raced = timed.mapInArrow(race, f"{profiles.schema.toDDL()}, start long, speed double")
+        drawn = np.zeros((_STARTS, 1, width))
+        for start, winner in raced.groupBy("start").agg(F.max(F.struct("speed", "mix", "sale_count"))).collect():
+            for axis, count in winner.mix:
+                drawn[start, 0, axis] = count / winner.sale_count
+        centres = np.concatenate([centres, drawn], axis=1)
+    return centres
+
+
+def _settle(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each start's centres to the means of their members until the tightest start settles; return its centres."""
+    earlier, (_, segments, width) = centres, centres.shape
+    members, cost, moved = width, width + 1, width + 2
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((_STARTS, segments, moved + 1), np.int64)
+        for points in map(_Profiles, batches):
+            for total, now, before in zip(sums, centres, earlier):
+                distances = points.squared_distances(now)
+                nearest = distances.argmin(axis=0)
+                has_moved = nearest != points.squared_distances(before).argmin(axis=0)
+                np.add.at(total, (nearest[points.owners], points.axes), np.int64(points.shares * _FIXED_POINT))
+                for column, amount in ((members, 1), (cost, distances.min(axis=0)), (moved, has_moved)):
+                    np.add.at(total, (nearest, column), np.int64(amount * _FIXED_POINT))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "amount": sums[sums != 0]})
+
+    for step in range(_MAX_STEPS):
+        entries = profiles.mapInArrow(add_up, "place long, amount long").groupBy("place").sum("amount").toArrow()
+        sums = np.zeros((_STARTS, segments, moved + 1))
+        sums.flat[entries[0].to_numpy()] = entries[1].to_numpy()
+        best, sizes = sums[:, :, cost].sum(axis=1).argmin(), sums[:, :, members, None]
+        earlier, centres = centres, np.where(sizes > 0, sums[:, :, :width] / sizes.clip(1), centres)
+        if step and sums[best, :, moved].sum() <= _SETTLED * sizes[best].sum():
+            break
+    return centres[best]
 
 
 def _with_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
