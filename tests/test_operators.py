@@ -65,6 +65,15 @@ def test_a_lookup_broadcasts_only_within_the_limit(spark, skewed):
         assert "Broadcast" not in plan_of(lookup(rows, names(spark), "key"))
 
 
+def test_a_table_that_only_looks_small_is_not_broadcast(spark, tmp_path):
+    wide = spark.range(200_000).withColumns({f"empty_{number}": F.lit("") for number in range(20)})
+    wide.write.parquet(str(tmp_path / "wide"))
+    ids = spark.read.parquet(str(tmp_path / "wide")).select("id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        assert "Broadcast" in plan_of(spark.range(10**6).join(ids, "id", "left_anti"))
+        assert "Broadcast" not in plan_of(lookup(spark.range(10**6), ids, "id", "left_anti"))
+
+
 def test_a_small_summary_of_a_large_table_is_broadcast_once_measured(spark, skewed):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         plan = plan_of(lookup(skewed, measured(skewed.groupBy("key").count()), "key"))

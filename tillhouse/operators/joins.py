@@ -10,11 +10,20 @@ from tillhouse.sources.scratch import freeze, materialize
 
 Keys = str | Sequence[str]
 
+_ROW_OVERHEAD = 8
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:
+    """Whether the table is within `spark.sql.autoBroadcastJoinThreshold`, by Spark's estimate and by its rows.
+
+    The estimate comes from compressed files, and for a few narrow columns it can be as low as a byte a row. Unless
+    the table would fit even so, its rows are counted, or taken from `rows` if the caller knows their number.
+    """
+    limit, row_bytes = _broadcast_limit(table), _ROW_OVERHEAD + table._jdf.schema().defaultSize()
+    if rows is not None:
+        return rows * row_bytes <= limit
+    estimate = _estimated_bytes(table)
+    return estimate <= limit and (estimate * row_bytes <= limit or table.count() * row_bytes <= limit)
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -24,32 +33,38 @@ def measured(summary: DataFrame) -> DataFrame:
     summary is written out and judged by its files, which usually spares the other side a shuffle.
     Spark's estimates ignore `explode`, so a summary of exploded rows needs `materialize` instead.
     """
-    return summary if fits_broadcast(summary) else materialize(summary)
+    return summary if _estimated_bytes(summary) <= _broadcast_limit(summary) else materialize(summary)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", sample: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to a table with one or few rows per key. `how` is left, inner, left_semi or left_anti.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, with hot keys salted;
-    `rows` should then carry an identifying column, since wholly equal rows cannot be dealt apart.
+    `rows` should then carry an identifying column, since wholly equal rows cannot be dealt apart. Finding
+    the hot keys takes a pass over `rows`, unless the caller has a `key_sample` of them already.
     """
-    return lookup_each(rows, {_names(on): table}, how)
+    return lookup_each(rows, {_names(on): table}, how, sample)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "left") -> DataFrame:
+def lookup_each(
+    rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "left", sample: DataFrame | None = None
+) -> DataFrame:
     """`lookup` in several tables, each by its own key columns. One pass over `rows` finds all hot keys."""
     tables = {_names(on): table for on, table in tables.items()}
     shuffled = [keys for keys, table in tables.items() if not fits_broadcast(table)]
-    sample = key_sample(rows, sorted({name for keys in shuffled for name in keys}))
-    if len(shuffled) > 1:
-        sample = freeze(sample)
+    if sample is None:
+        sample = key_sample(rows, sorted({name for keys in shuffled for name in keys}))
+        sample = freeze(sample) if len(shuffled) > 1 else sample
     for keys, table in tables.items():
         if keys not in shuffled:
             rows = rows.join(F.broadcast(table), list(keys), how)
-        elif hot := HotKeys.find(sample, keys):
-            rows = hot.deal(rows).join(hot.repeat(table), [*keys, SALT], how).drop(SALT)
-        else:
-            rows = rows.join(table, list(keys), how)
+            continue
+        is_underestimated = _estimated_bytes(table) <= _broadcast_limit(table)
+        if hot := HotKeys.find(sample, keys):
+            rows, table, keys = hot.deal(rows), hot.repeat(table), (*keys, SALT)
+        rows = rows.join(table.hint("merge") if is_underestimated else table, list(keys), how).drop(SALT)
     return rows
 
 
@@ -77,5 +92,13 @@ def as_of_lookup(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at:
     )
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _names(keys: Keys) -> tuple[str, ...]:
     return (keys,) if isinstance(keys, str) else tuple(keys)

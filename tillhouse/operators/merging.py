@@ -15,16 +15,19 @@ def missing_from(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) ->
     return offered.join(stored.select(*keys), list(keys), "left_anti")
 
 
-def relevant_keys(stored: DataFrame, asked: DataFrame) -> DataFrame:
-    """The stored keys, or only those among the `asked` ones if that can be done without a shuffle.
+def relevant_keys(stored: DataFrame, asked: DataFrame, extent: tuple | None = None) -> DataFrame:
+    """The stored rows that may have one of the `asked` keys, as far as that can be told without a shuffle.
 
-    An anti join cannot broadcast its left side, so a small delivery would otherwise shuffle every key of
-    a huge table.
+    The keys' range is pushed into the scan, and the keys themselves are broadcast if they are few enough. An anti
+    join cannot broadcast its left side, so a small delivery would otherwise shuffle every key of a huge table.
+    `extent` is the number of asked keys, the least and the greatest, if the caller knows them.
     """
-    keys = stored.select(*asked.columns)
-    if fits_broadcast(asked) and not fits_broadcast(keys):
-        return keys.join(F.broadcast(asked), asked.columns, "left_semi")
-    return keys
+    (key,) = asked.columns
+    count, least, greatest = extent or asked.agg(F.count("*"), F.min(key), F.max(key)).first()
+    in_range = stored.where(F.col(key).between(least, greatest))
+    if fits_broadcast(asked, count or 0) and not fits_broadcast(stored):
+        return in_range.join(F.broadcast(asked), key, "left_semi")
+    return in_range
 
 
 def merge_by_key(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:

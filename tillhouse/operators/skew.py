@@ -10,14 +10,14 @@ from tillhouse.sources.scratch import freeze
 
 SALT = "_salt"
 
-_SAMPLE_RATE = 0.01
+SAMPLE_RATE = 0.01
 _MIN_SAMPLED_ROWS = 10
 _SLICES_PER_TASK = 4
 
 
 def key_sample(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """A sample from which to judge the sizes of keys. It decides how work is spread, never a result."""
-    return rows.select(*columns).sample(_SAMPLE_RATE, seed=1)
+    return rows.select(*columns).sample(SAMPLE_RATE, seed=1)
 
 
 @dataclass(frozen=True)
