@@ -15,6 +15,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "300",
             "spark.ui.showConsoleProgress": "false",
         }
     )

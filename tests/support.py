@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -123,6 +125,22 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that holds, after the block, the plan of every query that this thread ran in it, writes included."""
+    plans, label, context = [], uuid4().hex, spark.sparkContext
+    context.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    history = spark._jsparkSession.sharedState().statusStore().executionsList()
+    for number in range(history.size()):
+        if (execution := history.apply(number)).description() == label:
+            plans.append(execution.physicalPlanDescription())
+
+
 def fail(*_, **__):
     """Stands in for a step at which a job is stopped."""
     raise RuntimeError("stopped for the test")

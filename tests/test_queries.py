@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, executed_plans, rows_of
 from tillhouse.cli import snapshot_queries
 
 QUERIES = snapshot_queries()
@@ -41,9 +41,10 @@ def session_for(spark, tables):
 
 
 def compare(session, name, snapshot):
-    result = QUERIES[name](session, snapshot)
-    assert_matches_sql(result, STATEMENTS[name], snapshot)
-    plan = plan_of(result)
+    with executed_plans(session) as plans:
+        assert_matches_sql(QUERIES[name](session, snapshot), STATEMENTS[name], snapshot)
+    plan = "".join(plans)
+    assert plans
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 

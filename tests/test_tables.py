@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, fact_rows, fail, plan_of, raw_rows, rows_of, values_of
 from tillhouse.session import settings, side_by_side
+from tillhouse.sources import keyed
 from tillhouse.sources.files import is_folder
 from tillhouse.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 from tillhouse.sources.snapshots import load
@@ -115,7 +116,7 @@ def test_a_rewrite_leaves_other_folders_untouched(spark, lake):
     assert set(january) < set(facts.read().inputFiles())
 
 
-def test_facts_are_laid_out_by_month_and_product(spark, lake, snapshot):
+def test_facts_are_laid_out_by_month(spark, lake, snapshot):
     facts = load(spark, snapshot, "wh_fact").where("date_id < '2024-03-01'")
     with settings(spark, AS_IF_LARGE):
         lake.fact_sales.replace(facts)
@@ -125,9 +126,45 @@ def test_facts_are_laid_out_by_month_and_product(spark, lake, snapshot):
     february = lake.fact_sales.read_between(date(2024, 2, 10), date(2024, 2, 29))
     assert rows_of(february) == rows_of(facts.where("date_id >= '2024-02-10'"))
     assert all("/month=2024-02-01/" in name for name in february.inputFiles())
-    spans = rows_of(february.groupBy("_metadata.file_path").agg(F.min("product_id"), F.max("product_id")))
-    edges = [edge for span in spans for edge in span[1:]]
-    assert len(spans) > 1 and edges == sorted(edges)
+
+
+@pytest.mark.parametrize("name", ["warehouse.fact_sales", "mart.fact_sales"])
+def test_file_statistics_rule_out_most_files_for_any_key(spark, lake, name):
+    def key(members):
+        return F.pmod(F.xxhash64("id", F.lit(members)), members)
+
+    keys = {"product_id": key(5_000) ** 3, "retailer_id": key(900), "location_id": key(400), "channel_id": key(3)}
+    if name.startswith("mart"):
+        keys |= {column: F.md5(keys[column].cast("string")) for column in ("location_id", "channel_id")}
+    table = lake.tables[name]
+    others = dict.fromkeys(table.columns, F.lit(None)) | {"sale_id": F.col("id"), "date_id": F.lit(date(2024, 1, 5))}
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "192"}):
+        table.replace(spark.range(100_000).withColumns(others | keys))
+    for column in keys:
+        spans = rows_of(table.read_located().groupBy(FILE).agg(F.min(column), F.max(column)))
+        values = values_of(table.read().select(column).distinct(), column)
+        assert sum(low <= value <= high for _, low, high in spans for value in values) < 0.5 * len(spans) * len(values)
+
+
+def test_a_date_filter_through_the_view_opens_only_its_months(spark, lake):
+    lake.fact_sales.append(fact_rows(spark, *({"date_id": date(2024, month, 29)} for month in range(1, 13))))
+    lake.register_views()
+    found = spark.sql("SELECT sale_id FROM warehouse_fact_sales WHERE date_id BETWEEN '2024-02-29' AND '2024-03-30'")
+    assert sorted(found.collect()) == [(2,), (3,)]
+    for path in Path(lake.fact_sales.path).glob("data/*/month=2024-1*/*.parquet"):
+        # Deliberately ruined, so that opening it would fail.
+        path.write_bytes(b"not Parquet")
+    assert found.where("sale_id > 2").collect() == [(3,)]
+
+
+def test_revised_rows_replace_older_ones_for_every_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_REVISIONS", 3)
+    table = keyed.KeyedTable(spark, str(tmp_path), {"id": "bigint", "value": "int"}, key="id")
+    table.replace(spark.range(3).withColumn("value", F.lit(0)))
+    for value, expected, writes in [(1, [0, 1, 1], 2), (2, [0, 1, 2, 2], 3), (3, [0, 1, 2, 3, 3], 1)]:
+        table.revise(spark.range(value, value + 2).withColumn("value", F.lit(value)))
+        assert rows_of(table.read()) == rows_of(spark.sql(table.live_query())) == list(enumerate(expected))
+        assert len(table.folders()) == writes
 
 
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):

@@ -1,22 +1,30 @@
 """The tables of one installation, all under one folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.operators.layout import interleaved
 from tillhouse.session import side_by_side
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.tables import Table
 
-_FACT_LAYOUT = {
-    "by_month_of": "date_id",
-    "clustered_by": ("product_id", "retailer_id", "location_id", "channel_id", "sale_id", "src_pos"),
-}
+
+def _fact_order(facts: DataFrame, first: list[str]) -> DataFrame:
+    keys = ["product_id", "retailer_id", "location_id"]
+    return interleaved(facts, [*first, "channel_id"], keys, ["sale_id", "src_pos"])
+
+
+_FACT_LAYOUT = {"by_month_of": "date_id", "layout": _fact_order}
+# The raw row that a fact was made from.
+_LINEAGE = {"hidden": {"src_pos": "bigint"}}
 
 
 class Lake:
     """Names the tables under `root`. Nothing is read or written until a job asks for it.
 
-    There are four layers: `raw` holds what was delivered, `warehouse` the star schema with serial keys,
-    `mart` the one with hash keys, and `live` what the streaming jobs maintain.
+    There are five layers: `raw` holds what was delivered, `warehouse` the star schema with serial keys,
+    `mart` the one with hash keys, `upkeep` the records of loads and repairs, and `live` what the
+    streaming jobs maintain.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -27,24 +35,27 @@ class Lake:
         self.raw = self._add("raw.sales", schemas.RAW_SALES, by_month_of="inserted_at", serial="src_pos")
         self.quarantine = self._add("raw.quarantine", schemas.QUARANTINE)
 
-        self.dim_product = self._add("warehouse.dim_product", schemas.DIM_PRODUCT)
-        self.dim_retailer = self._add("warehouse.dim_retailer", schemas.DIM_RETAILER)
+        self.dim_product = self._add("warehouse.dim_product", schemas.DIM_PRODUCT, key="product_id")
+        self.dim_retailer = self._add("warehouse.dim_retailer", schemas.DIM_RETAILER, key="retailer_id")
         self.dim_location = self._add("warehouse.dim_location", schemas.DIM_LOCATION)
         self.dim_channel = self._add("warehouse.dim_channel", schemas.DIM_CHANNEL)
         self.dim_date = self._add("warehouse.dim_date", schemas.DIM_DATE)
-        self.fact_sales = self._add("warehouse.fact_sales", schemas.FACT_SALES, **_FACT_LAYOUT)
+        self.fact_sales = self._add("warehouse.fact_sales", schemas.FACT_SALES, **_FACT_LAYOUT, **_LINEAGE)
 
         self.mart_product = self._add("mart.dim_product", schemas.MART_PRODUCT)
-        self.mart_location = self._add("mart.dim_location", schemas.MART_LOCATION)
+        self.mart_location = self._add("mart.dim_location", schemas.MART_LOCATION, hidden={"run_no": "int"})
         self.mart_channel = self._add("mart.dim_channel", schemas.MART_CHANNEL)
-        self.mart_fact = self._add("mart.fact_sales", schemas.MART_FACT, **_FACT_LAYOUT)
+        self.mart_fact = self._add("mart.fact_sales", schemas.MART_FACT, **_FACT_LAYOUT, **_LINEAGE)
         self.incremental_fact = self._add("mart.fact_incremental", schemas.MART_FACT_INCREMENTAL, **_FACT_LAYOUT)
         self.certified_fact = self._add("mart.fact_certified", schemas.MART_FACT_CERTIFIED, **_FACT_LAYOUT)
         self.product_history = self._add("mart.product_history", schemas.PRODUCT_HISTORY)
         self.monthly_activity = self._add("mart.monthly_activity", schemas.MONTHLY_ACTIVITY)
         self.test_results = self._add("mart.test_results", schemas.TEST_RESULTS)
 
-        self.live_products = self._add("live.products", schemas.LIVE_PRODUCTS)
+        self.merged_locations = self._add("upkeep.merged_locations", schemas.MERGED_LOCATIONS)
+        self.file_accounts = self._add("upkeep.file_accounts", schemas.FILE_ACCOUNTS)
+
+        self.live_products = self._add("live.products", schemas.LIVE_PRODUCTS, key="product_id")
         self.live_sale_copies = self._add("live.sale_copies", schemas.LIVE_SALE_COPIES)
         self.live_daily_revenue = self._add("live.daily_revenue", schemas.LIVE_DAILY_REVENUE)
         self.live_quality = self._add("live.quality", schemas.LIVE_QUALITY)
@@ -72,5 +83,6 @@ class Lake:
         return f"{self.root}/progress/{stream_name}"
 
     def _add(self, name: str, columns: schemas.Columns, **layout) -> Table:
-        self.tables[name] = Table(self.spark, f"{self.root}/{name.replace('.', '/')}", columns, **layout)
+        kind = KeyedTable if "key" in layout else Table
+        self.tables[name] = kind(self.spark, f"{self.root}/{name.replace('.', '/')}", columns, **layout)
         return self.tables[name]

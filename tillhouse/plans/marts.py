@@ -41,9 +41,12 @@ def store_channels(lake: Lake, staged: DataFrame, now: datetime) -> None:
 def merge_locations(lake: Lake, staged: DataFrame, now: datetime) -> None:
     """Keep every stored location, add the missing ones with this run's number, and stamp them all."""
     stored = lake.mart_location.read().drop("updated_at")
-    run_no = lake.mart_location.version() + 1
+    last_run = lake.mart_location.read_located().select("run_no").first()
+    # Only a dimension without members has no row to remember the last run in.
+    run_no = (last_run and last_run.run_no or lake.mart_location.version()) + 1
     added = missing_from(stored, location_members(staged), ["location_id"]).withColumn("first_run", F.lit(run_no))
-    lake.mart_location.replace(stored.unionByName(added).withColumn("updated_at", F.lit(now)))
+    members = stored.unionByName(added)
+    lake.mart_location.replace(members.withColumns({"updated_at": F.lit(now), "run_no": F.lit(run_no)}))
 
 
 def store_fact(lake: Lake, staged: DataFrame, now: datetime) -> None:

@@ -134,6 +134,22 @@ TEST_RESULTS = {
     "tested_at": "timestamp",
 }
 
+MERGED_LOCATIONS = {"location_id": "bigint", "location_name": "string", "surviving_id": "bigint"}
+FILE_COUNTS = (
+    "rows_read",
+    "malformed",
+    "invalid_after",
+    "bad_dates",
+    "bad_quantities",
+    "bad_prices",
+    "duplicates",
+    "loaded",
+    "already_stored",
+    "inserted",
+    "skipped",
+)
+FILE_ACCOUNTS = {"source_file": "string", "status": "string", **dict.fromkeys(FILE_COUNTS, "bigint")}
+
 LIVE_PRODUCTS = {**_PRODUCT, "last_inserted_at": "timestamp", "last_src_pos": "bigint"}
 LIVE_SALE_COPIES = {
     "sale_id": "bigint",

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 # No result depends on these settings. They only suit the jobs better than Spark's own defaults.
 _START_SETTINGS = {
@@ -49,6 +49,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """The non-null values that a finished job observed; none if Spark planned its empty input away."""
+    has_values = observation._jo.getRow().length() > 0
+    return {name: value for name, value in observation.get.items() if value is not None} if has_values else {}
+
+
 def clock(now: datetime | None = None) -> datetime:
     """The time a run stamps on its rows: `now` if given, else the current time. Naive times mean UTC."""
     if now is None:

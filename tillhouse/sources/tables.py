@@ -13,6 +13,7 @@ it started with. A table has one writer at a time.
 
 import json
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
@@ -52,9 +53,8 @@ class Table:
     """A stored table.
 
     by_month_of: a date or timestamp column; each of its months gets a folder, so reads can skip the others.
-    clustered_by: columns by which rows are range-partitioned and sorted, so that Parquet's statistics let
-        a filter on them skip most files. The last should identify a row, so that a dominant value can be
-        split; it counts whenever the written rows have it, even if it is not stored.
+    layout: orders the rows of a write after the given columns, so that Parquet's statistics let filters skip files.
+    hidden: columns that are stored if the written rows have them, and that only `read_located` and `rewrite` show.
     serial: a rising column whose greatest value is remembered, which saves the next writer a scan.
     """
 
@@ -62,7 +62,8 @@ class Table:
     path: str
     columns: Columns
     by_month_of: str | None = None
-    clustered_by: tuple[str, ...] = ()
+    layout: Callable[[DataFrame, list[str]], DataFrame] | None = None
+    hidden: Columns = field(default_factory=dict)
     serial: str | None = None
 
     def version(self) -> int:
@@ -93,17 +94,25 @@ class Table:
     def read_located(self) -> DataFrame:
         """The rows, each with the file that holds it in column `FILE`, for use with `rewrite`."""
         folders = self._current().folders
-        return self._read(folders).withColumn(FILE, F.col("_metadata.file_path") if folders else F.lit(""))
+        return self._read_all(folders).withColumn(FILE, F.col("_metadata.file_path") if folders else F.lit(""))
 
-    def live_query(self) -> str:
-        """SQL that looks up the newest version each time it runs, as the body of a view."""
-        folder = "concat('write=', `write`)"
+    def live_query(self, *hidden: str) -> str:
+        """SQL that looks up the newest version each time it runs, as the body of a view.
+
+        A table kept by the month of a date is joined to its months' days, which lets Spark's dynamic pruning turn
+        a filter on that date into one on the folders.
+        """
+        folder, days = "concat('write=', `write`)", ""
+        current = f"SELECT max_by(folders, number) FROM json.`{self.path}/versions`"
         if self.by_month_of:
             folder = f"concat({folder}, '/{_MONTH}=', {_MONTH})"
-        current = f"SELECT max_by(folders, number) FROM json.`{self.path}/versions`"
+        if self.columns.get(self.by_month_of) == "date":
+            months = f"SELECT DISTINCT date(right(col, 10)) AS {_MONTH} FROM (SELECT explode(({current})))"
+            spread = f"explode(sequence({_MONTH}, last_day({_MONTH}))) AS {self.by_month_of}"
+            days = f"SEMI JOIN (SELECT {_MONTH}, {spread} FROM ({months})) days USING ({_MONTH}, {self.by_month_of})"
         return (
-            f"SELECT {', '.join(self.columns)} FROM parquet.`{self.path}/data` "
-            f"WHERE array_contains(({current}), {folder})"
+            f"SELECT {days and '/*+ BROADCAST(days) */'} {', '.join([*self.columns, *hidden])} "
+            f"FROM parquet.`{self.path}/data` {days} WHERE array_contains(({current}), {folder})"
         )
 
     def create(self) -> None:
@@ -111,16 +120,14 @@ class Table:
         if not self.exists():
             # A file without rows, from which views learn the columns while the table is empty.
             month = f"/{_MONTH}=1970-01-01" if self.by_month_of else ""
-            self._read([]).write.parquet(f"{self.path}/data/{_new_write()}{month}")
+            self._read_all([]).write.parquet(f"{self.path}/data/{_new_write()}{month}")
             self._publish(_Version(), kept=[], written=[])
 
     def append(self, rows: DataFrame, epoch: Epoch | None = None) -> DataFrame:
         """Add the rows and return them as stored. The rows of a repeated `epoch` are added only once."""
-        base = self._current()
-        earlier = base.last_epochs.get(epoch.query_id) if epoch else None
-        if earlier and earlier["number"] == epoch.number:
-            return self._read(earlier["folders"])
-        written = self._write(rows)
+        if (earlier := self.appended_in(epoch)) is not None:
+            return earlier
+        base, written = self._current(), self._write(rows)
         if epoch:
             base.last_epochs[epoch.query_id] = {"number": epoch.number, "folders": written}
         if written:
@@ -129,6 +136,11 @@ class Table:
             self.create()
         return self._read(written)
 
+    def appended_in(self, epoch: Epoch | None) -> DataFrame | None:
+        """The rows of a micro-batch that is being repeated; None if it has appended none yet."""
+        earlier = self._current().last_epochs.get(epoch.query_id) if epoch else None
+        return self._read(earlier["folders"]) if earlier and earlier["number"] == epoch.number else None
+
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself.
 
@@ -152,16 +164,16 @@ class Table:
         folder = F.regexp_extract(FILE, rf"(write=\w+(?:/{_MONTH}=[^/]+)?)/[^/]+\z", 1)
         touched = {row[0] for row in affected.select(FILE).distinct().select(folder).distinct().collect()}
         if touched:
-            written = self._write(change(self._read(sorted(touched))))
+            written = self._write(change(self._read_all(sorted(touched))))
             self._publish(base, kept=[name for name in base.folders if name not in touched], written=written)
 
     def compact(self) -> None:
         """Rewrite the table as one write, with its layout, after many small appends."""
-        rows = self.read()
+        rows = self._read_all(self._current().folders)
         if self.serial:
             # Rows stay in load order, so that a filter for new ones still skips the old files.
             rows = rows.repartitionByRange(self.serial).sortWithinPartitions(self.serial)
-        elif not self.clustered_by:
+        elif not self.layout:
             rows = rows.hint("rebalance")
         self.replace(rows)
 
@@ -184,10 +196,11 @@ class Table:
         return f"{self.path}/versions/{number:010d}.json"
 
     def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.columns)
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+        return self._read_all(folders).drop(*self.hidden)
+
+    def _read_all(self, folders: list[str]) -> DataFrame:
+        columns, paths = {**self.columns, **self.hidden}, [f"{self.path}/data/{folder}" for folder in folders]
+        return self.spark.read.schema(ddl(columns)).parquet(*paths) if paths else no_rows(self.spark, columns)
 
     def _day(self) -> Column:
         return F.col(self.by_month_of) if self.columns[self.by_month_of] == "date" else utc_date(self.by_month_of)
@@ -196,12 +209,14 @@ class Table:
         partitions = {_MONTH: "date"} if self.by_month_of else {}
         if partitions:
             rows = rows.withColumn(_MONTH, month_start(self._day()))
-        if self.clustered_by:
-            order = [*partitions, *(name for name in self.clustered_by if name in rows.columns)]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        write = _new_write()
-        writer = conform(rows, {**self.columns, **partitions}).write
-        writer.partitionBy(*partitions).parquet(f"{self.path}/data/{write}")
+        rows = rows.withColumns(dict.fromkeys(self.hidden.keys() - rows.columns, F.lit(None)))
+        rows, write = conform(rows, {**self.columns, **self.hidden, **partitions}), _new_write()
+        with ExitStack() as cleanup:
+            if self.layout:
+                # A layout looks at the rows before it orders them, and they should be computed only once.
+                cleanup.callback(rows.persist().unpersist)
+                rows = self.layout(rows, list(partitions))
+            rows.write.partitionBy(*partitions).parquet(f"{self.path}/data/{write}")
         if not partitions:
             return [write]
         names = files.list_names(self.spark, f"{self.path}/data/{write}")

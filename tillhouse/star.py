@@ -1,14 +1,17 @@
 """The warehouse as DataFrames, for the jobs that only read it."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.lake import Lake
 from tillhouse.operators.joins import lookup, lookup_each
 from tillhouse.schemas import FACT_SALES
 
 SALE_FACTS = tuple(name for name in FACT_SALES if name != "created_at")
+KEY_COLUMNS = ("product_id", "retailer_id", "location_id", "channel_id", "date_id")
 MEMBER_NAMES = ("product_name", "retailer_name", "location_name", "channel_name")
 
 
@@ -43,6 +46,15 @@ class Star:
         return lookup_each(self.facts.select(*SALE_FACTS), attributes)
 
 
+def sales_of(lake: Lake, column: str, value: int | date) -> DataFrame:
+    """All stored facts with a value in one of the `KEY_COLUMNS`. The table's layout leaves most files unread."""
+    if column not in KEY_COLUMNS:
+        raise ValueError(f"unknown key column {column}; choose from {', '.join(KEY_COLUMNS)}")
+    if column == "date_id":
+        return lake.fact_sales.read_between(value, value)
+    return lake.fact_sales.read().where(F.col(column) == value)
+
+
 def with_category(facts: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """Some columns of every fact, and its product's category; null if the product has none or is unknown."""
     # The sale id stays until after the lookup, which may need it to spread a hot product's equal rows.
