@@ -4,13 +4,15 @@ from decimal import Decimal
 import pytest
 
 from tests.batches import DIRTY, SECOND
-from tests.support import MONDAY, TUESDAY, fact_rows, fail, raw_rows, rows_of, values_of
+from tests.support import AS_IF_LARGE, MONDAY, TUESDAY, fact_rows, fail, raw_rows, rows_of, values_of
 from tillhouse import Calendar, Lake, Star, ingest_files, load_warehouse, run_daily_warehouse
 from tillhouse.plans import dimensions, warehouse
 from tillhouse.plans.exports import export_wide_sales
 from tillhouse.plans.repairs import apply_corrections, undo_reloads
 from tillhouse.quality.losses import skipped_rows
 from tillhouse.quality.upkeep import integrity_faults
+from tillhouse.session import settings
+from tillhouse.sources.snapshots import WAREHOUSE, load, restore
 
 
 def contents(lake):
@@ -53,6 +55,27 @@ def test_a_stopped_load_shows_no_fact_and_is_completed_by_a_retry(spark, lake, m
     assert rows_of(reopened.fact_sales.read(), "sale_id", "location_id", "channel_id") == [(1, 2, 1), (2, 1, 2)]
 
 
+def test_a_load_without_broadcasts_passes_over_raw_twice(spark, small_snapshot):
+    lake, rows_read = restore(spark, small_snapshot, *WAREHOUSE), spark.sparkContext.accumulator(0)
+    raw = load(spark, small_snapshot, "raw_sales")
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with settings(spark, AS_IF_LARGE):
+        assert load_warehouse(lake, raw.mapInArrow(counted, raw.schema)) > 0
+    assert rows_read.value == 2 * raw.count()
+
+
+def test_a_load_ends_early_if_every_sale_is_stored(spark, lake, monkeypatch):
+    load_warehouse(lake, raw_rows(spark, {}))
+    monkeypatch.setattr(warehouse, "new_facts", fail)
+    assert load_warehouse(lake, raw_rows(spark, {"productname": "Renamed"})) == 0
+    assert values_of(lake.dim_product.read(), "product_name") == ["Renamed"]
+
+
 def test_every_pending_row_is_inserted_or_has_a_reason(spark, lake):
     cases = [
         ({"price": "0"}, None),

@@ -4,17 +4,21 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes
 from tillhouse.functions.parsing import readable_id
+from tillhouse.functions.text import ColumnOrName
 from tillhouse.lake import Lake
-from tillhouse.operators.columns import computed_once
-from tillhouse.operators.merging import missing_from, new_serial_members, upsert_members
+from tillhouse.operators.columns import computed_once, record
+from tillhouse.operators.merging import merge_by_key, missing_from, new_serial_members, relevant_keys, upsert_members
 from tillhouse.operators.picking import last_per_key
+from tillhouse.operators.skew import SAMPLE_RATE
 from tillhouse.schemas import LOAD_ORDER
 from tillhouse.session import side_by_side
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 
 
@@ -51,20 +55,28 @@ def retailer_changes(raw: DataFrame) -> DataFrame:
     return named.select(ids, "retailer_name", *LOAD_ORDER).where(F.isnotnull("retailer_id"))
 
 
-def upsert_products(lake: Lake, raw: DataFrame, now: datetime) -> None:
+def upsert_products(lake: Lake, raw: DataFrame, now: datetime, in_place: bool = False) -> None:
     """Give each product the name, brand and category of its last describing row."""
-    _upsert(lake.dim_product, product_changes(raw), "product_id", now)
+    _upsert(lake.dim_product, product_changes(raw), now, in_place)
 
 
-def upsert_retailers(lake: Lake, raw: DataFrame, now: datetime) -> None:
+def upsert_retailers(lake: Lake, raw: DataFrame, now: datetime, in_place: bool = False) -> None:
     """Give each retailer the name of its last describing row."""
-    _upsert(lake.dim_retailer, retailer_changes(raw), "retailer_id", now)
+    _upsert(lake.dim_retailer, retailer_changes(raw), now, in_place)
 
 
 def add_locations(lake: Lake, raw: DataFrame, now: datetime) -> None:
-    """Add the locations not yet stored, spelled exactly as delivered. An empty one is no location."""
+    """Add the locations neither stored nor merged away, spelled exactly as delivered. An empty one is no location."""
     names = raw.where(F.col("location") != "").select(F.col("location").alias("location_name"))
-    _append_any(lake.dim_location, new_serial_members(lake.dim_location.read(), names, "location_id", now))
+    known = lake.dim_location.read().unionByName(lake.merged_locations.read(), allowMissingColumns=True)
+    _append_any(lake.dim_location, new_serial_members(known, names, "location_id", now))
+
+
+def location_ids(lake: Lake) -> DataFrame:
+    """The `location_id` that facts get for each spelling of a `location`: its own, or the one it was merged into."""
+    merged = lake.merged_locations.read().select("location_name", F.col("surviving_id").alias("location_id"))
+    stored = lake.dim_location.read().select(*merged.columns)
+    return merge_by_key(stored, merged, ["location_name"]).withColumnRenamed("location_name", "location")
 
 
 def add_channels(lake: Lake, raw: DataFrame, now: datetime) -> None:
@@ -79,16 +91,56 @@ def fill_calendar(lake: Lake, calendar: Calendar, now: datetime) -> None:
     _append_any(lake.dim_date, missing.withColumns({**calendar_attributes("date_id"), "created_at": F.lit(now)}))
 
 
-def refresh_dimensions(lake: Lake, raw: DataFrame, now: datetime, calendar: Calendar = DEFAULT_CALENDAR) -> None:
-    """Store all five dimensions. Repeating this adds no member and changes no id."""
-    from_raw = (upsert_products, upsert_retailers, add_locations, add_channels)
-    steps = [partial(refresh, lake, raw, now) for refresh in from_raw]
-    side_by_side(lake.spark, *steps, partial(fill_calendar, lake, calendar, now))
-
-
-def _upsert(table: Table, changes: DataFrame, key: str, now: datetime) -> None:
-    latest = last_per_key(changes, [key], LOAD_ORDER).drop(*LOAD_ORDER)
-    table.replace(upsert_members(table.read(), latest, key, now))
+def condense(raw: DataFrame) -> DataFrame:
+    """Reduce raw rows, in one pass, to a few of the same shape that have the same effect on all four dimensions.
+
+    These are the last describing row per product and retailer id as written, and each pair of location and channel.
+    Rows that have a `saleid` are a `key_sample` of that column, taken along the way.
+    """
+    fields = ("productid", "productname", "brand", "category", "retailerid", "retailername", "location", "channel")
+
+    def part(applies: Column, kind: str, key: tuple[ColumnOrName, ...], *kept: str) -> Column:
+        row = {name: F.col(name) if name in kept else F.lit(None).cast("string") for name in (*fields, "saleid")}
+        return F.when(applies, record(key=F.array(*key, F.lit(kind)), row=record(**row)))
+
+    is_sampled = F.pmod(F.xxhash64("src_pos"), F.lit(round(1 / SAMPLE_RATE))) == 0
+    parts = F.array(
+        part(F.isnotnull("productname"), "product", ("productid",), *fields[:4]),
+        part(F.isnotnull("retailername"), "retailer", ("retailerid",), *fields[4:6]),
+        part(F.lit(True), "place", fields[6:], *fields[6:]),
+        part(is_sampled, "sale", (F.col("src_pos").cast("string"),), "saleid"),
+    )
+    spread = raw.select(*LOAD_ORDER, F.inline(parts)).where(F.isnotnull("key"))
+    # The hash goes first because Spark's sort compares cached prefixes of the first column only.
+    latest = last_per_key(spread.withColumn("hash", F.xxhash64("key")), ["hash", "key"], LOAD_ORDER)
+    return materialize(latest.select("row.*", *LOAD_ORDER))
+
+
+def refresh_dimensions(
+    lake: Lake, raw: DataFrame, now: datetime, calendar: Calendar = DEFAULT_CALENDAR, in_place: bool = False
+) -> DataFrame:
+    """Store all five dimensions from one pass over the raw rows, and return what `condense` made of these.
+
+    Repeating this adds no member and changes no id. With `in_place` only the products and retailers that the rows
+    describe are written, which suits a small arrival; otherwise their tables are written anew.
+    """
+    members = condense(raw)
+    side_by_side(
+        lake.spark,
+        *(partial(upsert, lake, members, now, in_place) for upsert in (upsert_products, upsert_retailers)),
+        *(partial(add, lake, members, now) for add in (add_locations, add_channels)),
+        partial(fill_calendar, lake, calendar, now),
+    )
+    return members
+
+
+def _upsert(table: KeyedTable, changes: DataFrame, now: datetime, in_place: bool) -> None:
+    latest = last_per_key(changes, [table.key], LOAD_ORDER).drop(*LOAD_ORDER)
+    if in_place:
+        touched = relevant_keys(table.read(), changes.select(table.key)).join(latest, table.key, "left_semi")
+        table.revise(upsert_members(touched, latest, table.key, now))
+    else:
+        table.replace(upsert_members(table.read(), latest, table.key, now))
 
 
 def _append_any(table: Table, members: DataFrame) -> None:

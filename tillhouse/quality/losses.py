@@ -12,7 +12,7 @@ from tillhouse.operators.picking import first_per_key
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, product_changes, retailer_changes
 from tillhouse.plans.models import fact_rows
 from tillhouse.plans.staging import converted_sales, stage_sales
-from tillhouse.plans.warehouse import judge_sales, loadable_sales
+from tillhouse.plans.warehouse import judge_sales, loadable_sales, typed_sales
 from tillhouse.schemas import LOAD_ORDER
 from tillhouse.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def skipped_rows(
 ) -> DataFrame:
     """The pending raw rows that the next warehouse load will not insert, each with the first `reason`."""
     judged = judge_sales(
-        raw,
+        typed_sales(raw),
         _ids("product_id", products, product_changes(raw)),
         _ids("retailer_id", retailers, retailer_changes(raw)),
         calendar.days(raw.sparkSession),
@@ -71,7 +71,7 @@ def staging_drops(raw: DataFrame) -> DataFrame:
 def disagreements(raw: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The sales on which a warehouse and a mart differ when both are built from these raw rows alone."""
     products, retailers = _ids("product_id", product_changes(raw)), _ids("retailer_id", retailer_changes(raw))
-    loaded = loadable_sales(judge_sales(raw, products, retailers, calendar.days(raw.sparkSession)))
+    loaded = loadable_sales(judge_sales(typed_sales(raw), products, retailers, calendar.days(raw.sparkSession)))
     warehouse = loaded.select("sale_id", F.struct(*_COMPARED).alias("warehouse"))
 
     # Values are compared only where the mart has a single row, which the maximum then reproduces.
