@@ -59,18 +59,33 @@ def test_deliveries_are_named_by_their_path_in_the_inbox(spark, inbox, deliver):
     assert names("s*.csv") == names("north/sales 1+2%.csv") == ["sales 1+2%.csv"]
 
 
-def test_a_long_delivery_is_written_read_and_archived_in_pieces(spark, inbox, tmp_path):
-    texts = [HEADER, *(line(saleid=number) for number in range(2, 500))]
-    lines = frame(spark, snapshots.TABLES["inbox_lines"], [("a:b.csv", *numbered) for numbered in enumerate(texts, 1)])
-    with settings(spark, AS_IF_LARGE):
-        snapshots.deliver(lines, str(inbox), lines_per_piece=50)
-    rows = rows_of(read_deliveries(spark, str(inbox)), "source_file", "line_no", "saleid")
-    assert rows == [("a:b.csv", number, str(number)) for number in range(2, 500)]
-
+def test_a_long_delivery_is_written_in_parallel_but_is_one_file_throughout(spark, inbox, tmp_path):
+    texts = [HEADER, *(f"{number},é" for number in range(2, 210_001))]
+    lines = frame(spark, snapshots.TABLES["inbox_lines"], [("a.csv", *numbered) for numbered in enumerate(texts, 1)])
     archive = str(tmp_path / "archive")
-    assert archive_files(scan_lines(spark.read, str(inbox)), str(inbox), archive, RUN_DATE) > 1
-    measured = rows_of(archive_contents(spark, archive, RUN_DATE).drop("archive_path"))
-    assert measured == [("a:b.csv", len(texts), sum(len(text) + 1 for text in texts))]
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "200k"}):
+        snapshots.deliver(lines, str(inbox))
+        assert rows_of(read_deliveries(spark, str(inbox)), "line_no", "bad_line") == list(enumerate(texts, 1))[1:]
+        assert archive_files(scan_lines(spark.read, str(inbox)), str(inbox), archive, RUN_DATE) == 1
+
+    (copy,), content = (tmp_path / "archive" / "20260105").iterdir(), "\n".join([*texts, ""]).encode()
+    assert copy.read_bytes() == content
+    assert rows_of(archive_contents(spark, archive, RUN_DATE)) == [("a.csv", str(copy), len(texts), len(content))]
+
+
+def test_any_file_name_can_be_replayed(spark, inbox):
+    names = sorted(["a:b.csv", "_a.csv", ".a", "a.gz", "source_file=a.txt", "ü 1+2%41[*].csv", "a\\b", "a._COPYING_"])
+    recorded = [(name, *numbered) for name in names for numbered in enumerate([HEADER, line()], 1)]
+    snapshots.deliver(frame(spark, snapshots.TABLES["inbox_lines"], recorded), str(inbox))
+    assert values_of(read_deliveries(spark, str(inbox)), "source_file") == names
+
+
+def test_names_that_are_passed_over_are_reported(spark, inbox, deliver, caplog):
+    (inbox / "north").mkdir()
+    for name in ("a.csv", "_b.csv", "north/.c.csv"):
+        deliver(name, [line()])
+    assert read_deliveries(spark, str(inbox)).count() == 1
+    assert "2 paths are passed over" in caplog.text and "_b.csv" in caplog.text and "north/.c.csv" in caplog.text
 
 
 def test_the_archive_keeps_exact_bytes_once_and_never_overwrites(spark, inbox, tmp_path):

@@ -3,10 +3,10 @@ import uuid
 import pytest
 
 from tests.batches import DIRTY, SECOND, VALID
-from tests.support import MONDAY, TUESDAY, fact_rows, feed_rows, line, rows_of, values_of
-from tillhouse import Cleaning, ingest_files, ingest_if_empty
+from tests.support import HEADER, MONDAY, TUESDAY, executed_plans, fact_rows, feed_rows, line, rows_of, values_of
+from tillhouse import Cleaning, ingest_files, ingest_if_empty, ingest_with_account, run_daily_marts
 from tillhouse.plans.constraints import ConstraintError, append_if_sound
-from tillhouse.plans.ingest import IngestReport
+from tillhouse.plans.ingest import Account, IngestReport
 from tillhouse.plans.screening import keep_first_copies
 from tillhouse.sources.snapshots import TABLES
 from tillhouse.sources.tables import Table
@@ -65,6 +65,27 @@ def test_every_load_of_a_file_is_a_batch_and_positions_keep_rising(lake, inbox,
     assert len(batches) == len({uuid.UUID(batch) for batch in batches}) == 3
 
 
+@pytest.mark.parametrize("by_header", [False, True])
+def test_a_load_says_what_it_dropped_and_writes_the_rows_only_once(spark, lake, deliver, by_header):
+    path = deliver("dirty.csv", [*DIRTY, "cut,short", "cut,too"])
+    with executed_plans(spark) as plans:
+        account = ingest_with_account(lake, path, by_header=by_header)
+    assert account == Account(11, 2, 6, 1, {"date": 2, "quantity": 3, "price": 3})
+    writes = [plan.rpartition("Execute InsertInto")[2] for plan in plans if "Execute InsertInto" in plan]
+    assert len([write for write in writes if "productname" in write or "line_text" in write]) == 1
+
+
+@pytest.mark.parametrize(("by_header", "expected"), [(False, ("100", "2")), (True, ("2", "100"))])
+def test_swapped_columns_are_read_by_name_or_else_warned_of(lake, inbox, caplog, by_header, expected):
+    header = HEADER.replace("Quantity,Price", "Price,Quantity")
+    (inbox / "swapped.csv").write_text(f"{header}\n{line(quantity=100, price=2)}\ncut\n")
+    run = run_daily_marts(lake, str(inbox), by_header=by_header, quarantine=True)
+    assert rows_of(lake.raw.read(), "quantity", "price") == [expected]
+    assert ("such as swapped.csv, have an unusual header" in caplog.text) != by_header
+    assert run.ingest.account == Account(loaded=1, malformed=1)
+    assert values_of(lake.quarantine.read(), "outcome") == ["header", "malformed"][by_header:]
+
+
 def test_a_file_without_survivors_adds_nothing(lake, deliver):
     path = deliver("bad.csv", [line(quantity=0)])
     assert ingest_files(lake, path) == 0 and lake.raw.exists()

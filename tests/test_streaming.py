@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.batches import DIRTY, SECOND, VALID
-from tests.support import MONDAY, TUESDAY, fail, raw_rows, rows_of, values_of
+from tests.support import MONDAY, TUESDAY, fail, line, raw_rows, rows_of, values_of
 from tillhouse import Lake, Star, ingest_files, watch_inbox
 from tillhouse.quality.upkeep import integrity_faults
 from tillhouse.sources import files
@@ -53,6 +53,38 @@ def test_a_polling_stream_takes_a_file_with_an_old_time_and_always_cleans(lake,
     assert values_of(lake.raw.read(), "price") == ["100", "30", "400", "700"]
 
 
+def test_a_backlog_is_worked_off_in_portions_of_whole_files(lake, inbox, deliver):
+    for number in range(3):
+        deliver(f"{number}.csv", [line(saleid=sale) for sale in range(10 * number, 10 * number + 10)])
+    query = watch_inbox(lake, str(inbox), portion_bytes=100)
+    query.awaitTermination()
+    assert values_of(lake.raw.read().groupBy("inserted_at").count(), "count") == [10, 10, 10]
+    assert sorted(map(int, values_of(lake.raw.read(), "saleid"))) == list(range(30))
+
+
+def test_files_in_one_folder_are_deliveries_of_their_own_whenever_they_arrive(lake, inbox, deliver, caplog):
+    (inbox / "source_file=big.csv").mkdir()
+    deliver("source_file=big.csv/part-0.txt", [line(saleid=1), line(saleid=2)])
+    watch_inbox(lake, str(inbox)).awaitTermination()
+    (inbox / "source_file=big.csv/part-1.txt").write_text(f"{line(saleid=3)}\n{line(saleid=4)}\n")
+    watch_inbox(lake, str(inbox), quarantine=True).awaitTermination()
+    assert "such as source_file=big.csv/part-1.txt, have an unusual header" in caplog.text
+    assert values_of(lake.raw.read(), "saleid") == ["1", "2", "4"]
+    assert rows_of(lake.quarantine.read(), "line_no", "outcome", "bad_line") == [(1, "header", line(saleid=3))]
+
+
+def test_a_small_arrival_writes_only_the_members_it_describes(spark, lake, inbox, deliver, tmp_path):
+    many = spark.range(5_000).selectExpr("id AS product_id", "'Old' AS product_name")
+    lake.dim_product.replace(many.unionByName(lake.dim_product.read(), allowMissingColumns=True))
+    raw_rows(spark, {}).write.parquet(str(tmp_path / "raw"))
+    live.maintain_products(lake, live.raw_stream(spark, str(tmp_path / "raw"))).awaitTermination()
+    deliver("one.csv", [line()])
+    watch_inbox(lake, str(inbox), warehouse=True).awaitTermination()
+    for table in (lake.dim_product, lake.live_products):
+        assert [spark.read.parquet(folder).count() for folder in table.folders()] == [5_000, 1]
+        assert rows_of(table.read().groupBy("product_name").count()) == [("Kettle", 1), ("Old", 4_999)]
+
+
 def test_live_tables_follow_the_lakes_raw_table_through_a_compaction(lake, deliver):
     ingest_files(lake, deliver("1.csv", DIRTY))
     live.refresh_live_tables(lake)

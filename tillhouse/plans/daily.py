@@ -31,7 +31,14 @@ class MartRun:
 
 
 def run_daily_warehouse(
-    lake: Lake, inbox: str, archive: str, *, calendar: Calendar = DEFAULT_CALENDAR, now: datetime | None = None
+    lake: Lake,
+    inbox: str,
+    archive: str,
+    *,
+    by_header: bool = False,
+    quarantine: bool = False,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    now: datetime | None = None,
 ) -> WarehouseRun:
     """From files to the warehouse: check for input, ingest if the raw table is empty, load, archive.
 
@@ -42,17 +49,19 @@ def run_daily_warehouse(
     require_outside(lake.spark, archive, inbox)
     waiting = waiting_lines(lake.spark, inbox)
     lake.raw.create()
-    ingest = ingest_if_empty(lake, inbox, now=now)
+    ingest = ingest_if_empty(lake, inbox, by_header=by_header, quarantine=quarantine, now=now)
     if ingest.rows_before:
         log.warning("the files in %s are archived without being ingested, as the raw table has rows", inbox)
     inserted = load_warehouse(lake, calendar=calendar, now=now)
     return WarehouseRun(ingest, inserted, archive_files(waiting, inbox, archive, now.date()))
 
 
-def run_daily_marts(lake: Lake, inbox: str, *, now: datetime | None = None) -> MartRun:
+def run_daily_marts(
+    lake: Lake, inbox: str, *, by_header: bool = False, quarantine: bool = False, now: datetime | None = None
+) -> MartRun:
     """From files to the tested mart: ingest if the raw table is empty, build every model, run every test."""
     now = clock(now)
-    ingest = ingest_if_empty(lake, inbox, now=now)
+    ingest = ingest_if_empty(lake, inbox, by_header=by_header, quarantine=quarantine, now=now)
     failed_tests = describe_failures(build_marts(lake, test=True, now=now))
     for failure in failed_tests:
         log.warning("failed test %s", failure)

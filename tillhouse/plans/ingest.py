@@ -1,18 +1,19 @@
 """Load delivered CSV files into the raw table."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import derived_uuid
+from tillhouse.functions.rules import RULES, row_is_valid
 from tillhouse.lake import Lake
 from tillhouse.plans.constraints import require_sound
 from tillhouse.plans.screening import Cleaning, accepted_rows, refused_rows, screen
-from tillhouse.session import clock
+from tillhouse.session import clock, observed
 from tillhouse.sources.deliveries import read_deliveries
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Epoch
@@ -20,6 +21,22 @@ from tillhouse.sources.tables import Epoch
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Account:
+    """What became of the data lines of one load. An invalid row counts among the `failures` of each rule it fails."""
+
+    loaded: int = 0
+    malformed: int = 0
+    invalid: int = 0
+    duplicates: int = 0
+    failures: dict[str, int] = field(default_factory=dict)
+
+    def __str__(self) -> str:
+        rules = ", ".join(f"{rule}: {count}" for rule, count in self.failures.items())
+        invalid = f"{self.invalid} invalid ({rules})" if rules else "0 invalid"
+        return f"loaded {self.loaded} rows; dropped {self.malformed} malformed, {invalid}, {self.duplicates} repeated"
+
+
 @dataclass(frozen=True)
 class IngestReport:
     """What `ingest_if_empty` found and did."""
@@ -27,6 +44,7 @@ class IngestReport:
     rows_before: int
     rows_loaded: int
     rows_after: int
+    account: Account = field(default_factory=Account, compare=False)
 
     @property
     def status(self) -> str:
@@ -55,27 +73,44 @@ def ingest_rows(
     strict: bool = False,
     now: datetime | None = None,
     epoch: Epoch | None = None,
-) -> DataFrame:
-    """Screen the rows of some deliveries, append the survivors to the raw table and return them as stored.
+) -> tuple[DataFrame, Account]:
+    """Screen the rows of some deliveries and append the survivors to the raw table.
+
+    Returns them as stored, and the account of the load; that is empty if a repeated `epoch` loaded nothing.
 
     The files' batches become visible together or not at all. With `quarantine`, every other row is kept in
     the quarantine table first, so a stop in between can repeat such a row but never lose it. With `strict`,
     nothing is written and ConstraintError is raised if a survivor breaks a length, null, type or key rule.
     """
-    now = clock(now)
-    screened = screen(rows.where(F.isnull("bad_line")).drop("bad_line"), cleaning)
-    accepted = accepted_rows(screened)
+    now, tally = clock(now), Observation()
+    if (earlier := lake.raw.appended_in(epoch)) is not None:
+        return earlier, Account()
+    screened = screen(rows, cleaning)
+    accepted = accepted_rows(screened, tally)
     if strict:
         accepted = materialize(accepted)
         require_sound(accepted, lake.fact_sales.read())
     if quarantine:
-        malformed = rows.where(F.isnotnull("bad_line")).withColumn("outcome", F.lit("malformed"))
-        refused = refused_rows(screened).unionByName(malformed, allowMissingColumns=True)
-        lake.quarantine.append(refused.withColumn("refused_at", F.lit(now)), epoch)
-    return lake.raw.append(with_lineage(accepted, now, lake.raw.last_serial()), epoch)
+        lake.quarantine.append(quarantined_rows(screened, now), epoch)
+    stored = lake.raw.append(with_lineage(accepted, now, lake.raw.last_serial()), epoch)
+
+    counts = observed(tally)
+    failures = {rule.name: counts.pop(rule.name) for rule in RULES if rule.name in counts}
+    account = Account(**counts, failures=failures)
+    log.info("%s", account)
+    return stored, account
 
 
-def ingest_files(
+def quarantined_rows(screened: DataFrame, now: datetime) -> DataFrame:
+    """The screened rows that are malformed, invalid, duplicate or an odd header, as the quarantine table keeps them."""
+    malformed = screened.where(F.isnotnull("bad_line")).select("source_file", "line_no", "bad_line")
+    outcome = F.when(F.col("line_no") == 1, "header").otherwise("malformed")
+    refused = refused_rows(screened.where(F.isnull("bad_line")))
+    every_row = refused.unionByName(malformed.withColumn("outcome", outcome), allowMissingColumns=True)
+    return every_row.withColumn("refused_at", F.lit(now))
+
+
+def ingest_with_account(
     lake: Lake,
     inbox: str,
     *,
@@ -84,26 +119,33 @@ def ingest_files(
     quarantine: bool = False,
     strict: bool = False,
     now: datetime | None = None,
-) -> int:
-    """Ingest a file, folder or glob, each file as one batch, and return the number of rows loaded.
+) -> Account:
+    """Ingest a file, folder or glob, each file as one batch, and say what was loaded and what was dropped.
 
     Files are not remembered: ingesting one twice loads it twice. `streaming.inbox` loads each file once.
     """
-    rows = read_deliveries(lake.spark, inbox, by_header)
-    loaded = ingest_rows(lake, rows, cleaning=cleaning, quarantine=quarantine, strict=strict, now=now).count()
-    log.info("loaded %d rows from %s", loaded, inbox)
-    return loaded
+    row_test = row_is_valid() if cleaning == Cleaning.IF_INVALID else None
+    rows = read_deliveries(lake.spark, inbox, by_header, row_test=row_test, odd_headers=quarantine)
+    return ingest_rows(lake, rows, cleaning=cleaning, quarantine=quarantine, strict=strict, now=now)[1]
+
 
+def ingest_files(lake: Lake, inbox: str, **options) -> int:
+    """`ingest_with_account`, returning only the number of rows loaded. The account is logged."""
+    return ingest_with_account(lake, inbox, **options).loaded
 
-def ingest_if_empty(lake: Lake, inbox: str, *, now: datetime | None = None) -> IngestReport:
-    """Ingest only if the raw table is absent or has no rows, so that a job can start on a new installation."""
+
+def ingest_if_empty(lake: Lake, inbox: str, **options) -> IngestReport:
+    """Ingest only if the raw table is absent or has no rows, so that a job can start on a new installation.
+
+    The options are those of `ingest_with_account`.
+    """
     rows_before = lake.raw.read().count()
     if rows_before:
         log.info("the raw table already holds %d rows", rows_before)
         return IngestReport(rows_before, rows_loaded=0, rows_after=rows_before)
     try:
-        rows_loaded = ingest_files(lake, inbox, now=now)
+        account = ingest_with_account(lake, inbox, **options)
     except Exception:
         log.exception("could not ingest %s into the empty raw table", inbox)
         raise
-    return IngestReport(rows_before, rows_loaded, lake.raw.read().count())
+    return IngestReport(rows_before, account.loaded, lake.raw.read().count(), account)

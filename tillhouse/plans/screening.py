@@ -1,13 +1,13 @@
 """Decide what becomes of delivered rows: validate, clean, reject and deduplicate.
 
-The functions take well-formed rows with `source_file`, `line_no` and the twelve fields. Files never affect
-each other.
+The functions take rows with `source_file`, `line_no` and the twelve fields. Files never affect each other, and
+a malformed line, which has a `bad_line`, never affects the rest of its file.
 """
 
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaners import blank_to_null, fill_location, normalize_date, strip_currency
@@ -56,19 +56,38 @@ def keep_first_copies(rows: DataFrame, keys: Sequence[str] = ("saleid",)) -> Dat
 
 
 def screen(rows: DataFrame, cleaning: Cleaning) -> DataFrame:
-    """The rows as they would be stored, with the `failed_rules` that remain and the fields as `delivered`."""
+    """The rows as they would be stored, with the `failed_rules` that remain and the fields as `delivered`.
+
+    Rows that already know whether their file is wholly valid, as `file_ok`, save a pass.
+    """
     fields = cleaned_fields()
     if cleaning == Cleaning.IF_INVALID:
-        rows = _with_file_verdict(rows)
+        rows = rows if "file_ok" in rows.columns else _with_file_verdict(rows)
         fields = {name: F.when(F.col("file_ok"), F.col(name)).otherwise(value) for name, value in fields.items()}
     cleaned = rows.withColumn("delivered", F.struct(*FIELDS)).withColumns(fields).drop("file_ok")
     return cleaned.select("*", computed_once(failed_rules=failed_rules()))
 
 
-def accepted_rows(screened: DataFrame) -> DataFrame:
-    """What ingest stores. Invalid rows go first, so a broken copy never displaces a sound later one."""
-    valid = screened.where(F.col("failed_rules") == "").drop("failed_rules", "delivered")
-    return keep_first_copies(valid).drop("duplicates_removed")
+def accepted_rows(screened: DataFrame, tally: Observation) -> DataFrame:
+    """What ingest stores. Invalid rows go first, so a broken copy never displaces a sound later one.
+
+    Rows with a `bad_line` go too. When the result is written, `tally` learns how many went for which reason. They
+    pass through the shuffle for that, merged into one per file and reason, so that no retry counts them twice.
+    """
+    fate, copies = F.col("fate"), F.col("duplicates_removed") + 1
+    unreadable = F.when(F.col("line_no") == 1, "header").otherwise("malformed")
+    judged = screened.withColumn("fate", F.when(F.isnull("bad_line"), F.col("failed_rules")).otherwise(unreadable))
+    judged = judged.withColumn("saleid", F.when(fate == "", F.col("saleid")))
+    kept = keep_first_copies(judged.drop("failed_rules", "delivered", "bad_line"), ["saleid", "fate"])
+    counts = {
+        "loaded": F.when(fate == "", 1),
+        "malformed": F.when(fate == "malformed", copies),
+        "invalid": F.when(~fate.isin("", "malformed", "header"), copies),
+        "duplicates": F.when(fate == "", copies - 1),
+        **{rule.name: F.when(fate.contains(rule.name), copies) for rule in RULES},
+    }
+    observed = kept.observe(tally, *(F.sum(count).alias(name) for name, count in counts.items()))
+    return observed.where(fate == "").drop("fate", "duplicates_removed")
 
 
 def refused_rows(screened: DataFrame) -> DataFrame:
@@ -95,5 +114,6 @@ def refused_rows(screened: DataFrame) -> DataFrame:
 
 
 def _with_file_verdict(rows: DataFrame) -> DataFrame:
-    verdicts = rows.groupBy("source_file").agg(F.bool_and(row_is_valid()).alias("file_ok"))
+    passes = F.isnotnull("bad_line") | row_is_valid() if "bad_line" in rows.columns else row_is_valid()
+    verdicts = rows.groupBy("source_file").agg(F.bool_and(passes).alias("file_ok"))
     return lookup(rows, measured(verdicts), "source_file", "inner")

@@ -24,7 +24,8 @@ _INGESTED = f"{SCANNED}, {screened('well_formed', always_clean=True)}"
 def _replay_files(spark: SparkSession, snapshot: str, **options) -> Lake:
     lake, inbox = scratch_lake(spark), scratch_folder(spark, "inbox")
     for _ in deliver_in_halves(load(spark, snapshot, "inbox_lines"), inbox):
-        watch_inbox(lake, inbox, **options).awaitTermination()
+        # The files of a half land at the same time, so they are one arrival.
+        watch_inbox(lake, inbox, portion_bytes=None, **options).awaitTermination()
     return lake
 
 

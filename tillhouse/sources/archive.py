@@ -2,19 +2,15 @@
 
 import hashlib
 import posixpath
-import re
-import shutil
 from datetime import date
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import no_rows
 from tillhouse.sources import files
+from tillhouse.sources.copies import join_files, locate
 from tillhouse.sources.deliveries import delivery_name, path_within, scan_lines
 
 _CONTENTS = {"source_file": "string", "archive_path": "string", "line_count": "bigint", "byte_count": "bigint"}
@@ -41,9 +37,6 @@ def archive_files(scanned: DataFrame, inbox: str, archive: str, run_date: date)
     folder_uri = files.qualified_uri(spark, dated_folder(archive, run_date))
 
     # Nested, so that they travel with the task and executors need no copy of this package.
-    def locate(uri):
-        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%/:@"))
-
     def digest(system, path):
         with system.open_input_stream(path, compression=None) as content:
             return hashlib.file_digest(content, "sha256").hexdigest()
@@ -58,14 +51,7 @@ def archive_files(scanned: DataFrame, inbox: str, archive: str, run_date: date)
                 target = f"{parent}/{checksum[:12]}-{base_name}"
             if system.get_file_info(target).is_file:
                 return False
-        draft = f"{parent}/.{uuid4().hex}"
-        system.create_dir(parent)
-        with (
-            inbox_system.open_input_stream(source, compression=None) as original,
-            system.open_output_stream(draft, compression=None) as copy,
-        ):
-            shutil.copyfileobj(original, copy)
-        system.move(draft, target)
+        join_files([uri], system, target)
         return True
 
     def copy_all(batches):
@@ -82,9 +68,7 @@ def archive_contents(spark: SparkSession, archive: str, run_date: date) -> DataF
     folder = dated_folder(archive, run_date)
     if not files.is_folder(spark, folder):
         return no_rows(spark, _CONTENTS)
-    pieces = scan_lines(spark.read, folder).groupBy("file_path", "file_size").count()
+    measured = scan_lines(spark.read, folder).groupBy("file_path", "file_size").count()
     relative = path_within(spark, folder)
-    whole = F.regexp_replace(relative, "^(source_file=[^/]+)/.*", "$1")
-    return pieces.groupBy(
-        delivery_name(relative).alias("source_file"), F.concat(F.lit(f"{folder}/"), whole).alias("archive_path")
-    ).agg(F.sum("count").alias("line_count"), F.sum("file_size").alias("byte_count"))
+    path = F.concat(F.lit(f"{folder}/"), relative)
+    return measured.select(delivery_name(relative), path, "count", "file_size").toDF(*_CONTENTS)

@@ -1,11 +1,13 @@
 """Read delivered CSV files, keeping the order of their lines.
 
-A delivery is one UTF-8 file whose first line is a header, named by its path within the inbox. A delivery
-too large for one writer may instead be a folder `source_file=<name>`, as Spark's `partitionBy` writes it,
-whose files in name order are consecutive pieces. As everywhere in Spark, empty files and names that start
-with a dot or an underscore are passed over, which lets senders upload under such a name and then rename.
+A delivery is one UTF-8 file of any size whose first line is a header, named by its path within the inbox. As
+everywhere in Spark, empty files and names that start with a dot or an underscore are passed over, which lets
+senders upload under such a name and then rename; `report_passed_over` tells which names these are. A name that
+Spark would pass over or misread can still be delivered, spelled as `file_name` does.
 """
 
+import logging
+import re
 from posixpath import dirname
 from urllib.parse import urlsplit
 
@@ -23,6 +25,13 @@ from tillhouse.schemas import FIELDS, HEADER_NAMES
 from tillhouse.sources import files
 from tillhouse.sources.scratch import freeze, materialize
 
+log = logging.getLogger(__name__)
+
+_HIDDEN_NAME = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+_SPLIT = ["file_path", "split_start"]
+_ESCAPED_PREFIX, _ESCAPED_SUFFIX = "source_file=", ".txt"
+_NEEDS_ESCAPING = rf"^[_.]|^{_ESCAPED_PREFIX}|[:\\\p{{Cntrl}}]|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)\z"
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFrame:
     """The lines under a file, folder or glob, as a batch or a stream, with the file split each came from."""
@@ -54,13 +63,32 @@ def path_within(spark: SparkSession, inbox: str) -> Column:
     while folder and not files.is_folder(spark, folder):
         folder = dirname(folder)
     depth = urlsplit(files.qualified_uri(spark, folder or ".")).path.rstrip("/").count("/")
-    return _percent_decoded(F.regexp_replace("file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
+    return percent_decoded(F.regexp_replace("file_path", rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", ""))
+
+
+def report_passed_over(spark: SparkSession, inbox: str) -> list[str]:
+    """Warn of the paths in the inbox that Spark passes over for their names, and return them."""
+    hidden, level = [], inbox.rstrip("/")
+    if files.is_folder(spark, level):
+        level += "/*"
+    while found := files.matching_paths(spark, level):
+        hidden += [path for path in found if _HIDDEN_NAME.search(path)]
+        level += "/*"
+    if hidden:
+        log.warning("%d paths are passed over for their names: %s", len(hidden), ", ".join(hidden))
+    return hidden
+
+
+def file_name(delivery: Column) -> Column:
+    """The name under which to write a delivery: its own, unless Spark would pass that over or misread it."""
+    escaped = F.concat(F.lit(_ESCAPED_PREFIX), F.url_encode(delivery), F.lit(_ESCAPED_SUFFIX))
+    return F.when(delivery.rlike(_NEEDS_ESCAPING), escaped).otherwise(delivery)
 
 
 def delivery_name(relative_path: Column) -> Column:
-    """The name of the delivery that a file is, or is a piece of."""
-    folder_name = F.regexp_extract(relative_path, "^source_file=([^/]+)/", 1)
-    return F.when(folder_name == "", relative_path).otherwise(_percent_decoded(folder_name))
+    """The opposite of `file_name`."""
+    escaped = F.regexp_extract(relative_path, rf"^{_ESCAPED_PREFIX}([^/]+)\{_ESCAPED_SUFFIX}\z", 1)
+    return F.coalesce(F.try_url_decode(F.nullif(escaped, F.lit(""))), relative_path)
 
 
 def split_fields(lines: DataFrame, layout: str | None = None) -> DataFrame:
@@ -84,55 +112,64 @@ def number_lines(scanned: DataFrame, inbox: str) -> DataFrame:
     """Replace the file columns of an unshuffled, unfiltered scan by source_file, line_no and load_pos.
 
     `load_pos` rises, with gaps, through all deliveries in name order. Spark gives text no line numbers, so
-    each task counts its own lines, and the counts of the file splits are added up afterwards. The lines are
-    stored in between, because a second scan might cut the files differently.
+    each task counts its own lines, and a first pass finds how many each file split has. Nothing is copied.
     """
-    split = ["file_path", "split_start"]
-    landed = materialize(scanned.drop("file_size").withColumn("_tick", F.monotonically_increasing_id()))
-    splits = freeze(
-        landed.groupBy(*split)
-        .agg(F.count("*").alias("_lines"), (F.min("_tick") - 1).alias("_zero"))
-        .withColumn("source_file", delivery_name(path_within(scanned.sparkSession, inbox)))
-    )
-    # Longer paths come later, so that piece 100000 follows piece 99999. The window holds one row per file split.
-    order = (F.length("file_path"), *split)
-    lines_before = total_before("_lines", Window.partitionBy("source_file").orderBy(*order))
-    room_before = (F.col("_place") - 1) * splits.agg(F.max("_lines")).scalar()
-    shifts = number_rows(splits, ["source_file", *order], "_place").select(
-        *split,
-        "source_file",
-        (lines_before - F.col("_zero")).alias("_line_shift"),
-        (room_before - F.col("_zero")).alias("_load_shift"),
-    )
-    return landed.join(materialize(shifts), split).select(
-        "source_file",
-        (F.col("_tick") + F.col("_line_shift")).alias("line_no"),
-        (F.col("_tick") + F.col("_load_shift")).alias("load_pos"),
-        *landed.drop(*split, "_tick").columns,
-    )
+    lines = _ticked(scanned)
+    return _numbered(lines, _survey(lines, inbox))
 
 
-def rows_of_files(scanned: DataFrame, inbox: str, by_header: bool = False) -> DataFrame:
+def rows_of_files(
+    scanned: DataFrame, inbox: str, by_header: bool = False, row_test: Column | None = None, odd_headers: bool = False
+) -> DataFrame:
     """The data rows of a `scan_lines` batch: source_file, line_no, load_pos, the fields and bad_line.
 
     With `by_header`, each delivery's header says where its fields are. Columns may then come in any order,
     unknown ones are ignored and absent ones are null.
-    """
-    if not by_header:
-        rows = number_lines(split_fields(scanned), inbox)
-        return rows.where((F.col("line_no") > 1) & (F.isnull("bad_line") | has_content("bad_line")))
 
-    lines = number_lines(scanned, inbox)
-    headers = lines.where(F.col("line_no") == 1).select("source_file", split_cells("line_text").alias("names"))
+    Otherwise fields are taken by position, with a warning if a header is not the usual one. The pass that counts
+    the lines can then also apply a `row_test`, and adds `file_ok`: whether all well-formed rows of the file pass.
+    An unusual header may be a sale of a file that has none, so `odd_headers` keeps it, as line 1's `bad_line`.
+    """
+    if by_header:
+        lines = number_lines(scanned, inbox)
+        return rows_by_header(lines, lines.where("line_no = 1").select("source_file", split_cells("line_text")))
+
+    lines = _ticked(scanned).withColumn("_line", F.col("line_text"))
+    rows, names = split_fields(lines), list(HEADER_NAMES.values())
+    is_usual_header = F.col("_line").contains(names[0]) & split_cells("_line").eqNullSafe(F.lit(names))
+    summaries = {"header": F.min(F.when(is_usual_header, F.col("_tick")))}
+    if row_test is not None:
+        summaries["last_failure"] = F.max(F.when(F.isnull("bad_line") & ~row_test, F.col("_tick")))
+    splits = _survey(lines if row_test is None else rows, inbox, **summaries)
+
+    header_tick = F.when(F.col("split_start") == 0, F.col("_zero") + 1)
+    strange = splits.where(F.isnotnull(header_tick) & ~header_tick.eqNullSafe(F.col("header")))
+    count, example = strange.agg(F.count("*"), F.min("source_file")).first()
+    if count:
+        log.warning("%d files, such as %s, have an unusual header; their fields are taken by position", count, example)
+
+    if row_test is not None:
+        passes = F.isnull("last_failure") | header_tick.eqNullSafe(F.col("last_failure"))
+        splits = splits.withColumn("file_ok", F.bool_and(passes).over(Window.partitionBy("source_file")))
+    rows, is_header = _numbered(rows, splits.drop(*summaries)), F.col("line_no") == 1
+    rows = rows.where(~is_header | ~is_usual_header if odd_headers else ~is_header)
+    rows = rows.withColumn("bad_line", F.when(is_header, F.col("_line")).otherwise(F.col("bad_line"))).drop("_line")
+    return rows.where(F.isnull("bad_line") | has_content("bad_line"))
+
+
+def rows_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The data rows among numbered lines, for the files that `headers` lists, each with its array of column names."""
     places = {name: F.array_position("names", spelling).cast("int") - 1 for name, spelling in HEADER_NAMES.items()}
-    layouts = materialize(headers.select("source_file", record(width=F.array_size("names"), **places).alias("layout")))
+    layout = record(width=F.array_size("names"), **places).alias("layout")
+    layouts = materialize(headers.toDF("source_file", "names").select("source_file", layout))
     data_lines = lines.where((F.col("line_no") > 1) & has_content("line_text"))
     return split_fields(lookup(data_lines, layouts, "source_file", "inner"), "layout")
 
 
-def read_deliveries(spark: SparkSession, inbox: str, by_header: bool = False) -> DataFrame:
+def read_deliveries(spark: SparkSession, inbox: str, by_header: bool = False, **options) -> DataFrame:
     """The data rows of all deliveries under a file, folder or glob. See `rows_of_files`."""
-    return rows_of_files(scan_lines(spark.read, inbox), inbox, by_header)
+    report_passed_over(spark, inbox)
+    return rows_of_files(scan_lines(spark.read, inbox), inbox, by_header, **options)
 
 
 def rows_of_lines(lines: DataFrame) -> DataFrame:
@@ -142,6 +179,34 @@ def rows_of_lines(lines: DataFrame) -> DataFrame:
     return split_fields(data_lines.where(has_content("line_text")))
 
 
-def _percent_decoded(text: Column) -> Column:
+def _ticked(scanned: DataFrame) -> DataFrame:
+    """The lines with a `_tick` that counts up within each task, and is the same in every pass over them.
+
+    Spark cuts files by the cores that it has when it plans a scan, so the plan's splits are fixed here.
+    """
+    spark, plan = scanned.sparkSession, scanned._jdf
+    fixed = spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema())
+    return DataFrame(fixed, spark).drop("file_size").withColumn("_tick", F.monotonically_increasing_id())
+
+
+def _survey(lines: DataFrame, inbox: str, **summaries: Column) -> DataFrame:
+    """One row per file split: its delivery, its number of lines, the tick before its first, and the summaries."""
+    summaries = {"_lines": F.count("*"), "_zero": F.min("_tick") - 1, **summaries}
+    splits = lines.groupBy(*_SPLIT).agg(*(value.alias(name) for name, value in summaries.items()))
+    return freeze(splits.withColumn("source_file", delivery_name(path_within(lines.sparkSession, inbox))))
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Turn the ticks into line numbers and load positions. Further columns of the splits go to their lines."""
+    # The window holds one row per file split.
+    lines_before = total_before("_lines", Window.partitionBy("source_file").orderBy(*_SPLIT))
+    room_before = (F.col("_place") - 1) * splits.agg(F.max("_lines")).scalar()
+    shifts = {"line_no": lines_before - F.col("_zero"), "load_pos": room_before - F.col("_zero")}
+    placed = number_rows(splits, ["source_file", *_SPLIT], "_place").withColumns(shifts)
+    joined = lines.join(materialize(placed.drop("_lines", "_zero", "_place")), _SPLIT)
+    return joined.withColumns({name: F.col("_tick") + F.col(name) for name in shifts}).drop(*_SPLIT, "_tick")
+
+
+def percent_decoded(text: Column) -> Column:
     # `url_decode` is meant for web forms, where a plus stands for a space.
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -27,10 +27,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
+    return [basename(path) for path in _paths(spark, system.listStatus(location))]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    return _paths(spark, found) if found else []
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
     # Joined in the JVM, which saves three calls from Python per entry.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-    return [basename(path) for path in joined.splitlines()]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").splitlines()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

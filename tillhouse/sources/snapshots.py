@@ -1,12 +1,15 @@
 """Work from a snapshot: a read-only folder with one Parquet dataset per table, named `<table>.parquet`.
 
 A snapshot holds waiting deliveries, the raw table and the warehouse as they were at one moment. Jobs that
-write are rehearsed on it by restoring it into a scratch lake and replaying its deliveries as files.
+write are rehearsed on it by restoring it into a scratch lake and replaying its deliveries as files. Wherever a
+snapshot is asked for, a `Present` can stand in for it.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,15 @@ from tillhouse.operators.columns import conform
 from tillhouse.operators.ordering import number_rows
 from tillhouse.session import side_by_side
 from tillhouse.sources import files
-from tillhouse.sources.deliveries import number_lines, rows_of_lines, scan_lines
+from tillhouse.sources.copies import join_files, locate
+from tillhouse.sources.deliveries import (
+    file_name,
+    number_lines,
+    path_within,
+    percent_decoded,
+    rows_of_lines,
+    scan_lines,
+)
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.star import Star
 
@@ -41,7 +52,25 @@ _LAKE_NAMES = {
 }
 WAREHOUSE = ("wh_fact", "wh_product", "wh_retailer", "wh_location", "wh_channel")
 
-LINES_PER_PIECE = 100_000
+
+@dataclass(frozen=True)
+class Present:
+    """A lake, and optionally an inbox, read in place as if they were a snapshot. Nothing is copied."""
+
+    lake: Lake
+    inbox: str | None = None
+
+    def read(self, table: str) -> DataFrame:
+        if table in _LAKE_NAMES:
+            return self.lake.tables[_LAKE_NAMES[table]].read()
+        rows = self._lines if table == "inbox_lines" else rows_of_lines(self._lines).where(F.isnull("bad_line"))
+        return conform(rows, TABLES[table])
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        if self.inbox is None:
+            raise ValueError("this report reads the waiting files, so it needs an inbox")
+        return number_lines(scan_lines(self.lake.spark.read, self.inbox), self.inbox)
 
 
 def table_path(snapshot: str, table: str) -> str:
@@ -50,17 +79,24 @@ def table_path(snapshot: str, table: str) -> str:
 
 def take_snapshot(lake: Lake, inbox: str, snapshot: str) -> None:
     """Record the raw table, the warehouse and the files waiting in an inbox, in a new folder."""
-    lines = number_lines(scan_lines(lake.spark.read, inbox), inbox)
-    tables = {name: lake.tables[stored].read() for name, stored in _LAKE_NAMES.items()}
-    tables |= {"inbox_lines": lines, "feed_rows": rows_of_lines(lines).where(F.isnull("bad_line"))}
-    for name, rows in tables.items():
-        conform(rows, TABLES[name]).write.parquet(table_path(snapshot, name))
+    present = Present(lake, inbox)
+    for table in TABLES:
+        present.read(table).write.parquet(table_path(snapshot, table))
 
 
-def load(spark: SparkSession, snapshot: str, table: str) -> DataFrame:
+def load(spark: SparkSession, snapshot: str | Present, table: str) -> DataFrame:
+    if isinstance(snapshot, Present):
+        return snapshot.read(table)
     return spark.read.schema(schemas.ddl(TABLES[table])).parquet(table_path(snapshot, table))
 
 
+def raw_query(snapshot: str | Present) -> str:
+    """SQL for the rows of the raw table."""
+    if isinstance(snapshot, Present):
+        return snapshot.lake.raw.live_query()
+    return f"SELECT * FROM parquet.`{table_path(snapshot, 'raw_sales')}`"
+
+
 def load_star(spark: SparkSession, snapshot: str) -> Star:
     return Star(*(load(spark, snapshot, table) for table in WAREHOUSE))
 
@@ -78,11 +114,29 @@ def restore(spark: SparkSession, snapshot: str, *tables: str) -> Lake:
     return lake
 
 
-def deliver(lines: DataFrame, inbox: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write recorded lines into an inbox. A delivery is one file, unless it is long enough to need pieces."""
-    piece = F.floor(F.col("line_no") / lines_per_piece)
-    ordered = lines.repartitionByRange("source_file", piece).sortWithinPartitions("source_file", "line_no")
-    ordered.select("source_file", "line_text").write.partitionBy("source_file").mode("append").text(inbox)
+def deliver(lines: DataFrame, inbox: str) -> None:
+    """Write recorded lines into an inbox, as one file per delivery.
+
+    The lines are sorted and written in parallel however long a delivery is. Its parts are then joined by a byte copy.
+    """
+    spark = lines.sparkSession
+    parts_folder, inbox_uri = f"{scratch_folder(spark, 'parts')}/data", files.qualified_uri(spark, inbox)
+    named = lines.select(file_name(F.col("source_file")).alias("name"), "line_no", "line_text")
+    ordered = named.repartitionByRange("name", "line_no").sortWithinPartitions("name", "line_no")
+    ordered.drop("line_no").write.partitionBy("name").text(parts_folder, compression="none")
+
+    def assemble(batches):
+        system, folder = locate(inbox_uri)
+        for batch in batches:
+            for delivery in batch.to_pylist():
+                join_files(delivery["parts"], system, f"{folder}/{delivery['name']}")
+            yield pa.record_batch({"name": batch["name"]})
+
+    listed = spark.read.format("binaryFile").load(parts_folder, recursiveFileLookup=True).select("_metadata.file_path")
+    name = percent_decoded(F.regexp_extract(path_within(spark, parts_folder), "^name=([^/]+)/", 1))
+    # Longer paths come later, so that part 100000 follows part 99999.
+    in_order = F.sort_array(F.collect_list(F.struct(F.length("file_path"), "file_path")))["file_path"]
+    listed.groupBy(name.alias("name")).agg(in_order.alias("parts")).mapInArrow(assemble, "name string").count()
 
 
 def restore_inbox(spark: SparkSession, snapshot: str) -> str:

@@ -13,10 +13,10 @@ from tillhouse.plans.screening import Cleaning
 from tillhouse.plans.warehouse import insert_facts
 from tillhouse.session import clock
 from tillhouse.sources.archive import archive_files, require_outside
-from tillhouse.sources.deliveries import rows_of_files, scan_lines
+from tillhouse.sources.deliveries import report_passed_over, rows_of_files, scan_lines
 from tillhouse.sources.files import qualified_uri
 from tillhouse.sources.tables import Epoch
-from tillhouse.streaming.runner import arriving_files, start
+from tillhouse.streaming.runner import PORTION_BYTES, arriving_files, start
 
 
 def watch_inbox(
@@ -30,11 +30,12 @@ def watch_inbox(
     archive: str | None = None,
     run_date: date | None = None,
     every: timedelta | None = None,
+    portion_bytes: int | None = PORTION_BYTES,
 ) -> StreamingQuery:
     """Ingest arriving files and then, if asked, load them into the warehouse and archive them.
 
     Files must appear whole, and all are cleaned. After a stop Spark repeats the unfinished arrival: the raw
-    table recognises it, and the later steps add only what is missing.
+    table recognises it, and the later steps add only what is missing. See `arriving_files` for backlogs.
 
     Each arrival is loaded by itself and never tried again, so a sale must carry its own product and retailer
     names. Otherwise its fate would depend on which files happened to arrive with it.
@@ -44,13 +45,14 @@ def watch_inbox(
 
     def load_arrival(lines: DataFrame, epoch: Epoch) -> None:
         now = clock()
-        rows = rows_of_files(lines, inbox, by_header)
-        arrival = ingest_rows(lake, rows, cleaning=Cleaning.ALWAYS, quarantine=quarantine, now=now, epoch=epoch)
+        rows = rows_of_files(lines, inbox, by_header, odd_headers=quarantine)
+        arrival, _ = ingest_rows(lake, rows, cleaning=Cleaning.ALWAYS, quarantine=quarantine, now=now, epoch=epoch)
         if warehouse:
-            refresh_dimensions(lake, arrival, now, calendar)
+            refresh_dimensions(lake, arrival, now, calendar, in_place=True)
             insert_facts(lake, arrival.dropna(subset=["productname", "retailername"]), now)
         if archive:
             archive_files(lines, inbox, archive, run_date or now.date())
 
     name = f"inbox-{uuid5(NAMESPACE_URL, qualified_uri(lake.spark, inbox))}"
-    return start(scan_lines(arriving_files(lake.spark), inbox), lake, name, load_arrival, every=every)
+    report_passed_over(lake.spark, inbox)
+    return start(scan_lines(arriving_files(lake.spark, portion_bytes), inbox), lake, name, load_arrival, every=every)

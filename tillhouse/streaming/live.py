@@ -19,7 +19,7 @@ from tillhouse.functions.parsing import readable_id
 from tillhouse.functions.rules import valid_date, valid_price, valid_quantity
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import computed_once
-from tillhouse.operators.merging import merge_by_key
+from tillhouse.operators.merging import merge_by_key, relevant_keys
 from tillhouse.operators.picking import first_per_key, last_per_key
 from tillhouse.plans.dimensions import product_changes
 from tillhouse.plans.staging import stage_sales
@@ -87,7 +87,7 @@ def maintain_products(lake: Lake, raw: DataFrame, every: timedelta | None = None
     """Keep `live.products` at each product's last description, starting from the warehouse's dimension.
 
     Every row remembers which change it came from, so an older change that arrives later loses to it. The
-    table is the only state, and applying a change twice does nothing.
+    table is the only state, and applying a change twice does nothing. Only changed products are written.
     """
     position = {name: f"last_{name}" for name in LOAD_ORDER}
     if not lake.live_products.exists():
@@ -95,8 +95,10 @@ def maintain_products(lake: Lake, raw: DataFrame, every: timedelta | None = None
         lake.live_products.replace(initial.withColumns(dict.fromkeys(position.values(), F.lit(None))))
 
     def upsert(changes: DataFrame, _: Epoch) -> None:
-        known = changes.unionByName(lake.live_products.read())
-        lake.live_products.replace(last_per_key(known, ["product_id"], list(position.values())))
+        latest = materialize(last_per_key(changes, ["product_id"], list(position.values())))
+        ids = latest.select("product_id")
+        touched = relevant_keys(lake.live_products.read(), ids).join(ids, "product_id", "left_semi")
+        lake.live_products.revise(last_per_key(latest.unionByName(touched), ["product_id"], list(position.values())))
 
     return start(product_changes(raw).withColumnsRenamed(position), lake, "products", upsert, every=every)
 

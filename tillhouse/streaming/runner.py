@@ -11,13 +11,20 @@ from tillhouse.session import settings
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Epoch
 
+PORTION_BYTES = 64 << 30
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def arriving_files(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark ignores files a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
+def arriving_files(spark: SparkSession, portion_bytes: int | None = PORTION_BYTES) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores files a week older than the newest.
+
+    A backlog is worked off oldest first, in micro-batches of whole files that stay within `portion_bytes` unless
+    one file alone is larger. With None it is a single micro-batch.
+    """
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader.option("maxBytesPerTrigger", portion_bytes) if portion_bytes else reader
 
 
 def start(
