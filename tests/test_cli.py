@@ -1,8 +1,9 @@
 import pytest
 
 from tests.batches import DIRTY, SECOND
-from tests.support import rows_of
+from tests.support import fact_rows, line, rows_of, values_of
 from tillhouse.cli import main
+from tillhouse.sources.database import embedded_database
 
 
 @pytest.fixture
@@ -18,7 +19,10 @@ def run(spark, lake, capsys):
 def test_files_reach_the_warehouse_and_are_repaired(run, deliver, lake, tmp_path):
     dirty, second = deliver("dirty.csv", DIRTY), deliver("second.csv", SECOND)
     assert run("create") == (0, "")
-    assert run("ingest", dirty, "--now", "2025-03-03", "--cleaning", "always") == (0, "loaded 11 rows")
+    assert run("ingest", dirty, "--now", "2025-03-03", "--cleaning", "always") == (
+        0,
+        "loaded 11 rows; dropped 0 malformed, 6 invalid (date: 2, quantity: 3, price: 3), 1 repeated",
+    )
     assert run("load-warehouse", "--calendar", "2023-01-01..2024-12-31") == (0, "inserted 8 facts")
     for _ in range(2):
         run("ingest", second, "--now", "2025-04-01")
@@ -53,3 +57,42 @@ def test_a_load_can_be_rehearsed_on_a_snapshot(spark, run, deliver, inbox, lake,
     assert rows_of(query("ingest_audit")) == [("dirty.csv", 18, 0, 7, True, 6, 1, 11)]
     assert query("ingest_quarantine").count() == 7
     assert query("warehouse_load").count() == 7 and not lake.fact_sales.exists()
+
+
+def test_audits_run_on_the_lake_itself(spark, run, deliver, inbox, tmp_path):
+    run("ingest", deliver("dirty.csv", DIRTY))
+    assert run("report", "skipped_sales", "--output", tmp_path / "skipped") == (0, "")
+    assert values_of(spark.read.parquet(str(tmp_path / "skipped")), "saleid") == ["10", "11", "14", "4"]
+    assert "|dirty.csv  |18 " in run("report", "ingest_audit", "--inbox", inbox)[1]
+    with pytest.raises(ValueError, match="needs an inbox"):
+        run("report", "ingest_audit")
+
+
+def test_the_staging_view_outlives_the_catalog_that_it_was_published_in(spark, run, deliver):
+    run("ingest", deliver("dirty.csv", DIRTY))
+    assert run("build-marts", "--schema-prefix", "own_") == (0, "")
+    for schema in ("staging", "analytics", "raw"):
+        spark.sql(f"DROP SCHEMA own_{schema} CASCADE")
+    run("ingest", deliver("second.csv", SECOND))
+    counts = "SELECT concat(count(*), '/', (SELECT count(*) FROM own_analytics.fact_sales)) FROM own_staging.stg_sales"
+    assert "|11/8 " in run("sql", counts)[1]
+
+
+def test_the_star_is_published_with_its_keys_and_kept_up_to_date(spark, run, deliver, lake):
+    run("audited-load", deliver("dirty.csv", DIRTY))
+    lake.fact_sales.append(fact_rows(spark, {"sale_id": 99, "product_id": 103}))
+    with embedded_database(spark) as database:
+        assert run("publish", database.url) == (0, "inserted 7 facts; held back 1")
+        run("audited-load", deliver("second.csv", SECOND))
+        assert run("publish", database.url) == (0, "inserted 2 facts; held back 0")
+        assert values_of(spark.read.jdbc(database.url, "dim_product"), "product_name") == ["Desk", "Kettle Max", "Lamp"]
+        with pytest.raises(Exception, match="foreign key"):
+            fact_rows(spark, {"sale_id": 100, "channel_id": 9}).write.jdbc(database.url, "fact_sales", "append")
+
+
+def test_repairs_and_lookups_have_commands(run, deliver, lake):
+    run("audited-load", deliver("a.csv", [line(saleid=n, location=name) for n, name in enumerate(["Bonn", "bonn"])]))
+    assert run("merge-locations") == (0, "1 spellings are merged")
+    assert run("sales-of", "location_id", 1)[1].count("2024-01-06") == 2
+    assert run("withdraw", lake.raw.read().first().batch_id) == (0, "withdrew 2 facts")
+    assert "2024-01-06" not in run("sales-of", "date_id", "2024-01-06")[1]

@@ -1,9 +1,10 @@
 """Tillhouse turns messy sales files into tested star schemas, on Spark."""
 
 from tillhouse.lake import Lake
+from tillhouse.plans.audited import run_audited_load
 from tillhouse.plans.daily import run_daily_marts, run_daily_warehouse
 from tillhouse.plans.dimensions import Calendar
-from tillhouse.plans.ingest import ingest_files, ingest_if_empty
+from tillhouse.plans.ingest import ingest_files, ingest_if_empty, ingest_with_account
 from tillhouse.plans.marts import build_marts, check_marts
 from tillhouse.plans.screening import Cleaning
 from tillhouse.plans.warehouse import load_warehouse
@@ -21,7 +22,9 @@ __all__ = [
     "check_marts",
     "ingest_files",
     "ingest_if_empty",
+    "ingest_with_account",
     "load_warehouse",
+    "run_audited_load",
     "run_daily_marts",
     "run_daily_warehouse",
     "watch_inbox",

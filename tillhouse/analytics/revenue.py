@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend, month_start
-from tillhouse.functions.money import total
+from tillhouse.functions.money import prorated, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import RunningTotal, in_sequence
 from tillhouse.operators.picking import top_per_key
@@ -30,6 +30,40 @@ def monthly_summary(facts: DataFrame) -> DataFrame:
     )
 
 
+def year_on_year_bridge(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Split each category's change in monthly revenue since the year before into five effects that add up to it.
+
+    Products with units sold in both months account for the `volume_effect` (more units at last year's average
+    price), the `mix_effect` (a shift towards dearer products, at last year's prices) and the `price_effect` (the
+    rest). The others are `gained_effect` if they sell units now, and `lost_effect` if not.
+    """
+    monthly = freeze(facts.groupBy("product_id", _sale_month()).agg(_revenue(), F.sum("quantity").alias("units")))
+    span = monthly.agg(F.struct(F.min("sale_month").alias("first"), F.max("sale_month").alias("last"))).scalar()
+    shifted = monthly.withColumn("sale_month", F.add_months("sale_month", 12))
+    before = shifted.withColumnsRenamed({"revenue": "revenue_before", "units": "units_before"})
+    compared = monthly.join(before, ["product_id", "sale_month"], "full").fillna(0)
+    compared = compared.where(F.col("sale_month").between(F.add_months(span["first"], 12), span["last"]))
+
+    units, units_before, revenue_before = F.col("units"), F.col("units_before"), F.col("revenue_before")
+    stays, change = (units > 0) & (units_before > 0), F.col("revenue") - revenue_before
+    base = total(F.when(stays, revenue_before))
+    at_old_prices = total(F.when(stays, prorated(revenue_before, units, units_before)))
+    at_old_average = F.coalesce(prorated(base, F.sum(F.when(stays, units)), F.sum(F.when(stays, units_before))), base)
+    effects = {
+        "last_year_revenue": total(revenue_before),
+        "revenue": total("revenue"),
+        "volume_effect": at_old_average - base,
+        "mix_effect": at_old_prices - at_old_average,
+        "price_effect": total(F.when(stays, F.col("revenue"))) - at_old_prices,
+        "gained_effect": total(F.when(~stays & (units > 0), change)),
+        "lost_effect": total(F.when(units <= 0, change)),
+    }
+    categorised = lookup(compared, products.select("product_id", "category"), "product_id")
+    return categorised.groupBy("sale_month", "category").agg(
+        *(amount.cast(MONEY_TOTAL).alias(name) for name, amount in effects.items())
+    )
+
+
 def calendar_rollup(facts: DataFrame) -> DataFrame:
     """Sales, units, revenue and weekend revenue per day, month, quarter and year, and in total."""
     days = facts.groupBy(F.col("date_id").alias("day")).agg(

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -11,15 +12,17 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import queries
+from tillhouse.analytics.identity import location_spellings
 from tillhouse.lake import Lake
 from tillhouse.operators.checks import DataTestError, describe_failures
-from tillhouse.plans import daily, exports, history, ingest, marts, repairs, staging, warehouse
+from tillhouse.plans import audited, catalog, daily, exports, history, ingest, marts, repairs, staging, warehouse
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from tillhouse.plans.screening import Cleaning
 from tillhouse.quality.loads import ERROR_AFTER, WARN_AFTER, raw_freshness
 from tillhouse.session import build_session, clock
-from tillhouse.sources.snapshots import take_snapshot
-from tillhouse.star import Star
+from tillhouse.sources.database import Database
+from tillhouse.sources.snapshots import Present, take_snapshot
+from tillhouse.star import KEY_COLUMNS, Star, sales_of
 from tillhouse.streaming.inbox import watch_inbox
 from tillhouse.streaming.live import refresh_live_tables
 
@@ -43,7 +46,7 @@ def _create(lake: Lake, options: argparse.Namespace) -> None:
 def _ingest(lake: Lake, options: argparse.Namespace) -> None:
     """Validate, clean and deduplicate CSV files, and append them to the raw table."""
     chosen = _picked(options, "by_header", "cleaning", "quarantine", "strict", "now")
-    print(f"loaded {ingest.ingest_files(lake, options.inbox, **chosen)} rows")
+    print(ingest.ingest_with_account(lake, options.inbox, **chosen))
 
 
 def _load_warehouse(lake: Lake, options: argparse.Namespace) -> None:
@@ -53,8 +56,10 @@ def _load_warehouse(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _build_marts(lake: Lake, options: argparse.Namespace) -> list[str]:
-    """Build the mart, or only some of its models."""
+    """Build the mart, or only some of its models. The staging view is kept in the catalog."""
     results = marts.build_marts(lake, models=options.models, test=options.test, now=options.now)
+    if {"staging", "stg_sales"} & set(options.models):
+        catalog.publish_catalog(lake, options.schema_prefix)
     return describe_failures(results) if options.test else []
 
 
@@ -72,12 +77,18 @@ def _freshness(lake: Lake, options: argparse.Namespace) -> list[str]:
 
 def _daily_warehouse(lake: Lake, options: argparse.Namespace) -> None:
     """Ingest if the raw table is empty, load the warehouse and archive the files."""
-    print(daily.run_daily_warehouse(lake, options.inbox, options.archive, calendar=options.calendar, now=options.now))
+    chosen = _picked(options, "by_header", "quarantine", "calendar", "now")
+    print(daily.run_daily_warehouse(lake, options.inbox, options.archive, **chosen))
 
 
 def _daily_marts(lake: Lake, options: argparse.Namespace) -> list[str]:
     """Ingest if the raw table is empty, build the mart and test it."""
-    return daily.run_daily_marts(lake, options.inbox, now=options.now).failed_tests
+    return daily.run_daily_marts(lake, options.inbox, **_picked(options, "by_header", "quarantine", "now")).failed_tests
+
+
+def _audited_load(lake: Lake, options: argparse.Namespace) -> None:
+    """Take each new file into the warehouse by its column names, and account for every line."""
+    _emit(audited.run_audited_load(lake, options.inbox, calendar=options.calendar, now=options.now), options)
 
 
 def _watch(lake: Lake, options: argparse.Namespace) -> None:
@@ -120,6 +131,31 @@ def _undo_reloads(lake: Lake, options: argparse.Namespace) -> None:
     print(f"undid {repairs.undo_reloads(lake).count()} loads")
 
 
+def _withdraw(lake: Lake, options: argparse.Namespace) -> None:
+    """Take bad loads out of the raw table and the warehouse, restoring their sales from other loads if possible."""
+    print(f"withdrew {repairs.withdraw_batches(lake, options.batch_ids, options.now).count()} facts")
+
+
+def _merge_locations(lake: Lake, options: argparse.Namespace) -> None:
+    """Merge misspelt locations into the commonest spelling, for stored facts and for later loads."""
+    repairs.merge_locations(lake, location_spellings(lake.raw.read()))
+    print(f"{lake.merged_locations.read().count()} spellings are merged")
+
+
+def _sales_of(lake: Lake, options: argparse.Namespace) -> None:
+    """Fetch the stored sales of one product, retailer, location, channel or day."""
+    value = date.fromisoformat(options.value) if options.column == "date_id" else int(options.value)
+    _emit(sales_of(lake, options.column, value), options)
+
+
+def _publish(lake: Lake, options: argparse.Namespace) -> None:
+    """Bring a database's copy of the warehouse up to date. It logs in with DATABASE_USER and DATABASE_PASSWORD."""
+    login = {name: os.environ.get(f"DATABASE_{name.upper()}") for name in ("user", "password")}
+    database = Database(options.url, {name: value for name, value in login.items() if value}, options.connections)
+    done = exports.publish_star(lake, database)
+    print(f"inserted {done.facts_inserted} facts; held back {done.facts_held_back}")
+
+
 def _export(lake: Lake, options: argparse.Namespace) -> None:
     """Write the warehouse as one flat table, and print where its Parquet files are."""
     print(*exports.export_wide_sales(Star.of(lake), options.folder).folders())
@@ -135,7 +171,8 @@ def _compact(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def _sql(lake: Lake, options: argparse.Namespace) -> None:
-    """Run a SQL query on the lake's tables, named like warehouse_fact_sales, and on stg_sales."""
+    """Run a SQL query on the lake's tables, named like warehouse_fact_sales, on stg_sales, or on the catalog."""
+    catalog.attach_catalog(lake)
     if "raw_sales" in lake.register_views():
         staging.publish_staging_view(lake.spark, "SELECT * FROM raw_sales")
     _emit(lake.spark.sql(options.statement), options)
@@ -151,6 +188,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _emit(snapshot_queries()[options.name](spark, options.snapshot), options)
 
 
+def _report(lake: Lake, options: argparse.Namespace) -> None:
+    """Run a job or report on the lake as it is now, without a snapshot. The lake stays unchanged."""
+    _emit(snapshot_queries()[options.name](lake.spark, Present(lake, options.inbox)), options)
+
+
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `tillhouse.queries`, by name."""
     modules = (import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "tillhouse.queries."))
@@ -198,6 +240,13 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "the SQL to run"},
         "name": {"choices": sorted(snapshot_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "snapshot": {"help": "a folder with one Parquet dataset per table"},
+        "batch_ids": {"nargs": "+", "help": "the loads to withdraw"},
+        "column": {"choices": KEY_COLUMNS},
+        "value": {"help": "an id, or a day"},
+        "url": {"help": "the database's JDBC address"},
+        "--connections": {"type": int, "default": Database.connections},
+        "--schema-prefix": {"default": "", "help": "goes before the schemas raw, staging and analytics"},
+        "--inbox": {"help": "the waiting files, for reports that read them"},
         "--now": {"type": datetime.fromisoformat, "help": "the run's clock; UTC unless it names a zone"},
         "--by-header": {"action": "store_true", "help": "find the fields by name instead of by position"},
         "--cleaning": {"type": Cleaning, "choices": list(Cleaning), "default": Cleaning.IF_INVALID},
@@ -218,11 +267,12 @@ def _parser() -> argparse.ArgumentParser:
         "create": (_create, "lake"),
         "ingest": (_ingest, "lake inbox --by-header --cleaning --quarantine --strict --now"),
         "load-warehouse": (_load_warehouse, "lake --calendar --since --now"),
-        "build-marts": (_build_marts, "lake --models --test --now"),
+        "build-marts": (_build_marts, "lake --models --test --schema-prefix --now"),
         "test": (_test, "lake --models --now"),
         "freshness": (_freshness, "lake --warn-after --error-after --now"),
-        "daily-warehouse": (_daily_warehouse, "lake inbox archive --calendar --now"),
-        "daily-marts": (_daily_marts, "lake inbox --now"),
+        "daily-warehouse": (_daily_warehouse, "lake inbox archive --by-header --quarantine --calendar --now"),
+        "daily-marts": (_daily_marts, "lake inbox --by-header --quarantine --now"),
+        "audited-load": (_audited_load, "lake inbox --calendar --now --output"),
         "watch": (_watch, "lake inbox --by-header --warehouse --calendar --quarantine --archive --every"),
         "live": (_live, "lake"),
         "extend-fact": (_extend_fact, "lake run_no"),
@@ -230,9 +280,14 @@ def _parser() -> argparse.ArgumentParser:
         "product-history": (_product_history, "lake"),
         "apply-corrections": (_apply_corrections, "lake --calendar"),
         "undo-reloads": (_undo_reloads, "lake"),
+        "withdraw": (_withdraw, "lake batch_ids --now"),
+        "merge-locations": (_merge_locations, "lake"),
+        "sales-of": (_sales_of, "lake column value --output"),
+        "publish": (_publish, "lake url --connections"),
         "export": (_export, "lake folder"),
         "compact": (_compact, "lake table"),
         "sql": (_sql, "lake statement --output"),
+        "report": (_report, "lake name --inbox --output"),
         "snapshot": (_snapshot, "lake inbox snapshot"),
         "query": (_query, "name snapshot --output"),
     }

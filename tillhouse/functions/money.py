@@ -20,3 +20,11 @@ def exact_unit_price(line_total: ColumnOrName, quantity: ColumnOrName) -> Column
 def total(amount: ColumnOrName) -> Column:
     """The sum of the amounts in a group, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+
+
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """The amount times `part` over `whole`, two positive integers, exactly to the cent with halves away from zero."""
+    divisor = whole.cast("decimal(19,0)") * 2
+    dividend = F.abs(amount * 100).cast("decimal(24,0)") * part * 2 + whole
+    cents = ((dividend - dividend % divisor) / divisor).cast("decimal(24,0)")
+    return (F.when(amount < 0, -cents).otherwise(cents) / 100).cast(MONEY_TOTAL)

@@ -1,14 +1,20 @@
 """Change stored rows that the ordinary loads never touch. Only the folders that hold them are rewritten."""
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import readable_id
 from tillhouse.lake import Lake
 from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.merging import missing_from
 from tillhouse.operators.picking import first_per_key, last_per_key
-from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar
-from tillhouse.plans.warehouse import typed_sales
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, location_ids
+from tillhouse.plans.warehouse import new_facts, typed_sales
 from tillhouse.schemas import LOAD_ORDER
+from tillhouse.session import clock
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FILE
 
@@ -51,3 +57,59 @@ def apply_corrections(lake: Lake, raw: DataFrame, calendar: Calendar = DEFAULT_C
 
     lake.fact_sales.rewrite(changes, corrected)
     return changes.select("sale_id")
+
+
+def withdraw_batches(lake: Lake, batch_ids: DataFrame | Collection[str], now: datetime | None = None) -> DataFrame:
+    """Take bad loads out of the raw table, with the facts made from them; return those facts and their `batch_id`.
+
+    Each such sale is inserted again from its first loadable row in another load, if there is one, in the same write
+    that deletes it. Dimensions stay as they are. The facts go first, while their lineage still leads to the raw
+    rows, so a run that stops halfway is finished by starting it again.
+    """
+    if not isinstance(batch_ids, DataFrame):
+        batch_ids = lake.spark.createDataFrame([(batch_id,) for batch_id in batch_ids], "batch_id string")
+    batches, raw = materialize(batch_ids.select("batch_id").distinct()), lake.raw.read_located()
+    withdrawn = lookup(raw, batches, "batch_id", "left_semi")
+    origins = withdrawn.select("src_pos", readable_id("saleid").alias("sale_id"), "batch_id")
+    deleted = materialize(lake.fact_sales.read_located().join(origins, ["sale_id", "src_pos"]))
+
+    def remaining(rows: DataFrame) -> DataFrame:
+        return lookup(rows, batches, "batch_id", "left_anti")
+
+    def replaced(facts: DataFrame) -> DataFrame:
+        others = lookup(typed_sales(remaining(raw)), deleted.select("sale_id"), "sale_id", "left_semi")
+        replacements = new_facts(lake, materialize(others), clock(now)).select(*facts.columns)
+        return missing_from(deleted, facts, ["sale_id"]).unionByName(replacements)
+
+    lake.fact_sales.rewrite(deleted, replaced)
+    lake.raw.rewrite(withdrawn, remaining)
+    return deleted.drop(FILE)
+
+
+def merge_locations(lake: Lake, spellings: DataFrame) -> None:
+    """Merge each stored `location` into the member that its `canonical_location` stands for, facts and all.
+
+    The merges are recorded first, which is also how later loads come to give those spellings the surviving id. Then
+    the facts move, and only then do the members go, so no fact is ever without its member. Each run finishes
+    whatever was recorded before.
+    """
+    recorded = lake.merged_locations.read()
+    members = missing_from(recorded, lake.dim_location.read(), ["location_id"]).select("location_id", "location_name")
+    wishes = members.join(spellings, F.col("location_name") == F.col("location")).drop("location")
+    targets = location_ids(lake).toDF("canonical_location", "surviving_id")
+    wishes = materialize(lookup(wishes, targets, "canonical_location").where("location_id <> surviving_id"))
+    # A member that others are merged into stays, so that no merge leads on to another.
+    moves = missing_from(wishes.selectExpr("surviving_id AS location_id"), wishes, ["location_id"])
+
+    def moved(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
+        followed = lookup(rows, merges.select("location_id", "surviving_id").toDF(column, "target"), column)
+        return followed.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
+
+    if not moves.isEmpty():
+        lake.merged_locations.replace(moved(recorded, moves, "surviving_id").union(moves.select(*recorded.columns)))
+    merged = lake.merged_locations.read()
+    located = lake.fact_sales.read_located().select("sale_id", "location_id", FILE)
+    affected = lookup(located, merged, "location_id", "left_semi")
+    lake.fact_sales.rewrite(affected, lambda facts: moved(facts, merged, "location_id"))
+    leaving = lake.dim_location.read_located().join(merged, "location_id", "left_semi")
+    lake.dim_location.rewrite(leaving, lambda stored: missing_from(merged, stored, ["location_id"]))

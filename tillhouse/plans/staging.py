@@ -69,13 +69,15 @@ def stage_sales(raw: DataFrame, allow_cents: bool = False) -> DataFrame:
     return converted_sales(raw, allow_cents).where(_ALL_CONVERTED).selectExpr(*_STAGED)
 
 
+def staging_query(raw_query: str) -> str:
+    """SQL for the staged rows, given SQL for the raw ones."""
+    converted = f"SELECT {', '.join(_CARRIED)}, {_conversions(allow_cents=False)} FROM ({raw_query})"
+    return f"SELECT {', '.join(_STAGED)} FROM ({converted}) WHERE {_ALL_CONVERTED}"
+
+
 def publish_staging_view(spark: SparkSession, raw_query: str, name: str = VIEW_NAME) -> None:
-    """Publish staging over a SQL query for the raw rows. The view is evaluated afresh at every read."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {', '.join(_STAGED)} "
-        f"FROM (SELECT {', '.join(_CARRIED)}, {_conversions(allow_cents=False)} FROM ({raw_query})) "
-        f"WHERE {_ALL_CONVERTED}"
-    )
+    """Offer staging to this session. The view is evaluated afresh at every read; `plans.catalog` makes it last."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {staging_query(raw_query)}")
 
 
 def _conversions(allow_cents: bool) -> str:

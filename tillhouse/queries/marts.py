@@ -1,29 +1,33 @@
 """From the raw table to the mart."""
 
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.plans import history, marts
+from tillhouse.plans import catalog, history, marts
 from tillhouse.plans.daily import run_daily_marts
 from tillhouse.plans.models import channel_members
 from tillhouse.plans.staging import VIEW_NAME, publish_staging_view, stage_sales
 from tillhouse.queries import RUN_TIME
 from tillhouse.queries.sql_parts import RUN_TIME_SQL, SCANNED, mart, screened, typed, utc_day
 from tillhouse.schemas import MART_SALE, PRODUCT_ATTRIBUTES
-from tillhouse.sources.snapshots import load, restore_inbox, scratch_lake, table_path
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.snapshots import load, raw_query, restore_inbox, scratch_lake
 
 # Incremental models are shown by a run on the rows loaded before this time, then one on all rows.
 EARLIER_RUN_TIME = datetime(2025, 10, 1, tzinfo=UTC)
 _LOADED_EARLIER = "inserted_at < TIMESTAMPTZ '2025-10-01 00:00:00+00'"
 _SALE = "sale_id, product_id, retailer_id, location_id, channel_id, date_id, quantity, unit_price, total_amount"
+# All sessions of an application share one catalog.
+_CATALOG_IN_USE = Lock()
 
 
 def stg_sales(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish the typed and filtered staging view of the raw table, and read through it."""
-    publish_staging_view(spark, f"SELECT * FROM parquet.`{table_path(snapshot, 'raw_sales')}`")
+    publish_staging_view(spark, raw_query(snapshot))
     return spark.table(VIEW_NAME)
 
 
@@ -110,7 +114,8 @@ def daily_mart_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """The mart's facts, with product and location, after the daily job took the waiting files into an empty lake."""
     lake = scratch_lake(spark)
     run_daily_marts(lake, restore_inbox(spark, snapshot), now=RUN_TIME)
-    facts = lookup(lake.mart_fact.read(), lake.mart_product.read().drop("updated_at"), "product_id")
+    # With their lineage, even wholly equal facts of a hot product can be dealt apart.
+    facts = lookup(lake.mart_fact.read_located(), lake.mart_product.read().drop("updated_at"), "product_id")
     facts = lookup(facts, lake.mart_location.read().select("location_id", "location"), "location_id")
     return facts.select(*MART_SALE, *PRODUCT_ATTRIBUTES, "location")
 
@@ -121,6 +126,41 @@ DAILY_MART_RUN_SQL = f"""
     FROM mart_fact JOIN ({_LATEST_PRODUCTS}) p USING (product_id)"""
 
 
+def publish_catalog(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Publish raw, staging and the mart by name, append more raw rows, and describe what a new session then finds.
+
+    Where a metastore keeps the names, the schemas get a prefix, so that those of a real lake stay as they are.
+    """
+    raw, lake = load(spark, snapshot, "raw_sales"), scratch_lake(spark)
+    prefix = "" if spark.conf.get("spark.sql.catalogImplementation") == "in-memory" else "rehearsal_"
+    lake.raw.append(raw.where(F.col("inserted_at") < EARLIER_RUN_TIME))
+    marts.build_marts(lake, models=["marts"], now=RUN_TIME)
+    with _CATALOG_IN_USE:
+        catalog.publish_catalog(lake, prefix)
+        lake.raw.append(raw.where(F.col("inserted_at") >= EARLIER_RUN_TIME))
+        described = materialize(catalog.describe_catalog(spark.newSession(), prefix, leave_out=["first_run"]))
+    return spark.read.parquet(*described.inputFiles())
+
+
+_PUBLISHED = {
+    "raw.sales": "FROM raw_sales",
+    "staging.stg_sales": f"SELECT *, {RUN_TIME_SQL} AS transformed_at FROM staged",
+    "analytics.dim_product": f"""SELECT *, {RUN_TIME_SQL} AS updated_at
+        FROM ({_LATEST_PRODUCTS.replace("FROM staged", f"FROM staged WHERE {_LOADED_EARLIER}")})""",
+    "analytics.dim_location": f"""SELECT DISTINCT md5(location) AS location_id, location, {RUN_TIME_SQL} AS updated_at
+        FROM staged WHERE {_LOADED_EARLIER}""",
+    "analytics.fact_sales": f"SELECT {_SALE}, {RUN_TIME_SQL} AS transformed_at FROM mart_fact WHERE {_LOADED_EARLIER}",
+}
+# Without data_type, which DuckDB spells in its own way.
+PUBLISH_CATALOG_SQL = f"WITH {mart()} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS relation_name, column_name, if('{name}' LIKE 'staging%', 'view', 'table') AS relation_kind,
+        row_count, row_count - filled AS null_count
+    FROM (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM ({rows}))
+    UNPIVOT (filled FOR column_name IN (COLUMNS(* EXCLUDE row_count)))"""
+    for name, rows in _PUBLISHED.items()
+)
+
+
 def product_history(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store every version of every product, with its period of validity."""
     lake = scratch_lake(spark)

@@ -18,6 +18,34 @@ REVENUE_CALENDAR_ROLLUP_SQL = """
     FROM (SELECT *, unnest(['day', 'month', 'quarter', 'year', 'total']) AS grain FROM wh_fact) GROUP BY 1, 2"""
 
 
+def revenue_bridge(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Explain each category's monthly revenue against the year before by volume, mix, price, gains and losses."""
+    return revenue.year_on_year_bridge(load(spark, snapshot, "wh_fact"), load(spark, snapshot, "wh_product"))
+
+
+REVENUE_BRIDGE_SQL = """
+    WITH cents AS (
+        SELECT product_id, (date_trunc('month', date_id) + to_years(ago))::DATE AS sale_month,
+            sum(if(ago = 0, total_amount * 100, 0))::HUGEINT AS r, sum(if(ago = 0, quantity, 0)) AS q,
+            sum(if(ago = 1, total_amount * 100, 0))::HUGEINT AS r0, sum(if(ago = 1, quantity, 0)) AS q0,
+            q > 0 AND q0 > 0 AS stays
+        FROM (SELECT *, unnest([0, 1]) AS ago FROM wh_fact) GROUP BY 1, 2),
+    sums AS (
+        SELECT sale_month, category, sum(r0) AS old, sum(r) AS new, sum(if(stays, r0, 0)) AS base,
+            sum(if(stays, r, 0)) AS kept, sum(if(stays, q, 0)) AS units, sum(if(stays, q0, 0)) AS old_units,
+            sum(if(stays, sign(r0) * ((2 * abs(r0) * q + q0) // (2 * q0)), 0)) AS b,
+            if(old_units > 0, sign(base) * ((2 * abs(base) * units + old_units) // (2 * old_units)), 0) AS v,
+            sum(if(NOT stays AND q > 0, r - r0, 0)) AS gained, sum(if(q <= 0, r - r0, 0)) AS lost
+        FROM cents LEFT JOIN wh_product USING (product_id)
+        WHERE sale_month BETWEEN (SELECT date_trunc('month', min(date_id)) + INTERVAL 1 YEAR FROM wh_fact)
+            AND (SELECT max(date_id) FROM wh_fact)
+        GROUP BY 1, 2)
+    SELECT sale_month, category, COLUMNS(* EXCLUDE (sale_month, category))::DECIMAL(24,0) * 0.01 FROM (
+        SELECT sale_month, category, old AS last_year_revenue, new AS revenue, v - base AS volume_effect,
+            b - v AS mix_effect, kept - b AS price_effect, gained AS gained_effect, lost AS lost_effect
+        FROM sums)"""
+
+
 def revenue_cube(spark: SparkSession, snapshot: str) -> DataFrame:
     """Revenue and active retailers by category, channel and location, with all subtotals."""
     return revenue.member_cube(load_star(spark, snapshot))

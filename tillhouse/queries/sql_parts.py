@@ -181,6 +181,7 @@ def warehouse(raw: str = "raw_sales", from_empty: bool = False, sales_filter: st
         SELECT sale_id, product_id, retailer_id, location_id, channel_id, date_id, units AS quantity, unit_price,
             amount AS total_amount, fault, inserted_at, src_pos
         FROM faulted JOIN dim_location ON location = location_name JOIN dim_channel ON channel = channel_name),
-    new_facts AS (
-        SELECT * EXCLUDE (fault, inserted_at, src_pos) FROM keyed WHERE fault IS NULL
-        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY inserted_at, src_pos) = 1)"""
+    traced_facts AS (
+        SELECT * EXCLUDE (fault, inserted_at) FROM keyed WHERE fault IS NULL
+        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY inserted_at, src_pos) = 1),
+    new_facts AS (SELECT * EXCLUDE (src_pos) FROM traced_facts)"""

@@ -5,21 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.identity import location_spellings
 from tillhouse.analytics.revenue import monthly_summary
+from tillhouse.functions.money import total
+from tillhouse.functions.rules import row_is_valid
 from tillhouse.lake import Lake
 from tillhouse.operators.columns import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_each
 from tillhouse.plans import dimensions, exports
+from tillhouse.plans.audited import run_audited_load
 from tillhouse.plans.daily import run_daily_warehouse
-from tillhouse.plans.repairs import apply_corrections
+from tillhouse.plans.repairs import apply_corrections, merge_locations, withdraw_batches
 from tillhouse.plans.staging import stage_sales
 from tillhouse.plans.warehouse import backfill_calendar, load_warehouse, table_sizes
 from tillhouse.queries import RUN_TIME
-from tillhouse.queries.sql_parts import RUN_TIME_SQL, SCANNED, mart, screened, typed, warehouse
+from tillhouse.queries.sql_parts import (
+    RUN_TIME_SQL,
+    SCANNED,
+    SPLIT_LINES,
+    cell_at,
+    judged,
+    mart,
+    screened,
+    typed,
+    warehouse,
+)
+from tillhouse.schemas import FACT_SALES, HEADER_NAMES, PRODUCT_ATTRIBUTES
 from tillhouse.sources.database import embedded_database
-from tillhouse.sources.scratch import freeze, scratch_folder
+from tillhouse.sources.scratch import freeze, materialize, scratch_folder
 from tillhouse.sources.snapshots import WAREHOUSE, load, load_star, restore, restore_inbox, scratch_lake
-from tillhouse.star import MEMBER_NAMES, SALE_FACTS, Star
+from tillhouse.star import KEY_COLUMNS, MEMBER_NAMES, SALE_FACTS, Star, sales_of
 
 
 def dim_product_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -135,6 +150,81 @@ DAILY_WAREHOUSE_RUN_SQL = f"""
     JOIN dim_location USING (location_id) JOIN dim_channel USING (channel_id)"""
 
 
+def daily_audited_load(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Take the waiting files into the warehouse by column name, and account for every row from file to fact."""
+    return run_audited_load(restore(spark, snapshot, *WAREHOUSE), restore_inbox(spark, snapshot), now=RUN_TIME)
+
+
+_CELLS_BY_NAME = ", ".join(
+    cell_at(f"list_position(names, '{spelling}')") + f" AS {name}" for name, spelling in HEADER_NAMES.items()
+)
+DAILY_AUDITED_LOAD_SQL = f"""
+    WITH {SPLIT_LINES},
+    headers AS (
+        SELECT source_file, string_split(arg_min(line_text, line_no), ',') AS names,
+            list_has_all(names, ['SaleID', 'Quantity', 'Price', 'Date']) AND list_unique(names) = len(names)
+                AND list_has_all({list(HEADER_NAMES.values())}, names) AS accepted
+        FROM inbox_lines GROUP BY 1),
+    split AS (
+        SELECT *, CASE WHEN len(written) = len(names) THEN written END AS cells
+        FROM split_lines JOIN headers USING (source_file)),
+    well_formed AS (SELECT source_file, line_no, {_CELLS_BY_NAME} FROM split WHERE accepted AND cells IS NOT NULL),
+    {screened("well_formed")}, {warehouse("ingested")},
+    counted AS (
+        SELECT source_file, 1 AS rows_read, (accepted AND cells IS NULL)::INT AS malformed FROM split
+        UNION ALL BY NAME SELECT source_file, (NOT row_ok)::INT AS invalid_after, (NOT date_ok)::INT AS bad_dates,
+            (NOT quantity_ok)::INT AS bad_quantities, (NOT price_ok)::INT AS bad_prices, row_ok::INT AS duplicates
+        FROM screened
+        UNION ALL BY NAME SELECT source_file, -1 AS duplicates, 1 AS loaded,
+            (f.sale_id IS NOT NULL)::INT AS already_stored, (n.sale_id IS NOT NULL)::INT AS inserted,
+            1 - already_stored - inserted AS skipped
+        FROM typed t LEFT JOIN wh_fact f ON t.sale_id = f.sale_id LEFT JOIN traced_facts n USING (src_pos))
+    SELECT source_file, if(accepted, 'accepted', 'refused') AS status,
+        coalesce(sum(COLUMNS(c.* EXCLUDE source_file)), 0)::BIGINT
+    FROM headers LEFT JOIN counted c USING (source_file) GROUP BY 1, 2"""
+
+
+def warehouse_withdraw_batches(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load, then withdraw every batch with over 2% invalid rows: the facts deleted, and what took their place."""
+    lake = restore(spark, snapshot, "raw_sales", *WAREHOUSE)
+    load_warehouse(lake, now=RUN_TIME)
+    is_bad = 50 * F.count_if(~row_is_valid()) > F.count("*")
+    bad_batches = lake.raw.read().groupBy("batch_id").agg(is_bad.alias("is_bad")).where("is_bad")
+    deleted = withdraw_batches(lake, bad_batches, RUN_TIME)
+    deleted = deleted.selectExpr("sale_id", "batch_id AS withdrawn_batch_id", "total_amount AS withdrawn_amount")
+    outcome = F.when(F.isnull("src_pos"), "removed").otherwise("replaced").alias("outcome")
+    followed = deleted.join(lake.fact_sales.read_located(), "sale_id", "left")
+    return followed.select(*deleted.columns, outcome, "src_pos", "date_id", "quantity", "total_amount")
+
+
+WAREHOUSE_WITHDRAW_BATCHES_SQL = f"""
+    WITH {warehouse()},
+    withdrawn AS (
+        SELECT src_pos, batch_id FROM {judged("raw_sales")} WHERE batch_id IS NOT NULL
+        WINDOW w AS (PARTITION BY batch_id) QUALIFY 50 * count(*) FILTER (NOT row_ok) OVER w > count(*) OVER w),
+    others AS (
+        SELECT * FROM keyed ANTI JOIN withdrawn USING (src_pos) WHERE fault IS NULL
+        QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY inserted_at, src_pos) = 1)
+    SELECT sale_id, batch_id AS withdrawn_batch_id, f.total_amount AS withdrawn_amount,
+        if(o.src_pos IS NULL, 'removed', 'replaced') AS outcome, o.src_pos, o.date_id, o.quantity, o.total_amount
+    FROM traced_facts f JOIN withdrawn USING (src_pos) LEFT JOIN others o USING (sale_id)"""
+
+
+def warehouse_merge_locations(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load, then merge misspelt locations into one member each: every member's facts before and after."""
+    raw, lake = load(spark, snapshot, "raw_sales"), restore(spark, snapshot, *WAREHOUSE)
+    load_warehouse(lake, raw, now=RUN_TIME)
+    members = lake.dim_location.read()
+    before = lake.fact_sales.read().groupBy("location_id").agg(F.count("*").alias("facts_before"))
+    merge_locations(lake, location_spellings(raw))
+    measures = (F.count("*").alias("facts_after"), total("total_amount").alias("revenue_after"))
+    after = lake.fact_sales.read().groupBy("location_id").agg(*measures)
+    for measured in (lake.merged_locations.read().drop("location_name"), before, after):
+        members = members.join(measured, "location_id", "left")
+    members = members.withColumn("surviving_id", F.coalesce("surviving_id", "location_id"))
+    return members.drop("created_at", "updated_at").fillna(0)
+
+
 def fact_apply_corrections(spark: SparkSession, snapshot: str) -> DataFrame:
     """The fact table after the corrected quantities, prices and dates of re-sent sales were merged into it."""
     lake = restore(spark, snapshot, "wh_fact")
@@ -169,6 +259,22 @@ FACT_LAYOUT_SQL = """
     FROM wh_fact GROUP BY 1"""
 
 
+def fact_drill_through(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store the facts, then fetch all that share each of five keys with the last sale that has a location."""
+    lake = restore(spark, snapshot, "wh_fact")
+    facts = lake.fact_sales.read()
+    last = facts.where(F.isnotnull("location_id")).orderBy(F.desc("sale_id")).select(*KEY_COLUMNS).first()
+    found = {column: sales_of(lake, column, last[column]) if last else facts.limit(0) for column in KEY_COLUMNS}
+    return union_all(rows.select(F.lit(column).alias("lookup_column"), "*") for column, rows in found.items())
+
+
+FACT_DRILL_THROUGH_SQL = " UNION ALL ".join(
+    f"""SELECT '{column}' AS lookup_column, * FROM wh_fact
+    WHERE {column} = (SELECT arg_max({column}, sale_id) FROM wh_fact WHERE location_id IS NOT NULL)"""
+    for column in KEY_COLUMNS
+)
+
+
 def sales_wide_export(spark: SparkSession, snapshot: str) -> DataFrame:
     """Export the star schema as one flat table for reporting tools, and return the export."""
     return exports.export_wide_sales(load_star(spark, snapshot), scratch_folder(spark, "export")).read()
@@ -199,3 +305,28 @@ DATABASE_ROUNDTRIP_SQL = f"""
     UNION ALL SELECT sale_id, product_id, retailer_id, sale_date, quantity, price, inserted_at
     FROM staged ANTI JOIN wh_fact USING (sale_id)
     QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY inserted_at, src_pos) = 1"""
+
+
+def publish_star_database(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Publish the warehouse to an embedded database before and after a load, and return its facts with their names.
+
+    Like `database_roundtrip` this runs in local mode; on a cluster, give `publish_star` a database of your own.
+    """
+    lake = restore(spark, snapshot, *WAREHOUSE)
+    dimensions.fill_calendar(lake, dimensions.DEFAULT_CALENDAR, RUN_TIME)
+    with embedded_database(spark) as database:
+        exports.publish_star(lake, database)
+        load_warehouse(lake, load(spark, snapshot, "raw_sales"), now=RUN_TIME)
+        exports.publish_star(lake, database)
+        tables = {table.key: materialize(table.read()) for table in exports.published_tables(lake, database).values()}
+    named = lookup_each(tables["sale_id"], {key: tables[key].drop("created_at", "updated_at") for key in KEY_COLUMNS})
+    return named.select(*FACT_SALES, *PRODUCT_ATTRIBUTES, *MEMBER_NAMES[1:], "day_name")
+
+
+PUBLISH_STAR_DATABASE_SQL = f"""
+    WITH {warehouse()}
+    SELECT f.*, product_name, brand, category, retailer_name, location_name, channel_name, dayname(date_id) AS day_name
+    FROM (SELECT * FROM wh_fact UNION ALL SELECT *, {RUN_TIME_SQL} FROM new_facts) f
+    JOIN dim_product USING (product_id) JOIN dim_retailer USING (retailer_id) JOIN dim_channel USING (channel_id)
+    LEFT JOIN dim_location l ON f.location_id = l.location_id
+    WHERE f.location_id IS NOT DISTINCT FROM l.location_id AND year(date_id) IN (2024, 2025)"""
