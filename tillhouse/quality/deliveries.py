@@ -87,22 +87,26 @@ def suspect_rows(rows: DataFrame) -> DataFrame:
 
 
 def unrepaired_sales(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """The sales that are not stored and fail validation in every copy: the last copy, and the `attempts`."""
+    """The sales that are not stored and fail validation in every copy: the last copy, and the `attempts`.
+
+    Without a readable id a row cannot be matched with any other, so each such reject is listed by itself.
+    """
     judged = screen(rows, Cleaning.ALWAYS).select(
         computed_once(sale_id=readable_id("saleid"), retailer_id=readable_id("retailerid")),
+        "saleid",
         "source_file",
         "line_no",
         "failed_rules",
         readable_price("price").alias("amount"),
     )
     sales = last_per_key(
-        judged.where(F.isnotnull("sale_id")),
-        ["sale_id"],
+        judged.withColumn("own_line", F.when(F.isnull("sale_id"), F.struct("source_file", "line_no"))),
+        ["sale_id", "own_line"],
         ["source_file", "line_no"],
         attempts=F.count("*"),
         repaired=F.bool_or(F.col("failed_rules") == ""),
     )
-    return missing_from(facts, sales.where(~F.col("repaired")).drop("repaired"), ["sale_id"])
+    return missing_from(facts, sales.where(~F.col("repaired")).drop("repaired", "own_line"), ["sale_id"])
 
 
 def retailer_scorecard(rows: DataFrame) -> DataFrame:

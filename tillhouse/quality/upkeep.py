@@ -53,7 +53,9 @@ def dormant_members(star: Star, since: date) -> DataFrame:
 def missing_sale_numbers(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """The runs of sale numbers, `first_missing` to `last_missing`, that are neither stored nor delivered.
 
-    Sales are numbered consecutively, so a short run is a lost or rejected line and a long one a lost file.
+    Sales are numbered consecutively, so a short run is a lost or rejected line and a long one a lost file. A run
+    whose `missing_count` exceeds the number of all known rows is no loss but the jump to another series of numbers,
+    which its `kind` says: `gap` or `series_break`.
     """
     delivered = raw.select(computed_once(sale_id=readable_id("saleid"))).where(F.isnotnull("sale_id"))
     edges = freeze(_run_edges(facts.select("sale_id").unionByName(delivered)))
@@ -61,7 +63,9 @@ def missing_sale_numbers(raw: DataFrame, facts: DataFrame) -> DataFrame:
     gaps = starts.select(
         (F.col("previous") + 1).alias("first_missing"), F.try_subtract("sale_id", F.lit(1)).alias("last_missing")
     )
-    return gaps.where(F.col("first_missing") <= F.col("last_missing"))
+    length = F.col("last_missing").cast("decimal(19,0)") - F.col("first_missing") + 1
+    kind = F.when(length > raw.count() + facts.count(), "series_break").otherwise("gap")
+    return gaps.where(length > 0).withColumns({"missing_count": length.cast("decimal(20,0)"), "kind": kind})
 
 
 def _run_edges(numbers: DataFrame) -> DataFrame:

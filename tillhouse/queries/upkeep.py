@@ -51,7 +51,8 @@ def sale_number_gaps(spark: SparkSession, snapshot: str) -> DataFrame:
 
 SALE_NUMBER_GAPS_SQL = f"""
     WITH {typed()}
-    SELECT previous + 1 AS first_missing, sale_id - 1 AS last_missing
+    SELECT previous + 1 AS first_missing, sale_id - 1 AS last_missing, sale_id::HUGEINT - previous - 1 AS missing_count,
+        if(missing_count > (SELECT count(*) FROM typed) + (SELECT count(*) FROM wh_fact), 'series_break', 'gap') AS kind
     FROM (SELECT sale_id, lag(sale_id) OVER (ORDER BY sale_id) AS previous
         FROM (SELECT sale_id FROM wh_fact UNION SELECT sale_id FROM typed))
     WHERE sale_id::HUGEINT - previous > 1"""
@@ -64,9 +65,10 @@ def outstanding_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
 
 OUTSTANDING_REJECTS_SQL = f"""
     WITH {screened("feed_rows")}, numbered AS (SELECT *, {as_integer("saleid")} AS sale_id FROM screened)
-    SELECT sale_id, {as_integer("retailerid")} AS retailer_id, source_file, line_no,
+    SELECT sale_id, nullif(saleid, ' ') AS saleid, {as_integer("retailerid")} AS retailer_id, source_file, line_no,
         concat_ws(',', if(date_ok, NULL, 'date'), if(quantity_ok, NULL, 'quantity'), if(price_ok, NULL, 'price'))
             AS failed_rules,
         {as_price("price")} AS amount, count(*) OVER w AS attempts
-    FROM numbered ANTI JOIN wh_fact USING (sale_id) WHERE sale_id IS NOT NULL WINDOW w AS (PARTITION BY sale_id)
+    FROM numbered ANTI JOIN wh_fact USING (sale_id)
+    WINDOW w AS (PARTITION BY sale_id, if(sale_id IS NULL, (source_file, line_no), NULL))
     QUALIFY NOT bool_or(row_ok) OVER w AND row_number() OVER (w ORDER BY source_file DESC, line_no DESC) = 1"""
