@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import materialize
 DOCUMENT_KEY = ("place", "variant")
 
 _LAST_PLACE = 2**63 - 1
+_MAX_SIEVE_WORDS = 1 << 21
 
 
 def text_or_empty(text_col: str) -> Column:
@@ -64,15 +65,34 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def annotate(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: str = "left") -> DataFrame:
-    """Join a table whose key columns equal expressions over the rows, whatever the rows' columns are called.
+def annotate(docs: DataFrame, keys: Mapping[str, Column], table: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to a stored table about some of them, whatever the documents' columns are called.
 
-    The table's other columns replace those of the same name.
+    `keys` computes the table's key columns, among them `place`, from a document. Its other columns replace those of
+    the same name. `how` is left, inner, left_semi or left_anti. The table grows with the corpus, so it is never
+    broadcast; a bitmap of bounded size is, and keeps the texts that it rules out from being shuffled.
     """
-    spare = {name: spare_name(rows, name) for name in keys}
-    keyed = rows.withColumns({spare[name]: value for name, value in keys.items()})
-    keyed = keyed.drop(*(name for name in table.columns if name not in keys))
-    return keyed.join(table.withColumnsRenamed(spare), list(spare.values()), how).drop(*spare.values())
+    spare = {name: spare_name(docs, name) for name in keys}
+    added = [name for name in table.columns if name not in keys]
+    maybe, others = _sieve(docs, keys["place"], table)
+    keyed = maybe.withColumns({spare[name]: value for name, value in keys.items()}).drop(*added)
+    joined = keyed.join(table.withColumnsRenamed(spare).hint("merge"), list(spare.values()), how).drop(*spare.values())
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.union(others.drop(*added).withColumns(dict.fromkeys(added, F.lit(None))))
+
+
+def _sieve(docs: DataFrame, place: Column, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose place may be in the table, and those whose place is not."""
+    count = table.count()
+    if count > 16 * _MAX_SIEVE_WORDS:
+        return docs, docs.limit(0)
+    words, word, bits = min(count // 4 + 1, _MAX_SIEVE_WORDS), spare_name(docs, "word"), spare_name(docs, "bits")
+    bitmap = table.groupBy(F.pmod(F.xxhash64("place"), F.lit(words)).alias(word))
+    bitmap = bitmap.agg(F.expr("bit_or(shiftleft(1L, pmod(hash(place), 64)))").alias(bits))
+    joined = docs.join(F.broadcast(bitmap), F.pmod(F.xxhash64(place), F.lit(words)) == F.col(word), "left")
+    is_set = F.getbit(bits, F.pmod(F.hash(place), F.lit(64))).eqNullSafe(1)
+    return joined.where(is_set).drop(word, bits), joined.where(~is_set).drop(word, bits)
 
 
 def label_groups(nodes: DataFrame, findings: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def similar_documents(
     n: int = 5,
     threshold: float = 0.8,
     target_recall: float = 0.9999,
-    bucket_limit: int = 20_000,
+    bucket_limit: int = 500,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -258,8 +258,8 @@ def _compare_within_groups(texts: DataFrame, nodes: DataFrame, ties: DataFrame,
     blocks = F.ceil(F.greatest(count / most, F.sum("size") / _BLOCK_SHINGLES, to_fill_cluster))
     cut = store(members.groupBy("group").agg(F.least(blocks, count).cast("int").alias("blocks")).where("blocks > 1"))
 
-    keyed = texts.select(place_of("id").alias("place"), digest_of(F.col("text")).alias("digest"), "text")
-    fetched = keyed.join(members.withColumn("place", place_of("first_id")), ["place", "digest"])
+    key = {"place": place_of("id"), "digest": digest_of(F.col("text"))}
+    fetched = annotate(texts, key, members.withColumn("place", place_of("first_id")), "inner")
     fetched = store(fetched.select("node", "group", "copies", "text").dropDuplicates(["node"]))
     fetched = lookup(fetched, cut, "group").fillna({"blocks": 1})
     tiled = fetched.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_portions
 from tillhouse.llm.convnet import ConvNet, embedding_rows, fit_convnet
-from tillhouse.llm.corpus import DOCUMENT_KEY, annotate, document_key, readable_text, store
+from tillhouse.llm.corpus import DOCUMENT_KEY, document_key, readable_text, store
 from tillhouse.operators.columns import union_all
+from tillhouse.operators.joins import lookup
 
 DEFAULT_THRESHOLD = 0.3
 _THRESHOLD_STEPS = 50
@@ -107,9 +108,10 @@ def calibrate_thresholds(
 
 def apply_thresholds(scored: DataFrame, thresholds: DataFrame, lang_col: str = "lang") -> DataFrame:
     """Give every row its language's `threshold`, or the default, and whether it is `rejected` for reaching that."""
-    joined = annotate(scored, {"language": _language(lang_col)}, thresholds)
+    packed = scored.select(F.struct("*").alias("row"), _language(lang_col).alias("language"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return joined.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
+    row = F.col("row").withField("threshold", threshold).withField("rejected", F.col("row.score") >= threshold)
+    return lookup(packed, thresholds, "language").select(row.alias("row")).select("row.*")
 
 
 def judge_toxicity(
