@@ -149,6 +149,18 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "n_links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
+# Without class_id and kept, which take a search through the links.
+SIMILAR_TEXT_LINKS_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '\S+') AS words FROM documents),
+grams AS (SELECT DISTINCT doc_id, unnest([words[n:n + 4] FOR n IN range(1, greatest(len(words) - 3, 2))]) AS gram
+          FROM texts),
+sets AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM grams),
+links AS (SELECT a.doc_id FROM sets a JOIN sets b USING (gram) GROUP BY a.doc_id, b.doc_id, a.size, b.size
+          HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*)))
+SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id
+"""
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of the document's id puts it into the fold; false if it has no id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
