@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import key_sample
+
 _BITS = 5
 
 
@@ -19,7 +21,8 @@ def interleaved(rows: DataFrame, first: Sequence[str], keys: Sequence[str], last
     kinds = dict(rows.dtypes)
     numbers = [f"bigint(conv(left({key}, 8), 16, 10))" if kinds[key] == "string" else key for key in keys]
     shares = ", ".join(str(bucket / 2**_BITS) for bucket in range(1, 2**_BITS))
-    quantiles = rows.selectExpr(*(f"percentile_approx({number}, array({shares}), 200)" for number in numbers)).first()
+    estimates = (f"percentile_approx({number}, array({shares}), 200)" for number in numbers)
+    quantiles = key_sample(rows, keys).selectExpr(*estimates).first()
 
     def bits(number: str, cuts: list[int], weight: int, mirrored: bool = False) -> str:
         """A binary search through the cuts that adds the bucket's Gray code, each bit at its place on the curve."""

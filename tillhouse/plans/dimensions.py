@@ -4,14 +4,13 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes
 from tillhouse.functions.parsing import readable_id
-from tillhouse.functions.text import ColumnOrName
 from tillhouse.lake import Lake
-from tillhouse.operators.columns import computed_once, record
+from tillhouse.operators.columns import computed_once
 from tillhouse.operators.merging import merge_by_key, missing_from, new_serial_members, relevant_keys, upsert_members
 from tillhouse.operators.picking import last_per_key
 from tillhouse.operators.skew import SAMPLE_RATE
@@ -92,46 +91,35 @@ def fill_calendar(lake: Lake, calendar: Calendar, now: datetime) -> None:
 
 
 def condense(raw: DataFrame) -> DataFrame:
-    """Reduce raw rows, in one pass, to a few of the same shape that have the same effect on all four dimensions.
+    """Reduce raw rows, in one pass and without a sort, to a few that have the same effect on all four dimensions.
 
-    These are the last describing row per product and retailer id as written, and each pair of location and channel.
-    Rows that have a `saleid` are a `key_sample` of that column, taken along the way.
+    These are the distinct descriptions of products and of retailers, and the pairs of location and channel. Their
+    `LOAD_ORDER` columns sort them by last occurrence. Rows with a `saleid` are a `key_sample`, taken along the way.
     """
     fields = ("productid", "productname", "brand", "category", "retailerid", "retailername", "location", "channel")
-
-    def part(applies: Column, kind: str, key: tuple[ColumnOrName, ...], *kept: str) -> Column:
-        row = {name: F.col(name) if name in kept else F.lit(None).cast("string") for name in (*fields, "saleid")}
-        return F.when(applies, record(key=F.array(*key, F.lit(kind)), row=record(**row)))
-
     is_sampled = F.pmod(F.xxhash64("src_pos"), F.lit(round(1 / SAMPLE_RATE))) == 0
-    parts = F.array(
-        part(F.isnotnull("productname"), "product", ("productid",), *fields[:4]),
-        part(F.isnotnull("retailername"), "retailer", ("retailerid",), *fields[4:6]),
-        part(F.lit(True), "place", fields[6:], *fields[6:]),
-        part(is_sampled, "sale", (F.col("src_pos").cast("string"),), "saleid"),
-    )
-    spread = raw.select(*LOAD_ORDER, F.inline(parts)).where(F.isnotnull("key"))
-    # The hash goes first because Spark's sort compares cached prefixes of the first column only.
-    latest = last_per_key(spread.withColumn("hash", F.xxhash64("key")), ["hash", "key"], LOAD_ORDER)
-    return materialize(latest.select("row.*", *LOAD_ORDER))
+    sampled = {name: F.when(is_sampled, F.col(name)) for name in ("saleid", "src_pos")}
+    # As one number, the load order's maximum can be kept in a hash table.
+    moment = F.expr(f"unix_micros(inserted_at)::decimal(18,0) * {2**64}BD + src_pos")
+    groups = [fields[:4], fields[4:6], fields[6:], tuple(sampled)]
+    distinct = raw.withColumns({"moment": moment, **sampled}).groupingSets(groups, *fields, *sampled)
+    return materialize(distinct.agg(F.max("moment").alias("inserted_at")))
 
 
 def refresh_dimensions(
     lake: Lake, raw: DataFrame, now: datetime, calendar: Calendar = DEFAULT_CALENDAR, in_place: bool = False
-) -> DataFrame:
-    """Store all five dimensions from one pass over the raw rows, and return what `condense` made of these.
+) -> None:
+    """Store all five dimensions. Each reads the rows, so `condense` them first.
 
     Repeating this adds no member and changes no id. With `in_place` only the products and retailers that the rows
     describe are written, which suits a small arrival; otherwise their tables are written anew.
     """
-    members = condense(raw)
     side_by_side(
         lake.spark,
-        *(partial(upsert, lake, members, now, in_place) for upsert in (upsert_products, upsert_retailers)),
-        *(partial(add, lake, members, now) for add in (add_locations, add_channels)),
+        *(partial(upsert, lake, raw, now, in_place) for upsert in (upsert_products, upsert_retailers)),
+        *(partial(add, lake, raw, now) for add in (add_locations, add_channels)),
         partial(fill_calendar, lake, calendar, now),
     )
-    return members
 
 
 def _upsert(table: KeyedTable, changes: DataFrame, now: datetime, in_place: bool) -> None:

@@ -91,10 +91,11 @@ def warehouse_restart(spark: SparkSession, snapshot: str) -> DataFrame:
     """Table sizes after a load that stops before its facts, after the retry, and after one more run."""
     raw, root = load(spark, snapshot, "raw_sales"), restore(spark, snapshot, *WAREHOUSE).root
     before, reports = table_sizes(Lake(spark, root)), []
-    for attempt, job in enumerate((dimensions.refresh_dimensions, load_warehouse, load_warehouse), 1):
+    attempts = [(dimensions.refresh_dimensions, dimensions.condense(raw)), (load_warehouse, raw), (load_warehouse, raw)]
+    for attempt, (job, rows) in enumerate(attempts, 1):
         # Opened afresh, so that an attempt knows only what is stored.
         lake = Lake(spark, root)
-        job(lake, raw, now=RUN_TIME)
+        job(lake, rows, now=RUN_TIME)
         reports.append(table_sizes(lake).withColumn("attempt", F.lit(attempt)))
     sizes = union_all([before.withColumn("attempt", F.lit(0)), *reports])
     added = F.col("row_count") - F.lag("row_count").over(Window.partitionBy("table_name").orderBy("attempt"))

@@ -20,6 +20,8 @@ _START_SETTINGS = {
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

@@ -18,12 +18,13 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, utc_date
 from tillhouse.operators.columns import conform, no_rows
 from tillhouse.schemas import Columns, ddl
+from tillhouse.session import observed
 from tillhouse.sources import files
 
 FILE = "_file"
@@ -127,7 +128,8 @@ class Table:
         """Add the rows and return them as stored. The rows of a repeated `epoch` are added only once."""
         if (earlier := self.appended_in(epoch)) is not None:
             return earlier
-        base, written = self._current(), self._write(rows)
+        base = self._current()
+        written = self._write(base, rows)
         if epoch:
             base.last_epochs[epoch.query_id] = {"number": epoch.number, "folders": written}
         if written:
@@ -147,7 +149,7 @@ class Table:
         `audit` sees the written rows before any reader does. If it raises, the table stays as it was.
         """
         base = self._current()
-        written = self._write(rows)
+        written = self._write(base, rows)
         if audit:
             audit(self._read(written))
         if written or base.number:
@@ -164,7 +166,7 @@ class Table:
         folder = F.regexp_extract(FILE, rf"(write=\w+(?:/{_MONTH}=[^/]+)?)/[^/]+\z", 1)
         touched = {row[0] for row in affected.select(FILE).distinct().select(folder).distinct().collect()}
         if touched:
-            written = self._write(change(self._read_all(sorted(touched))))
+            written = self._write(base, change(self._read_all(sorted(touched))))
             self._publish(base, kept=[name for name in base.folders if name not in touched], written=written)
 
     def compact(self) -> None:
@@ -205,7 +207,8 @@ class Table:
     def _day(self) -> Column:
         return F.col(self.by_month_of) if self.columns[self.by_month_of] == "date" else utc_date(self.by_month_of)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, base: _Version, rows: DataFrame) -> list[str]:
+        """Write the rows to new folders and return their names. The greatest serial is noted in `base`."""
         partitions = {_MONTH: "date"} if self.by_month_of else {}
         if partitions:
             rows = rows.withColumn(_MONTH, month_start(self._day()))
@@ -216,17 +219,18 @@ class Table:
                 # A layout looks at the rows before it orders them, and they should be computed only once.
                 cleanup.callback(rows.persist().unpersist)
                 rows = self.layout(rows, list(partitions))
+            if self.serial:
+                rows = rows.observe(greatest := Observation(), F.max(self.serial).alias("serial"))
             rows.write.partitionBy(*partitions).parquet(f"{self.path}/data/{write}")
+        if self.serial:
+            base.last_serial = max(base.last_serial, observed(greatest).get("serial", 0))
         if not partitions:
             return [write]
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
         return sorted(f"{write}/{name}" for name in names if name.startswith(f"{_MONTH}="))
 
     def _publish(self, base: _Version, kept: list[str], written: list[str]) -> None:
-        last_serial = base.last_serial
-        if self.serial and written:
-            last_serial = max(last_serial, self._read(written).agg(F.max(self.serial)).first()[0] or 0)
-        version = _Version(base.number + 1, kept + written, last_serial, base.last_epochs)
+        version = _Version(base.number + 1, kept + written, base.last_serial, base.last_epochs)
         files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
 
