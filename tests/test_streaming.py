@@ -62,14 +62,17 @@ def test_a_backlog_is_worked_off_in_portions_of_whole_files(lake, inbox, deliver
     assert sorted(map(int, values_of(lake.raw.read(), "saleid"))) == list(range(30))
 
 
-def test_files_in_one_folder_are_deliveries_of_their_own_whenever_they_arrive(lake, inbox, deliver, caplog):
+def test_pieces_are_refused_and_the_first_line_of_a_file_without_header_is_kept(lake, inbox, deliver, caplog):
     (inbox / "source_file=big.csv").mkdir()
     deliver("source_file=big.csv/part-0.txt", [line(saleid=1), line(saleid=2)])
     watch_inbox(lake, str(inbox)).awaitTermination()
-    (inbox / "source_file=big.csv/part-1.txt").write_text(f"{line(saleid=3)}\n{line(saleid=4)}\n")
+    assert "not loaded" in caplog.text and "part-0.txt" in caplog.text
+
+    for name in ("source_file=big.csv/part-1.txt", "bare.csv"):
+        (inbox / name).write_text(f"{line(saleid=3)}\n{line(saleid=4)}\n")
     watch_inbox(lake, str(inbox), quarantine=True).awaitTermination()
-    assert "such as source_file=big.csv/part-1.txt, have an unusual header" in caplog.text
-    assert values_of(lake.raw.read(), "saleid") == ["1", "2", "4"]
+    assert "part-1.txt" in caplog.text and "such as bare.csv, have an unusual header" in caplog.text
+    assert rows_of(lake.raw.read(), "source_file", "saleid") == [("bare.csv", "4")]
     assert rows_of(lake.quarantine.read(), "line_no", "outcome", "bad_line") == [(1, "header", line(saleid=3))]
 
 

@@ -2,8 +2,9 @@
 
 A delivery is one UTF-8 file of any size whose first line is a header, named by its path within the inbox. As
 everywhere in Spark, empty files and names that start with a dot or an underscore are passed over, which lets
-senders upload under such a name and then rename; `report_passed_over` tells which names these are. A name that
-Spark would pass over or misread can still be delivered, spelled as `file_name` does.
+senders upload under such a name and then rename; `report_passed_over` tells which names these are. It also
+names the pieces in a folder `source_file=<name>`, as Spark's `partitionBy` writes them, which are refused because
+all but one lack the header. A name that Spark would pass over or misread can be spelled as `file_name` does.
 """
 
 import logging
@@ -27,7 +28,8 @@ from tillhouse.sources.scratch import freeze, materialize
 
 log = logging.getLogger(__name__)
 
-_HIDDEN_NAME = re.compile(r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$")
+_PIECE = "/source_file=[^/]+/[^/]+$"
+_PASSED_OVER = re.compile(rf"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)$|{_PIECE}")
 _SPLIT = ["file_path", "split_start"]
 _ESCAPED_PREFIX, _ESCAPED_SUFFIX = "source_file=", ".txt"
 _NEEDS_ESCAPING = rf"^[_.]|^{_ESCAPED_PREFIX}|[:\\\p{{Cntrl}}]|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_)\z"
@@ -41,7 +43,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, inbox: str) -> DataFr
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(f"no input at {inbox}") from None
-    return lines.select(
+    return lines.where(~F.col("_metadata.file_path").rlike(_PIECE)).select(
         "_metadata.file_path",
         "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -72,10 +74,10 @@ def report_passed_over(spark: SparkSession, inbox: str) -> list[str]:
     if files.is_folder(spark, level):
         level += "/*"
     while found := files.matching_paths(spark, level):
-        hidden += [path for path in found if _HIDDEN_NAME.search(path)]
+        hidden += [path for path in found if _PASSED_OVER.search(path)]
         level += "/*"
     if hidden:
-        log.warning("%d paths are passed over for their names: %s", len(hidden), ", ".join(hidden))
+        log.warning("%d paths are passed over for their names and not loaded: %s", len(hidden), ", ".join(hidden))
     return hidden
 
 

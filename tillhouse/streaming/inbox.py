@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.lake import Lake
-from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, refresh_dimensions
+from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, condense, refresh_dimensions
 from tillhouse.plans.ingest import ingest_rows
 from tillhouse.plans.screening import Cleaning
-from tillhouse.plans.warehouse import insert_facts
+from tillhouse.plans.warehouse import insert_facts, unstored_sales
 from tillhouse.session import clock
 from tillhouse.sources.archive import archive_files, require_outside
 from tillhouse.sources.deliveries import report_passed_over, rows_of_files, scan_lines
@@ -45,11 +45,13 @@ def watch_inbox(
 
     def load_arrival(lines: DataFrame, epoch: Epoch) -> None:
         now = clock()
+        if every:
+            report_passed_over(lake.spark, inbox)
         rows = rows_of_files(lines, inbox, by_header, odd_headers=quarantine)
         arrival, _ = ingest_rows(lake, rows, cleaning=Cleaning.ALWAYS, quarantine=quarantine, now=now, epoch=epoch)
         if warehouse:
-            refresh_dimensions(lake, arrival, now, calendar, in_place=True)
-            insert_facts(lake, arrival.dropna(subset=["productname", "retailername"]), now)
+            refresh_dimensions(lake, condense(arrival), now, calendar, in_place=True)
+            insert_facts(lake, unstored_sales(lake, arrival.dropna(subset=["productname", "retailername"])), now)
         if archive:
             archive_files(lines, inbox, archive, run_date or now.date())
 
