@@ -74,8 +74,8 @@ def matrix_of(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
 
 
 def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Slices of whole texts, each of about `limit` bytes or one long text, to bound a task's working memory."""
-    bounds = run_bounds(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // limit)
+    """Slices of whole texts, which exceed `limit` bytes by one text at most, to bound a task's working memory."""
+    bounds = run_bounds(bounds_of(pc.binary_length(texts).to_numpy())[:-1] // limit)
     return map(slice, bounds[:-1], bounds[1:])
 
 

@@ -12,6 +12,7 @@ from tillhouse.sources.scratch import materialize
 
 DOCUMENT_KEY = ("place", "variant")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_PLACE = 2**63 - 1
 _MAX_SIEVE_WORDS = 1 << 21
 
@@ -50,6 +51,17 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python 8 MB at a time, unless it has chosen a size itself.
+
+    Spark's 64 MB are held several times over, outside the heap. The setting has to stay, since it is read only
+    when a result is computed.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, "8m")
+    return docs
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name that the rows do not have."""
     taken = {column.lower() for column in rows.columns}
@@ -74,7 +86,7 @@ def annotate(docs: DataFrame, keys: Mapping[str, Column], table: DataFrame, how:
     """
     spare = {name: spare_name(docs, name) for name in keys}
     added = [name for name in table.columns if name not in keys]
-    maybe, others = _sieve(docs, keys["place"], table)
+    maybe, others = sieve(docs, keys["place"], table.select("place"))
     keyed = maybe.withColumns({spare[name]: value for name, value in keys.items()}).drop(*added)
     joined = keyed.join(table.withColumnsRenamed(spare).hint("merge"), list(spare.values()), how).drop(*spare.values())
     if how in ("inner", "left_semi"):
@@ -82,16 +94,19 @@ def annotate(docs: DataFrame, keys: Mapping[str, Column], table: DataFrame, how:
     return joined.union(others.drop(*added).withColumns(dict.fromkeys(added, F.lit(None))))
 
 
-def _sieve(docs: DataFrame, place: Column, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents whose place may be in the table, and those whose place is not."""
-    count = table.count()
+def sieve(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored, one-column list, and those whose key is not. No row is shuffled.
+
+    The list is broadcast as a bitmap of bounded size. If it would fill that, every row may be in it.
+    """
+    count = listed.count()
     if count > 16 * _MAX_SIEVE_WORDS:
-        return docs, docs.limit(0)
-    words, word, bits = min(count // 4 + 1, _MAX_SIEVE_WORDS), spare_name(docs, "word"), spare_name(docs, "bits")
-    bitmap = table.groupBy(F.pmod(F.xxhash64("place"), F.lit(words)).alias(word))
-    bitmap = bitmap.agg(F.expr("bit_or(shiftleft(1L, pmod(hash(place), 64)))").alias(bits))
-    joined = docs.join(F.broadcast(bitmap), F.pmod(F.xxhash64(place), F.lit(words)) == F.col(word), "left")
-    is_set = F.getbit(bits, F.pmod(F.hash(place), F.lit(64))).eqNullSafe(1)
+        return rows, rows.limit(0)
+    words, word, bits = min(count // 4 + 1, _MAX_SIEVE_WORDS), spare_name(rows, "word"), spare_name(rows, "bits")
+    bitmap = listed.toDF("key").groupBy(F.pmod(F.xxhash64("key"), F.lit(words)).alias(word))
+    bitmap = bitmap.agg(F.expr("bit_or(shiftleft(1L, pmod(hash(key), 64)))").alias(bits))
+    joined = rows.join(F.broadcast(bitmap), F.pmod(F.xxhash64(key), F.lit(words)) == F.col(word), "left")
+    is_set = F.getbit(bits, F.pmod(F.hash(key), F.lit(64))).eqNullSafe(1)
     return joined.where(is_set).drop(word, bits), joined.where(~is_set).drop(word, bits)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, in_portions, list_array, owners_of, run_bounds, struct_array
-from tillhouse.llm.corpus import readable_text, with_fields
+from tillhouse.llm.corpus import in_small_batches, readable_text, with_fields
 from tillhouse.llm.words import Words
 
 UNDETERMINED = "und"
@@ -96,7 +96,8 @@ def train_language_model(
 
     A language takes 256 KB whatever the corpus's size, and more than `max_languages` are refused.
     """
-    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), readable_text(text_col).alias("text")).dropna()
+    labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), readable_text(text_col).alias("text"))
+    labelled = labelled.dropna(subset="lang")
     names = sorted(row.lang for row in labelled.select("lang").distinct().limit(max_languages + 1).collect())
     if len(names) > max_languages:
         raise ValueError(f"the column {lang_col} holds more than {max_languages} languages")
@@ -113,7 +114,7 @@ def train_language_model(
             seen = np.flatnonzero(total)
             yield pa.record_batch({"number": np.full(len(seen), number), "feature": seen, "count": total[seen]})
 
-    per_task = labelled.mapInArrow(count, "number long, feature long, count long")
+    per_task = in_small_batches(labelled).mapInArrow(count, "number long, feature long, count long")
     summed = per_task.groupBy("number", "feature").sum("count")
     number, feature, total = (column.to_numpy() for column in summed.toArrow().columns)
     counts = np.zeros((len(names), _GRAMS + len(_SCRIPTS)))
@@ -145,7 +146,7 @@ def identify_languages(
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_identify(texts, model, switch_penalty) for texts in in_portions(batches, _PORTION_BYTES))
 
-    return with_fields(docs, identify(readable_text(text_col) if model.languages else F.lit("")))
+    return with_fields(in_small_batches(docs), identify(readable_text(text_col) if model.languages else F.lit("")))
 
 
 def viterbi(scores: np.ndarray, bounds: np.ndarray, switch_penalty: float) -> np.ndarray:

@@ -27,7 +27,7 @@ from tillhouse.llm.arrays import (
     struct_array,
     sums_between,
 )
-from tillhouse.llm.corpus import readable_text, with_fields
+from tillhouse.llm.corpus import in_small_batches, readable_text, with_fields
 from tillhouse.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel
 from tillhouse.llm.words import WordMemo
 
@@ -57,7 +57,7 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2, text_col:
             ids, parity = _by_word(texts, memo) if by_word else encode_each(texts.to_pylist()).flatten()
             yield struct_array(ids=ids, parity=parity, round_trip=pc.equal(decoder.decode(ids), texts))
 
-    return with_fields(docs, encode(readable_text(text_col)))
+    return with_fields(in_small_batches(docs), encode(readable_text(text_col)))
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
@@ -75,7 +75,7 @@ def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "ids", text_c
             for some in (ids[start:end] for start, end in zip(bounds, bounds[1:])):
                 yield pc.if_else(some.is_valid(), decoder.decode(some), None)
 
-    return rows.withColumn(text_col, decode(F.col(ids_col).cast("array<long>")))
+    return in_small_batches(rows).withColumn(text_col, decode(F.col(ids_col).cast("array<long>")))
 
 
 def _checked_encoder(backend: str, proto: bytes, threads: int) -> Callable[[list[str]], pa.StructArray]:

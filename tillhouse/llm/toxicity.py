@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_portions
 from tillhouse.llm.convnet import ConvNet, embedding_rows, fit_convnet
-from tillhouse.llm.corpus import DOCUMENT_KEY, document_key, readable_text, store
+from tillhouse.llm.corpus import DOCUMENT_KEY, document_key, in_small_batches, readable_text, store
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.joins import lookup
 
@@ -82,7 +82,7 @@ def score_toxicity(docs: DataFrame, net: ConvNet, text_col: str = "text") -> Dat
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (pa.array(net.probabilities(*embedding_rows(texts))) for texts in in_portions(batches, 1 << 18))
 
-    return docs.withColumn("score", score(readable_text(text_col)))
+    return in_small_batches(docs).withColumn("score", score(readable_text(text_col)))
 
 
 def calibrate_thresholds(

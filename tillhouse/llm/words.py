@@ -60,7 +60,7 @@ class WordMemo:
     beyond `capacity` bytes.
     """
 
-    _WORDS_PER_CALL = 20_000
+    _WORDS_PER_CALL = 10_000
 
     def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = 16 << 20):
         self._compute, self._capacity = compute, capacity
