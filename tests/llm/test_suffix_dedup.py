@@ -53,6 +53,13 @@ def test_equals_brute_force(spark, width, bucket_limit):
         assert outcome(remove_repeats(documents(spark, rows), width, bucket_limit)) == by_brute_force(rows, width)
 
 
+def test_periodic_texts_equal_brute_force(spark):
+    rows = [(n, prose(n, 20)[: n % 70 + 1] * (n % 11 + 300 // (n % 70 + 1)) + prose(n, n % 9)) for n in range(300)]
+    rows += [(300, "z" * 400_000 + "!" + "z" * 150), (301, "z" * 100)]
+    rows += [(302, ("q" * 60 + "r") * 3 + ("q" * 60 + "s") * 4)]
+    assert outcome(remove_repeats(documents(spark, rows))) == by_brute_force(rows, 100)
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text, shared = prose(1, 50), prose(2, 50)
     rows = [(None, text), (7, text), (7, text), (8, f"{shared}!"), (8, f"{shared}?")]

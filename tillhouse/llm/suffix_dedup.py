@@ -12,7 +12,8 @@ To spread that over a cluster without shuffling a row per byte:
 3. The other fragments are cut out and sent to their anchor's task, which sorts their suffixes. Under an anchor with
    too many fragments, copies are merged and the rest divided by longer anchors, until each part fits a task.
 
-Hashes only decide where bytes are compared, so the result is exact.
+Copies of whole texts are set aside beforehand by their SHA-256. Otherwise hashes only decide where bytes are
+compared, so the result is exact.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, bytes_of, owners_of, portions, ranges, run_bounds, scramble, whole_groups
-from tillhouse.llm.corpus import DOCUMENT_KEY, annotate, document_key, let, store, text_or_empty
+from tillhouse.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    owners_of,
+    portions,
+    ranges,
+    run_bounds,
+    scramble,
+    sums_between,
+    whole_groups,
+)
+from tillhouse.llm.corpus import (
+    DOCUMENT_KEY,
+    annotate,
+    digest_of,
+    document_key,
+    in_small_batches,
+    let,
+    store,
+    text_or_empty,
+)
 from tillhouse.operators.columns import record, union_all
 from tillhouse.operators.joins import lookup
 
@@ -33,6 +53,7 @@ _Q = 8
 _REACHES = (64, 8, 1)
 _SCAN_BYTES = 1 << 15
 _CROWD_IN_PORTION = 16
+_NO_LEAD = -1
 
 
 def remove_repeats(
@@ -52,17 +73,19 @@ def remove_repeats(
     if min_bytes < _Q or bucket_limit < 1:
         raise ValueError(f"min_bytes must be at least {_Q}, and bucket_limit at least 1")
     key, data = document_key(id_col, text_col), text_or_empty(text_col).cast("binary")
-    texts = docs.select(*(value.alias(name) for name, value in key.items()), data.alias("data"))
+    texts = in_small_batches(docs).select(*(value.alias(name) for name, value in key.items()), data.alias("data"))
     reaches = [reach for reach in _REACHES if reach <= min(2 * min_bytes / 3, min_bytes - _Q + 1)]
 
-    suspects = store(_suspect_windows(texts, min_bytes, reaches[0], bucket_limit))
+    copies = store(_later_copies(texts, min_bytes))
+    originals = _joined(texts, copies.select(*DOCUMENT_KEY), "left_anti")
+    suspects = store(_suspect_windows(originals, min_bytes, reaches[0], bucket_limit))
     fragments = _in_small_buckets(store(_cut_fragments(texts, suspects, min_bytes)), min_bytes, reaches, bucket_limit)
     firsts = (
         fragments.repartition("bucket")
         .sortWithinPartitions("bucket", *DOCUMENT_KEY, "start")
         .mapInArrow(partial(_first_windows, width=min_bytes), "place long, variant long, start long, end long")
     )
-    spans = store(_removed_spans(suspects.select(*DOCUMENT_KEY, F.inline("runs")), firsts, min_bytes))
+    spans = store(_removed_spans(suspects.select(*DOCUMENT_KEY, F.inline("runs")), firsts, min_bytes).union(copies))
 
     marked = annotate(docs, key, spans).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
     return marked.withColumn("kept_bytes", let(data, partial(_between, spans=F.col("removed_spans"))))
@@ -92,11 +115,24 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
         suffixes, keys, sorted_to = suffixes[order], keys[order], sorted_to + offset
 
 
+def _joined(texts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    return annotate(texts, {name: F.col(name) for name in DOCUMENT_KEY}, table, how)
+
+
+def _later_copies(texts: DataFrame, width: int) -> DataFrame:
+    """The documents that go whole because an earlier one has the same text, with that as their `removed_spans`."""
+    digests = texts.select(*DOCUMENT_KEY, digest_of(F.col("data")).alias("digest"), F.length("data").alias("end"))
+    digests = store(digests.where(F.col("end") >= width))
+    repeated = digests.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    later = lookup(digests, store(repeated.where("n > 1")), "digest", "inner").where("place > first")
+    return later.select(*DOCUMENT_KEY, F.array(record(start=F.lit(0), end="end")).alias("removed_spans"))
+
+
 def _suspect_windows(texts: DataFrame, width: int, reach: int, limit: int) -> DataFrame:
     """Per document, the `runs` of windows (`start` to `end`) whose `anchor` occurs more than once."""
     anchors = texts.mapInArrow(
         partial(_anchor_rows, width=width, reach=reach),
-        "bucket long, salt long, crowded boolean, place long, variant long, anchor int, lead tinyint, windows tinyint",
+        "bucket long, salt long, crowded boolean, place long, variant long, anchor int, lead int, windows int",
     )
     bucket = Window.partitionBy("bucket", "salt")
     count = F.count("*").over(bucket)
@@ -107,7 +143,11 @@ def _suspect_windows(texts: DataFrame, width: int, reach: int, limit: int) -> Da
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """A row per fragment. If an anchor is frequent even here, one row tells its task so and the others are salted."""
+    """A row per fragment. If an anchor is frequent even here, one row tells its task so and the others are salted.
+
+    Periodic text has a fragment per period, as many as one per byte. Those that merely echo the one before are
+    repeats for certain, and are merged into one row that has no anchor of its own.
+    """
     for docs in (batch[portion] for batch in batches for portion in portions(batch["data"], 4 << 20)):
         data, bounds = bytes_of(docs["data"])
         if len(data) < width:
@@ -118,6 +158,12 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> I
         inside = windows > 0
         starts, anchors, hashes, doc, windows = (each[inside] for each in (starts, anchors, hashes, doc, windows))
 
+        is_echo = _echoes(data, starts, windows, hashes, width)
+        merged = np.flatnonzero(~(is_echo & np.roll(is_echo, 1)))
+        windows = sums_between(windows, np.append(merged, len(windows)))
+        starts, anchors, hashes, doc, is_echo = (each[merged] for each in (starts, anchors, hashes, doc, is_echo))
+        anchors[is_echo] = starts[is_echo] + _NO_LEAD
+
         _, first, number, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         crowded, place = counts[number] >= _CROWD_IN_PORTION, docs["place"].to_numpy()[doc]
         salt = np.where(crowded, (place ^ starts) | 1, 0)
@@ -130,12 +176,24 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], width: int, reach: int) -> I
                 "place": place,
                 "variant": docs["variant"].to_numpy()[doc],
                 "anchor": (anchors - bounds[doc]).astype(np.int32),
-                "lead": (anchors - starts).astype(np.int8),
-                "windows": windows.astype(np.int8),
+                "lead": (anchors - starts).astype(np.int32),
+                "windows": windows.astype(np.int32),
             }
         )
 
 
+def _echoes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+    """Whether each fragment has the very bytes of the one that it follows directly."""
+    is_echo = np.zeros(len(starts), bool)
+    is_echo[1:] = (hashes[1:] == hashes[:-1]) & (windows[1:] == windows[:-1]) & (np.diff(starts) == windows[1:])
+    for period in np.unique(windows[is_echo]):
+        rows = np.flatnonzero(is_echo & (windows == period))
+        first, end, length = starts[rows[0]], starts[rows[-1]] + period + width - 1, period + width - 1
+        differences = bounds_of(data[first:end] != data[first - period : end - period])
+        is_echo[rows] = differences[starts[rows] - first] == differences[starts[rows] - first + length]
+    return is_echo
+
+
 def _anchor_runs(data: np.ndarray, bounds: np.ndarray, width: int, reach: int) -> list[np.ndarray]:
     """The windows at which a document starts or the anchor changes, with the anchor's position and hash."""
     length, found, previous = width - reach + 1, [], -1
@@ -164,8 +222,9 @@ def _cut_fragments(texts: DataFrame, suspects: DataFrame, width: int) -> DataFra
         return record(bucket=run.bucket, crowded=run.crowded, start=run.start, lead=run.anchor - run.start, data=text)
 
     # In text order, overlapping fragments lie side by side and compress well.
-    cut = let(F.col("data"), lambda data: F.transform(F.sort_array("runs"), lambda run: fragment(run, data)))
-    return texts.join(suspects, list(DOCUMENT_KEY)).select(*DOCUMENT_KEY, F.inline(cut))
+    runs = F.sort_array(F.filter("runs", lambda run: run.anchor - run.start != _NO_LEAD))
+    cut = let(F.col("data"), lambda data: F.transform(runs, lambda run: fragment(run, data)))
+    return _joined(texts, suspects, "inner").select(*DOCUMENT_KEY, F.inline(cut))
 
 
 def _in_small_buckets(fragments: DataFrame, width: int, reaches: list[int], limit: int) -> DataFrame:
