@@ -33,11 +33,20 @@ from tillhouse.llm.arrays import (
     struct_array,
     whole_groups,
 )
-from tillhouse.llm.corpus import annotate, digest_of, label_groups, place_of, readable_text, store
+from tillhouse.llm.corpus import (
+    annotate,
+    digest_of,
+    in_small_batches,
+    label_groups,
+    place_of,
+    readable_text,
+    sieve,
+    store,
+)
 from tillhouse.llm.words import Words
 from tillhouse.operators.columns import union_all
 from tillhouse.operators.components import component_roots, merge_roots
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.skew import shuffle_partitions
 
 _TOKENS = 128
@@ -90,16 +99,20 @@ def similar_documents(
     columns of the input are ignored.
     """
     paths = _Paths(threshold, target_recall)
-    texts = docs.select(F.col(id_col).alias("id"), readable_text(text_col).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), readable_text(text_col).alias("text"))
     sketch = _sketcher(n, paths.runs)("text").alias("sketch")
-    rows = texts.select("id", digest_of(F.col("text")).alias("digest"), sketch).select("id", "digest", "sketch.*")
+    rows = texts.select("id", digest_of(F.col("text")).alias("digest"), sketch)
     rows = store(rows.withColumn("node", F.monotonically_increasing_id()))
-    merged = {"node": F.min("node"), "first_id": F.min("id"), "copies": F.count("*"), "size": F.min("size")}
-    nodes = store(rows.groupBy("digest").agg(*(value.alias(name) for name, value in merged.items())))
+    merged = {"node": F.min("node"), "first_id": F.min("id"), "copies": F.count("*"), "sketch": F.first("sketch")}
+    sets = store(rows.groupBy("digest").agg(*(value.alias(name) for name, value in merged.items())))
+    nodes = sets.select("node", "digest", "first_id", "copies", "sketch.size")
 
-    ties = _follow_paths(rows.join(nodes.select("node"), "node", "left_semi"), paths, bucket_limit)
-    findings = store(_compare_within_groups(texts, nodes, component_roots(ties), n, threshold))
-    classes = store(label_groups(nodes, findings).where("n_links > 0").select("digest", "root", "group_id", "n_links"))
+    ties = component_roots(_follow_paths(sets.select("node", "sketch.*"), paths, bucket_limit))
+    members = ties.select(F.explode(F.array("child", "parent")).alias("node"), F.col("parent").alias("group"))
+    members = store(members.distinct().join(nodes.hint("merge"), "node"))
+    findings = store(_compare_within_groups(texts, members, n, threshold))
+    involved = members.drop("group").union(nodes.where("copies > 1")).dropDuplicates(["node"])
+    classes = store(label_groups(involved, findings).select("digest", "root", "group_id", "n_links"))
     return lookup(rows.select("id", "node", "digest"), classes, "digest").select(
         F.col("id").alias(id_col),
         F.coalesce("group_id", "id").alias("class_id"),
@@ -175,7 +188,7 @@ def _follow_paths(sets: DataFrame, paths: _Paths, limit: int) -> DataFrame:
     A bucket beyond a task's `limit` is split here by shuffling. If it is dense it becomes a candidate group instead.
     """
     starts = _with_company(sets.select("node", F.explode("roots").alias("bucket")))
-    buckets = store(starts.join(sets.select("node", "tokens"), "node"))
+    buckets = store(starts.join(sets.select("node", "tokens").hint("merge"), "node"))
     small, ties = [], []
     while True:
         small.append(buckets.where(F.col("count") <= limit))
@@ -193,14 +206,17 @@ def _follow_paths(sets: DataFrame, paths: _Paths, limit: int) -> DataFrame:
 
 
 def _with_company(rows: DataFrame) -> DataFrame:
-    """The rows that are not alone in their bucket, with its `count`."""
-    return lookup(rows, store(rows.groupBy("bucket").count().where("count > 1")), "bucket", "inner")
+    """The rows that are not alone in their bucket, with its `count`. Most are alone, and are sieved out early."""
+    shared = store(rows.groupBy("bucket").count().where("count > 1"))
+    likely = rows if fits_broadcast(shared) else sieve(rows, F.col("bucket"), shared.select("bucket"))[0]
+    return lookup(likely, shared, "bucket", "inner")
 
 
 def _dense_buckets(rows: DataFrame, dense: float) -> DataFrame:
     """The buckets in which two sets share a token with at least the given chance, with their least node as `root`."""
     number = F.explode(F.sequence(F.lit(0), F.lit(_PROBED_TOKENS - 1))).alias("number")
-    tokens = rows.select("bucket", "node", "tokens", number).groupBy("bucket", "number", _token(F.col("number")))
+    token = _token((F.pmod("bucket", F.lit(_TOKENS)) + F.col("number")) % _TOKENS)
+    tokens = rows.select("bucket", "node", "tokens", number).groupBy("bucket", "number", token)
     shared = tokens.agg(F.count("*").cast("double").alias("sets"), F.min("node").alias("root"))
     size = F.sum("sets") / _PROBED_TOKENS
     chance = F.sum(F.col("sets") * (F.col("sets") - 1)) / (_PROBED_TOKENS * size * (size - 1))
@@ -249,10 +265,8 @@ def _candidates(
                 yield from _candidates(tokens, rest[order], children[order], paths)
 
 
-def _compare_within_groups(texts: DataFrame, nodes: DataFrame, ties: DataFrame, n: int, threshold: float) -> DataFrame:
+def _compare_within_groups(texts: DataFrame, members: DataFrame, n: int, threshold: float) -> DataFrame:
     """The findings for `label_groups`. A large group is cut into blocks, and each pair of its blocks is a tile."""
-    members = ties.select(F.explode(F.array("child", "parent")).alias("node"), F.col("parent").alias("group"))
-    members = store(members.distinct().join(nodes, "node"))
     count, (fewest, most) = F.count("*"), _BLOCK_DOCS
     to_fill_cluster = F.least(count / fewest, F.lit(math.sqrt(2 * shuffle_partitions(texts.sparkSession))))
     blocks = F.ceil(F.greatest(count / most, F.sum("size") / _BLOCK_SHINGLES, to_fill_cluster))
