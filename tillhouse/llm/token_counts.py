@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bytes_of, in_portions, sums_between
-from tillhouse.llm.corpus import annotate, digest_of, place_of, readable_text, store
+from tillhouse.llm.corpus import annotate, digest_of, in_small_batches, place_of, readable_text, store
 from tillhouse.llm.words import WordMemo
 from tillhouse.operators.joins import lookup
 from tillhouse.sources import files
@@ -50,7 +50,7 @@ def count_tokens(
     """
     spark, counter = docs.sparkSession, _Counter(tokenizer_file)
     text = normalise(readable_text(text_col)) if normalise else readable_text(text_col)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     holder = {"digest": digest_of(F.col("text")), "place": place_of("id")}
     rows = store(texts.select("id", holder["digest"].alias("digest"), F.octet_length("text").alias("n_bytes")))
 
@@ -61,7 +61,7 @@ def count_tokens(
 
     misses = store(distinct.where(F.isnull("n_tokens")).select(*holder))
     if not misses.isEmpty():
-        wanted = annotate(texts, holder, misses, "left_semi").withColumns(holder)
+        wanted = _holders(texts, holder, rows, misses).withColumns(holder)
         fresh = store(wanted.select("digest", counter.column("text").alias("n_tokens")).distinct())
         fresh.write.mode("append").parquet(folder)
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
@@ -69,6 +69,13 @@ def count_tokens(
     return found.select(F.col("id").alias(id_col), F.col("n_bytes").cast("long"), "n_tokens", "cached")
 
 
+def _holders(texts: DataFrame, key: dict[str, Column], rows: DataFrame, misses: DataFrame) -> DataFrame:
+    """The texts that hold the misses. Only listed texts are shuffled, so if most are misses, the others are listed."""
+    if 2 * misses.count() <= rows.count():
+        return annotate(texts, key, misses, "left_semi")
+    return annotate(texts, key, store(rows.select("digest", key["place"].alias("place")).subtract(misses)), "left_anti")
+
+
 def _stored_counts(spark: SparkSession, folder: str) -> DataFrame:
     paths = [folder] if files.is_folder(spark, folder) else []
     return spark.read.schema("digest binary, n_tokens long").parquet(*paths).distinct()
