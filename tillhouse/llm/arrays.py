@@ -80,7 +80,10 @@ def portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
 
 
 def in_portions(batches: Iterable[pa.Array], limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
-    return (texts[portion] for texts in batches for portion in portions(texts, limit))
+    """The `portions` of each batch. Python workers live on, so what Arrow freed after a batch is given back."""
+    for texts in batches:
+        yield from (texts[portion] for portion in portions(texts, limit))
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

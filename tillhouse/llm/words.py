@@ -84,6 +84,7 @@ class WordMemo:
         places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
+        pa.default_memory_pool().release_unused()
         calls = range(0, len(new), self._WORDS_PER_CALL)
         computed = [self._compute(new[first : first + self._WORDS_PER_CALL].to_pylist()) for first in calls]
         self._words, self._values = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._values, *computed])
