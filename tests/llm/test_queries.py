@@ -1,6 +1,7 @@
 """The queries and the pipeline on recorded tables, on odd rows and on empty tables."""
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import duckdb
 import pyarrow as pa
@@ -45,6 +46,18 @@ def test_mixing_and_line_dedup_run_no_python(spark, small_snapshot, query):
     assert not [step for step in ("Python", "InArrow", "InPandas") if step in "".join(plans)]
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("query", [queries.repeated_lines, queries.repeated_passages, queries.similar_texts])
+def test_deduplication_survives_the_loss_of_shuffle_files(spark, small_snapshot, query):
+    shuffle_files = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    with ThreadPoolExecutor(1) as pool:
+        disturbed, pause = pool.submit(lambda: rows_of(query(spark, small_snapshot))), 0.2
+        while wait([disturbed], timeout=pause).not_done:
+            shuffle_files.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.1
+    assert disturbed.result() == rows_of(query(spark, small_snapshot))
+
+
 def test_held_out_languages_are_recognised(spark, snapshot):
     truth = dict(stated("SELECT doc_id, lang FROM documents", snapshot))
     found = rows_of(queries.language_labels(spark, snapshot).where("held_out"), "doc_id", "lang_pred")
