@@ -9,6 +9,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import AS_IF_LARGE, ordered, rows_of
+from tillhouse.llm import jaccard_join
 from tillhouse.llm.jaccard_join import drop_near_duplicates, similar_documents
 from tillhouse.session import settings
 
@@ -47,6 +48,22 @@ def test_equals_brute_force_with_hot_groups_and_a_common_passage(spark, bucket_l
         assert outcome(documents(spark, rows), bucket_limit=bucket_limit) == by_brute_force(rows)
 
 
+def test_close_copies_are_counted_without_being_compared_with_each_other(spark, monkeypatch):
+    compared, compare_tiles = spark.sparkContext.accumulator(0), jaccard_join._compare_tiles
+
+    def counting(batches, **options):
+        batches = list(batches)
+        compared.add(sum(map(len, batches)))
+        return compare_tiles(batches, **options)
+
+    monkeypatch.setattr(jaccard_join, "_compare_tiles", counting)
+    close = [(n, f"{numbered(0, 104)} end{n % 6_000}") for n in range(6_500)]
+    outer = [(7_000, numbered(0, 85)), (7_001, numbered(0, 84))]
+    expected = [*((n, 0, 6_500) for n, _ in close), (7_000, 0, 6_501), (7_001, 0, 1)]
+    assert outcome(documents(spark, close + outer)) == expected
+    assert 6_000 < compared.value < 6_100
+
+
 def test_other_lengths_and_thresholds(spark):
     rows = [(n, edited(prose(n % 20, 40), n, n % 9)) for n in range(200)]
     assert outcome(documents(spark, rows), n=2, threshold=0.55) == by_brute_force(rows, 2, 0.55)

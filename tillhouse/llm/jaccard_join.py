@@ -7,7 +7,8 @@ sets of small buckets by brute force on their tokens. Runs are repeated until th
 
 The pairs that pass are never listed. They only tie documents into candidate groups, within which the true
 similarities are computed tile by tile and reduced to a count and a root per document. Identical texts are merged
-first and cost nothing; a group of m different near copies costs m² comparisons, spread over the cluster.
+first and cost nothing. In a large group, the texts close to its centre are linked to each other by the triangle
+inequality, at one comparison each. Only the others are compared with the whole group, spread over the cluster.
 """
 
 import math
@@ -54,6 +55,7 @@ _SMALL_BUCKET = 64
 _PROBED_TOKENS = 16
 _BLOCK_DOCS = (128, 1_024)
 _BLOCK_SHINGLES = 500_000
+_CENTRE_TEXTS = 7
 _CELLS_AT_ONCE = 4_000_000
 
 
@@ -266,44 +268,105 @@ def _candidates(
 
 
 def _compare_within_groups(texts: DataFrame, members: DataFrame, n: int, threshold: float) -> DataFrame:
-    """The findings for `label_groups`. A large group is cut into blocks, and each pair of its blocks is a tile."""
-    count, (fewest, most) = F.count("*"), _BLOCK_DOCS
-    to_fill_cluster = F.least(count / fewest, F.lit(math.sqrt(2 * shuffle_partitions(texts.sparkSession))))
-    blocks = F.ceil(F.greatest(count / most, F.sum("size") / _BLOCK_SHINGLES, to_fill_cluster))
-    cut = store(members.groupBy("group").agg(F.least(blocks, count).cast("int").alias("blocks")).where("blocks > 1"))
+    """The findings for `label_groups`. A small group is one tile; a large one has a core, and tiles for the rest."""
+    partitions, in_core = shuffle_partitions(texts.sparkSession), F.col("in_core")
+    drawn = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_CENTRE_TEXTS)))
+    cut = members.groupBy("group").agg(_blocks(F.lit(True), partitions).alias("blocks"), drawn.alias("drawn"))
+    cut = store(cut.where("blocks > 1"))
 
     key = {"place": place_of("id"), "digest": digest_of(F.col("text"))}
     fetched = annotate(texts, key, members.withColumn("place", place_of("first_id")), "inner")
-    fetched = store(fetched.select("node", "group", "copies", "text").dropDuplicates(["node"]))
-    fetched = lookup(fetched, cut, "group").fillna({"blocks": 1})
-    tiled = fetched.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    block, other = F.pmod(F.hash("node"), F.col("blocks")), F.col("other")
-    tile = F.xxhash64("group", F.least(block, other), F.greatest(block, other))
-    return (
-        tiled.select(tile.alias("tile"), F.sign(block - other).alias("side"), "node", "copies", "text")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "side")
-        .mapInArrow(partial(_compare_tiles, n=n, threshold=threshold), "node long, root long, links long")
+    fetched = store(fetched.select("node", "group", "copies", "size", "text").dropDuplicates(["node"]))
+    small = lookup(fetched, cut.select("group"), "group", "left_anti")
+    small = small.withColumns({"tile": F.xxhash64("group"), "side": F.lit(0.0)})
+    large = store(_with_cores(lookup(fetched, cut, "group", "inner"), n, threshold))
+    parts = large.groupBy("group").agg(
+        _blocks(~in_core, partitions).alias("outer_blocks"),
+        _blocks(in_core, partitions).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("root"),
     )
+    large = lookup(large, store(parts), "group", "inner")
 
+    tiled = union_all(rows.select("tile", "side", "node", "copies", "text") for rows in (small, _in_tiles(large)))
+    compare = partial(_compare_tiles, n=n, threshold=threshold)
+    implied = large.where(in_core).select("node", "root", (F.col("core_copies") - F.col("copies")).alias("links"))
+    return _by_tile(tiled).mapInArrow(compare, "node long, root long, links long").union(implied.where("links > 0"))
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Compare a tile's two sides, -1 and 1, with each other; or its one side, 0, with itself."""
+
+def _blocks(is_counted: Column, partitions: int) -> Column:
+    """Into how many blocks some members of a group are cut, so that any two blocks suit one task."""
+    count, (fewest, most) = F.count_if(is_counted), _BLOCK_DOCS
+    to_fill_cluster = F.least(count / fewest, F.lit(math.sqrt(2 * partitions)))
+    to_fit_memory = F.sum(F.when(is_counted, F.col("size"))) / _BLOCK_SHINGLES
+    return F.least(F.ceil(F.greatest(count / most, to_fit_memory, to_fill_cluster)), count).cast("int")
+
+
+def _with_cores(rows: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Add `in_core`: whether a text is within half the allowed distance of its group's centre.
+
+    One minus the similarity is a metric, so any two such texts are linked. The centre is the set of n-grams that
+    most of the `drawn` members have. It decides how much work is saved, never a result.
+    """
+    kept = ["node", "group", "copies", "size", "text"]
+    own = rows.select(*kept, F.pmod(F.hash("node"), F.col("blocks")).alias("block"), F.lit(1).alias("side"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    drawn = rows.where(F.array_contains("drawn", F.col("node"))).select(*kept, every_block, F.lit(-1))
+    # The margin keeps rounding from admitting a pair just below the threshold.
+    closeness = min((1 + threshold) / 2 + 1e-9, 1)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sets, tiles in _read_tiles(batches, n):
+            in_core = np.zeros(len(batch), bool)
+            for left, right in tiles:
+                grams, holders = np.unique(np.concatenate([sets[row] for row in left]), return_counts=True)
+                centre = grams[2 * holders > len(left)]
+                in_core[right] = _jaccard([centre], [sets[row] for row in right])[0] >= closeness
+            yield batch.select(kept).append_column("in_core", pa.array(in_core)).filter(batch["side"].to_numpy() > 0)
+
+    tiled = _by_tile(own.union(drawn).withColumn("tile", F.xxhash64("group", "block")))
+    return tiled.mapInArrow(mark, "node long, group long, copies long, size long, text string, in_core boolean")
+
+
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `tile`, a pair of its group's blocks, that it is in. Two core blocks make none."""
+    in_core, outer, core, other = map(F.col, ("in_core", "outer_blocks", "core_blocks", "other"))
+    block = F.when(in_core, outer).otherwise(0) + F.pmod(F.hash("node"), F.when(in_core, core).otherwise(outer))
+    others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
+    tile = F.xxhash64("group", F.least(block, other), F.greatest(block, other))
+    repeated = rows.where(outer > 0).withColumn("other", F.explode(others))
+    return repeated.withColumns({"tile": tile, "side": F.sign(block - other)})
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile", "side")
+
+
+def _read_tiles(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, list, list]]:
+    """Batches of whole tiles, each with its texts' sets and the rows on the left and right of every tile that has both.
+
+    A row's `side` is -1 for the left, 1 for the right and 0 for both.
+    """
     for batch in whole_groups((batch[some] for batch in batches for some in portions(batch["text"])), "tile"):
-        parts = [_shingles(texts, n) for texts in in_portions([batch["text"]])]
-        sets = [grams for all_grams, bounds in parts for grams in np.split(all_grams, bounds[1:-1])]
+        parts = (_shingles(texts, n) for texts in in_portions([batch["text"]]))
+        sets = (grams for all_grams, bounds in parts for grams in np.split(all_grams, bounds[1:-1]))
         sets = [ordered[run_bounds(ordered)[:-1]] for ordered in map(np.sort, sets)]
-        side, copies, tiles = batch["side"].to_numpy(), batch["copies"].to_numpy(), run_bounds(batch["tile"].to_numpy())
-        links, root = np.zeros(len(batch), np.int64), np.arange(len(batch))
-        for rows in map(np.arange, tiles[:-1], tiles[1:]):
-            left, right = rows[side[rows] <= 0], rows[side[rows] >= 0]
-            if len(left) and len(right):
-                linked = _jaccard([sets[row] for row in left], [sets[row] for row in right]) >= threshold
-                linked &= left[:, None] < right
-                links[left] += linked @ copies[right]
-                links[right] += copies[left] @ linked
-                row, column = np.nonzero(linked)
-                root = merge_roots(root, left[row], right[column])
+        side, bounds = batch["side"].to_numpy(), run_bounds(batch["tile"].to_numpy())
+        tiles = ((rows[side[rows] <= 0], rows[side[rows] >= 0]) for rows in map(np.arange, bounds[:-1], bounds[1:]))
+        yield batch, sets, [(left, right) for left, right in tiles if len(left) and len(right)]
+
+
+def _compare_tiles(batches: Iterator[pa.RecordBatch], n: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Compare the left of each tile with its right."""
+    for batch, sets, tiles in _read_tiles(batches, n):
+        copies, links, root = batch["copies"].to_numpy(), np.zeros(len(batch), np.int64), np.arange(len(batch))
+        for left, right in tiles:
+            linked = _jaccard([sets[row] for row in left], [sets[row] for row in right]) >= threshold
+            linked &= left[:, None] < right
+            links[left] += linked @ copies[right]
+            links[right] += copies[left] @ linked
+            row, column = np.nonzero(linked)
+            root = merge_roots(root, left[row], right[column])
         found = pa.record_batch({"node": batch["node"], "root": batch["node"].take(root), "links": links})
         yield found.filter(links > 0)
 
