@@ -12,7 +12,7 @@ inequality, at one comparison each. Only the others are compared with the whole
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -189,7 +189,7 @@ def _follow_paths(sets: DataFrame, paths: _Paths, limit: int) -> DataFrame:
 
     A bucket beyond a task's `limit` is split here by shuffling. If it is dense it becomes a candidate group instead.
     """
-    starts = _with_company(sets.select("node", F.explode("roots").alias("bucket")))
+    starts = _with_company(sets.select("node", F.explode("roots").alias("bucket")), store)
     buckets = store(starts.join(sets.select("node", "tokens").hint("merge"), "node"))
     small, ties = [], []
     while True:
@@ -197,19 +197,24 @@ def _follow_paths(sets: DataFrame, paths: _Paths, limit: int) -> DataFrame:
         large = buckets.where(F.col("count") > limit)
         if large.isEmpty():
             break
-        large = store(lookup(large, store(_dense_buckets(large, paths.dense)), "bucket"))
+        large = store(lookup(large, _store_summary(large, _dense_buckets(large, paths.dense)), "bucket"))
         ties.append(large.dropna(subset="root").select("node", "root"))
         chosen = [F.pmod(F.hash("bucket", F.lit(branch)), F.lit(_TOKENS)) for branch in range(paths.fanout)]
         children = F.array_distinct(F.array(*(F.xxhash64("bucket", number, _token(number)) for number in chosen)))
         split = large.where(F.isnull("root")).select("node", "tokens", F.explode(children).alias("bucket"))
-        buckets = store(_with_company(split))
+        buckets = store(_with_company(split, partial(_store_summary, large)))
     ordered = union_all(small).select("bucket", "node", "tokens").repartition("bucket").sortWithinPartitions("bucket")
     return union_all([ordered.mapInArrow(partial(_tie_candidates, paths=paths), "node long, root long"), *ties])
 
 
-def _with_company(rows: DataFrame) -> DataFrame:
+def _store_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Store a narrow aggregate of wide, stored rows. It needs no more tasks and files than reading them does."""
+    return store(summary.coalesce(max(rows.rdd.getNumPartitions(), 1)))
+
+
+def _with_company(rows: DataFrame, store_counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that are not alone in their bucket, with its `count`. Most are alone, and are sieved out early."""
-    shared = store(rows.groupBy("bucket").count().where("count > 1"))
+    shared = store_counts(rows.groupBy("bucket").count().where("count > 1"))
     likely = rows if fits_broadcast(shared) else sieve(rows, F.col("bucket"), shared.select("bucket"))[0]
     return lookup(likely, shared, "bucket", "inner")
 
@@ -286,7 +291,7 @@ def _compare_within_groups(texts: DataFrame, members: DataFrame, n: int, thresho
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(in_core, F.col("node"))).alias("root"),
     )
-    large = lookup(large, store(parts), "group", "inner")
+    large = lookup(large, _store_summary(large, parts), "group", "inner")
 
     tiled = union_all(rows.select("tile", "side", "node", "copies", "text") for rows in (small, _in_tiles(large)))
     compare = partial(_compare_tiles, n=n, threshold=threshold)
