@@ -60,6 +60,14 @@ def raw_rows(spark, *changes):
     return frame(spark, RAW_SALES, rows)
 
 
+def many_raw_rows(spark, count, **fields):
+    """Sound raw rows whose positions and sale ids count from 1, with some fields given as SQL over that `id`."""
+    values = {name: f"'{value}'" for name, value in _SOUND_FIELDS.items()}
+    values |= {"src_pos": "id", "saleid": "id", "inserted_at": f"'{MONDAY}'", **fields}
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in RAW_SALES.items())
+    return spark.range(1, count + 1, numPartitions=1).selectExpr(*columns)
+
+
 def feed_rows(spark, *changes):
     """A sound delivered row per dict of changes, on the lines of one file."""
     rows = [
@@ -141,6 +149,21 @@ def executed_plans(spark):
             plans.append(execution.physicalPlanDescription())
 
 
+def shuffled_rows(spark, job):
+    """Run the job, and return its result and the number of rows that it shuffled."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = job()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty(120_000)
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = filter(context.statusTracker().getStageInfo, {stage for ran in jobs for stage in ran.stageIds})
+    return result, sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def fail(*_, **__):
     """Stands in for a step at which a job is stopped."""
     raise RuntimeError("stopped for the test")

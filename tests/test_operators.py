@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, frame, plan_of, rows_of
+from tests.support import AS_IF_LARGE, frame, plan_of, rows_of, values_of
 from tillhouse.operators.components import connected_groups
-from tillhouse.operators.joins import as_of_lookup, lookup, lookup_each, measured
+from tillhouse.operators.joins import as_of_lookup, lookup, lookup_each, measured, split_by_ids
 from tillhouse.operators.medians import lower_medians
 from tillhouse.operators.merging import merge_by_key, missing_from, relevant_keys
 from tillhouse.operators.ordering import Neighbour, RunningTotal, in_sequence, number_rows
@@ -167,3 +167,10 @@ def test_connected_groups_follow_long_chains_and_large_hubs(spark, edges_per_bat
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
         found = connected_groups(nodes, tagged, "node", "tag", "group")
     assert rows_of(found) == [(node, find(node)) for node in sorted(ids)]
+
+
+def test_splitting_by_ids_loses_no_row_and_clears_no_listed_id(spark):
+    listed, others = [-(2**63), -65, -1, 63, 64, 2**63 - 1], [-2, 1, 62, 65, 128, None]
+    rows, ids = (frame(spark, {"id": "bigint"}, zip(values)) for values in (listed + others, [*listed, 63, None]))
+    assert [values_of(part, "id") for part in split_by_ids(rows, ids)] == [listed, others]
+    assert [part.count() for part in split_by_ids(rows, ids.limit(0))] == [0, 12]

@@ -3,7 +3,19 @@
 import pytest
 
 from tests.batches import DIRTY
-from tests.support import HEADER, MONDAY, fact_rows, fail, frame, line, raw_rows, rows_of, values_of
+from tests.support import (
+    HEADER,
+    MONDAY,
+    fact_rows,
+    fail,
+    frame,
+    line,
+    many_raw_rows,
+    raw_rows,
+    rows_of,
+    shuffled_rows,
+    values_of,
+)
 from tillhouse import Star, load_warehouse, run_audited_load
 from tillhouse.plans import audited
 from tillhouse.plans.repairs import merge_locations, withdraw_batches
@@ -58,6 +70,32 @@ def test_a_withdrawn_load_gives_way_to_other_copies_of_its_sales(spark, lake, mo
     assert values_of(lake.raw.read(), "src_pos") == [1, 5, 6]
 
 
+def test_a_withdrawal_shuffles_only_the_sales_that_it_concerns(spark, lake):
+    resent = "if(id > 20000, id - 20000, id)"
+    lake.raw.append(many_raw_rows(spark, 20_040, saleid=resent, batch_id="if(id <= 100, 'bad', 'good')"))
+    load_warehouse(lake)
+
+    deleted, shuffled = shuffled_rows(spark, lambda: withdraw_batches(lake, ["bad"]))
+    assert values_of(deleted, "sale_id") == list(range(1, 101))
+    expected = [(sale, 20_000 + sale) for sale in range(1, 41)] + [(sale, sale) for sale in range(101, 20_001)]
+    assert rows_of(lake.fact_sales.read_located(), "sale_id", "src_pos") == expected
+    assert 0 < shuffled < 2_000
+
+
+def test_a_withdrawal_that_stops_at_the_facts_leaves_the_raw_rows_for_the_retry(spark, lake, monkeypatch):
+    # The second row's sale id and position have the same bit as the first's in a bitmap of ids.
+    far = 2**40 + 1
+    lake.raw.append(raw_rows(spark, {"batch_id": "bad"}, {"saleid": str(far), "src_pos": far}, {}))
+    load_warehouse(lake)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        stop_before_publishing(patch, lake.fact_sales)
+        withdraw_batches(lake, ["bad"])
+    assert values_of(lake.raw.read(), "src_pos") == values_of(lake.fact_sales.read(), "sale_id") == [1, 3, far]
+
+    assert values_of(withdraw_batches(lake, ["bad"]), "sale_id") == [1]
+    assert values_of(lake.raw.read(), "src_pos") == values_of(lake.fact_sales.read(), "sale_id") == [3, far]
+
+
 def test_merged_spellings_stay_merged_and_their_ids_stay_unused(spark, lake, monkeypatch):
     def merge(*pairs):
         merge_locations(lake, frame(spark, {"location": "string", "canonical_location": "string"}, pairs))

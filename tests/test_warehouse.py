@@ -4,7 +4,18 @@ from decimal import Decimal
 import pytest
 
 from tests.batches import DIRTY, SECOND
-from tests.support import AS_IF_LARGE, MONDAY, TUESDAY, fact_rows, fail, raw_rows, rows_of, values_of
+from tests.support import (
+    AS_IF_LARGE,
+    MONDAY,
+    TUESDAY,
+    fact_rows,
+    fail,
+    many_raw_rows,
+    raw_rows,
+    rows_of,
+    shuffled_rows,
+    values_of,
+)
 from tillhouse import Calendar, Lake, Star, ingest_files, load_warehouse, run_daily_warehouse
 from tillhouse.plans import dimensions, warehouse
 from tillhouse.plans.exports import export_wide_sales
@@ -69,6 +80,16 @@ def test_a_load_without_broadcasts_passes_over_raw_twice(spark, small_snapshot):
     assert rows_read.value == 2 * raw.count()
 
 
+def test_dimensions_too_large_to_broadcast_cost_no_shuffle_of_the_sales(spark, lake):
+    products = {"productid": "if(id = 7, -1, id % 2000)", "productname": "if(id IN (7, 8), NULL, 'Kettle')"}
+    raw = many_raw_rows(spark, 60_000, **products, retailerid="if(id = 9, NULL, id % 1999)")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        inserted, shuffled = shuffled_rows(spark, lambda: load_warehouse(lake, raw))
+    assert values_of(lake.fact_sales.read(), "sale_id") == [sale for sale in range(1, 60_001) if sale not in (7, 9)]
+    # One shuffle finds each sale's first row, and one lays the facts out.
+    assert inserted < shuffled < 3 * inserted
+
+
 def test_a_load_ends_early_if_every_sale_is_stored(spark, lake, monkeypatch):
     load_warehouse(lake, raw_rows(spark, {}))
     monkeypatch.setattr(warehouse, "new_facts", fail)

@@ -2,19 +2,20 @@
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import readable_id
 from tillhouse.lake import Lake
-from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.joins import lookup, measured, split_by_ids
 from tillhouse.operators.merging import missing_from
 from tillhouse.operators.picking import first_per_key, last_per_key
 from tillhouse.plans.dimensions import DEFAULT_CALENDAR, Calendar, location_ids
-from tillhouse.plans.warehouse import new_facts, typed_sales
+from tillhouse.plans.warehouse import identified_sales, new_facts, parsed_sales, typed_sales
 from tillhouse.schemas import LOAD_ORDER
-from tillhouse.session import clock
+from tillhouse.session import clock, side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import FILE
 
@@ -63,26 +64,41 @@ def withdraw_batches(lake: Lake, batch_ids: DataFrame | Collection[str], now: da
     """Take bad loads out of the raw table, with the facts made from them; return those facts and their `batch_id`.
 
     Each such sale is inserted again from its first loadable row in another load, if there is one, in the same write
-    that deletes it. Dimensions stay as they are. The facts go first, while their lineage still leads to the raw
-    rows, so a run that stops halfway is finished by starting it again.
+    that deletes it. Dimensions stay as they are. The facts are published first, while their lineage still leads to
+    the raw rows, so a run that stops halfway is finished by starting it again.
     """
     if not isinstance(batch_ids, DataFrame):
         batch_ids = lake.spark.createDataFrame([(batch_id,) for batch_id in batch_ids], "batch_id string")
     batches, raw = materialize(batch_ids.select("batch_id").distinct()), lake.raw.read_located()
     withdrawn = lookup(raw, batches, "batch_id", "left_semi")
-    origins = withdrawn.select("src_pos", readable_id("saleid").alias("sale_id"), "batch_id")
-    deleted = materialize(lake.fact_sales.read_located().join(origins, ["sale_id", "src_pos"]))
 
     def remaining(rows: DataFrame) -> DataFrame:
         return lookup(rows, batches, "batch_id", "left_anti")
 
+    deleted, publish_raw = side_by_side(
+        lake.spark,
+        partial(_replace_facts, lake, withdrawn, remaining(raw), clock(now)),
+        partial(lake.raw.draft_rewrite, withdrawn, remaining),
+    )
+    publish_raw()
+    return deleted
+
+
+def _replace_facts(lake: Lake, withdrawn: DataFrame, remaining: DataFrame, now: datetime) -> DataFrame:
+    """Exchange the facts made from `withdrawn` raw rows for those that the `remaining` ones give; return the former."""
+    origins = withdrawn.select("src_pos", readable_id("saleid").alias("sale_id"), "batch_id")
+    suspects, _ = split_by_ids(lake.fact_sales.read_located(), withdrawn.select("src_pos"))
+    deleted = materialize(suspects.join(origins.hint("merge"), ["sale_id", "src_pos"]))
+    sale_ids = deleted.select("sale_id")
+
     def replaced(facts: DataFrame) -> DataFrame:
-        others = lookup(typed_sales(remaining(raw)), deleted.select("sale_id"), "sale_id", "left_semi")
-        replacements = new_facts(lake, materialize(others), clock(now)).select(*facts.columns)
-        return missing_from(deleted, facts, ["sale_id"]).unionByName(replacements)
+        copies, _ = split_by_ids(identified_sales(remaining), sale_ids)
+        others = parsed_sales(lookup(materialize(copies), sale_ids, "sale_id", "left_semi"))
+        replacements = new_facts(lake, materialize(others), now).select(*facts.columns)
+        doubtful, _ = split_by_ids(facts, sale_ids)
+        return missing_from(sale_ids.hint("merge"), doubtful, ["sale_id"]).unionByName(replacements)
 
-    lake.fact_sales.rewrite(deleted, replaced)
-    lake.raw.rewrite(withdrawn, remaining)
+    lake.fact_sales.rewrite(deleted, replaced, keep=lambda facts: split_by_ids(facts, sale_ids)[1])
     return deleted.drop(FILE)
 
 
